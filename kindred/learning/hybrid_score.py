@@ -1,8 +1,10 @@
 """Learning from curators' verdicts how much shared tracks and shared artists say about being a duplicate."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.sets import jaccard
@@ -11,12 +13,16 @@ from kindred.operators.distinct_sets import score
 from kindred.operators.scoring import paired_sets
 from kindred.plans.joins import attach_both
 from kindred.plans.scratch import materialize
+from kindred.sources import files
 
-WEIGHT_SCHEMA = "intercept double, jaccard double, artist_jaccard double"
+WEIGHTS = ("intercept", "jaccard", "artist_jaccard")
 
 # The loss is the mean log loss plus this times the sum of the squared weights, intercept included.
 PENALTY = 1e-4
 
+# Training ends when no weight would change by more than this.
+SETTLED_STEP = 1e-3
+
 
 def pair_features(pairs: DataFrame, playlists: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `jaccard` and `artist_jaccard` to the pairs (`pid_a`, `pid_b`) of known playlists."""
@@ -26,24 +32,56 @@ def pair_features(pairs: DataFrame, playlists: DataFrame, catalog: DataFrame) ->
     return scored.select(*pairs.columns, "jaccard", jaccard("artists_a", "artists_b").alias("artist_jaccard"))
 
 
-def train(features: DataFrame, path: str, penalty: float = PENALTY) -> None:
-    """Fit a logistic regression to the pairs with a verdict `is_duplicate`, and save its weights as NDJSON."""
-    # A constant feature stands in for the intercept, which Spark would leave out of the penalty.
-    examples = features.where("is_duplicate IS NOT NULL").select(
-        array_to_vector(F.expr("array(1D, jaccard, artist_jaccard)")).alias("features"),
-        F.expr("double(is_duplicate) AS label"),
-    )
-    weights = [0.0, 0.0, 0.0]
-    if not examples.isEmpty():
-        regression = LogisticRegression(
-            family="binomial", fitIntercept=False, standardization=False, regParam=2 * penalty, tol=1e-9, maxIter=200
+def _log_odds(weights: Sequence[float]) -> Column:
+    return F.expr("{!r}D + {!r}D * jaccard + {!r}D * artist_jaccard".format(*map(float, weights)))
+
+
+def _loss_slope_curvature(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss at `weights`, its gradient and its Hessian, from one aggregation."""
+    inputs = ["1D", "jaccard", "artist_jaccard"]
+
+    def mean(value: str) -> str:
+        return f"coalesce(sum(count * {value}) / sum(count), 0D)"
+
+    loss, slope, curvature = (
+        examples.withColumn("odds", _log_odds(weights))
+        .selectExpr("*", "1 / (1 + exp(-odds)) AS chance")
+        .selectExpr(
+            mean("(greatest(odds, 0) - label * odds + log1p(exp(-abs(odds))))"),
+            f"array({', '.join(mean(f'(chance - label) * {x}') for x in inputs)})",
+            f"array({', '.join(mean(f'chance * (1 - chance) * {x} * {y}') for x in inputs for y in inputs)})",
         )
-        weights = regression.fit(examples).coefficients.toArray().tolist()
-    features.sparkSession.createDataFrame([weights], WEIGHT_SCHEMA).write.json(path)
+        .first()
+    )
+    return loss, np.array(slope), np.reshape(curvature, (3, 3))
+
+
+def train(features: DataFrame, path: str, penalty: float = PENALTY, max_steps: int = 50) -> None:
+    """Fit a logistic regression to the pairs with a verdict `is_duplicate`, and save its weights as a JSON file.
+
+    With only three weights, Newton's method needs a handful of passes where MLlib's optimizer needs
+    dozens, and MLlib cannot penalize the intercept.
+    """
+    decided = features.where("is_duplicate IS NOT NULL")
+    examples = materialize(decided.groupBy("jaccard", "artist_jaccard", F.expr("int(is_duplicate) AS label")).count())
+    weights, step, lowest = np.zeros(3), np.zeros(3), np.inf
+    for _ in range(max_steps):
+        trial = weights - step
+        loss, slope, curvature = _loss_slope_curvature(examples, trial)
+        loss += penalty * trial @ trial
+        if loss > lowest:
+            step /= 2
+        else:
+            weights, lowest = trial, loss
+            step = np.linalg.solve(curvature + 2 * penalty * np.eye(3), slope + 2 * penalty * weights)
+        if np.abs(step).max() < SETTLED_STEP:
+            break
+    else:
+        raise RuntimeError(f"the weights did not settle in {max_steps} steps")
+    files.publish_text(features.sparkSession, path, json.dumps(dict(zip(WEIGHTS, (weights - step).tolist()))))
 
 
 def with_probability(features: DataFrame, path: str) -> DataFrame:
     """Add the `probability` of being a duplicate under the saved weights."""
-    weights = features.sparkSession.read.json(path, WEIGHT_SCHEMA).first()
-    odds = weights.intercept + weights.jaccard * F.col("jaccard") + weights.artist_jaccard * F.col("artist_jaccard")
-    return features.withColumn("probability", 1 / (1 + F.exp(-odds)))
+    saved = json.loads(files.read_text(features.sparkSession, path))
+    return features.withColumn("probability", 1 / (1 + F.exp(-_log_odds([saved[name] for name in WEIGHTS]))))

@@ -25,6 +25,10 @@ from kindred.settings import DEFAULT_BANDING, THRESHOLD, Banding
 FILTER_IDS = 1_000
 
 
+class UnknownPlaylist(KeyError):
+    """The corpus has no playlist with the pid that a single search asks for."""
+
+
 def lookup(requests: DataFrame, playlists: DataFrame) -> DataFrame:
     """Add to each request the columns of the playlist with its `pid`, and whether there is one (`found`)."""
     named = narrowed(playlists, requests, "pid").withColumn("found", F.lit(True))
@@ -137,10 +141,10 @@ def closest_matches(newcomers: DistinctSets, corpus: DistinctSets, threshold: fl
 
 
 def target_set(playlists: DataFrame, pid: int) -> list[str]:
-    """The set of one playlist. Raises KeyError if the corpus has no such `pid`."""
+    """The set of one playlist. Raises `UnknownPlaylist` if the corpus has no such `pid`."""
     found = playlists.where(f"pid = {int(pid)}L").select(item_set("tracks")).collect()
     if not found:
-        raise KeyError(f"unknown playlist {pid}")
+        raise UnknownPlaylist(f"unknown playlist {pid}")
     return found[0][0]
 
 
