@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.distinct_sets import DistinctSets, at_least
-from kindred.operators.search import best_hits, exhaustive_hits, ranked_hits, scored_candidates
+from kindred.operators.search import candidate_counts, exhaustive_hits, ranked_hits, scored_candidates
 from kindred.plans.scratch import materialize, observed
 from kindred.settings import THRESHOLD
 from kindred.sources.stored_index import StoredIndex
@@ -55,11 +55,10 @@ def search_index(
     requests = _by_pid(requests)
     targets = requested_sets(requests, playlists, index.banding.num_hashes)
     scored = materialize(scored_candidates(targets, index.read(), playlists, index.banding))
-    counts = best_hits(targets.lists.selectExpr("pid", "pid AS query"), targets, scored)
     return Answers(
         hits=ranked_hits(requests, targets, at_least(scored, threshold)),
         unknown=_unknown(requests, targets),
-        candidates=counts.selectExpr("pid", "hits AS candidates"),
+        candidates=candidate_counts(targets, scored),
     )
 
 

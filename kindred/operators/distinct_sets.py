@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.minhash import signature
-from kindred.functions.sets import item_set, list_length
+from kindred.functions.sets import item_set, list_length, overlap
 from kindred.plans import joins
 from kindred.plans.joins import attach_both, broadcast_if_small, suffixed, with_group_totals
 from kindred.plans.partitioning import spread, spread_few_files, with_computed_once
@@ -182,7 +182,7 @@ def both_directions(pairs: DataFrame, sided: Sequence[str], *columns: str) -> Da
 def score(pairs: DataFrame) -> DataFrame:
     """Add `shared`, `combined` and `jaccard` to rows with the sets `items_a` and `items_b`."""
     return (
-        with_computed_once(pairs, "shared", F.expr("array_size(array_intersect(items_a, items_b))"))
+        with_computed_once(pairs, "shared", overlap("items_a", "items_b"))
         .selectExpr("*", "size(items_a) + size(items_b) - shared AS combined")
         .selectExpr("*", "if(combined = 0, 0D, shared / combined) AS jaccard")
     )

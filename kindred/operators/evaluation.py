@@ -13,7 +13,7 @@ from kindred.functions.minhash import agreeing, collide, collision_chance
 from kindred.functions.sets import ratio
 from kindred.operators.distinct_sets import DistinctSets
 from kindred.operators.exact_join import exact_set_matches, exact_set_pairs
-from kindred.operators.lsh_join import colliding_set_matches, colliding_set_pairs, lsh_set_pairs
+from kindred.operators.lsh_join import Bands, colliding_set_pairs, lsh_set_pairs
 from kindred.plans.joins import attach_both
 from kindred.settings import DEFAULT_BANDING, MIN_ENTRIES, NUM_HASHES, THRESHOLD, Banding
 
@@ -207,7 +207,7 @@ def compare_searches(
     corpus = DistinctSets.of(playlists, banding.num_hashes)
     asked = requests.where("pid IS NOT NULL").groupBy("pid").agg(F.expr("count(*) AS requests"))
     targets = corpus.restricted_to(asked)
-    proposed = colliding_set_matches(targets, corpus, banding).selectExpr("*", "boolean(null)")
+    proposed = Bands(banding).matches(targets, corpus).selectExpr("set_a", "set_b", "boolean(null)")
     matches = _true_and_found(targets, corpus, threshold, banding).union(proposed)
     counts = _count_others(
         matches, targets, corpus, candidates="found IS NULL", hits="found", similar="found IS NOT NULL"

@@ -16,13 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.operators.blocking import Blocking
 from kindred.operators.distinct_sets import DistinctSets, verify
-from kindred.plans.joins import BLOCK_ROWS, pairs_sharing_key, probe_join, suffixed
+from kindred.plans import joins
 from kindred.settings import THRESHOLD
 
 # The most items whose frequency is known to every task (4 MB). All others count as equally rare.
 RANKED_ITEMS = 1 << 18
 
+# Items in fewer sets than this cause too few meetings to be worth ranking.
+RANKED_FROM = 8
+
 # The share of the overlap that a pair needs which must show up in the join itself. Asking for more
 # than one item joins a few more of them and leaves far fewer pairs to score (Wang, Li and Feng,
 # SIGMOD 2012).
@@ -35,28 +39,37 @@ BITMAP_WORDS = 8
 SLACK = 1 - 1e-12
 
 
-def frequent_items(corpus: DistinctSets, min_count: int = 8) -> pa.Table:
+def _frequent_items(corpus: DistinctSets) -> pa.Table:
     """The `token` (item hash) and `count` of the frequent items, in token order.
 
     Each has at least a `RANKED_ITEMS`th of all entries, so there are at most that many.
     """
     tokens = corpus.sets.selectExpr("explode(items) AS item").selectExpr("xxhash64(item) AS token")
-    floor = max(min_count, -(-corpus.item_count // RANKED_ITEMS))
+    floor = max(RANKED_FROM, -(-corpus.item_count // RANKED_ITEMS))
     return tokens.groupBy("token").count().where(f"count >= {floor}").toArrow().sort_by("token")
 
 
-class _RareItemFilter:
-    """Turns sets into join entries, and joined entries into candidate pairs, for one corpus and threshold."""
+class RareItems(Blocking):
+    """Proposes every pair that reaches the threshold, by the items that are rare in one corpus."""
+
+    keys = ("token",)
 
     def __init__(self, corpus: DistinctSets, threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
         self.threshold = threshold * SLACK
-        self.frequent = frequent_items(corpus)
+        self.frequent = _frequent_items(corpus)
         mean_size = corpus.item_count // max(corpus.list_count, 1)
         self.words = min(BITMAP_WORDS, mean_size // 8 + 1)
         ranked = (self.frequent["token"].to_numpy(), self.frequent["count"].to_numpy())
-        self.ranked = corpus.lists.sparkSession.sparkContext.broadcast(ranked)
+        self.spark = corpus.lists.sparkSession
+        self.ranked = self.spark.sparkContext.broadcast(ranked)
+
+    def most_entries(self, sets: DistinctSets) -> int:
+        return sets.item_count
+
+    def key_counts(self) -> DataFrame:
+        return self.spark.createDataFrame(self.frequent.filter(pc.field("count") > joins.BLOCK_ROWS))
 
     def entries(self, sets: DataFrame) -> DataFrame:
         """One row per early item of a set; `rest` counts the set's items from that one on."""
@@ -121,19 +134,13 @@ def _bitmaps(tokens: np.ndarray, owners: np.ndarray, sets: int, words: int) -> n
 
 def exact_set_pairs(corpus: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
     """All set pairs of a corpus whose score reaches the threshold, scored and with both sets attached."""
-    rare = _RareItemFilter(corpus, threshold)
-    counts = corpus.lists.sparkSession.createDataFrame(rare.frequent.filter(pc.field("count") > BLOCK_ROWS))
-    candidates = rare.candidates(pairs_sharing_key(rare.entries(corpus.sets), ["token"], counts))
+    candidates = RareItems(corpus, threshold).pairs(corpus)
     return verify(candidates.union(corpus.self_pairs), corpus, corpus, threshold)
 
 
 def exact_set_matches(queries: DistinctSets, corpus: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
     """All pairs of a query set (`set_a`) and a corpus set (`set_b`) whose score reaches the threshold."""
-    rare = _RareItemFilter(corpus, threshold)
-    probes = suffixed(rare.entries(queries.sets), "a", ["token"])
-    entries = suffixed(rare.entries(corpus.sets), "b", ["token"])
-    candidates = rare.candidates(probe_join(probes, entries, ["token"], queries.item_count))
-    return verify(candidates, queries, corpus, threshold)
+    return verify(RareItems(corpus, threshold).matches(queries, corpus), queries, corpus, threshold)
 
 
 def exact_pairs(corpus: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:

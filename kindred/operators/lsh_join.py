@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from kindred.functions.minhash import agreeing, bucket_hashes, signature
 from kindred.functions.sets import item_set
+from kindred.operators.blocking import Blocking
 from kindred.operators.distinct_sets import DistinctSets, verify
-from kindred.plans.joins import pairs_sharing_key, probe_join, suffixed
 from kindred.plans.partitioning import spread_few_files, with_computed_once
 from kindred.settings import DEFAULT_BANDING, NUM_HASHES, THRESHOLD, Banding
 
-_BAND = ["banding_id", "band_start", "band_values"]
-
 
 def signatures(playlists: DataFrame, num_hashes: int = NUM_HASHES) -> DataFrame:
     """The `pid` and `signature` of every playlist that has a track."""
@@ -26,31 +24,39 @@ def index_entries(signed: DataFrame, banding: Banding = DEFAULT_BANDING) -> Data
     return signed.select(F.posexplode(bucket_hashes("signature", banding)).alias("band_id", "bucket_hash"), "pid")
 
 
-def _bands(sets: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
-    """One row per set, banding and band. Within one job a band's own values serve as its bucket name."""
-    cuts = ", ".join(
-        f"struct({number} AS banding_id, {start + 1} AS band_start, {banding.rows} AS band_rows)"
-        for number, banding in enumerate(bandings)
-        for start in range(banding.first_seed, banding.num_hashes, banding.rows)
-    )
-    return sets.selectExpr("set_id", "signature", f"inline(array({cuts}))").selectExpr(
-        "set_id", "banding_id", "band_start", "slice(signature, band_start, band_rows) AS band_values"
-    )
+class Bands(Blocking):
+    """Proposes the pairs that collide under any of the bandings, once per `banding_id`, with their `shared_bands`.
+
+    Within one job a band's own values serve as the name of its bucket, so no hash stands between
+    two signatures and their collision.
+    """
+
+    keys = ("banding_id", "band_start", "band_values")
+
+    def __init__(self, *bandings: Banding):
+        self.bandings = bandings
+
+    def entries(self, sets: DataFrame) -> DataFrame:
+        cuts = ", ".join(
+            f"struct({number} AS banding_id, {start + 1} AS band_start, {banding.rows} AS band_rows)"
+            for number, banding in enumerate(self.bandings)
+            for start in range(banding.first_seed, banding.num_hashes, banding.rows)
+        )
+        return sets.selectExpr("set_id", "signature", f"inline(array({cuts}))").selectExpr(
+            "set_id", "banding_id", "band_start", "slice(signature, band_start, band_rows) AS band_values"
+        )
+
+    def most_entries(self, sets: DistinctSets) -> int:
+        return sets.list_count * sum(banding.bands for banding in self.bandings)
+
+    def candidates(self, meetings: DataFrame) -> DataFrame:
+        return meetings.groupBy("set_a", "set_b", "banding_id").agg(F.expr("int(count(*)) AS shared_bands"))
 
 
 def colliding_set_pairs(corpus: DistinctSets, bandings: Sequence[Banding] = (DEFAULT_BANDING,)) -> DataFrame:
     """The set pairs that collide under each banding (`banding_id`, its place), with their `shared_bands`."""
-    meetings = pairs_sharing_key(_bands(corpus.sets, bandings), _BAND)
-    different = meetings.groupBy("set_a", "set_b", "banding_id").agg(F.expr("int(count(*)) AS shared_bands"))
     all_bands = ", ".join(str(banding.bands) for banding in bandings)
-    return different.union(corpus.self_pairs.selectExpr("*", f"posexplode(array({all_bands}))"))
-
-
-def colliding_set_matches(queries: DistinctSets, corpus: DistinctSets, banding: Banding = DEFAULT_BANDING) -> DataFrame:
-    """The pairs of a query set (`set_a`) and a corpus set (`set_b`) that collide."""
-    probes = suffixed(_bands(queries.sets, [banding]), "a", _BAND)
-    entries = suffixed(_bands(corpus.sets, [banding]), "b", _BAND)
-    return probe_join(probes, entries, _BAND, queries.list_count * banding.bands).select("set_a", "set_b").distinct()
+    return Bands(*bandings).pairs(corpus).union(corpus.self_pairs.selectExpr("*", f"posexplode(array({all_bands}))"))
 
 
 def lsh_set_pairs(corpus: DistinctSets, threshold: float = THRESHOLD, banding: Banding = DEFAULT_BANDING) -> DataFrame:

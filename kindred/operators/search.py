@@ -63,6 +63,14 @@ def scored_candidates(
     return scored.select("set_a", "pid_b", "jaccard")
 
 
+def candidate_counts(targets: DistinctSets, candidates: DataFrame) -> DataFrame:
+    """Per target `pid`, the number of `candidates` other than itself that the index proposes for its set."""
+    per_set = candidates.groupBy(F.col("set_a").alias("set_id")).count()
+    proposed = candidates.selectExpr("set_a AS set_id", "pid_b AS pid", "1 AS itself")
+    counted = targets.per_playlist(per_set).join(proposed, ["set_id", "pid"], "left")
+    return counted.selectExpr("pid", "coalesce(count, 0) - coalesce(itself, 0) AS candidates")
+
+
 def pairs_via_index(
     queries: DistinctSets,
     index: DataFrame,
@@ -93,7 +101,7 @@ def ranked_hits(requests: DataFrame, queries: DistinctSets, hits: DataFrame) ->
     hits, hit_count = materialize_counted(hits)
     asking = requests.join(queries.members.selectExpr("pid AS query", "set_id AS set_a"), "query")
     answers = (
-        probe_join(asking.select("request_id", "pid", "set_a"), spread(hits, "pid_b"), ["set_a"], requests.count())
+        probe_join(hits, spread(asking.select("request_id", "pid", "set_a"), "request_id"), ["set_a"], hit_count)
         .where("pid_b IS DISTINCT FROM pid")
         .selectExpr("request_id", "pid_b AS pid", "jaccard")
     )
