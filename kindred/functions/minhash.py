@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kindred.functions.murmur3 import hash32, hash128
 from kindred.settings import DEFAULT_BANDING, NUM_HASHES, Banding
 
-# Hash values held at once in a task (16 MB), however long the lists are.
-_HASHES_PER_CHUNK = 1 << 22
+# Hash values held at once in a task (8 MB), however long the lists are.
+_HASHES_PER_CHUNK = 1 << 21
 
 
 def _as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:

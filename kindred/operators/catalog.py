@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.sets import item_set, jaccard
-from kindred.operators.distinct_sets import DistinctSets, score
+from kindred.operators.distinct_sets import DistinctSets, verify
 from kindred.operators.exact_join import exact_pairs, exact_set_pairs
 from kindred.plans.joins import attach_both, broadcast_if_small, narrowed
 from kindred.plans.partitioning import spread_few_files
@@ -76,5 +76,5 @@ def recording_pairs(corpus: DistinctSets, catalog: DataFrame, threshold: float =
     recordings = DistinctSets.of(tracks.groupBy("pid").agg(F.expr(f"collect_list({recording}) AS tracks")))
     pairs = exact_pairs(recordings, threshold).toDF("set_a", "set_b", "recording_jaccard")
     pairs = pairs.union(corpus.self_pairs.selectExpr("*", "1D"))
-    scored = score(corpus.attach(corpus.attach(pairs, "a"), "b")).withColumnRenamed("jaccard", "track_jaccard")
+    scored = verify(pairs, corpus, corpus, threshold=0).withColumnRenamed("jaccard", "track_jaccard")
     return corpus.playlist_pairs(scored, "recording_jaccard", "track_jaccard")

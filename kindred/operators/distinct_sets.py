@@ -7,7 +7,7 @@ pairs among that set's copies. Playlist pairs are spelled out only where they ar
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -194,5 +194,13 @@ def at_least(scored: DataFrame, threshold: float, inclusive: bool = True) -> Dat
 
 
 def verify(candidates: DataFrame, sets_a: DistinctSets, sets_b: DistinctSets, threshold: float) -> DataFrame:
-    """Score candidate set pairs on their real items and keep those that reach the threshold."""
+    """Score candidate set pairs on their real items and keep those that reach the threshold.
+
+    Most sets are nobody's candidate. If the candidates are few enough to broadcast their ids, the
+    items of all other sets are not shuffled.
+    """
+    candidates, count = materialize_counted(candidates)
+    if 2 * count <= joins.BROADCAST_ROWS:
+        named = F.broadcast(candidates.selectExpr("explode(array(set_a, set_b)) AS pid"))
+        sets_a, sets_b = (replace(sets, lists=sets.lists.join(named, "pid", "left_semi")) for sets in (sets_a, sets_b))
     return at_least(score(sets_b.attach(sets_a.attach(candidates, "a"), "b")), threshold)

@@ -27,11 +27,11 @@ def index_entries(signed: DataFrame, banding: Banding = DEFAULT_BANDING) -> Data
 class Bands(Blocking):
     """Proposes the pairs that collide under any of the bandings, once per `banding_id`, with their `shared_bands`.
 
-    Within one job a band's own values serve as the name of its bucket, so no hash stands between
-    two signatures and their collision.
+    As in the stored index, a bucket is named by a 128-bit hash of the band. These names never leave
+    the job, so Spark's own hash function does.
     """
 
-    keys = ("banding_id", "band_start", "band_values")
+    keys = ("bucket_low", "bucket_high", "banding_id")
 
     def __init__(self, *bandings: Banding):
         self.bandings = bandings
@@ -42,8 +42,9 @@ class Bands(Blocking):
             for number, banding in enumerate(self.bandings)
             for start in range(banding.first_seed, banding.num_hashes, banding.rows)
         )
+        band = "band_start, slice(signature, band_start, band_rows)"
         return sets.selectExpr("set_id", "signature", f"inline(array({cuts}))").selectExpr(
-            "set_id", "banding_id", "band_start", "slice(signature, band_start, band_rows) AS band_values"
+            "set_id", "banding_id", f"xxhash64(0, {band}) AS bucket_low", f"xxhash64(1, {band}) AS bucket_high"
         )
 
     def most_entries(self, sets: DistinctSets) -> int:

@@ -71,6 +71,14 @@ def _most_crowded(counts: DataFrame, keys: Sequence[str], work: str) -> DataFram
     return F.broadcast(counts.orderBy(F.expr(work).desc(), *keys).limit(limit))
 
 
+def spread_salted(rows: DataFrame, key: str, salt: str) -> DataFrame:
+    """Shuffle rows by `key` and a new column `piece`, which is null except that `salt` deals out crowded keys."""
+    crowded = rows.groupBy(key).agg(F.expr("count(*) AS crowd")).where(f"crowd > {BLOCK_ROWS}")
+    piece = f"pmod(xxhash64({salt}), if(crowd IS NULL, null, {4 * parallelism(rows.sparkSession)})) AS piece"
+    dealt = rows.join(_most_crowded(crowded, [key], "crowd"), key, "left").selectExpr(*rows.columns, piece)
+    return spread(dealt, key, "piece")
+
+
 def pairs_sharing_key(entries: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """Self-join `entries` on `keys`: one row per key and two of its sets, with `set_a < set_b`.
 

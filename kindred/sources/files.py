@@ -14,6 +14,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The file name that stands for the empty text. No other text is encoded to it.
+_NO_NAME = "%"
+
 
 def _hadoop(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -92,9 +95,9 @@ def task_file_system(uri: str) -> tuple[FileSystem, str]:
 
 
 def encode_name(name: Column | str) -> Column:
-    """Percent-encode text into one file name that Spark neither hides nor takes for a pattern or a path."""
+    """Percent-encode any text into one file name that Spark neither hides nor takes for a pattern or a path."""
     encoded = F.url_encode(name)
-    for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"^\.", "%2E"), ("^_", "%5F")):
+    for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"^\.", "%2E"), ("^_", "%5F"), ("^$", _NO_NAME)):
         encoded = F.regexp_replace(encoded, pattern, escape)
     return encoded
 
@@ -102,7 +105,7 @@ def encode_name(name: Column | str) -> Column:
 def decoded_path_part(place: int) -> Column:
     """The text that `encode_name` turned into a part of the scanned file's path; -1 is the last part."""
     in_uri = f"element_at(split(_metadata.file_path, '/'), {place})"
-    on_disk = f"url_decode(replace({in_uri}, '+', '%2B'))"
+    on_disk = f"regexp_replace(url_decode(replace({in_uri}, '+', '%2B')), '^{_NO_NAME}$', '')"
     return F.expr(f"coalesce(try_url_decode(replace({on_disk}, '+', '%2B')), {on_disk})")
 
 

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindred.plans.partitioning import with_computed_once
+from kindred.sources.files import decoded_path_part
+
 PAIR_SCHEMA = "pid_a bigint, pid_b bigint, jaccard double"
 
 # A line that starts with two integer fields, each perhaps in double quotes. The ids are groups 2 and 4.
@@ -24,21 +27,18 @@ def read_scored_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.csv(folder, schema=PAIR_SCHEMA, header=True, mode="FAILFAST")
 
 
-def read_pair_ids(spark: SparkSession, path: str, partition_columns: tuple[str, ...] = ()) -> DataFrame:
-    """The distinct pairs `pid_a <= pid_b` in files that may be damaged, per partition folder if there are any.
+def read_pair_ids(spark: SparkSession, path: str, per_folder: bool = False) -> DataFrame:
+    """The distinct pairs `pid_a <= pid_b` in files that may be damaged; on request per `folder` of the files.
 
     A line counts if it starts with two ids that fit 64 bits, whatever follows. All other lines,
     headers included, are skipped. The files are read as plain lines, so that a stray quote cannot
     swallow the lines after it.
     """
-    schema = ", ".join(f"{name} string" for name in ("value", *partition_columns))
-    ids = (F.regexp_extract("value", _TWO_IDS, group).try_cast("bigint") for group in (2, 4))
-    return (
-        spark.read.schema(schema)
-        .text(path)
-        .select(*partition_columns, *ids)
-        .toDF(*partition_columns, "one", "other")
-        .dropna(subset=["one", "other"])
-        .selectExpr(*partition_columns, "least(one, other) AS pid_a", "greatest(one, other) AS pid_b")
-        .distinct()
+    one, other = (F.regexp_extract("value", _TWO_IDS, group).try_cast("bigint") for group in (2, 4))
+    lines = spark.read.text(path, recursiveFileLookup=True).select("value", decoded_path_part(-2).alias("folder"))
+    pairs = (
+        with_computed_once(lines, "ids", F.sort_array(F.array(one, other)))
+        .selectExpr("folder", "ids[0] AS pid_a", "ids[1] AS pid_b")
+        .dropna()
     )
+    return (pairs if per_folder else pairs.drop("folder")).distinct()

@@ -13,6 +13,9 @@ from kindred.sources.corpus import read_corpus, write_corpus
 # The micro-batches in which a table is replayed as a stream.
 REPLAY_BATCHES = 3
 
+# A longer text file is written in several parts, so that no task has to hold it whole.
+LINES_PER_FILE = 100_000
+
 
 def stage_corpus(playlists: DataFrame) -> DataFrame:
     """Write playlists as NDJSON files and return the corpus read from those."""
@@ -21,27 +24,32 @@ def stage_corpus(playlists: DataFrame) -> DataFrame:
     return read_corpus(playlists.sparkSession, folder)
 
 
+def _write_all(contents: DataFrame) -> tuple[str, int]:
+    folder = scratch_path(contents.sparkSession, "files")
+    written, totals = observed(files.write_files(contents.toDF("path", "content"), folder), files="count(*)")
+    written.write.format("noop").save(mode="append")
+    return folder, totals.get["files"]
+
+
 def stage_files(table: DataFrame, name: str, content: str) -> tuple[str, int]:
     """Write one file per row, from a name and a content column; return the folder and the number of files.
 
     Spark's scans skip files of no bytes, so an empty content is written as a line end.
     """
-    folder = scratch_path(table.sparkSession, "files")
-    contents = spread_few_files(table, name).select(
-        files.encode_name(name).alias("path"), F.expr(f"coalesce(nullif(binary({content}), X''), X'0A') AS content")
-    )
-    written, totals = observed(files.write_files(contents, folder), files="count(*)")
-    written.write.format("noop").save(mode="append")
-    return folder, totals.get["files"]
+    never_empty = F.expr(f"coalesce(nullif(binary({content}), X''), X'0A')")
+    return _write_all(spread_few_files(table, name).select(files.encode_name(name), never_empty))
 
 
 def stage_pair_lines(lines: DataFrame) -> str:
-    """Write the lines of pair files into one partition `folder=<name>` per top-level folder; return the root."""
-    root = scratch_path(lines.sparkSession, "pairs")
+    """Write lines as CSV files, each in the top-level folder of its `file_name`; return the folders' parent."""
     # A line end within a line would start a new one. As a space it is just as unacceptable in an id.
-    rows = lines.selectExpr("substring_index(file_name, '/', 1) AS folder", r"translate(line, '\r\n', '  ') AS value")
-    rows.write.partitionBy("folder").text(root)
-    return root
+    in_order = r"sort_array(collect_list(struct(line_no, translate(line, '\r\n', '  ') AS line))).line"
+    parts = lines.groupBy("file_name", F.expr(f"line_no div {LINES_PER_FILE} AS part")).agg(
+        F.expr(rf"binary(array_join({in_order}, '\n') || '\n') AS content")
+    )
+    folder = files.encode_name(F.substring_index("file_name", "/", 1))
+    path = F.format_string("%s/%s-%d.csv", folder, F.md5("file_name"), "part")
+    return _write_all(parts.select(path, "content"))[0]
 
 
 def files_per_batch(file_count: int, batches: int = REPLAY_BATCHES) -> int:
