@@ -17,7 +17,7 @@ from kindred.operators import diagnostics
 from kindred.operators.distinct_sets import DistinctSets, eligible
 from kindred.operators.search import UnknownPlaylist, search_one, search_one_exhaustively
 from kindred.session import get_session
-from kindred.settings import MIN_ENTRIES, SLICES_PER_ARCHIVE, THRESHOLD, Banding
+from kindred.settings import DEFAULT_BANDING, MIN_ENTRIES, SLICES_PER_ARCHIVE, THRESHOLD, Banding
 from kindred.sources.corpus import read_corpus, read_lines
 from kindred.sources.database import DatabaseIndex
 from kindred.sources.pair_files import ground_truth_folder, read_pair_ids
@@ -73,7 +73,7 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 
 
 def _existing_index(spark: SparkSession, args: Namespace) -> StoredIndex:
-    index = StoredIndex(spark, args.index)
+    index = StoredIndex(spark, args.index, getattr(args, "banding", None))
     if not index.table.version:
         raise FileNotFoundError(f"there is no index at {args.index}")
     return index
@@ -124,11 +124,16 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return index_jobs.load_database(_existing_index(spark, args).read(), DatabaseIndex(args.url))
 
 
-@_command("search", "corpus", "index", "pid", "--threshold")
+@_command("search", "corpus", "index", "pid", "--threshold", "--banding")
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find the playlists similar to one, through the index."""
-    index = _existing_index(spark, args)
-    hits, candidates = search_one(read_corpus(spark, args.corpus), index.read(), args.pid, args.threshold, index.banding)
+    """Find the playlists similar to one through the index, a folder or the JDBC address it was published to."""
+    if args.index.startswith("jdbc:"):
+        banding = args.banding or DEFAULT_BANDING
+        entries = DatabaseIndex(args.index, connections=1).read(spark, banding.bands)
+    else:
+        index = _existing_index(spark, args)
+        banding, entries = index.banding, index.read()
+    hits, candidates = search_one(read_corpus(spark, args.corpus), entries, args.pid, args.threshold, banding)
     print(f"candidates: {candidates}")
     return hits
 

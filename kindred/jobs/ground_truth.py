@@ -35,7 +35,9 @@ def found_pairs(corpus: DistinctSets, index: StoredIndex, threshold: float = THR
     return pairs_via_index(corpus, index.read(), corpus.playlists, threshold, index.banding)
 
 
-def evaluate_index(corpus: DistinctSets, index: StoredIndex, truth: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def evaluate_index(
+    corpus: DistinctSets, index: StoredIndex, truth: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row: the settings, and the precision, recall and F1 of the index against the pairs in `truth`."""
     metrics = pair_metrics(found_pairs(corpus, index, threshold), truth)
     return metrics.selectExpr(f"{float(threshold)!r}D AS threshold", *banding_columns(index.banding), "*")

@@ -2,45 +2,24 @@
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.distinct_sets import DistinctSets, at_least
 from kindred.operators.search import candidate_counts, exhaustive_hits, ranked_hits, scored_candidates
-from kindred.plans.scratch import materialize, observed
+from kindred.plans.scratch import compute, materialize
 from kindred.settings import THRESHOLD
 from kindred.sources.stored_index import StoredIndex
 
 
-@dataclass(frozen=True)
-class Answers:
-    """The outcome of a search for requested playlists.
-
-    Attributes:
-        hits: `request_id`, `pid`, `jaccard` and `rank`.
-        unknown: `request_id` and `pid` of the requests whose target is not in the corpus.
-        candidates: each target `pid` with its number of `candidates`, if an index was used.
-    """
-
-    hits: DataFrame
-    unknown: DataFrame
-    candidates: DataFrame | None = None
-
-    def write_reports(self, folder: str) -> None:
-        """Save everything but the hits as NDJSON below a new folder."""
-        self.unknown.write.json(f"{folder}/unknown_targets")
-        if self.candidates is not None:
-            self.candidates.write.json(f"{folder}/candidates")
-
-
 def _by_pid(requests: DataFrame) -> DataFrame:
     return requests.where("pid IS NOT NULL").selectExpr("request_id", "pid", "pid AS query")
 
 
-def _unknown(requests: DataFrame, targets: DistinctSets) -> DataFrame:
-    return requests.join(targets.lists, "pid", "left_anti").select("request_id", "pid")
+def _list_unknown(requests: DataFrame, targets: DistinctSets, reports: str) -> None:
+    unknown = requests.join(targets.lists, "pid", "left_anti")
+    unknown.select("request_id", "pid").write.json(f"{reports}/unknown_targets")
 
 
 def requested_sets(requests: DataFrame, playlists: DataFrame, num_hashes: int) -> DistinctSets:
@@ -49,28 +28,41 @@ def requested_sets(requests: DataFrame, playlists: DataFrame, num_hashes: int) -
 
 
 def search_index(
-    requests: DataFrame, playlists: DataFrame, index: StoredIndex, threshold: float = THRESHOLD
-) -> Answers:
-    """Find each requested playlist's similar ones through the index, ranked by their exact score."""
+    requests: DataFrame,
+    playlists: DataFrame,
+    index: StoredIndex,
+    threshold: float = THRESHOLD,
+    reports: str | None = None,
+) -> DataFrame:
+    """Find each requested playlist's similar ones through the index: `request_id`, `pid`, `jaccard`, `rank`.
+
+    The new folder `reports`, if given, receives as NDJSON the requests with `unknown_targets` and the
+    number of `candidates` per target.
+    """
     requests = _by_pid(requests)
     targets = requested_sets(requests, playlists, index.banding.num_hashes)
-    scored = materialize(scored_candidates(targets, index.read(), playlists, index.banding))
-    return Answers(
-        hits=ranked_hits(requests, targets, at_least(scored, threshold)),
-        unknown=_unknown(requests, targets),
-        candidates=candidate_counts(targets, scored),
-    )
+    scored = scored_candidates(targets, index.read(), playlists, index.banding)
+    if reports:
+        scored = materialize(scored)
+        _list_unknown(requests, targets, reports)
+        candidate_counts(targets, scored).write.json(f"{reports}/candidates")
+    return ranked_hits(requests, targets, at_least(scored, threshold))
 
 
 def search_exhaustively(
-    requests: DataFrame, playlists: DataFrame, threshold: float = THRESHOLD, inclusive: bool = False
-) -> Answers:
-    """Find every playlist that scores above the threshold with each requested one, or at it if `inclusive`."""
+    requests: DataFrame,
+    playlists: DataFrame,
+    threshold: float = THRESHOLD,
+    inclusive: bool = False,
+    reports: str | None = None,
+) -> DataFrame:
+    """Like `search_index`, but find every playlist above the threshold, or at it if `inclusive`, without an index."""
     requests = _by_pid(requests)
     corpus = DistinctSets.of(playlists)
     targets = corpus.restricted_to(requests)
-    hits = exhaustive_hits(targets, corpus, threshold, inclusive)
-    return Answers(ranked_hits(requests, targets, hits), _unknown(requests, targets))
+    if reports:
+        _list_unknown(requests, targets, reports)
+    return ranked_hits(requests, targets, exhaustive_hits(targets, corpus, threshold, inclusive))
 
 
 def search_by_lists(
@@ -85,7 +77,7 @@ def search_by_lists(
 
 def measure_latency(requests: DataFrame, playlists: DataFrame, index: StoredIndex, runs: int = 3) -> DataFrame:
     """Time both ways of answering all requests, taking turns, and report one row per `method`."""
-    methods: dict[str, Callable[[], Answers]] = {
+    methods: dict[str, Callable[[], DataFrame]] = {
         "index": lambda: search_index(requests, playlists, index),
         "exhaustive": lambda: search_exhaustively(requests, playlists, inclusive=True),
     }
@@ -93,9 +85,8 @@ def measure_latency(requests: DataFrame, playlists: DataFrame, index: StoredInde
     for _ in range(runs):
         for method, search in methods.items():
             started = time.perf_counter()
-            hits, found = observed(search().hits, hits="count(*)")
-            hits.write.format("noop").save(mode="append")
-            timings.append((method, asked, found.get["hits"], 1000 * (time.perf_counter() - started)))
+            hits = compute(search())
+            timings.append((method, asked, hits, 1000 * (time.perf_counter() - started)))
     measured = requests.sparkSession.createDataFrame(timings, "method string, requests bigint, hits bigint, ms double")
     return measured.groupBy("method", "requests", "hits").agg(
         F.expr("count(*) AS runs"), F.expr("median(ms) AS median_ms"), F.expr("percentile(ms, 0.95) AS p95_ms")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from kindred.functions.minhash import signature
 from kindred.functions.sets import item_set, list_length, overlap
 from kindred.plans import joins
-from kindred.plans.joins import attach_both, broadcast_if_small, suffixed, with_group_totals
+from kindred.plans.joins import broadcast_if_small, suffixed, with_group_totals
 from kindred.plans.partitioning import spread, spread_few_files, with_computed_once
-from kindred.plans.scratch import materialize, materialize_counted, observed
+from kindred.plans.scratch import materialize_counted, materialize_measured
 from kindred.settings import MIN_ENTRIES
 
 # Copies of one set that travel in one row when set pairs are spelled out.
@@ -57,6 +57,7 @@ class DistinctSets:
         copied: `pid`, `set_id` and `copies` of the playlists whose non-empty set occurs more than once.
         list_count: the rows of `lists`.
         item_count: the sum of their sizes.
+        copied_count: the rows of `copied`.
         most_copies: the size of the largest group of copies.
     """
 
@@ -64,6 +65,7 @@ class DistinctSets:
     copied: DataFrame
     list_count: int
     item_count: int
+    copied_count: int
     most_copies: int
 
     @classmethod
@@ -85,13 +87,10 @@ class DistinctSets:
 
     @classmethod
     def _store(cls, lists: DataFrame) -> "DistinctSets":
-        lists, totals = observed(lists, lists="count(*)", items="coalesce(sum(size), 0)")
-        lists = materialize(lists)
-        digests = lists.where("size > 0").select("pid", "digest")
-        copied = _find_copies(digests, totals.get["lists"])
-        copied, sizes = observed(copied, rows="count(*)", most="coalesce(max(copies), 1)")
-        copied = broadcast_if_small(materialize(copied), sizes.get["rows"])
-        return cls(lists, copied, totals.get["lists"], totals.get["items"], sizes.get["most"])
+        lists, totals = materialize_measured(lists, list_count="count(*)", item_count="coalesce(sum(size), 0)")
+        copied = _find_copies(lists.where("size > 0").select("pid", "digest"), totals["list_count"])
+        copied, groups = materialize_measured(copied, copied_count="count(*)", most_copies="coalesce(max(copies), 1)")
+        return cls(lists, copied, **totals, **groups)
 
     def restricted_to(self, pids: DataFrame) -> "DistinctSets":
         """The distinct sets of just those playlists whose `pid` is in `pids`."""
@@ -105,7 +104,7 @@ class DistinctSets:
     @property
     def members(self) -> DataFrame:
         """`lists` with the `set_id` and `copies` of each playlist. An empty playlist is nobody's copy."""
-        return self.lists.join(self.copied, "pid", "left").selectExpr(
+        return self.lists.join(broadcast_if_small(self.copied, self.copied_count), "pid", "left").selectExpr(
             *self.lists.columns, "coalesce(set_id, pid) AS set_id", "coalesce(copies, 1) AS copies"
         )
 
@@ -134,17 +133,22 @@ class DistinctSets:
         contents = self.lists.drop("length", "digest").withColumnRenamed("pid", "set_id")
         return pairs.join(suffixed(contents, side).hint(strategy), f"set_{side}")
 
+    def with_copies(self, pairs: DataFrame, side: str) -> DataFrame:
+        """Add `copies_a` or `copies_b`, the number of playlists that hold the set on one side of each pair."""
+        counts = suffixed(self.copied.where("pid = set_id").select("set_id", "copies"), side)
+        joined = pairs.join(broadcast_if_small(counts, self.copied_count), f"set_{side}", "left")
+        return joined.fillna(1, [f"copies_{side}"])
+
     def weigh(self, pairs: DataFrame) -> DataFrame:
         """Add `copies_a`, `copies_b` and `pairs`, the number of playlist pairs behind each set pair."""
-        counts = self.copied.where("pid = set_id").select("set_id", "copies")
         behind = "if(set_a = set_b, copies_a * (copies_a - 1) div 2, copies_a * copies_b) AS pairs"
-        return attach_both(pairs, counts, "set_id", "left").fillna(1, ["copies_a", "copies_b"]).selectExpr("*", behind)
+        return self.with_copies(self.with_copies(pairs, "a"), "b").selectExpr("*", behind)
 
     def with_holders(self, rows: DataFrame, side: str) -> DataFrame:
         """Repeat each row for every block of the playlists that hold its set on one side."""
         block = F.expr(f"pmod(xxhash64(pid), ceil(copies / {COPIES_PER_BLOCK})) AS block")
         blocks = self.copied.groupBy("set_id", block).agg(F.expr("collect_list(pid) AS holders"))
-        return rows.join(suffixed(blocks, side), f"set_{side}", "left")
+        return rows.join(broadcast_if_small(suffixed(blocks, side), self.copied_count), f"set_{side}", "left")
 
     def playlist_pairs(self, pairs: DataFrame, *columns: str) -> DataFrame:
         """Spell set pairs out as playlist pairs `pid_a < pid_b`, keeping the named columns."""
@@ -173,10 +177,11 @@ def expand(rows: DataFrame, **sides: DistinctSets) -> DataFrame:
 
 def both_directions(pairs: DataFrame, sided: Sequence[str], *columns: str) -> DataFrame:
     """Each pair of different sets as seen from either end: the `sided` columns swap their suffixes."""
-    views = (
-        ", ".join(f"{name}_{near} AS {name}_a, {name}_{far} AS {name}_b" for name in sided) for near, far in ("ab", "ba")
-    )
-    return pairs.where("set_a != set_b").selectExpr("inline(array(struct({}), struct({})))".format(*views), *columns)
+
+    def view(near: str, far: str) -> str:
+        return f"struct({', '.join(f'{name}_{near} AS {name}_a, {name}_{far} AS {name}_b' for name in sided)})"
+
+    return pairs.where("set_a != set_b").selectExpr(f"inline(array({view('a', 'b')}, {view('b', 'a')}))", *columns)
 
 
 def score(pairs: DataFrame) -> DataFrame:

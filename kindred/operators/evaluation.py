@@ -89,6 +89,22 @@ def recall_by_score(playlists: DataFrame, lowest_tenth: int = 3, banding: Bandin
     )
 
 
+def recall_by_threshold(
+    playlists: DataFrame, thresholds: Sequence[float], banding: Banding = DEFAULT_BANDING
+) -> DataFrame:
+    """One row per `threshold` with the `tp`, `fn`, `recall` and `f1` of verified pair finding, from one join."""
+    corpus = DistinctSets.of(playlists, banding.num_hashes)
+    pairs = corpus.weigh(exact_set_pairs(corpus, min(thresholds)))
+    measures, rows = [], []
+    for n, threshold in enumerate(f"{float(threshold)!r}D" for threshold in thresholds):
+        measures.append(_pairs_where(f"jaccard >= {threshold} AND found", f"tp_{n}"))
+        measures.append(_pairs_where(f"jaccard >= {threshold} AND NOT found", f"fn_{n}"))
+        rows.append(f"{threshold} AS threshold, tp_{n} AS tp, fn_{n} AS fn")
+    totals = pairs.withColumn("found", collide("signature_a", "signature_b", banding)).agg(*measures)
+    ratios = {"recall": ratio("tp", F.expr("tp + fn")), "f1": ratio("tp", F.expr("tp + fn / 2"))}
+    return _one_row_each(totals, rows).withColumns(ratios)
+
+
 def compare_bandings(playlists: DataFrame, bandings: Sequence[Banding], threshold: float = THRESHOLD) -> DataFrame:
     """One row per banding (`banding_id`, its place): `candidates`, `tp`, `fn`, `precision` and `recall`.
 
@@ -178,8 +194,7 @@ def _true_and_found(queries: DistinctSets, corpus: DistinctSets, threshold: floa
 
 def _count_others(matches: DataFrame, queries: DistinctSets, corpus: DistinctSets, **kinds: str) -> DataFrame:
     """Per query playlist of the corpus, count the other playlists behind the matches of each kind."""
-    weighed = matches.join(corpus.copied.selectExpr("pid AS set_b", "copies"), "set_b", "left")
-    weighed = weighed.selectExpr("*", "set_a AS set_id", "coalesce(copies, 1) AS pairs")
+    weighed = corpus.with_copies(matches, "b").withColumnsRenamed({"set_a": "set_id", "copies_b": "pairs"})
     per_set = weighed.groupBy("set_id").agg(*(_pairs_where(kinds[name], name) for name in kinds))
     # A non-empty playlist is similar to itself and collides with itself.
     return queries.per_playlist(per_set).selectExpr("pid", *(f"coalesce({name} - 1, 0) AS {name}" for name in kinds))

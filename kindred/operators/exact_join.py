@@ -44,7 +44,7 @@ def _frequent_items(corpus: DistinctSets) -> pa.Table:
 
     Each has at least a `RANKED_ITEMS`th of all entries, so there are at most that many.
     """
-    tokens = corpus.sets.selectExpr("explode(items) AS item").selectExpr("xxhash64(item) AS token")
+    tokens = corpus.lists.selectExpr("explode(items) AS item").selectExpr("xxhash64(item) AS token")
     floor = max(RANKED_FROM, -(-corpus.item_count // RANKED_ITEMS))
     return tokens.groupBy("token").count().where(f"count >= {floor}").toArrow().sort_by("token")
 

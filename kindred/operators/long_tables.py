@@ -8,7 +8,7 @@ from kindred.operators.distinct_sets import DistinctSets, at_least
 from kindred.operators.exact_join import SLACK, exact_set_pairs
 from kindred.plans.joins import broadcast_if_small, probe_join, suffixed, with_group_totals
 from kindred.plans.partitioning import spread_few_files
-from kindred.plans.scratch import materialize, observed
+from kindred.plans.scratch import materialize, materialize_measured
 from kindred.settings import LOOSE_THRESHOLD, MIN_ENTRIES, THRESHOLD
 
 # The most rows of one set that are gathered into an array. Larger sets stay spread over the tasks.
@@ -32,14 +32,14 @@ def exact_pairs_from_rows(rows: DataFrame, threshold: float = THRESHOLD, min_row
     The columns are `pid_a < pid_b`, `shared` and `jaccard`.
     """
     counts = rows.groupBy("pid").count().where(f"count >= {min_rows}")
-    counts, found = observed(counts, sets="count(*)", largest="coalesce(max(count), 0)")
-    kept = rows.join(broadcast_if_small(materialize(counts), found.get["sets"]), "pid")
+    counts, found = materialize_measured(counts, sets="count(*)", largest="coalesce(max(count), 0)")
+    kept = rows.join(broadcast_if_small(counts, found["sets"]), "pid")
 
     gathered = kept.where(f"count <= {ARRAY_ROWS}").groupBy("pid").agg(F.expr("collect_list(item) AS tracks"))
     corpus = DistinctSets.of(gathered)
     pairs = corpus.playlist_pairs(exact_set_pairs(corpus, threshold), "shared", "jaccard")
     pairs = pairs.withColumn("shared", F.expr("bigint(shared)"))
-    if found.get["largest"] <= ARRAY_ROWS:
+    if found["largest"] <= ARRAY_ROWS:
         return pairs
     return pairs.union(_pairs_with_large_sets(kept.where(f"count > {ARRAY_ROWS}"), corpus, threshold))
 
@@ -47,14 +47,13 @@ def exact_pairs_from_rows(rows: DataFrame, threshold: float = THRESHOLD, min_row
 def _pairs_with_large_sets(rows: DataFrame, others: DistinctSets, threshold: float) -> DataFrame:
     """Count shared items row by row, between the large sets and the sets big enough to resemble one."""
     large = with_group_totals(rows.select("pid", "item").distinct(), ["pid"], "item", size=("sum", "1"))
-    large, found = observed(large.select("pid", "size", "item"), rows="count(*)", smallest="min(size)")
-    large = materialize(large)
-    big_enough = others.lists.where(f"size >= {int(threshold * found.get['smallest'])}")
+    large, found = materialize_measured(large.select("pid", "size", "item"), rows="count(*)", smallest="min(size)")
+    big_enough = others.lists.where(f"size >= {int(threshold * found['smallest'])}")
     partners = large.selectExpr("*", "true AS is_large").union(
         big_enough.selectExpr("pid", "size", "explode(items)", "false")
     )
     scored = (
-        probe_join(suffixed(large, "a", ["item"]), suffixed(partners, "b", ["item"]), ["item"], found.get["rows"])
+        probe_join(suffixed(large, "a", ["item"]), suffixed(partners, "b", ["item"]), ["item"], found["rows"])
         .where("pid_a < pid_b OR NOT is_large_b")
         .where(f"least(size_a, size_b) >= {threshold * SLACK!r}D * greatest(size_a, size_b)")
         .groupBy("pid_a", "pid_b", "size_a", "size_b")

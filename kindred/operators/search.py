@@ -138,10 +138,9 @@ def best_hits(requests: DataFrame, queries: DistinctSets, hits: DataFrame) -> Da
 
 def closest_matches(newcomers: DistinctSets, corpus: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
     """Per newcomer `pid`, its exact number of `matches` in the corpus, and the `best_pid` and `best_jaccard`."""
-    copies = corpus.copied.selectExpr("pid AS set_b", "copies")
-    matches = exact_set_matches(newcomers, corpus, threshold).join(copies, "set_b", "left")
+    matches = corpus.with_copies(exact_set_matches(newcomers, corpus, threshold), "b")
     per_set = matches.groupBy(F.col("set_a").alias("set_id")).agg(
-        F.expr("sum(coalesce(copies, 1)) AS matches"),
+        F.expr("sum(copies_b) AS matches"),
         F.expr("min_by(set_b, struct(-jaccard, set_b)) AS best_pid"),
         F.expr("max(jaccard) AS best_jaccard"),
     )

@@ -3,13 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindred.session import runs_in_one_process
+from kindred.sources.files import input_file_count
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for a step whose work is far greater than its input.
 
-    Adaptive execution sizes tasks by bytes, so it would merge such a step into too few of them.
+    Adaptive execution sizes tasks by bytes, so it would merge such a step into too few of them. A
+    cluster may have more cores later than now, so there the shuffle partitions count as well.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_in_one_process(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
@@ -19,7 +24,7 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
 
 def spread_few_files(df: DataFrame, *keys: str) -> DataFrame:
     """Spread an input that comes from too few files to keep every core busy; leave others unshuffled."""
-    if len(df.inputFiles()) >= df.sparkSession.sparkContext.defaultParallelism:
+    if input_file_count(df) >= df.sparkSession.sparkContext.defaultParallelism:
         return df
     return spread(df, *keys)
 

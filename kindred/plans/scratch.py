@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kindred.session import runs_in_one_process
 from kindred.sources import files
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -30,11 +31,6 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own JVM."""
-    return spark.sparkContext.master.split("[")[0] == "local"
-
-
 def _run_folder(spark: SparkSession) -> str:
     """This application's own folder, made on first use and removed when the application ends."""
     shared = _shared_folder(spark)
@@ -77,7 +73,20 @@ def observed(df: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
     return df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())), observation
 
 
+def materialize_measured(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also return SQL aggregates of the rows, at no extra pass."""
+    measured, observation = observed(df, **metrics)
+    return materialize(measured), observation.get
+
+
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also return the number of rows, at no extra pass."""
+    """Like `materialize`, and also return the number of rows."""
+    table, totals = materialize_measured(df, rows="count(*)")
+    return table, totals["rows"]
+
+
+def compute(df: DataFrame) -> int:
+    """Compute every row and column of `df`, keep nothing, and return the number of rows."""
     counted, observation = observed(df, rows="count(*)")
-    return materialize(counted), observation.get["rows"]
+    counted.write.format("noop").save(mode="append")
+    return observation.get["rows"]

@@ -77,6 +77,11 @@ def eval_recall_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.recall_by_score(eligible_playlists(spark, data_dir))
 
 
+def eval_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the evaluation would report at each threshold from 0.3 to 0.9, without a ground truth for each."""
+    return evaluation.recall_by_threshold(eligible_playlists(spark, data_dir), [tenth / 10 for tenth in range(3, 10)])
+
+
 def eval_banding_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates, precision and recall of three ways to cut the same signatures."""
     bandings = [Banding(16, 8), Banding(32, 4), Banding(64, 2)]

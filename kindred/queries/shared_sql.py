@@ -16,9 +16,11 @@ LATEST_UPDATES = """latest AS (
     QUALIFY row_number() OVER (PARTITION BY pid ORDER BY modified_at DESC, update_id DESC) = 1
 )"""
 
+# NaN is ruled out by name: Parquet statistics ignore it, so DuckDB may skip a range check that it fails.
 USABLE_AUDIO = (
     "audio.energy BETWEEN 0 AND 1 AND audio.valence BETWEEN 0 AND 1"
     " AND audio.danceability BETWEEN 0 AND 1 AND audio.acousticness BETWEEN 0 AND 1"
+    " AND NOT isnan(audio.energy + audio.valence + audio.danceability + audio.acousticness)"
 )
 
 

@@ -1,10 +1,10 @@
-"""The Spark session that the command line uses."""
+"""The Spark session."""
 
 from pyspark.sql import SparkSession
 
 
 def get_session(name: str = "kindred") -> SparkSession:
-    """Return a session with adaptive skew handling on; master and sizes come from `spark-submit`."""
+    """The command line's session, with adaptive skew handling on; master and sizes come from `spark-submit`."""
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.adaptive.enabled", "true")
@@ -14,3 +14,8 @@ def get_session(name: str = "kindred") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"

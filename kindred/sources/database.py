@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.plans.scratch import runs_in_one_process
+from kindred.session import runs_in_one_process
 from kindred.settings import DEFAULT_BANDING
 from kindred.sources.stored_index import INDEX_ORDER
 

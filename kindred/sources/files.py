@@ -29,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def input_file_count(df: DataFrame) -> int:
+    """The number of files behind a frame, without fetching each name from the JVM as `inputFiles` does."""
+    return len(df._jdf.inputFiles())
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same on every machine."""
     system, location = _hadoop(spark, path)
@@ -41,6 +46,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    system, location = _hadoop(spark, path)
+    _, destination = _hadoop(spark, new_path)
+    if system.exists(destination) or not system.rename(location, destination):
+        raise FileExistsError(new_path)
+
+
 def _new_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent.rstrip('/')}/kindred-{uuid.uuid4().hex}"
     make_folder(spark, folder)
@@ -78,15 +91,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file that appears whole or not at all; fail if it exists."""
-    system, location = _hadoop(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _hadoop(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
 
 
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
@@ -109,6 +121,12 @@ def decoded_path_part(place: int) -> Column:
     return F.expr(f"coalesce(try_url_decode(replace({on_disk}, '+', '%2B')), {on_disk})")
 
 
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """The `uri` and `file_name` of a file, or of the non-empty files in a folder, without reading them."""
+    listing = spark.read.format("binaryFile").load(source)
+    return listing.select(F.col("_metadata.file_path").alias("uri"), decoded_path_part(-1).alias("file_name"))
+
+
 def is_written(spark: SparkSession, folder: str, path: Column | str) -> Column:
     """Whether each `path` below `folder` is a file. The tasks look, so the folder is never listed."""
     uri = as_uri(spark, folder)

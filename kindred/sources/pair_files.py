@@ -1,10 +1,13 @@
 """CSV files of similar pairs, with the header `pid_a,pid_b,jaccard`."""
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.plans.partitioning import with_computed_once
-from kindred.sources.files import decoded_path_part
+from kindred.sources import files
 
 PAIR_SCHEMA = "pid_a bigint, pid_b bigint, jaccard double"
 
@@ -18,8 +21,18 @@ def ground_truth_folder(root: str, threshold: float) -> str:
 
 
 def write_pairs(pairs: DataFrame, folder: str) -> None:
-    """Save scored pairs at full precision, in place of those saved there before."""
-    pairs.select("pid_a", "pid_b", "jaccard").write.csv(folder, mode="overwrite", header=True)
+    """Save scored pairs at full precision, in place of those saved there before.
+
+    The new files take over only once they are complete. The earlier ones are kept beside them, in a
+    hidden folder that ends in `.replaced`.
+    """
+    spark = pairs.sparkSession
+    parent, name = posixpath.split(folder.rstrip("/"))
+    hidden = posixpath.join(parent, f".{name}.{uuid.uuid4().hex}")
+    pairs.select("pid_a", "pid_b", "jaccard").write.csv(f"{hidden}.draft", header=True)
+    if files.exists(spark, folder):
+        files.rename(spark, folder, f"{hidden}.replaced")
+    files.rename(spark, f"{hidden}.draft", folder)
 
 
 def read_scored_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +48,7 @@ def read_pair_ids(spark: SparkSession, path: str, per_folder: bool = False) -> D
     swallow the lines after it.
     """
     one, other = (F.regexp_extract("value", _TWO_IDS, group).try_cast("bigint") for group in (2, 4))
-    lines = spark.read.text(path, recursiveFileLookup=True).select("value", decoded_path_part(-2).alias("folder"))
+    lines = spark.read.text(path, recursiveFileLookup=True).withColumn("folder", files.decoded_path_part(-2))
     pairs = (
         with_computed_once(lines, "ids", F.sort_array(F.array(one, other)))
         .selectExpr("folder", "ids[0] AS pid_a", "ids[1] AS pid_b")

@@ -1,4 +1,4 @@
-"""Exporting tables to the file layouts that the jobs read. Every row is written as it is."""
+"""Exporting tables to the file layouts that the jobs read. No row is added or left out."""
 
 import math
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.plans.partitioning import spread_few_files
-from kindred.plans.scratch import observed, scratch_path
+from kindred.plans.scratch import compute, scratch_path
 from kindred.sources import files
 from kindred.sources.corpus import read_corpus, write_corpus
 
@@ -26,9 +26,7 @@ def stage_corpus(playlists: DataFrame) -> DataFrame:
 
 def _write_all(contents: DataFrame) -> tuple[str, int]:
     folder = scratch_path(contents.sparkSession, "files")
-    written, totals = observed(files.write_files(contents.toDF("path", "content"), folder), files="count(*)")
-    written.write.format("noop").save(mode="append")
-    return folder, totals.get["files"]
+    return folder, compute(files.write_files(contents.toDF("path", "content"), folder))
 
 
 def stage_files(table: DataFrame, name: str, content: str) -> tuple[str, int]:
@@ -61,8 +59,8 @@ def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The rows of a table as a file stream, in several micro-batches and in no particular order."""
     spark = table.sparkSession
     folder = scratch_path(spark, "feed")
-    per_batch = max(len(table.inputFiles()), spark.sparkContext.defaultParallelism // 2, 1)
+    per_batch = max(files.input_file_count(table), spark.sparkContext.defaultParallelism // 2, 1)
     table.repartition(batches * per_batch).write.parquet(folder)
-    file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    file_count = files.input_file_count(spark.read.schema(table.schema).parquet(folder))
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch(file_count, batches))
     return reader.parquet(folder)

@@ -67,7 +67,8 @@ class VersionedTable:
             return self._scan(*(segment["rows"] for segment in segments))
 
         def numbered(part: str) -> DataFrame:
-            scans = (self._scan(s[part]).withColumn(f"{part}_at", F.lit(n)) for n, s in enumerate(segments) if part in s)
+            folders = {age: segment[part] for age, segment in enumerate(segments) if part in segment}
+            scans = (self._scan(folder).withColumn(f"{part}_at", F.lit(age)) for age, folder in folders.items())
             return reduce(DataFrame.union, scans).alias(part)
 
         outdated = " AND ".join([*(f"rows.{name} = retires.{name}" for name in self.key), "rows_at < retires_at"])

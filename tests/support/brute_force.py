@@ -371,6 +371,12 @@ class Expected:
             expected = fmean(1 - (1 - self.loose_pairs[pair] ** 8) ** 16 for pair in pairs)
             yield tenth, len(pairs), colliding, colliding / len(pairs), expected
 
+    def eval_threshold_sweep(self):
+        for threshold in (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9):
+            truth = {pair for pair, score in self.loose_pairs.items() if score >= threshold}
+            tp, _, fn, _, recall, f1 = metrics(truth & self.candidates.keys(), truth)
+            yield threshold, tp, fn, recall, f1
+
     def _banding_counts(self, rows: int, run: int) -> tuple[int, int, int]:
         candidates = colliding_pairs(self.eligible, rows, run)
         found = len(candidates.keys() & self.true_pairs.keys())

@@ -87,7 +87,10 @@ def _updates(rng: random.Random, playlists: dict) -> list[tuple]:
 
 
 def _slice(*playlists: tuple) -> str:
-    records = [{"tracks": tracks and [{"pos": 0, "track_uri": t} for t in tracks], "pid": pid} for pid, tracks in playlists]
+    records = [
+        {"tracks": tracks and [{"pos": 0, "track_uri": track} for track in tracks], "pid": pid}
+        for pid, tracks in playlists
+    ]
     return json.dumps({"info": {"pid": "x"}, "playlists": records}, indent=len(playlists) % 2 or None)
 
 
@@ -161,7 +164,8 @@ def _corpus_lines() -> list[tuple]:
     pids = ["1", "-0", str(LARGEST), str(SMALLEST), str(LARGEST + 1), '"2"', "2.0", "2e0", "null", "true", "[2]", "02"]
     lists = ["[]", "null", "[null]", json.dumps([*LOOKALIKES, None]), '"a"', '""', "[1]", '["a", {}]', '[["a"]]', "{}"]
     damaged = ["", " \t ", " ", "null", "7", "[]", '[{"pid": 3}]', '{"pid": 3', '{"pid": 3} x', "{'pid': 3}"]
-    damaged += ['{"pid": 3}{"pid": 4}', '{"pid": 3},{"pid": 4}', '{"pid": 3, "x": NaN}', "{}", '{"PID": 3, "tracks": 1}']
+    damaged += ['{"pid": 3}{"pid": 4}', '{"pid": 3},{"pid": 4}', '{"pid": 3, "x": NaN}']
+    damaged += ["{}", '{"PID": 3, "tracks": 1}']
     return _numbered(
         {
             "b.ndjson": [f'{{"pid": {pid}, "tracks": ["b"]}}' for pid in pids] + ['{"pid": 1}', '{"pid": 100}'],

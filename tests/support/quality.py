@@ -112,7 +112,8 @@ def learn_recommendations(rows, expected: Expected):
         assert tracks <= popularity.keys() and not tracks & own
         assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
         hits += len(tracks & hidden[pid])
-        baseline += len(hidden[pid].intersection([track for track in popular[: len(own) + 10] if track not in own][:10]))
+        lacking = [track for track in popular[: len(own) + 10] if track not in own]
+        baseline += len(hidden[pid].intersection(lacking[:10]))
     assert hits >= 1.2 * baseline
 
 

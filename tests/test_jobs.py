@@ -73,20 +73,23 @@ def test_a_restarted_report_skips_its_finished_stages(spark, tmp_path, monkeypat
 
 def test_refreshed_pairs_equal_a_full_recomputation(spark, odd_dir, tmp_path):
     expected, stored = expected_for(odd_dir), pair_table(spark, str(tmp_path))
-    stored.replace(spark.createDataFrame([(*pair, score) for pair, score in expected.true_pairs.items()], stored.schema))
+    old_pairs = [(*pair, score) for pair, score in expected.true_pairs.items()]
+    stored.replace(spark.createDataFrame(old_pairs, stored.schema))
     refresh_pairs(stored, read_table(spark, odd_dir, "playlists"), read_table(spark, odd_dir, "playlist_updates"))
     lists = expected.lists | {pid: [] if u["deleted"] else u["tracks"] or [] for pid, u in expected.latest.items()}
     recomputed = similar_pairs({pid: as_set(tracks) for pid, tracks in lists.items() if len(tracks) >= 20}, 0.5)
     assert_same_rows(stored.read(), [(*pair, score) for pair, score in recomputed.items()])
 
 
-def test_a_search_reports_unknown_targets_and_candidate_counts(spark, odd_dir):
+def test_a_search_reports_unknown_targets_and_candidate_counts(spark, odd_dir, tmp_path):
     expected, playlists = expected_for(odd_dir), read_table(spark, odd_dir, "playlists")
-    answers = search_index(read_table(spark, odd_dir, "search_requests"), playlists, new_index(playlists))
+    search_index(read_table(spark, odd_dir, "search_requests"), playlists, new_index(playlists), reports=str(tmp_path))
+    unknown = spark.read.json(str(tmp_path / "unknown_targets"), "request_id long, pid long")
+    candidates = spark.read.json(str(tmp_path / "candidates"), "pid long, candidates long")
     asked = {row["request_id"]: row["pid"] for row in expected.table("search_requests") if row["pid"] is not None}
-    assert_same_rows(answers.unknown, [(request, pid) for request, pid in asked.items() if pid not in expected.sets])
+    assert_same_rows(unknown, [(request, pid) for request, pid in asked.items() if pid not in expected.sets])
     known = set(asked.values()) & expected.sets.keys()
-    assert_same_rows(answers.candidates, [(pid, len(expected.colliding_with(expected.sets[pid], pid))) for pid in known])
+    assert_same_rows(candidates, [(pid, len(expected.colliding_with(expected.sets[pid], pid))) for pid in known])
 
 
 def test_deduplication_writes_the_survivors_unchanged_and_is_final(spark, odd_dir, tmp_path):

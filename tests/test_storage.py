@@ -78,7 +78,7 @@ def test_the_banding_is_recorded_and_enforced(spark, tmp_path):
 def test_merging_reports_its_effects_and_changes_nothing_the_second_time(spark, tmp_path):
     corpus = corpus_table(spark, str(tmp_path))
     corpus.replace(rows(corpus, *((pid, "old", ["a"], None) for pid in (1, 2, 3))))
-    feed = [(n, pid, gone, None, ["b"], MIDNIGHT, MIDNIGHT) for n, (pid, gone) in enumerate([(1, False), (2, True)] * 2)]
+    feed = [(n, pid, pid == 2, None, ["b"], MIDNIGHT, MIDNIGHT) for n, pid in enumerate([1, 2, 1, 2])]
     feed += [(8, 4, False, "new", None, MIDNIGHT, MIDNIGHT), (9, 5, True, None, None, MIDNIGHT, MIDNIGHT)]
     updates = spark.createDataFrame(feed, SCHEMAS["playlist_updates"])
     assert merge_updates(corpus, updates) == {"inserted": 1, "replaced": 1, "deleted": 1}
