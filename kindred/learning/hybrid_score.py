@@ -11,7 +11,7 @@ from kindred.functions.sets import jaccard
 from kindred.operators.catalog import describe_sets
 from kindred.operators.distinct_sets import score
 from kindred.operators.scoring import paired_sets
-from kindred.plans.joins import attach_both
+from kindred.plans.joins import fetch_both
 from kindred.plans.scratch import materialize
 from kindred.sources import files
 
@@ -28,7 +28,7 @@ def pair_features(pairs: DataFrame, playlists: DataFrame, catalog: DataFrame) ->
     """Add `jaccard` and `artist_jaccard` to the pairs (`pid_a`, `pid_b`) of known playlists."""
     sets = materialize(paired_sets(pairs, playlists))
     described = sets.join(describe_sets(sets, catalog).select("pid", "artists").hint("merge"), "pid")
-    scored = score(attach_both(pairs, materialize(described).hint("merge"), "pid"))
+    scored = score(fetch_both(pairs, materialize(described), "pid"))
     return scored.select(*pairs.columns, "jaccard", jaccard("artists_a", "artists_b").alias("artist_jaccard"))
 
 

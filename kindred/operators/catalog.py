@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kindred.functions.sets import item_set, jaccard
 from kindred.operators.distinct_sets import DistinctSets, verify
 from kindred.operators.exact_join import exact_pairs, exact_set_pairs
-from kindred.plans.joins import attach_both, broadcast_if_small, narrowed
+from kindred.plans.joins import broadcast_if_small, fetch_both, narrowed
 from kindred.plans.partitioning import spread_few_files
 from kindred.plans.scratch import materialize
 from kindred.settings import LOOSE_THRESHOLD, THRESHOLD
@@ -65,7 +65,7 @@ def hybrid_scores(corpus: DistinctSets, catalog: DataFrame, threshold: float = L
         "audio_score": 1 - distance("sound_a", "sound_b") / 2,
     }
     mean = F.expr("coalesce((jaccard + artist_jaccard + audio_score) / 3, (jaccard + artist_jaccard) / 2)")
-    scored = attach_both(pairs, features.hint("merge"), "set_id").withColumns(scores).withColumn("hybrid", mean)
+    scored = fetch_both(pairs, features, "set_id").withColumns(scores).withColumn("hybrid", mean)
     return corpus.playlist_pairs(scored, "jaccard", *scores, "hybrid")
 
 

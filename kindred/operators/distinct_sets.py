@@ -7,7 +7,7 @@ pairs among that set's copies. Playlist pairs are spelled out only where they ar
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kindred.functions.minhash import signature
 from kindred.functions.sets import item_set, list_length, overlap
 from kindred.plans import joins
-from kindred.plans.joins import broadcast_if_small, suffixed, with_group_totals
+from kindred.plans.joins import broadcast_if_small, fetch, suffixed, with_group_totals
 from kindred.plans.partitioning import spread, spread_few_files, with_computed_once
 from kindred.plans.scratch import materialize_counted, materialize_measured
 from kindred.settings import MIN_ENTRIES
@@ -126,12 +126,9 @@ class DistinctSets:
         """
         return self.members.join(broadcast_if_small(*materialize_counted(per_set)), "set_id", how)
 
-    def attach(self, pairs: DataFrame, side: str) -> DataFrame:
-        """Add the `size`, `items` and any `signature` of the set on one side of each pair."""
-        partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        strategy = "shuffle_hash" if self.item_count <= partitions * HASH_JOIN_ITEMS else "merge"
-        contents = self.lists.drop("length", "digest").withColumnRenamed("pid", "set_id")
-        return pairs.join(suffixed(contents, side).hint(strategy), f"set_{side}")
+    def contents(self, side: str) -> DataFrame:
+        """The `size`, `items` and any `signature` of every set, named for one side of a pair."""
+        return suffixed(self.lists.drop("length", "digest").withColumnRenamed("pid", "set_id"), side)
 
     def with_copies(self, pairs: DataFrame, side: str) -> DataFrame:
         """Add `copies_a` or `copies_b`, the number of playlists that hold the set on one side of each pair."""
@@ -198,14 +195,14 @@ def at_least(scored: DataFrame, threshold: float, inclusive: bool = True) -> Dat
     return scored.where(f"jaccard {'>=' if inclusive else '>'} {float(threshold)!r}D")
 
 
-def verify(candidates: DataFrame, sets_a: DistinctSets, sets_b: DistinctSets, threshold: float) -> DataFrame:
-    """Score candidate set pairs on their real items and keep those that reach the threshold.
+def with_contents(pairs: DataFrame, sets_a: DistinctSets, sets_b: DistinctSets) -> DataFrame:
+    """Add the `contents` of both sets to each set pair."""
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = max(sets_a.item_count, sets_b.item_count) <= partitions * HASH_JOIN_ITEMS
+    tables = {"set_a": sets_a.contents("a"), "set_b": sets_b.contents("b")}
+    return fetch(*materialize_counted(pairs), tables, strategy="shuffle_hash" if fits else "merge")
 
-    Most sets are nobody's candidate. If the candidates are few enough to broadcast their ids, the
-    items of all other sets are not shuffled.
-    """
-    candidates, count = materialize_counted(candidates)
-    if 2 * count <= joins.BROADCAST_ROWS:
-        named = F.broadcast(candidates.selectExpr("explode(array(set_a, set_b)) AS pid"))
-        sets_a, sets_b = (replace(sets, lists=sets.lists.join(named, "pid", "left_semi")) for sets in (sets_a, sets_b))
-    return at_least(score(sets_b.attach(sets_a.attach(candidates, "a"), "b")), threshold)
+
+def verify(candidates: DataFrame, sets_a: DistinctSets, sets_b: DistinctSets, threshold: float) -> DataFrame:
+    """Score candidate set pairs on their real items and keep those that reach the threshold."""
+    return at_least(score(with_contents(candidates, sets_a, sets_b)), threshold)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kindred.functions.minhash import agreeing, bucket_hashes, signature
 from kindred.functions.sets import item_set
 from kindred.operators.blocking import Blocking
-from kindred.operators.distinct_sets import DistinctSets, verify
+from kindred.operators.distinct_sets import DistinctSets, verify, with_contents
 from kindred.plans.partitioning import spread_few_files, with_computed_once
 from kindred.settings import DEFAULT_BANDING, NUM_HASHES, THRESHOLD, Banding
 
@@ -82,5 +82,5 @@ def estimated_pairs(signed: DataFrame, threshold: float = THRESHOLD, banding: Ba
     sketches = DistinctSets.of_signatures(signed)
     candidates = colliding_set_pairs(sketches, [banding]).select("set_a", "set_b")
     estimate = agreeing("signature_a", "signature_b") / F.size("signature_a")
-    estimated = with_computed_once(sketches.attach(sketches.attach(candidates, "a"), "b"), "estimate", estimate)
+    estimated = with_computed_once(with_contents(candidates, sketches, sketches), "estimate", estimate)
     return sketches.playlist_pairs(estimated.where(F.col("estimate") >= threshold), "estimate")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kindred.functions.minhash import agreeing, signature
 from kindred.functions.sets import item_set
 from kindred.operators.distinct_sets import score
-from kindred.plans.joins import attach_both, narrowed
+from kindred.plans.joins import fetch_both, narrowed
 from kindred.plans.partitioning import spread_few_files
 from kindred.plans.scratch import materialize
 from kindred.settings import NUM_HASHES
@@ -21,13 +21,13 @@ def paired_sets(pairs: DataFrame, playlists: DataFrame) -> DataFrame:
 
 def score_pairs(pairs: DataFrame, playlists: DataFrame) -> DataFrame:
     """Add the exact `shared`, `combined` and `jaccard` to each pair; nulls if a playlist is unknown."""
-    sets = paired_sets(pairs, playlists).hint("merge")
-    return score(attach_both(pairs, sets, "pid", "left")).select(*pairs.columns, "shared", "combined", "jaccard")
+    sets = playlists.select("pid", item_set("tracks").alias("items"))
+    return score(fetch_both(pairs, sets, "pid", "left")).select(*pairs.columns, "shared", "combined", "jaccard")
 
 
 def estimate_pairs(pairs: DataFrame, playlists: DataFrame, num_hashes: int = NUM_HASHES) -> DataFrame:
     """Add `agreeing`, the MinHash `estimate` and the exact `jaccard` to each pair of non-empty playlists."""
     signed = materialize(paired_sets(pairs, playlists).withColumn("signature", signature("items", num_hashes)))
-    attached = attach_both(pairs, signed.where("signature IS NOT NULL").hint("merge"), "pid")
+    attached = fetch_both(pairs, signed.where("signature IS NOT NULL"), "pid")
     compared = score(attached).withColumn("agreeing", agreeing("signature_a", "signature_b"))
     return compared.select(*pairs.columns, "agreeing", F.expr(f"agreeing / {num_hashes} AS estimate"), "jaccard")

@@ -15,8 +15,8 @@ from kindred.functions.sets import item_set
 from kindred.operators.distinct_sets import DistinctSets, at_least, expand, score
 from kindred.operators.exact_join import exact_set_matches
 from kindred.operators.lsh_join import index_entries
-from kindred.plans.joins import broadcast_if_small, narrowed, probe_join
-from kindred.plans.partitioning import spread
+from kindred.plans.joins import broadcast_if_small, fetch, probe_join
+from kindred.plans.partitioning import sort_costly, spread
 from kindred.plans.ranking import rank_within, top_per_group
 from kindred.plans.scratch import materialize_counted
 from kindred.settings import DEFAULT_BANDING, THRESHOLD, Banding
@@ -31,8 +31,8 @@ class UnknownPlaylist(KeyError):
 
 def lookup(requests: DataFrame, playlists: DataFrame) -> DataFrame:
     """Add to each request the columns of the playlist with its `pid`, and whether there is one (`found`)."""
-    named = narrowed(playlists, requests, "pid").withColumn("found", F.lit(True))
-    return requests.join(named.hint("merge"), "pid", "left").fillna(False, ["found"])
+    marked = playlists.withColumn("found", F.lit(True))
+    return fetch(requests, requests.count(), {"pid": marked}, "left").fillna(False, ["found"])
 
 
 def probe_index(queries: DistinctSets, index: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
@@ -58,8 +58,8 @@ def scored_candidates(
     Indexed ids that `playlists` lacks are dropped, and the others are scored on their current tracks.
     """
     candidates, rows = materialize_counted(probe_index(queries, index, banding).select("set_a", "pid_b").distinct())
-    fetched = playlists.selectExpr("pid AS pid_b", "tracks").join(broadcast_if_small(candidates, rows), "pid_b")
-    scored = score(queries.attach(fetched, "a").withColumn("items_b", item_set("tracks")))
+    tables = {"set_a": queries.contents("a"), "pid_b": playlists.selectExpr("pid AS pid_b", "tracks")}
+    scored = score(fetch(candidates, rows, tables).withColumn("items_b", item_set("tracks")))
     return scored.select("set_a", "pid_b", "jaccard")
 
 
@@ -155,18 +155,19 @@ def target_set(playlists: DataFrame, pid: int) -> list[str]:
     return found[0][0]
 
 
-def _best_first(playlists: DataFrame, pid: int, items: list[str], threshold: float, inclusive: bool) -> DataFrame:
+def _hits_of_one(playlists: DataFrame, pid: int, items: list[str], threshold: float, inclusive: bool) -> DataFrame:
     target = F.from_json(F.lit(json.dumps(items)), "array<string>")
     long_enough = playlists.where(f"pid != {int(pid)}L AND array_size(tracks) >= {int(threshold * len(items))}")
     scored = score(long_enough.select("pid", item_set("tracks").alias("items_a"), target.alias("items_b")))
-    return at_least(scored, threshold, inclusive).select("pid", "jaccard").orderBy(F.desc("jaccard"), "pid")
+    return at_least(scored, threshold, inclusive).select("pid", "jaccard")
 
 
 def search_one_exhaustively(
     playlists: DataFrame, pid: int, threshold: float = THRESHOLD, inclusive: bool = False
 ) -> DataFrame:
     """Score one playlist against the whole corpus in a single scan: `pid` and `jaccard`, best first."""
-    return _best_first(playlists, pid, target_set(playlists, pid), threshold, inclusive)
+    hits = _hits_of_one(playlists, pid, target_set(playlists, pid), threshold, inclusive)
+    return sort_costly(hits, F.desc("jaccard"), "pid")
 
 
 def search_one(
@@ -183,7 +184,8 @@ def search_one(
     candidates = index.where(in_bucket or "false").where(f"pid != {int(pid)}L").select("pid").distinct()
     ids = [row.pid for row in candidates.take(FILTER_IDS + 1)]
     if len(ids) > FILTER_IDS:
-        fetched, count = playlists.join(candidates, "pid", "left_semi"), candidates.count()
-    else:
-        fetched, count = playlists.where(F.col("pid").isin(ids)), len(ids)
-    return _best_first(fetched, pid, items, threshold, inclusive=True), count
+        hits = _hits_of_one(playlists.join(candidates, "pid", "left_semi"), pid, items, threshold, inclusive=True)
+        return sort_costly(hits, F.desc("jaccard"), "pid"), candidates.count()
+    hits = _hits_of_one(playlists.where(F.col("pid").isin(ids)), pid, items, threshold, inclusive=True)
+    # The limit cuts nothing. It tells Spark that the hits are few enough to sort without a shuffle.
+    return hits.orderBy(F.desc("jaccard"), "pid").limit(len(ids)), len(ids)

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed many-to-one join by itself. It cannot help a many-to-many join,
-whose input is small and whose output is not. There the rows of a crowded key are dealt into blocks,
-and every combination of two blocks, a tile, becomes a join key of its own.
+Adaptive execution splits a skewed join by the size of its input. That is enough where narrow rows
+meet one narrow row each, but not where the output is far larger than the input. There the rows of a
+crowded key are dealt into blocks, and every block, or every tile of two blocks, becomes a join key
+of its own.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def suffixed(df: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def attach_both(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `table`, unique in `key`, to both ends of each pair; its columns get the suffixes `_a` and `_b`."""
+    """Join a narrow `table`, unique in `key`, to both ends of each pair, with the suffixes `_a` and `_b`."""
     for side in "ab":
         pairs = pairs.join(suffixed(table, side), f"{key.removesuffix('_id')}_{side}", how)
     return pairs
@@ -40,7 +41,7 @@ def attach_both(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner"
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop the rows of `table` whose `key` is not in `wanted`, if that takes no shuffle; else keep all.
 
-    Use it before a join with `wanted`, so that a few lookups do not shuffle a whole table.
+    Use it before costly work on a table of which only some rows are fetched afterwards.
     """
     if wanted.count() > BROADCAST_ROWS:
         return table
@@ -71,12 +72,49 @@ def _most_crowded(counts: DataFrame, keys: Sequence[str], work: str) -> DataFram
     return F.broadcast(counts.orderBy(F.expr(work).desc(), *keys).limit(limit))
 
 
+def _crowded_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The most crowded values of `key`, each with the number of `pieces` to deal its rows into."""
+    crowded = rows.groupBy(key).count().where(f"count > {BLOCK_ROWS}")
+    pieces = f"least(ceil(count / {BLOCK_ROWS}), {4 * parallelism(rows.sparkSession)}) AS pieces"
+    return _most_crowded(crowded, [key], "count").selectExpr(key, pieces)
+
+
 def spread_salted(rows: DataFrame, key: str, salt: str) -> DataFrame:
     """Shuffle rows by `key` and a new column `piece`, which is null except that `salt` deals out crowded keys."""
-    crowded = rows.groupBy(key).agg(F.expr("count(*) AS crowd")).where(f"crowd > {BLOCK_ROWS}")
-    piece = f"pmod(xxhash64({salt}), if(crowd IS NULL, null, {4 * parallelism(rows.sparkSession)})) AS piece"
-    dealt = rows.join(_most_crowded(crowded, [key], "crowd"), key, "left").selectExpr(*rows.columns, piece)
-    return spread(dealt, key, "piece")
+    dealt = rows.join(_crowded_keys(rows, key), key, "left")
+    return spread(dealt.selectExpr(*rows.columns, f"pmod(xxhash64({salt}), pieces) AS piece"), key, "piece")
+
+
+def fetch(
+    rows: DataFrame, row_count: int, tables: Mapping[str, DataFrame], how: str = "inner", strategy: str = "merge"
+) -> DataFrame:
+    """Join wide tables, each unique in the key that it is listed under, to at most `row_count` narrow rows.
+
+    Few rows are broadcast as a filter, so that the rest of a table is not shuffled. Among many rows
+    the crowded keys are salted. `strategy` is the hint for the joins themselves.
+    """
+    wanted = rows.selectExpr(f"explode(array({', '.join(tables)})) AS wanted")
+    if len(tables) * row_count <= BROADCAST_ROWS:
+        for key, table in tables.items():
+            rows = rows.join(table.join(F.broadcast(wanted.toDF(key)), key, "left_semi").hint(strategy), key, how)
+        return rows
+
+    crowded, salt = _crowded_keys(wanted, "wanted"), f"xxhash64({', '.join(rows.columns)})"
+
+    def with_piece(side: DataFrame, key: str, piece: str) -> DataFrame:
+        return side.join(crowded.toDF(key, "pieces"), key, "left").selectExpr(*side.columns, f"{piece} AS piece")
+
+    for key, table in tables.items():
+        dealt = with_piece(rows, key, f"pmod({salt}, coalesce(pieces, 1))")
+        repeated = with_piece(table, key, "explode(sequence(0, coalesce(pieces, 1) - 1))")
+        rows = dealt.join(repeated.hint(strategy), [key, "piece"], how).drop("piece")
+    return rows
+
+
+def fetch_both(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like `attach_both`, for a table with wide rows."""
+    sides = {f"{key.removesuffix('_id')}_{side}": suffixed(table, side) for side in "ab"}
+    return fetch(pairs, pairs.count(), sides, how)
 
 
 def pairs_sharing_key(entries: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> DataFrame:

@@ -29,6 +29,15 @@ def spread_few_files(df: DataFrame, *keys: str) -> DataFrame:
     return spread(df, *keys)
 
 
+def sort_costly(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that are costly to compute.
+
+    A sort first samples its input. The shuffle in front lets that pass reread finished rows instead
+    of computing them a second time.
+    """
+    return df.repartition(*df.columns).orderBy(*order)
+
+
 def with_computed_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that later filters read instead of evaluating its expression again.
 

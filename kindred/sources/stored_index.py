@@ -4,6 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kindred.plans.partitioning import sort_costly
 from kindred.settings import DEFAULT_BANDING, Banding
 from kindred.sources.versioned import Batch, VersionedTable
 
@@ -56,9 +57,5 @@ class StoredIndex:
 
 
 def _in_index_order(entries: DataFrame) -> DataFrame:
-    """Sort entries across files; with the pid in the key, a crowded bucket spans several.
-
-    Sorting first samples its input. The shuffle in front lets that pass reread finished entries
-    instead of hashing the corpus a second time.
-    """
-    return entries.select(*INDEX_ORDER).repartition(*INDEX_ORDER).orderBy(*INDEX_ORDER)
+    """Sort entries across files; with the pid in the key, a crowded bucket spans several."""
+    return sort_costly(entries.select(*INDEX_ORDER), *INDEX_ORDER)

@@ -87,16 +87,10 @@ def answer_requests(
     """Append one answer per request, which searches for the playlist `pid` or else for its own `tracks`."""
 
     def answer(asked: DataFrame, batch: Batch) -> None:
-        resolved = lookup(asked.withColumnRenamed("tracks", "own_tracks"), playlists.select("pid", "tracks"))
-        resolved = materialize(
-            resolved.selectExpr(
-                "request_id",
-                "request_id AS query",
-                "pid",
-                "if(found OR pid IS NULL, 'ok', 'unknown') AS status",
-                "if(pid IS NULL, own_tracks, tracks) AS tracks",
-            )
-        )
+        by_pid = lookup(asked.where("pid IS NOT NULL").drop("tracks"), playlists.select("pid", "tracks"))
+        by_list = asked.where("pid IS NULL").selectExpr("*", "true AS found")
+        columns = ["request_id", "request_id AS query", "pid", "if(found, 'ok', 'unknown') AS status", "tracks"]
+        resolved = materialize(by_pid.unionByName(by_list).selectExpr(*columns))
         lists = DistinctSets.of(resolved.selectExpr("query AS pid", "tracks"), index.banding.num_hashes)
         summed_up = best_hits(resolved, lists, _hits(lists, playlists, index, threshold))
         answers.append(summed_up.drop("query", "pid", "tracks"), batch)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kindred.plans import scratch
-from kindred.plans.joins import pairs_sharing_key, probe_join, with_group_totals
+from kindred.plans.joins import fetch, pairs_sharing_key, probe_join, with_group_totals
 from kindred.plans.ranking import rank_within, top_rows
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -39,6 +39,11 @@ def test_many_probes_are_joined_in_tiles(skewed, tight_limits):
     assert busiest_share(joined) < 0.5
 
 
+def test_fetching_for_many_rows_salts_the_crowded_key(spark, skewed, tight_limits):
+    table = spark.range(40).selectExpr("id AS key", "array(id) AS payload")
+    assert_same_rows(fetch(skewed, 300, {"key": table}, "left"), rows_of(skewed.join(table, "key", "left")))
+
+
 def test_group_totals_equal_window_functions(skewed):
     totals = with_group_totals(skewed, ["key"], "set_id", size=("sum", "1"), first=("min", "set_id"))
     windows = ["count(*) OVER (PARTITION BY key)", "min(set_id) OVER (PARTITION BY key)"]
