@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kindred.operators.distinct_sets import DistinctSets
 from kindred.plans.joins import pairs_sharing_key, probe_join, suffixed
@@ -13,6 +14,9 @@ class Blocking(ABC):
 
     keys: tuple[str, ...]
 
+    # An SQL condition on an entry. Two entries that both fail it cannot make a candidate.
+    active = "true"
+
     @abstractmethod
     def entries(self, sets: DataFrame) -> DataFrame:
         """One row per set (`set_id`) and key, with whatever `candidates` needs to know about the set."""
@@ -23,7 +27,10 @@ class Blocking(ABC):
 
     @abstractmethod
     def candidates(self, meetings: DataFrame) -> DataFrame:
-        """Reduce pairs of entries with the same key to the distinct set pairs that are worth scoring."""
+        """Reduce pairs of entries with the same key to the distinct set pairs that are worth scoring.
+
+        It must not matter which entry of a pair is on which side.
+        """
 
     def key_counts(self) -> DataFrame | None:
         """Estimated entries per key, where those are known without counting."""
@@ -31,13 +38,15 @@ class Blocking(ABC):
 
     def pairs(self, corpus: DistinctSets) -> DataFrame:
         """The candidate pairs `set_a < set_b` of a corpus."""
-        return self.candidates(pairs_sharing_key(self.entries(corpus.sets), self.keys, self.key_counts()))
+        return self.pairs_among(self.entries(corpus.sets), self.key_counts(), self.active)
+
+    def pairs_among(self, entries: DataFrame, counts: DataFrame | None, active: str) -> DataFrame:
+        """The candidate pairs `set_a < set_b` of some entries; see `pairs_sharing_key` for the arguments."""
+        ordered = {"set_a": F.least("set_a", "set_b"), "set_b": F.greatest("set_a", "set_b")}
+        return self.candidates(pairs_sharing_key(entries, self.keys, counts, active).withColumns(ordered))
 
     def matches(self, queries: DistinctSets, corpus: DistinctSets) -> DataFrame:
         """The candidate pairs of a query set (`set_a`) and a corpus set (`set_b`)."""
-        probes, entries = self.entries(queries.sets), self.entries(corpus.sets)
-        return self.candidates(self.meetings(probes, entries, self.most_entries(queries)))
-
-    def meetings(self, probes: DataFrame, entries: DataFrame, probe_rows: int) -> DataFrame:
-        """Pair at most `probe_rows` entries (side `a`) with the other entries (side `b`) of the same key."""
-        return probe_join(suffixed(probes, "a", self.keys), suffixed(entries, "b", self.keys), self.keys, probe_rows)
+        probes = suffixed(self.entries(queries.sets), "a", self.keys)
+        entries = suffixed(self.entries(corpus.sets), "b", self.keys)
+        return self.candidates(probe_join(probes, entries, self.keys, self.most_entries(queries)))

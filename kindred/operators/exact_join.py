@@ -27,11 +27,6 @@ RANKED_ITEMS = 1 << 18
 # Items in fewer sets than this cause too few meetings to be worth ranking.
 RANKED_FROM = 8
 
-# The share of the overlap that a pair needs which must show up in the join itself. Asking for more
-# than one item joins a few more of them and leaves far fewer pairs to score (Wang, Li and Feng,
-# SIGMOD 2012).
-EVIDENCE = 0.12
-
 # The largest bitmap per set, in 64-bit words.
 BITMAP_WORDS = 8
 
@@ -50,7 +45,13 @@ def _frequent_items(corpus: DistinctSets) -> pa.Table:
 
 
 class RareItems(Blocking):
-    """Proposes every pair that reaches the threshold, by the items that are rare in one corpus."""
+    """Proposes every pair that reaches the threshold, by the items that are rare in one corpus.
+
+    Two sets of sizes a and b need an overlap of (a + b) * t / (1 + t). Only the share `unseen` of it
+    may lie among their late items; the rest must show up as meetings in the join. Asking for several
+    meetings joins a few more items and leaves far fewer pairs to score (Wang, Li and Feng, SIGMOD
+    2012), which pays the more the lower the threshold is.
+    """
 
     keys = ("token",)
 
@@ -58,6 +59,10 @@ class RareItems(Blocking):
         if not 0 < threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
         self.threshold = threshold * SLACK
+        self.overlap = self.threshold / (1 + self.threshold)
+        self.unseen = 1 - (1 - threshold) ** 2 / 2
+        # The smaller set of a pair has its meetings even earlier in its own order.
+        self.active = f"rest >= {2 * self.overlap * self.unseen * SLACK!r}D * size"
         self.frequent = _frequent_items(corpus)
         mean_size = corpus.item_count // max(corpus.list_count, 1)
         self.words = min(BITMAP_WORDS, mean_size // 8 + 1)
@@ -73,7 +78,7 @@ class RareItems(Blocking):
 
     def entries(self, sets: DataFrame) -> DataFrame:
         """One row per early item of a set; `rest` counts the set's items from that one on."""
-        ranked, words, least_rest = self.ranked, self.words, self.threshold * (1 - EVIDENCE)
+        ranked, words, least_rest = self.ranked, self.words, self.threshold * self.unseen * SLACK
 
         def early_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -99,8 +104,8 @@ class RareItems(Blocking):
 
     def candidates(self, meetings: DataFrame) -> DataFrame:
         """The distinct set pairs among joined entries that may still reach the threshold."""
-        needed = f"({self.threshold / (1 + self.threshold)!r}D * (size_a + size_b))"
-        unseen = f"({1 - EVIDENCE!r}D * {needed})"
+        needed = f"({self.overlap!r}D * (size_a + size_b))"
+        unseen = f"({self.unseen!r}D * {needed})"
         differing = " + ".join(f"bit_count(bits{word}_a ^ bits{word}_b)" for word in range(self.words))
         return (
             meetings.where(

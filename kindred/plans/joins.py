@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.plans.partitioning import parallelism, spread
+from kindred.plans.partitioning import parallelism, spread, with_computed_once
 
 # The most rows that are ever broadcast. Only narrow rows are: ids, hashes and counts.
 BROADCAST_ROWS = 500_000
@@ -117,12 +117,15 @@ def fetch_both(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return fetch(pairs, pairs.count(), sides, how)
 
 
-def pairs_sharing_key(entries: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
-    """Self-join `entries` on `keys`: one row per key and two of its sets, with `set_a < set_b`.
+def pairs_sharing_key(
+    entries: DataFrame, keys: Sequence[str], counts: DataFrame | None = None, active: str = "true"
+) -> DataFrame:
+    """Self-join `entries` on `keys`: one row per key and two of its sets, in either order.
 
     `entries` has a `set_id`; its other columns come back with the suffixes `_a` and `_b`. Filters on
-    the result run inside the join. `counts` (the keys and a `count`) may estimate the rows per key,
-    which saves counting them. It affects only the balance of the tasks.
+    the result run inside the join. Two entries meet only if at least one fulfils the SQL condition
+    `active`. `counts` (the keys and a `count`) may estimate the rows per key, which saves counting
+    them; it affects only the balance of the tasks.
     """
     most = _most_blocks(entries.sparkSession)
     counts = entries.groupBy(*keys).count() if counts is None else counts
@@ -139,13 +142,14 @@ def pairs_sharing_key(entries: DataFrame, keys: Sequence[str], counts: DataFrame
         "own_block - other_block AS lean",
     )
     tile_keys = [*keys, "tile"]
-    tiled = spread(tiled, *tile_keys).hint("merge")
+    # Marking the active entries after the shuffle lets both sides of the join share it.
+    tiled = with_computed_once(spread(tiled, *tile_keys), "active", F.expr(active))
     # Within a tile, two rows meet only if they come from its two different blocks, or it has just one.
     return (
         suffixed(tiled, "a", tile_keys)
-        .join(suffixed(tiled, "b", tile_keys), tile_keys)
-        .where("set_a < set_b AND lean_a + lean_b = 0")
-        .drop("tile", "lean_a", "lean_b")
+        .join(suffixed(tiled.where("active"), "b", tile_keys).hint("merge"), tile_keys)
+        .where("if(active_a, set_a < set_b, set_a != set_b) AND lean_a + lean_b = 0")
+        .drop("tile", "lean_a", "lean_b", "active_a", "active_b")
     )
 
 

@@ -57,6 +57,14 @@ def test_thresholds_that_select_everything_or_nothing_are_refused(random_corpus,
         exact_pairs(random_corpus, threshold)
 
 
+def test_both_sides_of_a_self_join_share_one_shuffle(random_corpus):
+    candidates = RareItems(random_corpus, 0.5).pairs(random_corpus)
+    assert candidates.collect()
+    plan = candidates._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("MapInArrow") == 1 and "ReusedExchange" in plan
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
 def test_nearest_neighbours_of_a_whole_corpus(random_corpus, random_sets, tight_limits):
     expected = []
     for pid, items in random_sets.items():

@@ -31,6 +31,12 @@ def test_self_join_gives_each_pair_once_and_shares_out_a_crowded_key(skewed, tig
     assert busiest_share(pairs) < 0.5
 
 
+def test_two_inactive_entries_do_not_meet(skewed, tight_limits):
+    pairs = pairs_sharing_key(skewed, ["key"], active="set_id % 5 = 0")
+    expected = [(a, b) for (a, key), (b, other) in combinations(rows_of(skewed), 2) if key == other and a * b % 5 == 0]
+    assert_same_rows(pairs.selectExpr("least(set_a, set_b)", "greatest(set_a, set_b)"), expected)
+
+
 def test_many_probes_are_joined_in_tiles(skewed, tight_limits):
     probes = skewed.where("set_id < 200").withColumnRenamed("set_id", "probe")
     table = skewed.union(skewed.where("set_id < 9"))
