@@ -1,6 +1,5 @@
 """The bucket index as a table in a SQL database, over JDBC."""
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +13,14 @@ URL_SETTING = "spark.kindred.database.url"
 
 
 def database_url(spark: SparkSession) -> str:
-    """The configured database or, in local mode only, a new one embedded in the session's own JVM."""
+    """The configured database or, in local mode only, one embedded in the session's own JVM."""
     if configured := spark.conf.get(URL_SETTING, None):
         return configured
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     # Derby would otherwise drop a log file into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:kindred_{uuid.uuid4().hex};create=true"
+    return "jdbc:derby:memory:kindred;create=true"
 
 
 @dataclass(frozen=True)

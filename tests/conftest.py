@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC on purpose: no result may depend on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        # Many tests share pieces of plans, which need not be compiled again.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
