@@ -7,7 +7,7 @@ tasks, through Arrow's file systems (local, HDFS, S3 and Google Cloud Storage).
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote, unquote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 # The file name that stands for the empty text. No other text is encoded to it.
 _NO_NAME = "%"
 
+# File systems limit the length of a name, so a long one goes on in a subfolder. Encoded text has no tilde.
+_NAME_LENGTH = 200
+_CONTINUED = "~/~"
+
 
 def _hadoop(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -111,20 +115,38 @@ def encode_name(name: Column | str) -> Column:
     encoded = F.url_encode(name)
     for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"^\.", "%2E"), ("^_", "%5F"), ("^$", _NO_NAME)):
         encoded = F.regexp_replace(encoded, pattern, escape)
-    return encoded
+    return F.regexp_replace(encoded, f".{{{_NAME_LENGTH}}}", f"$0{_CONTINUED}")
+
+
+def _path_parts() -> Column:
+    """The names in the path of the scanned file."""
+    path = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?/|{_CONTINUED}", "")
+    return F.split(path, "/")
+
+
+def _decode(in_uri: Column) -> Column:
+    """Undo the escapes of a URI and then those of `encode_name`. A name that was never encoded stays."""
+    on_disk = F.url_decode(F.regexp_replace(in_uri, r"\+", "%2B"))
+    decoded = F.try_url_decode(F.regexp_replace(on_disk, r"\+", "%2B"))
+    return F.coalesce(decoded, F.regexp_replace(on_disk, f"^{_NO_NAME}$", ""))
 
 
 def decoded_path_part(place: int) -> Column:
     """The text that `encode_name` turned into a part of the scanned file's path; -1 is the last part."""
-    in_uri = f"element_at(split(_metadata.file_path, '/'), {place})"
-    on_disk = f"regexp_replace(url_decode(replace({in_uri}, '+', '%2B')), '^{_NO_NAME}$', '')"
-    return F.expr(f"coalesce(try_url_decode(replace({on_disk}, '+', '%2B')), {on_disk})")
+    return _decode(F.element_at(_path_parts(), place))
+
+
+def name_below(spark: SparkSession, source: str) -> Column:
+    """The scanned file's decoded path below the folder `source`, or its own name if it is the source."""
+    depth = urlsplit(as_uri(spark, source)).path.rstrip("/").count("/")
+    parts = _path_parts()
+    return _decode(F.array_join(F.slice(parts, F.least(F.lit(depth + 1), F.size(parts)), F.size(parts)), "/"))
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
-    """The `uri` and `file_name` of a file, or of the non-empty files in a folder, without reading them."""
-    listing = spark.read.format("binaryFile").load(source)
-    return listing.select(F.col("_metadata.file_path").alias("uri"), decoded_path_part(-1).alias("file_name"))
+    """The `uri` and `file_name` of a file, or of the non-empty files in a folder tree, without reading them."""
+    listing = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)
+    return listing.select(F.col("_metadata.file_path").alias("uri"), name_below(spark, source).alias("file_name"))
 
 
 def is_written(spark: SparkSession, folder: str, path: Column | str) -> Column:

@@ -131,6 +131,7 @@ def _slices(playlists: dict) -> dict[str, str]:
     ]
     named = {f"data/mpd.slice.{number}.json": body for number, body in enumerate(bodies)}
     slice_names = ["_mpd.slice.json", "../.a b+c%20*[x]{y}:é=/mpd.slice.json", "mpd.slice.json.json"]
+    slice_names += [f"{'音' * 150}/mpd.slice.json", "mpd.slice.json".rjust(200, "x"), "mpd.slice~/~.json"]
     other_names = ["stats.json", "mpd.slice.txt", "mpd.slice.JSON", "MPD.slice.json", "mpd.slice.json.gz"]
     return named | {name: _slice((77, [name])) for name in slice_names + other_names}
 
@@ -148,7 +149,7 @@ def _archives(slices: dict[str, str]) -> dict[str, bytes]:
     stored = zipped([(name, _slice((1, ["intact"]))), ("mpd.slice.json", b'{"x": "\xff"}')], zipfile.ZIP_STORED)
     return {
         "all.zip": zipped(list(slices.items())[::-1]),
-        "_in/a b%.zip": zipped([(name, "{broken"), (name, _slice((1, ["last"])))]),
+        "_in/a b%.zip" * 30: zipped([(name, "{broken"), (name, _slice((1, ["last"])))]),
         "bad-checksum.zip": stored.replace(b"intact", b"broken"),
         "cut.zip": stored[:-30],
         "no-members.zip": zipped([]),

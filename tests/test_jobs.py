@@ -46,7 +46,7 @@ def test_extraction_carries_on_without_touching_finished_slices(spark, tmp_path)
     assert [second[n][0] for n in ("0", "10000", "2000", "3000")] == ["skipped", "skipped", "written", "rejected"]
     assert finished.items() < change_times(output, "*.ndjson").items()
 
-    finished = change_times(output, "*.ndjson")
+    finished, source = change_times(output, "*.ndjson"), source / "a.zip"
     assert "written" not in {status for status, _ in run(None).values()}
     assert change_times(output, "*.ndjson") == finished
     assert_same_rows(read_corpus(spark, str(output)).select("pid"), [(1,), (1,), (3,)])
@@ -54,8 +54,9 @@ def test_extraction_carries_on_without_touching_finished_slices(spark, tmp_path)
 
 def test_a_restarted_report_skips_its_finished_stages(spark, tmp_path, monkeypatch):
     source, work = tmp_path / "slices", tmp_path / "work"
-    source.mkdir()
-    (source / "mpd.slice.0.json").write_text(slice_of(1, 2, 2))
+    (source / "later").mkdir(parents=True)
+    (source / "mpd.slice.0.json").write_text(slice_of(1, 1))
+    (source / "later" / "mpd.slice.0.json").write_text(slice_of(2))
 
     def stop(_):
         raise KeyboardInterrupt
