@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 
 from kindred.plans.partitioning import parallelism, spread, with_computed_once
 
-# The most rows that are ever broadcast. Only narrow rows are: ids, hashes and counts.
+# The most rows that are ever broadcast, and the most bytes of strings and lists that they may hold together.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 
 # A key with more rows than this is cut into blocks.
 BLOCK_ROWS = 500
 
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark `df`, known to have at most `rows` narrow rows, for broadcast if that is safe."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+def fits_broadcast(rows: int, content_bytes: int | None = None) -> bool:
+    """Whether so many rows, with so many bytes in their strings and lists, may be broadcast."""
+    return rows <= BROADCAST_ROWS and (content_bytes or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame, rows: int, content_bytes: int | None = None) -> DataFrame:
+    """Mark `df`, whose size is known to be at most the given one, for broadcast if that is safe."""
+    return F.broadcast(df) if fits_broadcast(rows, content_bytes) else df
 
 
 def suffixed(df: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -72,13 +78,39 @@ def _most_crowded(counts: DataFrame, keys: Sequence[str], work: str) -> DataFram
     return F.broadcast(counts.orderBy(F.expr(work).desc(), *keys).limit(limit))
 
 
-def _crowded_keys(rows: DataFrame, key: str) -> DataFrame:
+def _crowded_keys(rows: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
     """The most crowded values of `key`, each with the number of `pieces` to deal its rows into."""
-    crowded = rows.groupBy(key).count().where(f"count > {BLOCK_ROWS}")
+    crowded = (rows.groupBy(key).count() if counts is None else counts).where(f"count > {BLOCK_ROWS}")
     pieces = f"least(ceil(count / {BLOCK_ROWS}), {4 * parallelism(rows.sparkSession)}) AS pieces"
     return _most_crowded(crowded, [key], "count").selectExpr(key, pieces)
 
 
+def _join_in_pieces(
+    rows: DataFrame, table: DataFrame, key: str, crowded: DataFrame, salt: str, how: str, strategy: str
+) -> DataFrame:
+    """Deal the rows of crowded keys, and those without a key, into pieces; every piece gets the table's rows."""
+
+    def with_piece(side: DataFrame, piece: str) -> DataFrame:
+        sized = side.join(crowded.toDF(key, "join_pieces"), key, "left")
+        return sized.selectExpr(*side.columns, f"{piece} AS join_piece")
+
+    pieces = f"coalesce(join_pieces, if({key} IS NULL, {4 * parallelism(rows.sparkSession)}, 1))"
+    dealt = with_piece(rows, f"pmod(xxhash64({salt}), {pieces})")
+    repeated = with_piece(table, "explode(sequence(0, coalesce(join_pieces, 1) - 1))")
+    return dealt.join(repeated.hint(strategy), [key, "join_piece"], how).drop("join_piece")
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, salt: str, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join `table`, which has few rows per `key`, to rows of which any share may have the same key.
+
+    The SQL expressions in `salt` tell the rows of one key apart. `counts` (the key and a `count`)
+    may estimate the rows per key, which saves counting them; it affects only the balance of the tasks.
+    """
+    return _join_in_pieces(rows, table, key, _crowded_keys(rows, key, counts), salt, how, "merge")
+
+
 def spread_salted(rows: DataFrame, key: str, salt: str) -> DataFrame:
     """Shuffle rows by `key` and a new column `piece`, which is null except that `salt` deals out crowded keys."""
     dealt = rows.join(_crowded_keys(rows, key), key, "left")
@@ -99,15 +131,9 @@ def fetch(
             rows = rows.join(table.join(F.broadcast(wanted.toDF(key)), key, "left_semi").hint(strategy), key, how)
         return rows
 
-    crowded, salt = _crowded_keys(wanted, "wanted"), f"xxhash64({', '.join(rows.columns)})"
-
-    def with_piece(side: DataFrame, key: str, piece: str) -> DataFrame:
-        return side.join(crowded.toDF(key, "pieces"), key, "left").selectExpr(*side.columns, f"{piece} AS piece")
-
+    crowded, salt = _crowded_keys(wanted, "wanted"), ", ".join(rows.columns)
     for key, table in tables.items():
-        dealt = with_piece(rows, key, f"pmod({salt}, coalesce(pieces, 1))")
-        repeated = with_piece(table, key, "explode(sequence(0, coalesce(pieces, 1) - 1))")
-        rows = dealt.join(repeated.hint(strategy), [key, "piece"], how).drop("piece")
+        rows = _join_in_pieces(rows, table, key, crowded, salt, how, strategy)
     return rows
 
 

@@ -6,7 +6,7 @@ of its readers scan only the columns that it needs.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -67,6 +67,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession, "table"))
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize` on the result of `build`, and free the intermediates that it wrote on its way."""
+    path = scratch_path(spark, "table")
+    with scratch_folder(spark):
+        return write_table(build(), path)
+
+
 def observed(df: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that the next action on the returned frame computes on its way."""
     observation = Observation()

@@ -162,26 +162,30 @@ def is_written(spark: SparkSession, folder: str, path: Column | str) -> Column:
     return file_exists.asNondeterministic()(path)
 
 
+def publish_in_task(folder_uri: str, path: str, content: bytes | pa.Buffer) -> None:
+    """Write a file that appears whole or not at all, so that a task that is lost or runs twice does no harm."""
+    system, root = task_file_system(folder_uri)
+    parent = f"{root}/{path}".rpartition("/")[0]
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(parent)
+    with system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    system.move(draft, f"{root}/{path}")
+
+
 def write_files(contents: DataFrame, folder: str) -> DataFrame:
     """Write each row's binary `content` to its `path` below `folder`; yield the rows' other columns.
 
-    Rows with a null content write nothing. The files are written when the result is computed. Each
-    appears whole or not at all, so a task that is lost or runs twice does no harm.
+    Rows with a null content write nothing. The files are written when the result is computed.
     """
     make_folder(contents.sparkSession, folder)
     uri = as_uri(contents.sparkSession, folder)
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = task_file_system(uri)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if content.is_valid:
-                    parent = f"{root}/{path}".rpartition("/")[0]
-                    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-                    system.create_dir(parent)
-                    with system.open_output_stream(draft, compression=None) as stream:
-                        stream.write(content.as_buffer())
-                    system.move(draft, f"{root}/{path}")
+                    publish_in_task(uri, path, content.as_buffer())
             yield batch.drop_columns(["content"])
 
     return contents.mapInArrow(publish, contents.drop("content").schema)
