@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable
 from pathlib import Path
@@ -23,8 +24,8 @@ ENCODE_BYTES = 8 << 20
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_BYTES = 16 << 20
 
-# Texts, or words, that are handed to the tokenizer at once. Its results take far more room than ids.
-_TEXTS_PER_CALL = 256
+# Texts, or words, whose ids are held as Python lists at once.
+_TEXTS_PER_STEP = 256
 
 # The text preparation of word-level BPE vocabularies. It drops white space and never joins a letter
 # with the punctuation after it, so a text may be cut at both without changing its ids.
@@ -51,6 +52,11 @@ _WORDWISE = {
     },
 }
 
+# To a word of Latin-1 letters, that preparation only gives lower case and a printable stand-in for each byte.
+_PLAIN_WORD = re.compile(r"[ \n]([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
+
 
 def _word_ending_bytes(definition: dict) -> np.ndarray | None:
     """Per byte value, whether a text may be cut between a letter and it; None if texts must stay whole."""
@@ -58,7 +64,7 @@ def _word_ending_bytes(definition: dict) -> np.ndarray | None:
     in_added = set("".join(token["content"] for token in added))
     if (
         any(definition[part] != expected for part, expected in _WORDWISE.items())
-        or any(token["single_word"] for token in added)
+        or any(token["single_word"] or token["content"].isalpha() for token in added)
         or in_added & set(string.whitespace)
     ):
         return None
@@ -78,6 +84,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._ends_word = _word_ending_bytes(json.loads(definition))
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], pa.large_list(pa.uint32()))
@@ -96,12 +103,17 @@ class Encoder:
         self._forget_rare_words()
         return ids, bounds_of(lengths)[word_bounds]
 
+    def _ids(self, text: str) -> list[int]:
+        if self._ends_word is not None and (plain := _PLAIN_WORD.fullmatch(text)):
+            prepared = plain[1].lower().encode().decode("latin-1").translate(_STAND_INS)
+            return [token.id for token in self._model.tokenize(prepared)]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         parts = [self._word_ids[:0]]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._word_ids.type))
+        for start in range(0, len(texts), _TEXTS_PER_STEP):
+            some = texts[start : start + _TEXTS_PER_STEP].to_pylist()
+            parts.append(pa.array([self._ids(text) for text in some], self._word_ids.type))
         return pa.concat_arrays(parts)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -39,6 +39,11 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, texts):
     assert_encodes_like_the_tokenizer(name, texts)
 
 
+def test_every_latin_character_is_prepared_like_the_tokenizer_does():
+    texts = [f"{letter} a{letter}b {letter}{letter}." for letter in map(chr, range(0x180))]
+    assert_encodes_like_the_tokenizer("word_bpe_49k.json", texts)
+
+
 def test_forgetting_words_changes_no_ids(monkeypatch):
     monkeypatch.setattr("kindred.llm.tokenizer.REMEMBERED_WORDS", 20)
     for seed in range(5):
