@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.jobs import index as index_jobs
-from kindred.jobs.corpus import deduplicate, load_corpus
+from kindred.jobs.corpus import corpus_table, deduplicate, load_corpus, merge_updates
 from kindred.jobs.end_to_end import SlicesToReport
 from kindred.jobs.extract import extract_archives
 from kindred.jobs.ground_truth import evaluate_index, save_ground_truth
@@ -21,7 +21,7 @@ from kindred.settings import DEFAULT_BANDING, MIN_ENTRIES, SLICES_PER_ARCHIVE, T
 from kindred.sources.corpus import read_corpus, read_lines
 from kindred.sources.database import DatabaseIndex
 from kindred.sources.pair_files import ground_truth_folder, read_pair_ids
-from kindred.sources.stored_index import StoredIndex
+from kindred.sources.stored_index import Index, StoredIndex
 
 INDEX_REPORTS = {
     "summary": diagnostics.summary,
@@ -44,8 +44,9 @@ def _banding(text: str) -> Banding:
 ARGUMENTS = {
     "source": {"help": "the file or folder to read"},
     "output": {"help": "the folder to write"},
-    "corpus": {"help": "the NDJSON corpus, a file or a folder"},
-    "index": {"help": "the folder of the stored index"},
+    "corpus": {"help": "the corpus: an NDJSON file or folder, or a table written by `store`"},
+    "table": {"help": "the folder of the stored corpus"},
+    "index": {"help": "the folder of the stored index; build, search, evaluate and inspect also take a JDBC address"},
     "truth": {"help": "the folder that holds one ground_truth_<threshold> folder per threshold"},
     "updates": {"help": "a Parquet change feed"},
     "url": {"help": "the JDBC address of the database"},
@@ -55,6 +56,7 @@ ARGUMENTS = {
     "--all": {"action": "store_true", "help": "take all slices"},
     "--fresh": {"action": "store_true", "help": "replace the index instead of adding to it"},
     "--banding": {"type": _banding, "help": "BANDSxROWS (default: the index's own, or 16x8)"},
+    "--table-options": {"help": "SQL that keys a new database table (default: an index on band and hash)"},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "the least score (default %(default)s)"},
     "--min-entries": {"type": int, "default": MIN_ENTRIES, "help": "the size filter (default %(default)s)"},
     "--inclusive": {"action": "store_true", "help": "also keep scores equal to the threshold"},
@@ -79,6 +81,22 @@ def _existing_index(spark: SparkSession, args: Namespace) -> StoredIndex:
     return index
 
 
+def _database(spark: SparkSession, args: Namespace, url: str, banding: Banding | None) -> DatabaseIndex:
+    keyed = getattr(args, "table_options", None)
+    return DatabaseIndex(spark, url, banding or DEFAULT_BANDING, options={"createTableOptions": keyed} if keyed else {})
+
+
+def _any_index(spark: SparkSession, args: Namespace, may_be_new: bool = False) -> Index:
+    if args.index.startswith("jdbc:"):
+        return _database(spark, args, args.index, args.banding)
+    return StoredIndex(spark, args.index, args.banding) if may_be_new else _existing_index(spark, args)
+
+
+def _corpus(spark: SparkSession, args: Namespace) -> DataFrame:
+    table = corpus_table(spark, args.corpus)
+    return table.read() if table.version else read_corpus(spark, args.corpus)
+
+
 @_command("extract", "source", "output", "--n-files", "--all")
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Extract ZIP deliveries into the NDJSON corpus, skipping the slices already done."""
@@ -91,10 +109,22 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load_corpus(read_lines(spark, args.source), args.output)
 
 
-@_command("build", "corpus", "index", "--fresh", "--banding")
+@_command("store", "corpus", "table")
+def _store(spark: SparkSession, args: Namespace) -> None:
+    """Store a corpus as a sorted table, of which a search reads only the pages that it needs."""
+    corpus_table(spark, args.table).replace(_corpus(spark, args))
+
+
+@_command("merge", "updates", "table")
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Apply changed, new and deleted playlists to a stored corpus."""
+    merge_updates(corpus_table(spark, args.table), spark.read.parquet(args.updates))
+
+
+@_command("build", "corpus", "index", "--fresh", "--banding", "--table-options")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Add a corpus to the index."""
-    index_jobs.build_index(read_corpus(spark, args.corpus), StoredIndex(spark, args.index, args.banding), args.fresh)
+    index_jobs.build_index(_corpus(spark, args), _any_index(spark, args, may_be_new=True), args.fresh)
 
 
 @_command("update", "updates", "index")
@@ -109,31 +139,27 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     index_jobs.compact_index(_existing_index(spark, args))
 
 
-@_command("inspect", "index", "report")
+@_command("inspect", "index", "report", "--banding")
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show one of the reports on the index; the preview also shows its columns."""
-    entries = _existing_index(spark, args).read()
+    entries = _any_index(spark, args).read()
     if args.report == "preview":
         entries.printSchema()
     return INDEX_REPORTS[args.report](entries)
 
 
-@_command("publish", "index", "url")
+@_command("publish", "index", "url", "--table-options")
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the index into a SQL database, in place of what its table holds."""
-    return index_jobs.load_database(_existing_index(spark, args).read(), DatabaseIndex(args.url))
+    index = _existing_index(spark, args)
+    return index_jobs.load_database(index.read(), _database(spark, args, args.url, index.banding))
 
 
 @_command("search", "corpus", "index", "pid", "--threshold", "--banding")
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find the playlists similar to one through the index, a folder or the JDBC address it was published to."""
-    if args.index.startswith("jdbc:"):
-        banding = args.banding or DEFAULT_BANDING
-        entries = DatabaseIndex(args.index, connections=1).read(spark, banding.bands)
-    else:
-        index = _existing_index(spark, args)
-        banding, entries = index.banding, index.read()
-    hits, candidates = search_one(read_corpus(spark, args.corpus), entries, args.pid, args.threshold, banding)
+    """Find the playlists similar to one through the index."""
+    index = _any_index(spark, args)
+    hits, candidates = search_one(_corpus(spark, args), index.read(), args.pid, args.threshold, index.banding)
     print(f"candidates: {candidates}")
     return hits
 
@@ -141,29 +167,29 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("search-exact", "corpus", "pid", "--threshold", "--inclusive")
 def _search_exact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find all playlists that score above the threshold with one, without an index."""
-    return search_one_exhaustively(read_corpus(spark, args.corpus), args.pid, args.threshold, args.inclusive)
+    return search_one_exhaustively(_corpus(spark, args), args.pid, args.threshold, args.inclusive)
 
 
 @_command("ground-truth", "corpus", "truth", "--threshold", "--min-entries")
 def _ground_truth(spark: SparkSession, args: Namespace) -> None:
     """Save all truly similar pairs as CSV."""
-    corpus = DistinctSets.of(eligible(read_corpus(spark, args.corpus), args.min_entries))
+    corpus = DistinctSets.of(eligible(_corpus(spark, args), args.min_entries))
     save_ground_truth(corpus, args.truth, args.threshold)
 
 
-@_command("evaluate", "corpus", "index", "truth", "--threshold", "--min-entries")
+@_command("evaluate", "corpus", "index", "truth", "--threshold", "--min-entries", "--banding")
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure the index against the saved ground truth."""
-    index = _existing_index(spark, args)
+    index = _any_index(spark, args)
     truth = read_pair_ids(spark, ground_truth_folder(args.truth, args.threshold))
-    corpus = DistinctSets.of(eligible(read_corpus(spark, args.corpus), args.min_entries), index.banding.num_hashes)
+    corpus = DistinctSets.of(eligible(_corpus(spark, args), args.min_entries), index.banding.num_hashes)
     return evaluate_index(corpus, index, truth, args.threshold)
 
 
 @_command("dedup", "corpus", "output", "--threshold")
 def _dedup(spark: SparkSession, args: Namespace) -> None:
     """Write the corpus without its near copies, and the map from removed playlists to survivors."""
-    deduplicate(read_corpus(spark, args.corpus), args.output, args.threshold)
+    deduplicate(_corpus(spark, args), args.output, args.threshold)
 
 
 @_command("report", "source", "output", "--threshold")

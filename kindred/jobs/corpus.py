@@ -17,8 +17,12 @@ log = logging.getLogger(__name__)
 
 
 def corpus_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A stored corpus that takes updates; `update_id` names the one that a playlist's content came from."""
-    return VersionedTable(spark, path, "pid bigint, name string, tracks array<string>, update_id bigint", key=["pid"])
+    """A stored corpus that takes updates; `update_id` names the one that a playlist's content came from.
+
+    It is sorted by pid, so a search reads only the pages of its candidates.
+    """
+    schema = "pid bigint, name string, tracks array<string>, update_id bigint"
+    return VersionedTable(spark, path, schema, key=["pid"], order=["pid"])
 
 
 def flatten_documents(documents: DataFrame, rejected_path: str) -> DataFrame:
@@ -50,6 +54,7 @@ def merge_updates(corpus: VersionedTable, updates: DataFrame) -> dict[str, int]:
     )
     counts = effects.first().asDict()
     corpus.upsert(latest.where("NOT deleted").select("pid", "name", "tracks", "update_id"), retires=latest)
+    corpus.compact_if_fragmented()
     log.info("merged updates into %s: %s", corpus.path, counts)
     return counts
 

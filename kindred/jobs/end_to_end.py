@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kindred.jobs.extract import extract_slice_files
 from kindred.jobs.ground_truth import evaluate_index, save_ground_truth
-from kindred.jobs.index import add_to_index
+from kindred.jobs.index import build_index
 from kindred.operators.distinct_sets import DistinctSets, eligible
 from kindred.settings import THRESHOLD
 from kindred.sources import files
@@ -63,7 +63,7 @@ class SlicesToReport:
 
     def build_index(self) -> None:
         """Index the whole corpus afresh."""
-        add_to_index(self.corpus.read(), self.index, fresh=True)
+        build_index(self.corpus.read(), self.index, fresh=True)
 
     def save_ground_truth(self) -> None:
         """Save the truly similar pairs as CSV."""

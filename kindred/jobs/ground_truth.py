@@ -12,7 +12,7 @@ from kindred.operators.updates import latest_updates, pair_changes
 from kindred.plans.scratch import materialize, observed
 from kindred.settings import THRESHOLD
 from kindred.sources.pair_files import PAIR_SCHEMA, ground_truth_folder, write_pairs
-from kindred.sources.stored_index import StoredIndex
+from kindred.sources.stored_index import Index
 from kindred.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -30,14 +30,12 @@ def save_ground_truth(corpus: DistinctSets, root: str, threshold: float = THRESH
     return counts
 
 
-def found_pairs(corpus: DistinctSets, index: StoredIndex, threshold: float = THRESHOLD) -> DataFrame:
+def found_pairs(corpus: DistinctSets, index: Index, threshold: float = THRESHOLD) -> DataFrame:
     """Look up every playlist of a signed corpus in the index, and keep the candidates that are truly similar."""
     return pairs_via_index(corpus, index.read(), corpus.playlists, threshold, index.banding)
 
 
-def evaluate_index(
-    corpus: DistinctSets, index: StoredIndex, truth: DataFrame, threshold: float = THRESHOLD
-) -> DataFrame:
+def evaluate_index(corpus: DistinctSets, index: Index, truth: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row: the settings, and the precision, recall and F1 of the index against the pairs in `truth`."""
     metrics = pair_metrics(found_pairs(corpus, index, threshold), truth)
     return metrics.selectExpr(f"{float(threshold)!r}D AS threshold", *banding_columns(index.banding), "*")
@@ -56,4 +54,5 @@ def refresh_pairs(
     changes = materialize(pair_changes(pairs.read(), playlists, latest, threshold))
     current = changes.where("new_jaccard IS NOT NULL").selectExpr("pid_a", "pid_b", "new_jaccard AS jaccard")
     pairs.upsert(current, retires=changes)
+    pairs.compact_if_fragmented()
     return changes

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 
 from kindred.operators.diagnostics import band_summary
-from kindred.operators.lsh_join import index_entries, signatures
+from kindred.operators.lsh_join import index_entries, sign_all, signatures
 from kindred.operators.updates import latest_updates
 from kindred.plans.scratch import materialize, materialize_counted
-from kindred.settings import NUM_HASHES
+from kindred.settings import NUM_HASHES, Banding
 from kindred.sources.database import DatabaseIndex
-from kindred.sources.stored_index import INDEX_ORDER, StoredIndex
+from kindred.sources.stored_index import INDEX_ORDER, Index, StoredIndex
 from kindred.sources.versioned import Batch, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -18,27 +18,24 @@ log = logging.getLogger(__name__)
 SIGNATURE_SCHEMA = "pid bigint, signature array<int>"
 
 
-def _entries(playlists: DataFrame, index: StoredIndex) -> DataFrame:
-    return index_entries(signatures(playlists, index.banding.num_hashes), index.banding)
+def _entries(playlists: DataFrame, banding: Banding) -> tuple[DataFrame, int]:
+    """The entries of a corpus and its number of playlists, from a single scan that stores the signatures."""
+    signed, count = materialize_counted(sign_all(playlists, banding.num_hashes))
+    return index_entries(signed, banding), count
 
 
-def add_to_index(playlists: DataFrame, index: StoredIndex, fresh: bool = False) -> None:
-    """Index every playlist that has a track, keeping all earlier entries unless `fresh`."""
-    (index.replace if fresh else index.append)(_entries(playlists, index))
-
-
-def build_index(playlists: DataFrame, index: StoredIndex, fresh: bool = False) -> int:
-    """Like `add_to_index`, and report the number of playlists read."""
-    add_to_index(playlists, index, fresh)
-    read = playlists.count()
-    log.info("indexed %d playlists into %s", read, index.table.path)
+def build_index(playlists: DataFrame, index: Index, fresh: bool = False) -> int:
+    """Index every playlist that has a track, keeping all earlier entries unless `fresh`; return the playlists read."""
+    entries, read = _entries(playlists, index.banding)
+    (index.replace if fresh else index.append)(entries)
+    log.info("indexed %d playlists", read)
     return read
 
 
 def resume_build(playlists: DataFrame, index: StoredIndex) -> DataFrame:
     """Append only the entries whose pid and band are not yet stored, and return those."""
     stored = index.read().select("pid", "band_id").distinct()
-    missing = _entries(playlists, index).join(stored, ["pid", "band_id"], "left_anti")
+    missing = _entries(playlists, index.banding)[0].join(stored, ["pid", "band_id"], "left_anti")
     missing, count = materialize_counted(missing.select(*INDEX_ORDER))
     if count:
         index.append(missing)
@@ -48,12 +45,13 @@ def resume_build(playlists: DataFrame, index: StoredIndex) -> DataFrame:
 
 def apply_versions(latest: DataFrame, index: StoredIndex, batch: Batch | None = None) -> None:
     """Replace the entries of each `pid` by those of its `tracks`, or by none if it is `deleted`."""
-    index.upsert(_entries(latest.where("NOT deleted"), index), latest, batch)
+    index.upsert(_entries(latest.where("NOT deleted"), index.banding)[0], latest, batch)
 
 
 def upsert_index(updates: DataFrame, index: StoredIndex) -> None:
-    """Apply a change feed to the index; the work grows with the feed, not with the index."""
+    """Apply a change feed to the index. Apart from an occasional compaction, the work grows only with the feed."""
     apply_versions(materialize(latest_updates(updates).select("pid", "deleted", "tracks")), index)
+    index.table.compact_if_fragmented()
 
 
 def compact_index(index: StoredIndex) -> int:
@@ -88,8 +86,8 @@ def load_database(entries: DataFrame, database: DatabaseIndex, attempts: int = 3
     """
     expected = sorted(band_summary(entries).collect())
     for attempt in range(1, attempts + 1):
-        database.write(entries, fresh=True)
-        arrived = materialize(band_summary(database.read(entries.sparkSession, bands=max(len(expected), 1))))
+        database.replace(entries)
+        arrived = materialize(band_summary(database.read()))
         if sorted(arrived.collect()) == expected:
             return arrived
         log.warning("load %d of %s differs from the index", attempt, database.table)

@@ -2,15 +2,25 @@
 
 import time
 from collections.abc import Callable
+from itertools import cycle, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.distinct_sets import DistinctSets, at_least
-from kindred.operators.search import candidate_counts, exhaustive_hits, ranked_hits, scored_candidates
-from kindred.plans.scratch import compute, materialize
+from kindred.operators.search import (
+    candidate_counts,
+    exhaustive_hits,
+    ranked_hits,
+    scored_candidates,
+    search_one,
+    search_one_exhaustively,
+)
+from kindred.plans import pruning
+from kindred.plans.joins import attach
+from kindred.plans.scratch import compute, materialize_counted
 from kindred.settings import THRESHOLD
-from kindred.sources.stored_index import StoredIndex
+from kindred.sources.stored_index import Index
 
 
 def _by_pid(requests: DataFrame) -> DataFrame:
@@ -18,19 +28,21 @@ def _by_pid(requests: DataFrame) -> DataFrame:
 
 
 def _list_unknown(requests: DataFrame, targets: DistinctSets, reports: str) -> None:
-    unknown = requests.join(targets.lists, "pid", "left_anti")
+    unknown = attach(requests, targets.lists.select("pid"), targets.list_count, "pid", "request_id", "left_anti")
     unknown.select("request_id", "pid").write.json(f"{reports}/unknown_targets")
 
 
 def requested_sets(requests: DataFrame, playlists: DataFrame, num_hashes: int) -> DistinctSets:
     """The signed sets of the playlists that requests name."""
-    return DistinctSets.of(playlists.join(requests.select("pid").distinct(), "pid", "left_semi"), num_hashes)
+    pids = requests.select("pid")
+    named = pruning.pruned(playlists, pids, len(pids.take(pruning.FILTER_KEYS + 1)))
+    return DistinctSets.of(named.join(pids.distinct(), "pid", "left_semi"), num_hashes)
 
 
 def search_index(
     requests: DataFrame,
     playlists: DataFrame,
-    index: StoredIndex,
+    index: Index,
     threshold: float = THRESHOLD,
     reports: str | None = None,
 ) -> DataFrame:
@@ -41,12 +53,11 @@ def search_index(
     """
     requests = _by_pid(requests)
     targets = requested_sets(requests, playlists, index.banding.num_hashes)
-    scored = scored_candidates(targets, index.read(), playlists, index.banding)
+    scored, count = materialize_counted(scored_candidates(targets, index.read(), playlists, index.banding))
     if reports:
-        scored = materialize(scored)
         _list_unknown(requests, targets, reports)
         candidate_counts(targets, scored).write.json(f"{reports}/candidates")
-    return ranked_hits(requests, targets, at_least(scored, threshold))
+    return ranked_hits(requests, targets, at_least(scored, threshold), count)
 
 
 def search_exhaustively(
@@ -62,32 +73,40 @@ def search_exhaustively(
     targets = corpus.restricted_to(requests)
     if reports:
         _list_unknown(requests, targets, reports)
-    return ranked_hits(requests, targets, exhaustive_hits(targets, corpus, threshold, inclusive))
+    return ranked_hits(requests, targets, *materialize_counted(exhaustive_hits(targets, corpus, threshold, inclusive)))
 
 
-def search_by_lists(
-    requests: DataFrame, playlists: DataFrame, index: StoredIndex, threshold: float = THRESHOLD
-) -> DataFrame:
+def search_by_lists(requests: DataFrame, playlists: DataFrame, index: Index, threshold: float = THRESHOLD) -> DataFrame:
     """The ranked hits of the requests that name no playlist and bring their own `tracks`."""
     requests = requests.where("pid IS NULL").selectExpr("*", "request_id AS query")
     lists = DistinctSets.of(requests.selectExpr("query AS pid", "tracks"), index.banding.num_hashes)
     hits = at_least(scored_candidates(lists, index.read(), playlists, index.banding), threshold)
-    return ranked_hits(requests, lists, hits)
+    return ranked_hits(requests, lists, *materialize_counted(hits))
+
 
+def measure_latency(
+    requests: DataFrame,
+    playlists: DataFrame,
+    index: Index,
+    runs: int = 20,
+    clock: Callable[[], float] = time.perf_counter,
+) -> DataFrame:
+    """Time single searches from end to end: per `method` its `runs`, their `hits`, `median_ms` and `p95_ms`.
 
-def measure_latency(requests: DataFrame, playlists: DataFrame, index: StoredIndex, runs: int = 3) -> DataFrame:
-    """Time both ways of answering all requests, taking turns, and report one row per `method`."""
-    methods: dict[str, Callable[[], DataFrame]] = {
-        "index": lambda: search_index(requests, playlists, index),
-        "exhaustive": lambda: search_exhaustively(requests, playlists, inclusive=True),
+    The methods take turns on the same targets, which a hash draws from the requested playlists. A first
+    search warms each of them up and is not counted. If no request names a known playlist, there are no rows.
+    """
+    methods: dict[str, Callable[[int], DataFrame]] = {
+        "index": lambda pid: search_one(playlists, index.read(), pid, banding=index.banding)[0],
+        "exhaustive": lambda pid: search_one_exhaustively(playlists, pid, inclusive=True),
     }
-    asked, timings = _by_pid(requests).count(), []
-    for _ in range(runs):
+    known = playlists.select("pid").intersect(requests.select("pid"))
+    targets, timings = [row.pid for row in known.orderBy(F.xxhash64("pid")).take(runs + 1)], []
+    for run, pid in enumerate(islice(cycle(targets), runs + 1)):
         for method, search in methods.items():
-            started = time.perf_counter()
-            hits = compute(search())
-            timings.append((method, asked, hits, 1000 * (time.perf_counter() - started)))
-    measured = requests.sparkSession.createDataFrame(timings, "method string, requests bigint, hits bigint, ms double")
-    return measured.groupBy("method", "requests", "hits").agg(
-        F.expr("count(*) AS runs"), F.expr("median(ms) AS median_ms"), F.expr("percentile(ms, 0.95) AS p95_ms")
-    )
+            started = clock()
+            hits = compute(search(pid))
+            timings.append((method, run, hits, 1000.0 * (clock() - started)))
+    measured = requests.sparkSession.createDataFrame(timings, "method string, run int, hits bigint, ms double")
+    figures = ("count(*) AS runs", "sum(hits) AS hits", "median(ms) AS median_ms", "percentile(ms, 0.95) AS p95_ms")
+    return measured.where("run > 0").groupBy("method").agg(*map(F.expr, figures))

@@ -3,9 +3,8 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kindred.operators.distinct_sets import DistinctSets
+from kindred.operators.distinct_sets import DistinctSets, smaller_first
 from kindred.plans.joins import pairs_sharing_key, probe_join, suffixed
 
 
@@ -42,8 +41,7 @@ class Blocking(ABC):
 
     def pairs_among(self, entries: DataFrame, counts: DataFrame | None, active: str) -> DataFrame:
         """The candidate pairs `set_a < set_b` of some entries; see `pairs_sharing_key` for the arguments."""
-        ordered = {"set_a": F.least("set_a", "set_b"), "set_b": F.greatest("set_a", "set_b")}
-        return self.candidates(pairs_sharing_key(entries, self.keys, counts, active).withColumns(ordered))
+        return self.candidates(smaller_first(pairs_sharing_key(entries, self.keys, counts, active)))
 
     def matches(self, queries: DistinctSets, corpus: DistinctSets) -> DataFrame:
         """The candidate pairs of a query set (`set_a`) and a corpus set (`set_b`)."""

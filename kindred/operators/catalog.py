@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kindred.functions.sets import item_set, jaccard
 from kindred.operators.distinct_sets import DistinctSets, verify
 from kindred.operators.exact_join import exact_pairs, exact_set_pairs
-from kindred.plans.joins import broadcast_if_small, fetch_both, narrowed
+from kindred.plans.joins import attach, fetch_both, narrowed
 from kindred.plans.partitioning import spread_few_files
 from kindred.plans.scratch import materialize
 from kindred.settings import LOOSE_THRESHOLD, THRESHOLD
@@ -23,8 +23,9 @@ def distance(vector_a: str, vector_b: str) -> Column:
 def _catalogued(sets: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per `pid` and track, or a row of nulls for an empty set, with the catalog's columns and `listed`."""
     tracks = sets.selectExpr("pid", "explode_outer(items) AS track_uri")
-    listings = broadcast_if_small(catalog.selectExpr("*", "true AS listed"), catalog.count())
-    return tracks.join(listings, "track_uri", "left")
+    uri_bytes = "sum(octet_length(track_uri) + coalesce(octet_length(artist_uri), 0))"
+    rows, content_bytes = catalog.selectExpr("count(*)", uri_bytes).first()
+    return attach(tracks, catalog.selectExpr("*", "true AS listed"), rows, "track_uri", "pid", "left", content_bytes)
 
 
 def describe_sets(sets: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ pairs among that set's copies. Playlist pairs are spelled out only where they ar
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kindred.functions.minhash import signature
 from kindred.functions.sets import item_set, list_length, overlap
 from kindred.plans import joins
-from kindred.plans.joins import broadcast_if_small, fetch, suffixed, with_group_totals
+from kindred.plans.joins import attach, broadcast_if_small, fetch, suffixed, with_group_totals
 from kindred.plans.partitioning import spread, spread_few_files, with_computed_once
 from kindred.plans.scratch import materialize_counted, materialize_measured
 from kindred.settings import MIN_ENTRIES
@@ -101,6 +101,12 @@ class DistinctSets:
         """The corpus again, as `pid` and `tracks`, from the stored sets."""
         return self.lists.selectExpr("pid", "items AS tracks")
 
+    @property
+    def hashed(self) -> "DistinctSets":
+        """The same sets with 64-bit hashes for items and no signatures, which are far cheaper to move and compare."""
+        hashes = F.transform("items", lambda item: F.xxhash64(item))
+        return replace(self, lists=self.lists.drop("signature").withColumn("items", hashes))
+
     @property
     def members(self) -> DataFrame:
         """`lists` with the `set_id` and `copies` of each playlist. An empty playlist is nobody's copy."""
@@ -119,12 +125,8 @@ class DistinctSets:
         return self.copied.where("pid = set_id").selectExpr("set_id AS set_a", "set_id AS set_b")
 
     def per_playlist(self, per_set: DataFrame, how: str = "left") -> DataFrame:
-        """Hand narrow results by `set_id` to all `members`.
-
-        The results are written first. That gives their size, and if they are too many to broadcast,
-        adaptive execution can split a skewed join with a table but not with an aggregation.
-        """
-        return self.members.join(broadcast_if_small(*materialize_counted(per_set)), "set_id", how)
+        """Hand narrow results by `set_id` to all `members`. The results are written first, which gives their size."""
+        return attach(self.members, *materialize_counted(per_set), "set_id", "pid", how)
 
     def contents(self, side: str) -> DataFrame:
         """The `size`, `items` and any `signature` of every set, named for one side of a pair."""
@@ -172,6 +174,11 @@ def expand(rows: DataFrame, **sides: DistinctSets) -> DataFrame:
     return rows.select(*columns, *(f"pid_{side}" for side in sides))
 
 
+def smaller_first(pairs: DataFrame) -> DataFrame:
+    """Swap `set_a` and `set_b` where the second is the smaller. No other column is swapped."""
+    return pairs.withColumns({"set_a": F.least("set_a", "set_b"), "set_b": F.greatest("set_a", "set_b")})
+
+
 def both_directions(pairs: DataFrame, sided: Sequence[str], *columns: str) -> DataFrame:
     """Each pair of different sets as seen from either end: the `sided` columns swap their suffixes."""
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from kindred.functions.minhash import agreeing, collide, collision_chance
 from kindred.functions.sets import ratio
-from kindred.operators.distinct_sets import DistinctSets
+from kindred.operators.distinct_sets import DistinctSets, smaller_first, verify
 from kindred.operators.exact_join import exact_set_matches, exact_set_pairs
 from kindred.operators.lsh_join import Bands, colliding_set_pairs, lsh_set_pairs
-from kindred.plans.joins import attach_both
+from kindred.operators.search import probe_index
+from kindred.plans.joins import attach, attach_both
 from kindred.settings import DEFAULT_BANDING, MIN_ENTRIES, NUM_HASHES, THRESHOLD, Banding
 
 _TENTH = "int(10 * shared div combined) AS tenth"
@@ -53,6 +54,28 @@ def pair_metrics(found: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
+def index_recall(
+    corpus: DistinctSets, index: DataFrame, threshold: float = THRESHOLD, banding: Banding = DEFAULT_BANDING
+) -> DataFrame:
+    """One row on looking up a whole corpus in an index that may be outdated: `candidates`, `tp`, `fn` and `recall`.
+
+    Two playlists are a candidate if either finds the other. Only some copies of a set may be found.
+    """
+    proposed = probe_index(corpus, index, banding).selectExpr("set_a", "pid_b AS pid").distinct()
+    holders = corpus.members.where("size > 0").selectExpr("pid", "set_id AS set_b", "set_id AS found")
+    found = smaller_first(attach(proposed, holders, corpus.list_count, "pid", "set_a")).groupBy("set_a", "set_b")
+    found = found.agg(*(F.expr(f"count_if(found = set_{side}) AS found_{side}") for side in "ab"))
+    unfound_a, unfound_b = "(copies_a - found_a)", "(copies_b - found_b)"
+    neither = f"if(set_a = set_b, {unfound_a} * ({unfound_a} - 1) div 2, {unfound_a} * {unfound_b})"
+    candidates = corpus.weigh(verify(found, corpus, corpus, threshold=0)).selectExpr(
+        f"pairs - {neither} AS pairs", f"jaccard >= {float(threshold)!r}D AS similar"
+    )
+    truth = corpus.weigh(exact_set_pairs(corpus, threshold)).selectExpr("pairs", "boolean(null)")
+    kinds = {"candidates": "similar IS NOT NULL", "tp": "similar", "true_pairs": "similar IS NULL"}
+    totals = candidates.union(truth).agg(*(_pairs_where(condition, name) for name, condition in kinds.items()))
+    return totals.select("candidates", "tp", F.expr("true_pairs - tp AS fn"), ratio("tp", "true_pairs").alias("recall"))
+
+
 def missed_pairs(playlists: DataFrame, threshold: float = THRESHOLD, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """The similar pairs that do not collide, with their `jaccard` and the signature values `agreeing`."""
     corpus = DistinctSets.of(playlists, banding.num_hashes)

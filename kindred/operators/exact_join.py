@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.blocking import Blocking
-from kindred.operators.distinct_sets import DistinctSets, verify
+from kindred.operators.distinct_sets import DistinctSets, expand, verify
 from kindred.plans import joins
+from kindred.plans.joins import fits_broadcast, probe_join, salted_join, suffixed
+from kindred.plans.scratch import materialize_counted
 from kindred.settings import THRESHOLD
 
-# The most items whose frequency is known to every task (4 MB). All others count as equally rare.
-RANKED_ITEMS = 1 << 18
-
 # Items in fewer sets than this cause too few meetings to be worth ranking.
 RANKED_FROM = 8
 
@@ -34,51 +33,38 @@ BITMAP_WORDS = 8
 SLACK = 1 - 1e-12
 
 
-def _frequent_items(corpus: DistinctSets) -> pa.Table:
-    """The `token` (item hash) and `count` of the frequent items, in token order.
+class ItemOrder:
+    """The items of a corpus, as `token` hashes, from the rarest to the most frequent.
 
-    Each has at least a `RANKED_ITEMS`th of all entries, so there are at most that many.
+    The frequencies are a table. While it is small, every task gets a copy and sorts its sets in place.
+    Otherwise the sets' items are joined with it, which gives the same order.
     """
-    tokens = corpus.lists.selectExpr("explode(items) AS item").selectExpr("xxhash64(item) AS token")
-    floor = max(RANKED_FROM, -(-corpus.item_count // RANKED_ITEMS))
-    return tokens.groupBy("token").count().where(f"count >= {floor}").toArrow().sort_by("token")
-
-
-class RareItems(Blocking):
-    """Proposes every pair that reaches the threshold, by the items that are rare in one corpus.
-
-    Two sets of sizes a and b need an overlap of (a + b) * t / (1 + t). Only the share `unseen` of it
-    may lie among their late items; the rest must show up as meetings in the join. Asking for several
-    meetings joins a few more items and leaves far fewer pairs to score (Wang, Li and Feng, SIGMOD
-    2012), which pays the more the lower the threshold is.
-    """
-
-    keys = ("token",)
 
-    def __init__(self, corpus: DistinctSets, threshold: float):
-        if not 0 < threshold <= 1:
-            raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-        self.threshold = threshold * SLACK
-        self.overlap = self.threshold / (1 + self.threshold)
-        self.unseen = 1 - (1 - threshold) ** 2 / 2
-        # The smaller set of a pair has its meetings even earlier in its own order.
-        self.active = f"rest >= {2 * self.overlap * self.unseen * SLACK!r}D * size"
-        self.frequent = _frequent_items(corpus)
-        mean_size = corpus.item_count // max(corpus.list_count, 1)
-        self.words = min(BITMAP_WORDS, mean_size // 8 + 1)
-        ranked = (self.frequent["token"].to_numpy(), self.frequent["count"].to_numpy())
-        self.spark = corpus.lists.sparkSession
-        self.ranked = self.spark.sparkContext.broadcast(ranked)
-
-    def most_entries(self, sets: DistinctSets) -> int:
-        return sets.item_count
-
-    def key_counts(self) -> DataFrame:
-        return self.spark.createDataFrame(self.frequent.filter(pc.field("count") > joins.BLOCK_ROWS))
-
-    def entries(self, sets: DataFrame) -> DataFrame:
-        """One row per early item of a set; `rest` counts the set's items from that one on."""
-        ranked, words, least_rest = self.ranked, self.words, self.threshold * self.unseen * SLACK
+    def __init__(self, corpus: DistinctSets):
+        spark = corpus.lists.sparkSession
+        tokens = corpus.lists.selectExpr("explode(items) AS item").selectExpr("xxhash64(item) AS token")
+        self.counts, self._copy = tokens.groupBy("token").count().where(f"count >= {RANKED_FROM}"), None
+        self.words = min(BITMAP_WORDS, corpus.item_count // max(corpus.list_count, 1) // 8 + 1)
+        if not fits_broadcast(ranked := corpus.item_count // RANKED_FROM):
+            self.counts, ranked = materialize_counted(self.counts)
+        self.crowded = self.counts
+        if fits_broadcast(ranked):
+            copy = self.counts.toArrow().sort_by("token")
+            self._copy = spark.sparkContext.broadcast((copy["token"].to_numpy(), copy["count"].to_numpy()))
+            self.crowded = spark.createDataFrame(copy.filter(pc.field("count") > joins.BLOCK_ROWS))
+
+    def _sorted_by_join(self, hashed: DataFrame) -> DataFrame:
+        held = hashed.selectExpr("set_id", "size", "explode(tokens) AS token")
+        counted = salted_join(held, self.counts, "token", "set_id", "left", self.counts)
+        in_order = "sort_array(collect_list(struct(coalesce(count, 0), token))).token AS tokens"
+        return counted.groupBy("set_id", "size").agg(F.expr(in_order))
+
+    def entries(self, sets: DataFrame, least_rest: float = 0) -> DataFrame:
+        """One row per item of a set, with the set's `size` and bitmap; `rest` counts its items from that one on.
+
+        Items whose `rest` is less than the share `least_rest` of their set are left out.
+        """
+        copy, words = self._copy, self.words
 
         def early_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -92,7 +78,7 @@ class RareItems(Blocking):
                         "set_id": batch["set_id"].take(owners[early]),
                         "size": sizes[owners[early]],
                         "rest": rest[early],
-                        "token": _rarest_first(tokens, owners, *ranked.value)[early],
+                        "token": (_rarest_first(tokens, owners, *copy.value) if copy else tokens)[early],
                         **{f"bits{word}": bitmaps[owners[early], word] for word in range(words)},
                     }
                 )
@@ -100,23 +86,70 @@ class RareItems(Blocking):
         schema = f"set_id {sets.schema['set_id'].dataType.simpleString()}, size int, rest int, token bigint"
         schema += "".join(f", bits{word} bigint" for word in range(words))
         hashed = sets.selectExpr("set_id", "size", "transform(items, item -> xxhash64(item)) AS tokens")
-        return hashed.mapInArrow(early_items, schema)
+        return (hashed if copy else self._sorted_by_join(hashed)).mapInArrow(early_items, schema)
 
-    def candidates(self, meetings: DataFrame) -> DataFrame:
-        """The distinct set pairs among joined entries that may still reach the threshold."""
-        needed = f"({self.overlap!r}D * (size_a + size_b))"
-        unseen = f"({self.unseen!r}D * {needed})"
-        differing = " + ".join(f"bit_count(bits{word}_a ^ bits{word}_b)" for word in range(self.words))
-        return (
-            meetings.where(
-                f"least(size_a, size_b) >= {needed} AND least(rest_a, rest_b) >= {unseen}"
-                f" AND {differing} <= size_a + size_b - 2 * {needed}"
-            )
-            .groupBy("set_a", "set_b", F.expr(f"ceil({needed}) - ceil({unseen}) + 1 AS evidence"))
-            .count()
-            .where("count >= evidence")
-            .select("set_a", "set_b")
+
+def may_overlap(meetings: DataFrame, needed: str, unseen: str, words: int) -> DataFrame:
+    """The distinct set pairs among joined entries that may share `needed` items.
+
+    Of such an overlap, fewer than `unseen` items can lie at the very end of either set, and all
+    others must show up as meetings. Both numbers are SQL over the pair. A smaller `unseen` joins a few more
+    items and leaves far fewer pairs to score (Wang, Li and Feng, SIGMOD 2012).
+    """
+    differing = " + ".join(f"bit_count(bits{word}_a ^ bits{word}_b)" for word in range(words)) or "0"
+    return (
+        meetings.where(
+            f"least(size_a, size_b) >= {needed} AND least(rest_a, rest_b) >= {unseen}"
+            f" AND {differing} <= size_a + size_b - 2 * ({needed})"
         )
+        .groupBy("set_a", "set_b", F.expr(f"ceil({needed}) - ceil({unseen}) + 1 AS evidence"))
+        .count()
+        .where("count >= evidence")
+        .select("set_a", "set_b")
+    )
+
+
+class PrefixBounds:
+    """What a threshold t asks of two sets of sizes a and b: an overlap of (a + b) * t / (1 + t).
+
+    Asking for several meetings pays the more the lower the threshold is.
+    """
+
+    def __init__(self, threshold: float):
+        if not 0 < threshold <= 1:
+            raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+        self._overlap = threshold * SLACK / (1 + threshold * SLACK)
+        self._unseen = 1 - (1 - threshold) ** 2 / 2
+        self.least_rest = threshold * self._unseen * SLACK**2
+        # The smaller set of a pair has its meetings even earlier in its own order.
+        self.active = f"rest >= {2 * self._overlap * self._unseen * SLACK!r}D * size"
+
+    def candidates(self, meetings: DataFrame, words: int = 0) -> DataFrame:
+        """The distinct set pairs among joined entries that may still reach the threshold."""
+        needed = f"{self._overlap!r}D * (size_a + size_b)"
+        return may_overlap(meetings, needed, f"{self._unseen!r}D * ({needed})", words)
+
+
+class RareItems(Blocking):
+    """Proposes every pair that reaches the threshold, by the items that are rare in one corpus."""
+
+    keys = ("token",)
+
+    def __init__(self, corpus: DistinctSets, threshold: float):
+        self.bounds = PrefixBounds(threshold)
+        self.order, self.active = ItemOrder(corpus), self.bounds.active
+
+    def most_entries(self, sets: DistinctSets) -> int:
+        return sets.item_count
+
+    def key_counts(self) -> DataFrame:
+        return self.order.crowded
+
+    def entries(self, sets: DataFrame) -> DataFrame:
+        return self.order.entries(sets, self.bounds.least_rest)
+
+    def candidates(self, meetings: DataFrame) -> DataFrame:
+        return self.bounds.candidates(meetings, self.order.words)
 
 
 def _rarest_first(tokens: np.ndarray, owners: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -151,3 +184,21 @@ def exact_set_matches(queries: DistinctSets, corpus: DistinctSets, threshold: fl
 def exact_pairs(corpus: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
     """All playlist pairs `pid_a < pid_b` whose `jaccard` reaches the threshold."""
     return corpus.playlist_pairs(exact_set_pairs(corpus, threshold), "jaccard")
+
+
+def contained_pairs(corpus: DistinctSets, least_share: float = 0.9) -> DataFrame:
+    """Every playlist (`pid_a`) with each one of a larger set (`pid_b`) that holds at least this share of its own.
+
+    The other columns are `shared`, `containment` and `jaccard`. Only the rarest items of the inner
+    set are joined, however large the container is.
+    """
+    if not 0 < least_share <= 1:
+        raise ValueError(f"the share must be above 0 and at most 1, not {least_share}")
+    order, needed, unseen = ItemOrder(corpus), least_share * SLACK, 0.9 * least_share
+    inner = suffixed(order.entries(corpus.sets, unseen * SLACK), "a", ["token"])
+    meetings = probe_join(inner, suffixed(order.entries(corpus.sets), "b", ["token"]), ["token"], corpus.item_count)
+    in_larger = meetings.where("size_a < size_b")
+    candidates = may_overlap(in_larger, f"{needed!r}D * size_a", f"{unseen!r}D * size_a", order.words)
+    scored = verify(candidates, corpus, corpus, threshold=0)
+    scored = scored.selectExpr("set_a", "set_b", "shared", "shared / size_a AS containment", "jaccard")
+    return expand(scored.where(F.col("containment") >= least_share), a=corpus, b=corpus).drop("set_a", "set_b")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.sets import item_set
-from kindred.operators.distinct_sets import DistinctSets, at_least
-from kindred.operators.exact_join import SLACK, exact_set_pairs
-from kindred.plans.joins import broadcast_if_small, probe_join, suffixed, with_group_totals
+from kindred.operators.distinct_sets import DistinctSets, at_least, smaller_first
+from kindred.operators.exact_join import PrefixBounds, exact_set_pairs
+from kindred.plans.joins import attach, pairs_sharing_key, probe_join, suffixed, with_group_totals
 from kindred.plans.partitioning import spread_few_files
-from kindred.plans.scratch import materialize, materialize_measured
+from kindred.plans.ranking import rank_within
+from kindred.plans.scratch import materialize, materialize_counted, materialize_measured
 from kindred.settings import LOOSE_THRESHOLD, MIN_ENTRIES, THRESHOLD
 
 # The most rows of one set that are gathered into an array. Larger sets stay spread over the tasks.
@@ -32,8 +33,10 @@ def exact_pairs_from_rows(rows: DataFrame, threshold: float = THRESHOLD, min_row
     The columns are `pid_a < pid_b`, `shared` and `jaccard`.
     """
     counts = rows.groupBy("pid").count().where(f"count >= {min_rows}")
-    counts, found = materialize_measured(counts, sets="count(*)", largest="coalesce(max(count), 0)")
-    kept = rows.join(broadcast_if_small(counts, found["sets"]), "pid")
+    counts, found = materialize_measured(
+        counts, sets="count(*)", largest="coalesce(max(count), 0)", id_bytes="sum(octet_length(string(pid)))"
+    )
+    kept = attach(rows, counts, found["sets"], "pid", "item", content_bytes=found["id_bytes"])
 
     gathered = kept.where(f"count <= {ARRAY_ROWS}").groupBy("pid").agg(F.expr("collect_list(item) AS tracks"))
     corpus = DistinctSets.of(gathered)
@@ -44,26 +47,32 @@ def exact_pairs_from_rows(rows: DataFrame, threshold: float = THRESHOLD, min_row
     return pairs.union(_pairs_with_large_sets(kept.where(f"count > {ARRAY_ROWS}"), corpus, threshold))
 
 
+def _early_rows(members: DataFrame, bounds: PrefixBounds, largest: int) -> DataFrame:
+    """The rows of each set's rarest items, with their `rest`. No set and no item is gathered in one task."""
+    counted = materialize(with_group_totals(members, ["item"], "set_id", frequency=("sum", "1")))
+    ranked = rank_within(counted, ["set_id"], [F.desc("frequency"), "item"], largest).withColumnRenamed("rank", "rest")
+    return materialize(ranked.where(f"frequency > 1 AND rest >= {bounds.least_rest!r}D * size").drop("frequency"))
+
+
 def _pairs_with_large_sets(rows: DataFrame, others: DistinctSets, threshold: float) -> DataFrame:
-    """Count shared items row by row, between the large sets and the sets big enough to resemble one."""
+    """The prefix-filtered join, row by row, between the large sets and the sets big enough to resemble one."""
     large = with_group_totals(rows.select("pid", "item").distinct(), ["pid"], "item", size=("sum", "1"))
-    large, found = materialize_measured(large.select("pid", "size", "item"), rows="count(*)", smallest="min(size)")
-    big_enough = others.lists.where(f"size >= {int(threshold * found['smallest'])}")
-    partners = large.selectExpr("*", "true AS is_large").union(
-        big_enough.selectExpr("pid", "size", "explode(items)", "false")
-    )
+    large = large.selectExpr("pid AS set_id", "size", "item", "true AS is_large")
+    large, sizes = materialize_measured(large, smallest="min(size)", largest=f"greatest(max(size), {ARRAY_ROWS})")
+    big_enough = others.lists.where(f"size >= {int(threshold * sizes['smallest'])}")
+    members = large.union(big_enough.selectExpr("pid", "size", "explode(items)", "false"))
+
+    bounds = PrefixBounds(threshold)
+    meetings = pairs_sharing_key(_early_rows(members, bounds, sizes["largest"]), ["item"], active=bounds.active)
+    with_large = smaller_first(meetings.where("is_large_a OR is_large_b"))
+    candidates, count = materialize_counted(bounds.candidates(with_large))
+    members_a, members_b = (suffixed(members.drop("is_large"), side, ["item"]) for side in "ab")
     scored = (
-        probe_join(suffixed(large, "a", ["item"]), suffixed(partners, "b", ["item"]), ["item"], found["rows"])
-        .where("pid_a < pid_b OR NOT is_large_b")
-        .where(f"least(size_a, size_b) >= {threshold * SLACK!r}D * greatest(size_a, size_b)")
-        .groupBy("pid_a", "pid_b", "size_a", "size_b")
-        .agg(F.expr("count(*) AS shared"))
-        .selectExpr(
-            "least(pid_a, pid_b) AS pid_a",
-            "greatest(pid_a, pid_b) AS pid_b",
-            "shared",
-            "shared / (size_a + size_b - shared) AS jaccard",
-        )
+        probe_join(candidates, members_a, ["set_a"], count)
+        .join(members_b, ["set_b", "item"])
+        .groupBy("set_a", "set_b", F.expr("size_a + size_b AS sizes"))
+        .count()
+        .selectExpr("set_a AS pid_a", "set_b AS pid_b", "count AS shared", "count / (sizes - count) AS jaccard")
     )
     return at_least(scored, threshold)
 

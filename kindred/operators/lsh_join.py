@@ -13,10 +13,15 @@ from kindred.plans.partitioning import spread_few_files, with_computed_once
 from kindred.settings import DEFAULT_BANDING, NUM_HASHES, THRESHOLD, Banding
 
 
+def sign_all(playlists: DataFrame, num_hashes: int = NUM_HASHES) -> DataFrame:
+    """The `pid` and `signature` of every playlist; the signature is null if it has no track."""
+    lists = spread_few_files(playlists.select("pid", "tracks"), "pid")
+    return lists.select("pid", signature(item_set("tracks"), num_hashes).alias("signature"))
+
+
 def signatures(playlists: DataFrame, num_hashes: int = NUM_HASHES) -> DataFrame:
     """The `pid` and `signature` of every playlist that has a track."""
-    filled = playlists.select("pid", "tracks").where("exists(tracks, track -> track IS NOT NULL)")
-    return spread_few_files(filled, "pid").select("pid", signature(item_set("tracks"), num_hashes).alias("signature"))
+    return sign_all(playlists.where("exists(tracks, track -> track IS NOT NULL)"), num_hashes)
 
 
 def index_entries(signed: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:

@@ -15,14 +15,15 @@ from kindred.functions.sets import item_set
 from kindred.operators.distinct_sets import DistinctSets, at_least, expand, score
 from kindred.operators.exact_join import exact_set_matches
 from kindred.operators.lsh_join import index_entries
-from kindred.plans.joins import broadcast_if_small, fetch, probe_join
+from kindred.plans import pruning
+from kindred.plans.joins import attach, broadcast_if_small, fetch, probe_join
 from kindred.plans.partitioning import sort_costly, spread
+from kindred.plans.pruning import is_any_of, pruned
 from kindred.plans.ranking import rank_within, top_per_group
 from kindred.plans.scratch import materialize_counted
 from kindred.settings import DEFAULT_BANDING, THRESHOLD, Banding
 
-# The most candidate ids of a single search that become a filter on the corpus scan.
-FILTER_IDS = 1_000
+_BUCKET = ["band_id", "bucket_hash"]
 
 
 class UnknownPlaylist(KeyError):
@@ -31,16 +32,17 @@ class UnknownPlaylist(KeyError):
 
 def lookup(requests: DataFrame, playlists: DataFrame) -> DataFrame:
     """Add to each request the columns of the playlist with its `pid`, and whether there is one (`found`)."""
-    marked = playlists.withColumn("found", F.lit(True))
-    return fetch(requests, requests.count(), {"pid": marked}, "left").fillna(False, ["found"])
+    count = requests.count()
+    marked = pruned(playlists, requests.select("pid"), count).withColumn("found", F.lit(True))
+    return fetch(requests, count, {"pid": marked}, "left").fillna(False, ["found"])
 
 
 def probe_index(queries: DistinctSets, index: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """One row (`set_a`, `pid_b`, `band_id`) per index entry that lies in a bucket of a query set."""
     probes = index_entries(queries.sets.withColumnRenamed("set_id", "pid"), banding).withColumnRenamed("pid", "set_a")
-    entries = index.withColumnRenamed("pid", "pid_b")
-    met = probe_join(probes, entries, ["band_id", "bucket_hash"], queries.list_count * banding.bands)
-    return met.select("set_a", "pid_b", "band_id")
+    count = queries.list_count * banding.bands
+    entries = pruned(index, probes.select(_BUCKET), count).withColumnRenamed("pid", "pid_b")
+    return probe_join(probes, entries, _BUCKET, count).select("set_a", "pid_b", "band_id")
 
 
 def index_candidates(queries: DistinctSets, index: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
@@ -58,7 +60,8 @@ def scored_candidates(
     Indexed ids that `playlists` lacks are dropped, and the others are scored on their current tracks.
     """
     candidates, rows = materialize_counted(probe_index(queries, index, banding).select("set_a", "pid_b").distinct())
-    tables = {"set_a": queries.contents("a"), "pid_b": playlists.selectExpr("pid AS pid_b", "tracks")}
+    proposed = pruned(playlists.selectExpr("pid AS pid_b", "tracks"), candidates.select("pid_b"), rows)
+    tables = {"set_a": queries.contents("a"), "pid_b": proposed}
     scored = score(fetch(candidates, rows, tables).withColumn("items_b", item_set("tracks")))
     return scored.select("set_a", "pid_b", "jaccard")
 
@@ -78,9 +81,22 @@ def pairs_via_index(
     threshold: float = THRESHOLD,
     banding: Banding = DEFAULT_BANDING,
 ) -> DataFrame:
-    """The similar pairs `pid_a < pid_b` in which a query playlist finds the other one in the index."""
-    hits = at_least(scored_candidates(queries, index, playlists, banding), threshold)
-    found = expand(hits, a=queries).where("pid_a != pid_b")
+    """The similar pairs `pid_a < pid_b` in which a query playlist finds the other one in the index.
+
+    The queries must be among the `playlists`. Two of their sets are scored once, however many copies
+    they have and whichever finds the other.
+    """
+    proposed = probe_index(queries, index, banding).selectExpr("set_a", "pid_b AS pid").distinct()
+    proposed = attach(proposed, queries.copied, queries.copied_count, "pid", "set_a", "left")
+    ends = "sort_array(array(set_a, coalesce(set_id, pid))) AS ends"
+    proposed, count = materialize_counted(proposed.selectExpr("set_a", "pid AS pid_b", ends))
+
+    needed = pruned(playlists, proposed.selectExpr("explode(ends) AS pid"), 2 * count)
+    sets = needed.select("pid", item_set("tracks"))
+    tables = {f"end_{side}": sets.toDF(f"end_{side}", f"items_{side}") for side in "ab"}
+    pairs = proposed.selectExpr("ends[0] AS end_a", "ends[1] AS end_b").distinct()
+    hits = at_least(score(fetch(pairs, count, tables)), threshold).selectExpr("array(end_a, end_b) AS ends", "jaccard")
+    found = expand(attach(proposed, hits, count, "ends", "pid_b"), a=queries).where("pid_a != pid_b")
     return found.selectExpr("least(pid_a, pid_b) AS pid_a", "greatest(pid_a, pid_b) AS pid_b", "jaccard").distinct()
 
 
@@ -92,14 +108,14 @@ def exhaustive_hits(
     return expand(matches.select("set_a", "set_b", "jaccard"), b=corpus).drop("set_b")
 
 
-def ranked_hits(requests: DataFrame, queries: DistinctSets, hits: DataFrame) -> DataFrame:
-    """Hand the hits of each query set to its requests: `request_id`, `pid`, `jaccard` and `rank`.
+def ranked_hits(requests: DataFrame, queries: DistinctSets, hits: DataFrame, hit_count: int) -> DataFrame:
+    """Hand the at most `hit_count` hits of the query sets to their requests: `request_id`, `pid`, `jaccard` and `rank`.
 
     A request names its list among the `queries` as `query`, and as `pid` the playlist, if any, that
     is no hit because it is the target itself.
     """
-    hits, hit_count = materialize_counted(hits)
-    asking = requests.join(queries.members.selectExpr("pid AS query", "set_id AS set_a"), "query")
+    sets = queries.members.selectExpr("pid AS query", "set_id AS set_a")
+    asking = attach(requests.select("request_id", "pid", "query"), sets, queries.list_count, "query", "request_id")
     answers = (
         probe_join(hits, spread(asking.select("request_id", "pid", "set_a"), "request_id"), ["set_a"], hit_count)
         .where("pid_b IS DISTINCT FROM pid")
@@ -175,17 +191,18 @@ def search_one(
 ) -> tuple[DataFrame, int]:
     """Search the index for one playlist: its hits (`pid`, `jaccard`), best first, and its number of candidates.
 
-    The target's buckets become a filter on the index scan, which skips all other pages of the sorted files.
+    The target's buckets become a filter on the index scan, and its candidates one on the corpus scan.
+    Sorted files skip all other pages.
     """
     items = target_set(playlists, pid)
     signed = sign_runs(pa.array(items, pa.string()), np.array([len(items)]), banding.num_hashes)
     buckets = hash_bands(signed, banding)[0].as_py() or []
-    in_bucket = " OR ".join(f"(band_id = {band} AND bucket_hash = '{name}')" for band, name in enumerate(buckets))
-    candidates = index.where(in_bucket or "false").where(f"pid != {int(pid)}L").select("pid").distinct()
-    ids = [row.pid for row in candidates.take(FILTER_IDS + 1)]
-    if len(ids) > FILTER_IDS:
+    in_buckets = index.where(is_any_of(_BUCKET, enumerate(buckets)))
+    candidates = in_buckets.where(f"pid != {int(pid)}L").select("pid").distinct()
+    ids = candidates.take(pruning.FILTER_KEYS + 1)
+    if len(ids) > pruning.FILTER_KEYS:
         hits = _hits_of_one(playlists.join(candidates, "pid", "left_semi"), pid, items, threshold, inclusive=True)
         return sort_costly(hits, F.desc("jaccard"), "pid"), candidates.count()
-    hits = _hits_of_one(playlists.where(F.col("pid").isin(ids)), pid, items, threshold, inclusive=True)
+    hits = _hits_of_one(playlists.where(is_any_of(["pid"], ids)), pid, items, threshold, inclusive=True)
     # The limit cuts nothing. It tells Spark that the hits are few enough to sort without a shuffle.
     return hits.orderBy(F.desc("jaccard"), "pid").limit(len(ids)), len(ids)

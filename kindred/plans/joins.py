@@ -111,6 +111,15 @@ def salted_join(
     return _join_in_pieces(rows, table, key, _crowded_keys(rows, key, counts), salt, how, "merge")
 
 
+def attach(
+    rows: DataFrame, table: DataFrame, table_rows: int, key: str, salt: str, how: str = "inner", content_bytes: int = 0
+) -> DataFrame:
+    """Join a `table` of known size: by broadcast if that is safe, and else like `salted_join`."""
+    if fits_broadcast(table_rows, content_bytes):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, salt, how)
+
+
 def spread_salted(rows: DataFrame, key: str, salt: str) -> DataFrame:
     """Shuffle rows by `key` and a new column `piece`, which is null except that `salt` deals out crowded keys."""
     dealt = rows.join(_crowded_keys(rows, key), key, "left")

@@ -9,41 +9,51 @@ from pyspark.sql import functions as F
 from kindred.functions.sets import ratio
 from kindred.jobs.end_to_end import SlicesToReport
 from kindred.jobs.ground_truth import evaluate_index, found_pairs, save_ground_truth
+from kindred.jobs.index import build_index
 from kindred.operators import evaluation
 from kindred.operators.distinct_sets import DistinctSets, eligible
-from kindred.operators.lsh_join import index_entries
-from kindred.plans.scratch import scratch_path
-from kindred.queries.inputs import eligible_playlists, eligible_sets
+from kindred.operators.drift import recall_by_day
+from kindred.plans.scratch import materialize_counted, scratch_path
+from kindred.queries.inputs import eligible_playlists, eligible_sets, new_index
 from kindred.settings import DEFAULT_BANDING, NUM_HASHES, THRESHOLD, Banding
+from kindred.sources import files
+from kindred.sources.database import DatabaseIndex, database_url
 from kindred.sources.pair_files import ground_truth_folder, read_pair_ids
 from kindred.sources.staging import stage_corpus, stage_files, stage_pair_lines
-from kindred.sources.stored_index import StoredIndex
 from kindred.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def _index_of(corpus: DistinctSets) -> StoredIndex:
-    """Store the index of a corpus that is already signed."""
-    spark = corpus.lists.sparkSession
-    index = StoredIndex(spark, scratch_path(spark, "index"))
-    index.replace(index_entries(corpus.lists))
-    return index
-
-
 def _found_and_saved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The pairs found through a new index, and those in the saved files for the default threshold."""
-    lines = read_table(spark, data_dir, "pair_lines").where(f"startswith(file_name, 'pairs_{THRESHOLD}/')")
-    corpus = eligible_sets(spark, data_dir, NUM_HASHES)
-    return found_pairs(corpus, _index_of(corpus)), read_pair_ids(spark, stage_pair_lines(lines))
+    """The pairs found through a new index of the whole corpus, and those saved in the default threshold's folder."""
+    folder = f"{stage_pair_lines(read_table(spark, data_dir, 'pair_lines'))}/pairs_{THRESHOLD}"
+    files.make_folder(spark, folder)
+    index = new_index(read_table(spark, data_dir, "playlists"))
+    return found_pairs(eligible_sets(spark, data_dir, NUM_HASHES), index), read_pair_ids(spark, folder)
 
 
 def evaluate_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and F1 of a stored index against a freshly saved ground truth."""
-    corpus = DistinctSets.of(eligible(stage_corpus(read_table(spark, data_dir, "playlists"))), NUM_HASHES)
-    root = scratch_path(spark, "truth")
+    """Precision, recall and F1 of the corpus's stored index against a freshly saved ground truth."""
+    playlists, root = stage_corpus(read_table(spark, data_dir, "playlists")), scratch_path(spark, "truth")
+    corpus = DistinctSets.of(eligible(playlists), NUM_HASHES)
     save_ground_truth(corpus, root)
-    return evaluate_index(corpus, _index_of(corpus), read_pair_ids(spark, ground_truth_folder(root, THRESHOLD)))
+    return evaluate_index(corpus, new_index(playlists), read_pair_ids(spark, ground_truth_folder(root, THRESHOLD)))
+
+
+def database_build_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the corpus to the existing index in a SQL database, and measure the pair search against that table."""
+    database = DatabaseIndex(spark, database_url(spark), table="lsh_buckets_appended")
+    database.replace(read_table(spark, data_dir, "lsh_buckets"))
+    build_index(read_table(spark, data_dir, "playlists"), database)
+    entries, count = materialize_counted(database.read())
+    report = evaluation.index_recall(eligible_sets(spark, data_dir, NUM_HASHES), entries)
+    return report.selectExpr(f"{count}L AS entries", "*")
+
+
+def recall_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the recall of a maintained index beside that of one built only once, to tell when to rebuild."""
+    return recall_by_day(read_table(spark, data_dir, "playlists"), read_table(spark, data_dir, "playlist_updates"))
 
 
 def evaluate_saved_truth(spark: SparkSession, data_dir: str) -> DataFrame:

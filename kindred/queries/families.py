@@ -7,7 +7,7 @@ from kindred.operators import clustering
 from kindred.operators.communities import taste_communities
 from kindred.operators.distinct_sets import DistinctSets
 from kindred.plans.scratch import scratch_path
-from kindred.queries.inputs import eligible_playlists, eligible_sets
+from kindred.queries.inputs import eligible_sets
 from kindred.sources.tables import read_table
 
 
@@ -37,5 +37,5 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def playlist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The community of shared taste that every eligible playlist belongs to."""
-    return taste_communities(eligible_playlists(spark, data_dir))
+    """The community of shared taste that every playlist belongs to."""
+    return taste_communities(read_table(spark, data_dir, "playlists"))

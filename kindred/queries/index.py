@@ -66,7 +66,7 @@ def index_reband(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the existing index into a SQL database, and describe per band what the database holds."""
-    return jobs.load_database(read_table(spark, data_dir, "lsh_buckets"), DatabaseIndex(database_url(spark)))
+    return jobs.load_database(read_table(spark, data_dir, "lsh_buckets"), DatabaseIndex(spark, database_url(spark)))
 
 
 def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:

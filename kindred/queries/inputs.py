@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.jobs.index import add_to_index
+from kindred.jobs.corpus import corpus_table
+from kindred.jobs.index import build_index
 from kindred.operators.distinct_sets import DistinctSets, eligible
 from kindred.plans.scratch import scratch_path
 from kindred.sources.stored_index import StoredIndex
@@ -19,10 +20,17 @@ def eligible_sets(spark: SparkSession, data_dir: str, num_hashes: int = 0) -> Di
     return DistinctSets.of(eligible_playlists(spark, data_dir), num_hashes)
 
 
+def stored_corpus(playlists: DataFrame) -> DataFrame:
+    """The playlists as a new table that is sorted for lookups."""
+    table = corpus_table(playlists.sparkSession, scratch_path(playlists.sparkSession, "corpus"))
+    table.replace(playlists)
+    return table.read()
+
+
 def new_index(playlists: DataFrame) -> StoredIndex:
     """A stored index of just these playlists."""
     index = StoredIndex(playlists.sparkSession, scratch_path(playlists.sparkSession, "index"))
-    add_to_index(playlists, index)
+    build_index(playlists, index)
     return index
 
 

@@ -1,21 +1,22 @@
 """Finding and scoring similar pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kindred.functions.sets import words
+from kindred.functions.sets import item_set, words
 from kindred.jobs.ground_truth import pair_table, refresh_pairs, save_ground_truth
 from kindred.jobs.index import save_signatures
 from kindred.operators import long_tables
 from kindred.operators.catalog import hybrid_scores, recording_pairs
 from kindred.operators.distinct_sets import DistinctSets, eligible
-from kindred.operators.exact_join import exact_pairs
+from kindred.operators.exact_join import contained_pairs, exact_pairs
 from kindred.operators.lsh_join import candidate_pairs, estimated_pairs, lsh_pairs
 from kindred.operators.scoring import estimate_pairs, score_pairs
 from kindred.operators.search import pairs_via_index
 from kindred.plans.partitioning import spread_few_files, with_computed_once
 from kindred.plans.scratch import scratch_path
 from kindred.queries.inputs import eligible_playlists, eligible_sets
-from kindred.settings import NUM_HASHES, THRESHOLD, Banding
+from kindred.settings import MIN_ENTRIES, NUM_HASHES, THRESHOLD, Banding
 from kindred.sources.pair_files import ground_truth_folder, read_scored_pairs
 from kindred.sources.staging import stage_corpus
 from kindred.sources.tables import read_table
@@ -79,6 +80,14 @@ def pairs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_pairs(stored, playlists, updates)
 
 
+def contained_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The playlists of which a larger one holds nine tenths: cut and extended copies, whose Jaccard may be low."""
+    varied = eligible_playlists(spark, data_dir).where(F.size(item_set("tracks")) >= MIN_ENTRIES)
+    return contained_pairs(DistinctSets.of(varied)).selectExpr(
+        "pid_a AS pid", "pid_b AS container_pid", "shared AS shared_tracks", "containment", "jaccard"
+    )
+
+
 def hybrid_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loosely similar pairs, rescored by shared tracks, shared artists and sound."""
     return hybrid_scores(eligible_sets(spark, data_dir), read_table(spark, data_dir, "track_catalog"))

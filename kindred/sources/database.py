@@ -1,11 +1,13 @@
 """The bucket index as a table in a SQL database, over JDBC."""
 
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.session import runs_in_one_process
-from kindred.settings import DEFAULT_BANDING
+from kindred.settings import DEFAULT_BANDING, Banding
 from kindred.sources.stored_index import INDEX_ORDER
 
 # The Spark setting that holds the JDBC address of the serving database.
@@ -27,10 +29,13 @@ def database_url(spark: SparkSession) -> str:
 class DatabaseIndex:
     """An index table behind a JDBC `url`, used by at most `connections` tasks at a time.
 
-    `options` go to Spark's JDBC source: credentials, or `createTableOptions` for a sort key.
+    The table does not record its `banding`. `options` go to Spark's JDBC source. A new table gets a
+    secondary index on band and hash, unless the option `createTableOptions` keys it in the database's own way.
     """
 
-    url: str
+    spark: SparkSession
+    url: str = field(repr=False)
+    banding: Banding = DEFAULT_BANDING
     table: str = "lsh_buckets"
     connections: int = 8
     options: dict[str, str] = field(default_factory=dict, repr=False)
@@ -38,18 +43,45 @@ class DatabaseIndex:
     def _options(self) -> dict[str, str]:
         return {"url": self.url, "dbtable": self.table, "numPartitions": str(self.connections), **self.options}
 
-    def write(self, entries: DataFrame, fresh: bool = False) -> None:
-        """Insert entries, creating the table if it is absent and emptying it first if `fresh`."""
-        (
-            entries.select(*INDEX_ORDER)
-            .repartition(self.connections)
-            .write.format("jdbc")
-            .options(truncate="true", batchsize="10000", createTableColumnTypes="bucket_hash VARCHAR(255)")
-            .options(**self._options())
-            .save(mode="overwrite" if fresh else "append")
-        )
-
-    def read(self, spark: SparkSession, bands: int = DEFAULT_BANDING.bands) -> DataFrame:
+    def _save(self, entries: DataFrame, mode: str) -> None:
+        layout = {"truncate": "true", "batchsize": "10000", "createTableColumnTypes": "bucket_hash VARCHAR(255)"}
+        entries.select(*INDEX_ORDER).write.format("jdbc").options(**layout | self._options()).save(mode=mode)
+
+    def _add_key(self) -> None:
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        for name, value in self.options.items():
+            login.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            mark = connection.getMetaData().getIdentifierQuoteString()
+            name, columns = self.table.rpartition(".")[2], f"{mark}band_id{mark}, {mark}bucket_hash{mark}"
+            connection.createStatement().execute(f"CREATE INDEX {name}_by_bucket ON {self.table} ({columns})")
+
+    def _exists(self) -> bool:
+        # JDBC has no portable test for a table. Any other fault comes up again when it is created.
+        with suppress(Py4JJavaError):
+            return bool(self.read().columns)
+        return False
+
+    def _insert(self, entries: DataFrame, mode: str) -> None:
+        if not self._exists():
+            self._save(entries.limit(0), "errorifexists")
+            if "createTableOptions" not in self.options:
+                self._add_key()
+        self._save(entries.repartition(self.connections), mode)
+
+    def replace(self, entries: DataFrame) -> None:
+        """Empty the table and insert entries, creating the table if it is absent."""
+        self._insert(entries, "overwrite")
+
+    def append(self, entries: DataFrame) -> None:
+        """Insert entries, creating the table if it is absent.
+
+        A task that is lost just after it commits inserts its rows twice, which changes no search.
+        """
+        self._insert(entries, "append")
+
+    def read(self) -> DataFrame:
         """All entries, read in parallel by band. Filters on the result run in the database."""
-        by_band = {"partitionColumn": "band_id", "lowerBound": "0", "upperBound": str(bands), "fetchsize": "10000"}
-        return spark.read.format("jdbc").options(**by_band).options(**self._options()).load()
+        by_band = {"partitionColumn": "band_id", "lowerBound": "0", "upperBound": str(self.banding.bands)}
+        return self.spark.read.format("jdbc").option("fetchsize", 10_000).options(**by_band | self._options()).load()

@@ -4,13 +4,15 @@ Small control files go through the session's Hadoop file system. Data files are
 tasks, through Arrow's file systems (local, HDFS, S3 and Google Cloud Storage).
 """
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,16 @@ _NO_NAME = "%"
 _NAME_LENGTH = 200
 _CONTINUED = "~/~"
 
+# A folder with this file has names made by `encode_name`. In any other folder, names are taken as they are.
+_ENCODED_MARK = "_encoded_names"
+
+# This module's own bookkeeping: the mark, unfinished files, and the checksums that Hadoop adds to them.
+_BOOKKEEPING = re.compile(rf"\.?{_ENCODED_MARK}(\.crc)?|\.[0-9a-f]{{32}}\.draft")
+
+# The text, and the listed files, that a task holds before it hands them on.
+_BATCH_CHARACTERS = 1 << 24
+_BATCH_FILES = 10_000
+
 
 def _hadoop(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -72,15 +84,20 @@ def folder_until_exit(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has created, under a new name, in this run."""
+    system, location = _hadoop(spark, folder)
+    system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder of a new name below `parent`; it is removed when the block ends."""
     folder = _new_folder(spark, parent)
-    system, location = _hadoop(spark, folder)
     try:
         yield folder
     finally:
-        system.delete(location, True)
+        remove_own_folder(spark, folder)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -118,35 +135,100 @@ def encode_name(name: Column | str) -> Column:
     return F.regexp_replace(encoded, f".{{{_NAME_LENGTH}}}", f"$0{_CONTINUED}")
 
 
-def _path_parts() -> Column:
-    """The names in the path of the scanned file."""
-    path = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?/|{_CONTINUED}", "")
-    return F.split(path, "/")
+def mark_names_encoded(spark: SparkSession, folder: str) -> None:
+    """Record that all names below a folder come from `encode_name`, so that readers undo it."""
+    publish_text(spark, f"{folder}/{_ENCODED_MARK}", "")
+
 
+def names_are_encoded(spark: SparkSession, folder: str) -> bool:
+    """Whether `mark_names_encoded` was called on a folder."""
+    return exists(spark, f"{folder}/{_ENCODED_MARK}")
 
-def _decode(in_uri: Column) -> Column:
-    """Undo the escapes of a URI and then those of `encode_name`. A name that was never encoded stays."""
-    on_disk = F.url_decode(F.regexp_replace(in_uri, r"\+", "%2B"))
-    decoded = F.try_url_decode(F.regexp_replace(on_disk, r"\+", "%2B"))
-    return F.coalesce(decoded, F.regexp_replace(on_disk, f"^{_NO_NAME}$", ""))
 
+def _unescaped(text: Column | str) -> Column:
+    return F.try_url_decode(F.regexp_replace(text, r"\+", "%2B"))
 
-def decoded_path_part(place: int) -> Column:
-    """The text that `encode_name` turned into a part of the scanned file's path; -1 is the last part."""
-    return _decode(F.element_at(_path_parts(), place))
 
+def _path_parts(path: Column | str, encoded: bool) -> Column:
+    """The names in a path; if they are `encoded`, the texts that they stand for."""
+    if not encoded:
+        return F.split(path, "/")
+    parts = F.split(F.replace(path, F.lit(_CONTINUED)), "/")
+    return F.transform(parts, lambda part: F.when(part != _NO_NAME, _unescaped(part)).otherwise(""))
 
-def name_below(spark: SparkSession, source: str) -> Column:
-    """The scanned file's decoded path below the folder `source`, or its own name if it is the source."""
-    depth = urlsplit(as_uri(spark, source)).path.rstrip("/").count("/")
-    parts = _path_parts()
-    return _decode(F.array_join(F.slice(parts, F.least(F.lit(depth + 1), F.size(parts)), F.size(parts)), "/"))
+
+def _scanned_path() -> Column:
+    return _unescaped(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""))
+
+
+def scanned_path_part(place: int, encoded: bool) -> Column:
+    """A name in the scanned file's path, decoded if it is `encoded`; -1 is the last one."""
+    return F.element_at(_path_parts(_scanned_path(), encoded), place)
+
+
+def _named(found: DataFrame, source: str) -> DataFrame:
+    """Replace each file's `path` below `source` by its `file_name`, and add whether it is `overlooked`."""
+    name = F.array_join(_path_parts("path", names_are_encoded(found.sparkSession, source)), "/")
+    return found.select("uri", name.alias("file_name"), F.expr("size = 0 OR path RLIKE '(^|/)[._]' AS overlooked"))
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
-    """The `uri` and `file_name` of a file, or of the non-empty files in a folder tree, without reading them."""
-    listing = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)
-    return listing.select(F.col("_metadata.file_path").alias("uri"), name_below(spark, source).alias("file_name"))
+    """The `uri` and `file_name` of a file, or of all files in a folder tree, without reading them.
+
+    Spark's own listing skips empty files and names that start with a dot or an underscore. These are
+    listed too, as `overlooked`. One task lists the top folder, and its subfolders are shared out.
+    """
+    if not exists(spark, source):
+        raise FileNotFoundError(f"there is nothing at {source}")
+    root = as_uri(spark, source).rstrip("/")
+    schema = pa.schema({"uri": pa.string(), "path": pa.string(), "size": pa.int64()})
+
+    def contents(path: str) -> Iterator[dict]:
+        system, top = task_file_system(root)
+        found = system.get_file_info(f"{top}/{path}".rstrip("/"))
+        for info in [found] if found.is_file else system.get_file_info(FileSelector(found.path, recursive=bool(path))):
+            below = info.path.removeprefix(top)
+            if info.is_file and not _BOOKKEEPING.fullmatch(info.base_name):
+                yield {"uri": root + quote(below), "path": below[1:] or info.base_name, "size": info.size}
+            elif info.type == FileType.Directory and not path:
+                yield {"path": below[1:]}
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        opened = (entry for row in rows for entry in ([row] if row["uri"] else contents(row["path"])))
+        for some in batched(opened, _BATCH_FILES):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    top_folder = spark.sql("SELECT string(null) AS uri, '' AS path, bigint(null) AS size")
+    entries = top_folder.mapInArrow(open_folders, top_folder.schema)
+    shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+    return _named(shared_out.mapInArrow(open_folders, top_folder.schema), source)
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Like `list_files`, as a stream of the files that arrive, except the `overlooked` ones."""
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    depth = urlsplit(as_uri(spark, folder)).path.rstrip("/").count("/")
+    below = F.regexp_replace(_scanned_path(), f"^([^/]*/){{{depth}}}", "")
+    found = reader.load(folder, recursiveFileLookup=True).select("_metadata.file_path", below, "length")
+    return _named(found.toDF("uri", "path", "size"), folder).where("NOT overlooked")
+
+
+def with_bodies(listed: DataFrame, read: Callable[[list[dict]], Iterable[str | None]]) -> DataFrame:
+    """Add to each row a `body`, which `read` gives for some rows at a time. Tasks hold only a few bodies at once."""
+
+    def add_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies, held = [], 0
+            for done, body in enumerate(read(batch.to_pylist()), 1):
+                bodies.append(body)
+                held += len(body or "")
+                if held >= _BATCH_CHARACTERS or done == len(batch):
+                    yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies, pa.string()))
+                    bodies, held = [], 0
+
+    return listed.mapInArrow(add_bodies, listed.selectExpr("*", "string(null) AS body").schema)
 
 
 def is_written(spark: SparkSession, folder: str, path: Column | str) -> Column:

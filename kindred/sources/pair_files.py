@@ -48,7 +48,8 @@ def read_pair_ids(spark: SparkSession, path: str, per_folder: bool = False) -> D
     swallow the lines after it.
     """
     one, other = (F.regexp_extract("value", _TWO_IDS, group).try_cast("bigint") for group in (2, 4))
-    lines = spark.read.text(path, recursiveFileLookup=True).withColumn("folder", files.decoded_path_part(-2))
+    folder = files.scanned_path_part(-2, files.names_are_encoded(spark, path))
+    lines = spark.read.text(path, recursiveFileLookup=True).withColumn("folder", folder)
     pairs = (
         with_computed_once(lines, "ids", F.sort_array(F.array(one, other)))
         .selectExpr("folder", "ids[0] AS pid_a", "ids[1] AS pid_b")

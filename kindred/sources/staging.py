@@ -26,27 +26,28 @@ def stage_corpus(playlists: DataFrame) -> DataFrame:
 
 def _write_all(contents: DataFrame) -> tuple[str, int]:
     folder = scratch_path(contents.sparkSession, "files")
+    files.mark_names_encoded(contents.sparkSession, folder)
     return folder, compute(files.write_files(contents.toDF("path", "content"), folder))
 
 
 def stage_files(table: DataFrame, name: str, content: str) -> tuple[str, int]:
-    """Write one file per row, from a name and a content column; return the folder and the number of files.
-
-    Spark's scans skip files of no bytes, so an empty content is written as a line end.
-    """
-    never_empty = F.expr(f"coalesce(nullif(binary({content}), X''), X'0A')")
-    return _write_all(spread_few_files(table, name).select(files.encode_name(name), never_empty))
+    """Write one file per row, from a name and a content column; return the folder and the number of files."""
+    return _write_all(spread_few_files(table, name).select(files.encode_name(name), F.col(content).cast("binary")))
 
 
 def stage_pair_lines(lines: DataFrame) -> str:
-    """Write lines as CSV files, each in the top-level folder of its `file_name`; return the folders' parent."""
+    """Write lines as CSV files, each in the top-level folder of its `file_name`; return the folders' parent.
+
+    A file that lies in no folder gets one of its own name, below `loose`.
+    """
     # A line end within a line would start a new one. As a space it is just as unacceptable in an id.
     in_order = r"sort_array(collect_list(struct(line_no, translate(line, '\r\n', '  ') AS line))).line"
     parts = lines.groupBy("file_name", F.expr(f"line_no div {LINES_PER_FILE} AS part")).agg(
         F.expr(rf"binary(array_join({in_order}, '\n') || '\n') AS content")
     )
     folder = files.encode_name(F.substring_index("file_name", "/", 1))
-    path = F.format_string("%s/%s-%d.csv", folder, F.md5("file_name"), "part")
+    parent = F.when(F.col("file_name").contains("/"), "").otherwise("loose/")
+    path = F.format_string("%s%s/%s-%d.csv", parent, folder, F.md5("file_name"), "part")
     return _write_all(parts.select(path, "content"))[0]
 
 

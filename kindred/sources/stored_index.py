@@ -1,10 +1,10 @@
 """The stored bucket index."""
 
 from dataclasses import asdict
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.plans.partitioning import sort_costly
 from kindred.settings import DEFAULT_BANDING, Banding
 from kindred.sources.versioned import Batch, VersionedTable
 
@@ -12,6 +12,21 @@ INDEX_SCHEMA = "band_id int, bucket_hash string, pid bigint"
 INDEX_ORDER = ("band_id", "bucket_hash", "pid")
 
 
+class Index(Protocol):
+    """What building, searching and evaluating need of an index, be it in files or in a database."""
+
+    banding: Banding
+
+    def read(self) -> DataFrame:
+        """All entries, repeats included."""
+
+    def replace(self, entries: DataFrame) -> None:
+        """Make `entries` the whole index."""
+
+    def append(self, entries: DataFrame) -> None:
+        """Add entries without touching those that are stored."""
+
+
 class StoredIndex:
     """Index entries in files sorted by band and hash, so that a lookup reads only a few pages.
 
@@ -20,7 +35,7 @@ class StoredIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, banding: Banding | None = None):
-        self.table = VersionedTable(spark, path, INDEX_SCHEMA, key=["pid"])
+        self.table = VersionedTable(spark, path, INDEX_SCHEMA, key=["pid"], order=INDEX_ORDER)
         self.banding = banding or self._recorded_banding() or DEFAULT_BANDING
 
     def _recorded_banding(self) -> Banding | None:
@@ -38,24 +53,14 @@ class StoredIndex:
 
     def replace(self, entries: DataFrame) -> None:
         """Make `entries` the whole index."""
-        self.table.replace(_in_index_order(entries), banding=asdict(self.banding))
+        self.table.replace(entries.select(*INDEX_ORDER), banding=asdict(self.banding))
 
     def append(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Add entries without touching those that are stored."""
         self._require_same_banding()
-        self.table.append(_in_index_order(entries), batch, banding=asdict(self.banding))
+        self.table.append(entries.select(*INDEX_ORDER), batch, banding=asdict(self.banding))
 
     def upsert(self, entries: DataFrame, pids: DataFrame, batch: Batch | None = None) -> None:
         """Remove all entries of the given pids and add `entries`, in one step."""
         self._require_same_banding()
-        self.table.upsert(_in_index_order(entries), pids, batch, banding=asdict(self.banding))
-
-    def compact_if_fragmented(self) -> None:
-        """Fold piled-up changes into one sorted run."""
-        if self.table.is_fragmented:
-            self.replace(self.read())
-
-
-def _in_index_order(entries: DataFrame) -> DataFrame:
-    """Sort entries across files; with the pid in the key, a crowded bucket spans several."""
-    return sort_costly(entries.select(*INDEX_ORDER), *INDEX_ORDER)
+        self.table.upsert(entries.select(*INDEX_ORDER), pids, batch, banding=asdict(self.banding))

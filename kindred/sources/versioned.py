@@ -2,8 +2,8 @@
 
 Every change writes new folders below `data/` and then publishes a small numbered file below
 `versions/` that lists the folders now making up the table. A job that stops midway thus leaves the
-previous version in force, and readers never see half a change. No file is ever rewritten or
-removed. A table has one writer at a time.
+previous version in force, and readers never see half a change. No file is ever rewritten, and
+only `free_superseded` removes any. A table has one writer at a time.
 """
 
 import json
@@ -20,6 +20,9 @@ from kindred.sources import files
 # After this many appends and upserts, `compact_if_fragmented` rewrites the table.
 MOST_SEGMENTS = 32
 
+# The rows in a page of a sorted table. A lookup reads one such page per key.
+PAGE_ROWS = 1_000
+
 
 class Batch(NamedTuple):
     """One micro-batch of a stream. A table takes each at most once, which makes replays harmless."""
@@ -29,10 +32,15 @@ class Batch(NamedTuple):
 
 
 class VersionedTable:
-    """The table at `path` with the DDL `schema`; `upsert` replaces rows by the `key` columns."""
+    """The table at `path` with the DDL `schema`; `upsert` replaces rows by the `key` columns.
+
+    Each change is sorted by `order` across its files. Sorting reads the rows twice, so costly ones
+    should be materialized first.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), order: Sequence[str] = ()):
+        self.spark, self.path, self.schema, self.key, self.order = spark, path, schema, list(key), list(order)
+        self._own_folders: set[str] = set()
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
@@ -77,9 +85,11 @@ class VersionedTable:
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, order: Sequence[str] = ()) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        writer = rows.orderBy(*order).write.option("parquet.page.row.count.limit", PAGE_ROWS) if order else rows.write
+        writer.parquet(f"{self.path}/{folder}")
+        self._own_folders.add(folder)
         return folder
 
     def _change(
@@ -88,7 +98,7 @@ class VersionedTable:
         state = self._current()
         if batch and state["batches"].get(batch.stream, -1) >= batch.number:
             return
-        segment = {"rows": self._write(rows)}
+        segment = {"rows": self._write(rows, self.order)}
         if retires is not None and state["segments"]:
             segment["retires"] = segment["rows"] if retires is rows else self._write(retires.select(self.key))
         state["version"] += 1
@@ -114,12 +124,25 @@ class VersionedTable:
         """
         self._change(rows, True, properties, rows if retires is None else retires, batch)
 
-    @property
-    def is_fragmented(self) -> bool:
-        """Whether so many changes have piled up that reading would gain from a rewrite."""
-        return len(self._current()["segments"]) > MOST_SEGMENTS
+    def compact_if_fragmented(self, free_earlier: bool = False) -> None:
+        """Fold the changes into one folder, if so many have piled up that reading would gain from it.
 
-    def compact_if_fragmented(self) -> None:
-        """Fold the piled-up changes into one folder."""
-        if self.is_fragmented:
+        With `free_earlier`, the folders that the previous compaction superseded are freed first. A
+        stream's table then never holds more than two copies, and readers have a whole cycle to finish.
+        """
+        if len(self._current()["segments"]) > MOST_SEGMENTS:
+            if free_earlier:
+                self.free_superseded()
             self.replace(self.read())
+
+    def free_superseded(self) -> int:
+        """Remove the folders that this very object wrote and the table no longer uses; return their number.
+
+        Frames read from earlier versions stop working. Folders of other writers and runs always stay.
+        """
+        in_use = {folder for segment in self._current()["segments"] for folder in segment.values()}
+        superseded = self._own_folders - in_use
+        for folder in superseded:
+            files.remove_own_folder(self.spark, f"{self.path}/{folder}")
+        self._own_folders -= superseded
+        return len(superseded)

@@ -1,4 +1,7 @@
-"""Matching arriving playlists and requests against an indexed corpus."""
+"""Matching arriving playlists and requests against an indexed corpus.
+
+A small batch reads only its own pages of a stored index and of a `corpus_table`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +11,7 @@ from kindred.operators.lsh_join import index_entries
 from kindred.operators.search import best_hits, lookup, pairs_via_index, scored_candidates
 from kindred.plans.scratch import materialize
 from kindred.settings import THRESHOLD
-from kindred.sources.stored_index import StoredIndex
+from kindred.sources.stored_index import Index, StoredIndex
 from kindred.sources.versioned import Batch, VersionedTable
 from kindred.streaming.runner import Schedule, for_each_batch
 
@@ -24,14 +27,14 @@ def answer_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema)
 
 
-def _hits(lists: DistinctSets, playlists: DataFrame, index: StoredIndex, threshold: float) -> DataFrame:
+def _hits(lists: DistinctSets, playlists: DataFrame, index: Index, threshold: float) -> DataFrame:
     return at_least(scored_candidates(lists, index.read(), playlists, index.banding), threshold)
 
 
 def raise_alerts(
     updates: DataFrame,
     playlists: DataFrame,
-    index: StoredIndex,
+    index: Index,
     alerts: VersionedTable,
     schedule: Schedule,
     threshold: float = THRESHOLD,
@@ -46,7 +49,7 @@ def raise_alerts(
         matches = expand(_hits(lists, eligible(playlists), index, threshold), a=lists)
         matches = matches.selectExpr("pid_a AS update_id", "pid_b AS match_pid", "jaccard")
         alerts.append(versions.select("update_id", "pid").join(matches, "update_id").where("pid != match_pid"), batch)
-        alerts.compact_if_fragmented()
+        alerts.compact_if_fragmented(free_earlier=True)
 
     arriving = eligible(updates.where("NOT deleted")).select("update_id", "pid", "tracks")
     return for_each_batch(arriving.dropDuplicates(["update_id"]), schedule, match)
@@ -70,8 +73,8 @@ def discover_pairs(
         seen.append(new.playlists, batch)
         index.append(index_entries(new.lists, index.banding), batch)
         pairs.append(pairs_via_index(new, index.read(), seen.read(), threshold, index.banding), batch)
-        for table in (seen, index, pairs):
-            table.compact_if_fragmented()
+        for table in (seen, index.table, pairs):
+            table.compact_if_fragmented(free_earlier=True)
 
     return for_each_batch(eligible(arrivals).select("pid", "tracks"), schedule, match)
 
@@ -79,7 +82,7 @@ def discover_pairs(
 def answer_requests(
     requests: DataFrame,
     playlists: DataFrame,
-    index: StoredIndex,
+    index: Index,
     answers: VersionedTable,
     schedule: Schedule,
     threshold: float = THRESHOLD,
@@ -94,6 +97,6 @@ def answer_requests(
         lists = DistinctSets.of(resolved.selectExpr("query AS pid", "tracks"), index.banding.num_hashes)
         summed_up = best_hits(resolved, lists, _hits(lists, playlists, index, threshold))
         answers.append(summed_up.drop("query", "pid", "tracks"), batch)
-        answers.compact_if_fragmented()
+        answers.compact_if_fragmented(free_earlier=True)
 
     return for_each_batch(requests.select("request_id", "pid", "tracks"), schedule, answer)

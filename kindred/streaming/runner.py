@@ -1,14 +1,18 @@
 """Running batch logic on each micro-batch of a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kindred.plans.scratch import scratch_folder
 from kindred.sources.versioned import Batch
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -22,6 +26,19 @@ class Schedule:
     interval: str | None = None
 
 
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Let the streams that start in the block keep their state in RocksDB, unless the session names a store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def for_each_batch(
     stream: DataFrame, schedule: Schedule, handle: Callable[[DataFrame, Batch], None], mode: str = "append"
 ) -> StreamingQuery:
@@ -40,4 +57,5 @@ def for_each_batch(
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=schedule.checkpoint)
+    with _state_off_heap(spark):
+        return writer.start(checkpointLocation=schedule.checkpoint)

@@ -51,7 +51,7 @@ def quality_table(spark: SparkSession, path: str) -> VersionedTable:
 def _publish_changes(running: DataFrame, table: VersionedTable, schedule: Schedule) -> StreamingQuery:
     def publish(changed: DataFrame, batch: Batch) -> None:
         table.upsert(changed, batch=batch)
-        table.compact_if_fragmented()
+        table.compact_if_fragmented(free_earlier=True)
 
     return for_each_batch(running, schedule, publish, mode="update")
 
@@ -71,7 +71,7 @@ def keep_index(updates: DataFrame, index: StoredIndex, schedule: Schedule) -> St
 
     def apply(changed: DataFrame, batch: Batch) -> None:
         apply_versions(changed, index, batch)
-        index.compact_if_fragmented()
+        index.table.compact_if_fragmented(free_earlier=True)
 
     return for_each_batch(_latest_versions(updates), schedule, apply, mode="update")
 

@@ -9,14 +9,14 @@ from tests.support.odd_tables import odd_rows, write_tables
 TIGHT_LIMITS = {
     "kindred.plans.joins.BROADCAST_ROWS": 6,
     "kindred.plans.joins.BLOCK_ROWS": 3,
+    "kindred.plans.pruning.FILTER_KEYS": 2,
     "kindred.plans.ranking.WINDOW_ROWS": 2,
     "kindred.operators.components.TASK_EDGES": 12,
     "kindred.operators.diagnostics.LISTED_BUCKET_SIZE": 3,
     "kindred.operators.distinct_sets.COPIES_PER_BLOCK": 3,
     "kindred.operators.distinct_sets.HASH_JOIN_ITEMS": 1,
-    "kindred.operators.exact_join.RANKED_ITEMS": 200,
+    "kindred.operators.exact_join.RANKED_FROM": 2,
     "kindred.operators.long_tables.ARRAY_ROWS": 24,
-    "kindred.operators.nearest.COMMON_FROM": 2,
     "kindred.sources.versioned.MOST_SEGMENTS": 1,
 }
 
@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the provided data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

@@ -6,10 +6,10 @@ import math
 import re
 import zipfile
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cache, cached_property
-from itertools import combinations
-from statistics import fmean
+from itertools import combinations, permutations
+from statistics import fmean, median
 
 import pyarrow.parquet as pq
 
@@ -59,6 +59,26 @@ def best_first(hits) -> list[tuple]:
     return sorted(hits, key=lambda hit: (-hit[1], hit[0]))
 
 
+def neighbour_offers(sets: dict) -> dict[int, list[tuple[str, int, int]]]:
+    """Each pid's ten best new tracks with their scores and supporters."""
+    offers = {}
+    for pid, partners in neighbours_of(similar_pairs(sets, 0.3)).items():
+        support, supporters = Counter(), Counter()
+        for other, _ in partners:
+            weight = 1000 * len(sets[pid] & sets[other]) // len(sets[pid] | sets[other])
+            support.update(dict.fromkeys(sets[other] - sets[pid], weight))
+            supporters.update(sets[other] - sets[pid])
+        offers[pid] = [(track, score, supporters[track]) for track, score in best_first(support.items())[:10]]
+    return offers
+
+
+def grouped(pairs) -> dict:
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
 def components(nodes, links) -> list[set]:
     group = {node: {node} for node in nodes}
     for a, b in links:
@@ -163,20 +183,28 @@ class Expected:
     def found_pairs(self) -> dict[tuple, float]:
         return {pair: score for pair, score in self.true_pairs.items() if pair in self.candidates}
 
-    @cached_property
-    def saved_pairs(self) -> set[tuple]:
-        pairs = set()
+    def _pair_lines(self):
         for row in self.table("pair_lines"):
             fields = [f for f in row["line"].split(",")[:2] if re.fullmatch(r'[+-]?[0-9]+|"[+-]?[0-9]+"', f)]
             ids = sorted(int(field.strip('"')) for field in fields)
-            if row["file_name"].startswith("pairs_0.5/") and len(ids) == 2 and all(map(is_id, ids)):
-                pairs.add(tuple(ids))
-        return pairs
+            if len(ids) == 2 and all(map(is_id, ids)):
+                yield row["file_name"], tuple(ids)
 
     @cached_property
-    def latest(self) -> dict[int, dict]:
+    def saved_pairs(self) -> set[tuple]:
+        return {pair for name, pair in self._pair_lines() if name.startswith("pairs_0.5/")}
+
+    def latest_by(self, day: date) -> dict[int, dict]:
         in_order = sorted(self.table("playlist_updates"), key=lambda row: (row["modified_at"], row["update_id"]))
-        return {row["pid"]: row for row in in_order}
+        return {row["pid"]: row for row in in_order if row["received_at"].date() <= day}
+
+    @cached_property
+    def latest(self) -> dict[int, dict]:
+        return self.latest_by(date.max)
+
+    def eligible_on(self, day: date) -> dict[int, frozenset]:
+        lists = self.lists | {pid: [] if u["deleted"] else u["tracks"] or [] for pid, u in self.latest_by(day).items()}
+        return {pid: as_set(tracks) for pid, tracks in lists.items() if len(tracks) >= 20}
 
     @cached_property
     def slices(self) -> dict[str, list[tuple] | None]:
@@ -407,6 +435,10 @@ class Expected:
             else:
                 yield n, 0, None, None, None
 
+    def identical_playlists(self):
+        groups = grouped((items, pid) for pid, items in self.sets.items() if items).values()
+        return [(pid, min(group), len(group)) for group in groups if len(group) > 1 for pid in group]
+
     def similar_clusters(self):
         return [(pid, min(group), len(group)) for group in components(self.eligible, self.true_pairs) for pid in group]
 
@@ -434,19 +466,13 @@ class Expected:
             else:
                 yield (pid, "border", linked[0]) if linked else (pid, "noise", None)
 
-    def neighbour_graph(self):
-        near = neighbours_of(self.loose_pairs)
-        return [(pid, *hit, rank) for pid in near for rank, hit in enumerate(near[pid][:10], 1)]
+    def recommend_tracks(self):
+        offers = neighbour_offers(self.eligible)
+        return [(pid, rank, *offer) for pid in offers for rank, offer in enumerate(offers[pid], 1)]
 
     def recommend_holdout_report(self):
         visible, hidden = self.holdout
-        offered = {}
-        for pid, partners in neighbours_of(similar_pairs(visible, 0.3)).items():
-            support = Counter()
-            for other, _ in partners:
-                weight = 1000 * len(visible[pid] & visible[other]) // len(visible[pid] | visible[other])
-                support.update(dict.fromkeys(visible[other] - visible[pid], weight))
-            offered[pid] = {track for track, _ in best_first(support.items())[:10]}
+        offered = {pid: {track for track, _, _ in offers} for pid, offers in neighbour_offers(visible).items()}
         served, recommended = sum(map(bool, offered.values())), sum(map(len, offered.values()))
         hits = sum(len(offered[pid] & hidden[pid]) for pid in offered)
         return [(len(visible), served, recommended, hits, share(hits, recommended), share(hits, 5 * len(visible)))]
@@ -481,3 +507,189 @@ class Expected:
                 sum(0 < len(tracks) < 20 for tracks in lists),
                 sum(None in tracks for tracks in lists),
             )
+
+    def pairs_csv_load(self):
+        return {(name.split("/")[0], *pair) for name, pair in self._pair_lines()}
+
+    def playlists_from_adds(self):
+        adds = {tuple(row.values()) for row in self.table("track_adds") if row["track_uri"] is not None}
+        in_order = sorted((at is None, at or 0, track, pid) for pid, track, at in adds)
+        return [(pid, tracks, len(tracks)) for pid, tracks in grouped((add[3], add[2]) for add in in_order).items()]
+
+    def playlists_min_size(self):
+        return [(pid, len(self.lists[pid]), len(items)) for pid, items in self.eligible.items()]
+
+    def playlist_lookup(self):
+        known = {row["pid"]: (True, row["name"], row["tracks"]) for row in self.table("playlists")}
+        asked = ((row["request_id"], row["pid"]) for row in self.table("search_requests") if row["pid"] is not None)
+        return [(request, pid, *known.get(pid, (False, None, None))) for request, pid in asked]
+
+    def corpus_profile(self):
+        lengths = [len(tracks) for tracks in self.lists.values()]
+        figures = (fmean(lengths), float(median(lengths)), max(lengths)) if lengths else (None,) * 3
+        return [(len(lengths), len(self.eligible), *figures)]
+
+    @cached_property
+    def catalog(self) -> dict[str, dict]:
+        return {row["track_uri"]: row for row in self.table("track_catalog")}
+
+    def _listed(self, pid: int, column: str) -> list:
+        values = (self.catalog[track][column] for track in self.sets[pid] if track in self.catalog)
+        return [value for value in values if value is not None]
+
+    def _audio(self, pid: int) -> list[list[float]]:
+        vectors = (list(audio.values()) for audio in self._listed(pid, "audio"))
+        return [vector for vector in vectors if all(value is not None and 0 <= value <= 1 for value in vector)]
+
+    def catalog_coverage(self):
+        for pid, items in self.sets.items():
+            known = self._listed(pid, "track_uri"), self._listed(pid, "artist_uri"), self._audio(pid)
+            yield pid, len(items), *map(len, known)
+
+    def hybrid_pair_scores(self):
+        for pair, score in self.loose_pairs.items():
+            artists = jaccard(*(frozenset(self._listed(pid, "artist_uri")) for pid in pair))
+            sounds = [[fmean(axis) for axis in zip(*self._audio(pid))] for pid in pair]
+            audio = 1 - math.dist(*sounds) / 2 if all(sounds) else None
+            yield *pair, score, artists, audio, fmean(part for part in (score, artists, audio) if part is not None)
+
+    def pairs_by_recording(self):
+        ids = {track: row["recording_id"] for track, row in self.catalog.items() if row["recording_id"] is not None}
+        recordings = {pid: frozenset(ids.get(track, track) for track in items) for pid, items in self.eligible.items()}
+        for (a, b), score in similar_pairs(recordings, 0.5).items():
+            yield a, b, score, jaccard(self.sets[a], self.sets[b])
+
+    def corpus_merge_updates(self):
+        untouched = [row | {"update_id": None} for row in self.table("playlists") if row["pid"] not in self.latest]
+        alive = untouched + [update for update in self.latest.values() if not update["deleted"]]
+        return [(row["pid"], row["name"], row["tracks"], row["update_id"]) for row in alive]
+
+    @cached_property
+    def _stored_buckets(self) -> dict[tuple, Counter]:
+        return {bucket: Counter(pids) for bucket, pids in grouped((row[:2], row[2]) for row in self.stored).items()}
+
+    def index_compact(self):
+        return set(self.stored)
+
+    def index_database_load(self):
+        for band, rows in grouped((row[0], row[1:]) for row in self.stored).items():
+            names, pids = zip(*rows)
+            yield band, len(rows), len(set(names)), len(set(pids)), min(pids), max(pids)
+
+    def index_summary(self):
+        pids = {pid for _, _, pid in self.stored}
+        return [(len(self.stored), len(set(self.stored)), len(pids), len(self._stored_buckets))]
+
+    def index_preview(self):
+        return [(position, *row) for position, row in enumerate(sorted(self.stored)[:5], 1)]
+
+    def index_entries_per_playlist(self):
+        counts = Counter(pid for _, _, pid in self.stored)
+        return [(rank, *row) for rank, row in enumerate(best_first(counts.items())[:20], 1)]
+
+    def index_entry_histogram(self):
+        return Counter(Counter(pid for _, _, pid in self.stored).values()).items()
+
+    def index_unique_buckets(self):
+        hashes = grouped((pid, name) for _, name, pid in self.stored)
+        rows = best_first((pid, len(set(names)), len(names)) for pid, names in hashes.items())
+        return [(rank, *row) for rank, row in enumerate(rows[:20], 1)]
+
+    def index_hot_buckets(self):
+        sizes = best_first((bucket, pids.total()) for bucket, pids in self._stored_buckets.items() if pids.total() > 1)
+        return [(rank, *bucket, size) for rank, (bucket, size) in enumerate(sizes[:20], 1)]
+
+    def index_shared_buckets(self):
+        shared = Counter()
+        for pids in self._stored_buckets.values():
+            shared.update({(a, b): pids[a] * pids[b] for a, b in combinations(sorted(pids), 2)})
+        return [(rank, *pair, count) for rank, (pair, count) in enumerate(best_first(shared.items())[:50], 1)]
+
+    def index_isolated_playlists(self):
+        in_company = {pid for pids in self._stored_buckets.values() if len(pids) > 1 for pid in pids}
+        return {(pid,) for _, _, pid in self.stored if pid not in in_company}
+
+    def index_band_load(self):
+        for band, sizes in grouped((band, len(pids)) for (band, _), pids in self._stored_buckets.items()).items():
+            yield band, len(sizes), sum(size > 1 for size in sizes), max(sizes), sum(math.comb(n, 2) for n in sizes)
+
+    def _scores_with(self, items: frozenset, own_pid: int | None) -> list[tuple[int, float]]:
+        return best_first((pid, jaccard(items, other)) for pid, other in self.sets.items() if pid != own_pid)
+
+    def search_exact(self):
+        for request in self.table("search_requests"):
+            scores = self._scores_with(as_set(self.sets.get(request["pid"])), request["pid"])
+            yield from ((request["request_id"], *hit, rank) for rank, hit in enumerate(scores, 1) if hit[1] > 0.5)
+
+    def search_topk(self):
+        for pid in {request["pid"] for request in self.table("search_requests")} & self.sets.keys():
+            yield from ((pid, rank, *hit) for rank, hit in enumerate(self._scores_with(self.sets[pid], pid)[:10], 1))
+
+    def match_new_playlists(self):
+        for pid, update in self.latest.items():
+            if pid not in self.sets and not update["deleted"]:
+                matches = [hit for hit in self._scores_with(as_set(update["tracks"]), pid) if hit[1] >= 0.5]
+                yield pid, len(matches), *(matches[0] if matches else (None, None))
+
+    def jaccard_scores(self):
+        for row in self.table("pair_reviews"):
+            a, b = self.sets.get(row["pid_a"]), self.sets.get(row["pid_b"])
+            yield row["review_id"], *((None,) * 3 if None in (a, b) else (len(a & b), len(a | b), jaccard(a, b)))
+
+    def ground_truth_pairs(self):
+        return [(*pair, score) for pair, score in self.true_pairs.items()]
+
+    def pairs_refresh(self):
+        new_pairs = similar_pairs(self.eligible_on(date.max), 0.5)
+        for pair in self.true_pairs | new_pairs:
+            old, new = self.true_pairs.get(pair), new_pairs.get(pair)
+            if old != new:
+                yield *pair, "added" if old is None else "removed" if new is None else "rescored", old, new
+
+    def contained_playlists(self):
+        varied = [(pid, items) for pid, items in self.sets.items() if len(items) >= 20]
+        for (pid, inner), (container, outer) in permutations(varied, 2):
+            if len(inner) < len(outer) and 10 * (shared := len(inner & outer)) >= 9 * len(inner):
+                yield pid, container, shared, shared / len(inner), jaccard(inner, outer)
+
+    def pairs_from_adds(self):
+        sets = {pid: frozenset(tracks) for pid, tracks, entries in self.playlists_from_adds() if entries >= 20}
+        return [(a, b, len(sets[a] & sets[b]), score) for (a, b), score in similar_pairs(sets, 0.5).items()]
+
+    def similar_tracks(self):
+        holders = grouped((track, pid) for pid, items in self.sets.items() for track in items)
+        sets = {track: frozenset(pids) for track, pids in holders.items() if len(pids) >= 20}
+        return [(a, b, len(sets[a] & sets[b]), score) for (a, b), score in similar_pairs(sets, 0.3).items()]
+
+    def basket_pairs(self):
+        parts = grouped((row["l_orderkey"], row["l_partkey"]) for row in self.table("lineitem"))
+        return [(*pair, score) for pair, score in similar_pairs({k: as_set(v) for k, v in parts.items()}, 0.5).items()]
+
+    def pair_score_histogram(self):
+        tenths = Counter(10 * len(a & b) // max(len(a | b), 1) for a, b in combinations(self.eligible.values(), 2))
+        tenths[0] += tenths.pop(1, 0) + tenths.pop(2, 0)
+        return [(tenth, tenths[tenth], sum(tenths[n] for n in range(tenth, 11))) for tenth in (0, *range(3, 11))]
+
+    def banding_choice(self):
+        recalls = {}
+        for count in (1, 2, 4, 8, 16, 32, 64, 128):
+            chances = [1 - (1 - score ** (128 // count)) ** count for score in self.true_pairs.values()]
+            recalls[count] = round(share(sum(chances), len(chances)), 9)
+        chosen = next((count for count, recall in recalls.items() if recall >= 0.9), None)
+        return [(n, 128 // n, (1 / n) ** (n / 128), recall, n == chosen) for n, recall in recalls.items()]
+
+    def database_build_evaluate(self):
+        by_old_rows = self._stored_candidates(self.eligible)
+        candidates = {(min(a, b), max(a, b)) for a, b in by_old_rows if self.eligible.get(b)} | self.candidates.keys()
+        tp, _, fn, _, recall, _ = metrics(candidates, set(self.true_pairs))
+        return [(len(self.stored) + len(self.index_build()), len(candidates), tp, fn, recall)]
+
+    def recall_over_time(self):
+        for day in {row["received_at"].date() for row in self.table("playlist_updates")}:
+            sets = self.eligible_on(day)
+            hits = [ordered for pair in similar_pairs(sets, 0.5) for ordered in permutations(pair)]
+            found = [
+                sum(not set(bands(sets[target])).isdisjoint(bands(as_set(indexed.get(hit)))) for target, hit in hits)
+                for indexed in (sets, self.sets)
+            ]
+            yield day, len(sets), len(hits), *found, *(share(count, len(hits)) for count in found)

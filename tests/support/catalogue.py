@@ -1,8 +1,10 @@
 """Every query by name, with the means to check its result."""
 
 import inspect
+from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -24,14 +26,23 @@ def sql_for(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@cache
+def promised_columns() -> dict[str, list[str]]:
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()[1:]
+    return {name: columns.split(", ") for name, columns in (line.split(": ") for line in lines)}
+
+
 def check_query(spark: SparkSession, name: str, data_dir: str) -> None:
-    """Compare a query with its SQL, or else with brute force, or else hold it to its quality bounds."""
-    result = QUERIES[name](spark, data_dir)
+    """Check a query's columns and key, and compare it with its SQL, and with brute force or its quality bounds."""
+    result, columns = QUERIES[name](spark, data_dir), promised_columns()[name]
+    rows, key = rows_of(result), [place for place, column in enumerate(columns) if column.startswith("*")]
+    assert result.dtypes == [tuple(column.lstrip("*").split()) for column in columns]
+    assert not key or len({tuple(row[place] for place in key) for row in rows}) == len(rows)
     if sql := sql_for(name):
-        columns, rows = run_sql(sql, data_dir)
-        assert result.columns == columns
-        assert_same_rows(result, rows)
-    elif hasattr(Expected, name):
-        assert_same_rows(result, getattr(expected_for(data_dir), name)())
+        names, stated = run_sql(sql, data_dir)
+        assert result.columns == names
+        assert_same_rows(rows, stated)
+    if hasattr(Expected, name):
+        assert_same_rows(rows, getattr(expected_for(data_dir), name)())
     else:
-        getattr(quality, name)(rows_of(result), expected_for(data_dir))
+        getattr(quality, name)(rows, expected_for(data_dir))

@@ -32,8 +32,9 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def assert_same_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
-    found, wanted = sorted(rows_of(df), key=_sort_key), sorted(expected, key=_sort_key)
+def assert_same_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> None:
+    rows = result if isinstance(result, list) else rows_of(result)
+    found, wanted = sorted(rows, key=_sort_key), sorted(expected, key=_sort_key)
     for row, wanted_row in zip(found, wanted):
         assert len(row) == len(wanted_row) and all(map(_same, row, wanted_row)), f"{row} != {wanted_row}"
     assert len(found) == len(wanted)

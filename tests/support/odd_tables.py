@@ -166,6 +166,7 @@ def _corpus_lines() -> list[tuple]:
     lists = ["[]", "null", "[null]", json.dumps([*LOOKALIKES, None]), '"a"', '""', "[1]", '["a", {}]', '[["a"]]', "{}"]
     damaged = ["", " \t ", " ", "null", "7", "[]", '[{"pid": 3}]', '{"pid": 3', '{"pid": 3} x', "{'pid': 3}"]
     damaged += ['{"pid": 3}{"pid": 4}', '{"pid": 3},{"pid": 4}', '{"pid": 3, "x": NaN}']
+    damaged += ['{"pid": 3, "tracks": [{"k": 1, "k": 2}]}', '{"pid": {"k": 1, "k": 2}}']
     damaged += ["{}", '{"PID": 3, "tracks": 1}']
     return _numbered(
         {

@@ -74,15 +74,26 @@ def frequent_tracks_approx(rows, expected: Expected):
 
 
 def search_latency_report(rows, expected: Expected):
-    by_method = {method: rest for method, *rest in rows}
-    assert by_method.keys() == {"index", "exhaustive"}
-    assert len(list(expected.search_lsh())) == by_method["index"][1] <= by_method["exhaustive"][1]
-    assert all(runs >= 3 and 0 < median <= p95 for _, _, runs, median, p95 in by_method.values())
+    exhaustive, index = sorted(rows)
+    assert (exhaustive[:2], index[:2]) == (("exhaustive", 20), ("index", 20))
+    assert 0 < index[2] <= exhaustive[2]
+    assert all(0 < median <= p95 for *_, median, p95 in rows)
+
+
+def neighbour_graph(rows, expected: Expected):
+    true, found = neighbours_of(expected.loose_pairs), defaultdict(list)
+    for pid, neighbour, score, rank in sorted(rows, key=lambda row: row[3]):
+        found[pid].append((neighbour, score))
+        assert rank == len(found[pid]) <= 10
+    assert all(hits == best_first(hits) and set(hits) <= set(true[pid]) for pid, hits in found.items())
+    assert all(found[pid][0][1] == 1 for pid, hits in true.items() if hits[0][1] == 1)
+    ideal = [hit in found[pid] for pid, hits in true.items() for hit in hits[:10]]
+    assert sum(ideal) >= 0.97 * len(ideal)
 
 
 def playlist_communities(rows, expected: Expected):
     community = {pid: name for pid, name, _ in rows}
-    assert sorted(row[0] for row in rows) == sorted(expected.eligible)
+    assert sorted(row[0] for row in rows) == sorted(expected.sets)
     sizes = Counter(community.values())
     assert all(size == sizes[name] and community[name] == name <= pid for pid, name, size in rows)
     assert all(community[a] == community[b] for a, b in expected.found_pairs)

@@ -1,20 +1,32 @@
 """What the batch jobs leave behind, and how they carry on after a stop."""
 
 import json
+import logging
+from collections import Counter
+from datetime import date
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 
-from kindred.jobs.corpus import deduplicate
+from kindred.jobs.corpus import deduplicate, flatten_documents
 from kindred.jobs.end_to_end import SlicesToReport
-from kindred.jobs.extract import extract_archives
+from kindred.jobs.extract import extract_archives, extract_slice_files
 from kindred.jobs.ground_truth import pair_table, refresh_pairs
-from kindred.jobs.search import search_index
-from kindred.queries.inputs import new_index
+from kindred.jobs.search import measure_latency, search_exhaustively, search_index
+from kindred.operators.distinct_sets import DistinctSets
+from kindred.operators.search import probe_index, scored_candidates, search_one
+from kindred.queries.evaluation import eval_sampled_recall
+from kindred.queries.inputs import new_index, stored_corpus
+from kindred.queries.suggestions import learn_recommendations
 from kindred.sources.corpus import read_corpus
+from kindred.sources.slices import read_stored_slices
 from kindred.sources.tables import SCHEMAS, read_table
-from tests.support.brute_force import as_set, expected_for, similar_pairs
+from kindred.streaming.ingest import ingest_slices, slice_ledger
+from kindred.streaming.runner import Schedule
+from tests.support.brute_force import best_first, expected_for, similar_pairs
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.frames import HAND_MADE, corpus_of
 from tests.support.odd_tables import run_of, zipped
 
 
@@ -52,6 +64,64 @@ def test_extraction_carries_on_without_touching_finished_slices(spark, tmp_path)
     assert_same_rows(read_corpus(spark, str(output)).select("pid"), [(1,), (1,), (3,)])
 
 
+AWKWARD_NAMES = [
+    f"{start}mpd.slice.json" for start in ("a b.", "a%20b.", "a+b.", "[*]:", "_", ".", "_hidden/", "deep/er/", "%2F")
+]
+UNREADABLE_SLICES = {"empty.mpd.slice.json": b"", "cut.mpd.slice.json": b"{", "binary.mpd.slice.json": b"\xff"}
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    """A delivery with awkward names. Its unreadable slices are made up for the tests."""
+    contents = {name: slice_of(pid).encode() for pid, name in enumerate(AWKWARD_NAMES)} | UNREADABLE_SLICES
+    for name, content in contents.items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_bytes(content)
+    return tmp_path / "in box"
+
+
+def test_no_slice_is_lost_to_its_name_and_finished_ones_are_not_read_again(spark, inbox, tmp_path, monkeypatch):
+    output, rejected = str(tmp_path / "out"), [(name, "rejected") for name in UNREADABLE_SLICES]
+    report = extract_slice_files(spark, str(inbox), output)
+    assert_same_rows(report["slice_name", "status"], [(name, "written") for name in AWKWARD_NAMES] + rejected)
+    assert_same_rows(read_stored_slices(spark, output)["pid", "slice_name"], enumerate(AWKWARD_NAMES))
+
+    opened = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("kindred.sources.slices._text_of", lambda uri: opened.add(1))
+    report = extract_slice_files(spark, str(inbox), output)
+    assert_same_rows(report["slice_name", "status"], [(name, "skipped") for name in AWKWARD_NAMES] + rejected)
+    assert opened.value == len(rejected)
+
+
+def test_no_archive_is_lost_to_its_name(spark, tmp_path):
+    names = ["a b.zip", "a%20b.zip", "_c.zip", ".d.zip"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "empty.zip").touch()
+    for pid, name in enumerate(names):
+        (tmp_path / "in" / name).write_bytes(zipped([("mpd.slice.json", slice_of(pid))]))
+    report = extract_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    written = [(name, "written") for name in names]
+    assert_same_rows(report["archive_name", "status"], [*written, ("empty.zip", "rejected")])
+    assert_same_rows(read_stored_slices(spark, str(tmp_path / "out"))["pid", "archive_name"], enumerate(names))
+
+
+def test_a_stream_loses_no_slice_to_its_name_and_quarantines_the_rejected(spark, inbox, tmp_path):
+    ledger, output = slice_ledger(spark, str(tmp_path / "ledger")), str(tmp_path / "out")
+    for _ in range(2):
+        ingest_slices(str(inbox), output, ledger, Schedule(str(tmp_path / "progress")), 5).awaitTermination()
+        (inbox / "_late.mpd.slice.json").write_text(slice_of(len(AWKWARD_NAMES)))
+    loaded = [*AWKWARD_NAMES, "_late.mpd.slice.json"]
+    rejected = [(name, "rejected", 0, body) for name, body in zip(UNREADABLE_SLICES, ["", "{", None])]
+    assert_same_rows(ledger.read(), [(name, "loaded", 1, None) for name in loaded] + rejected)
+    assert_same_rows(read_stored_slices(spark, output)["pid", "slice_name"], enumerate(loaded))
+
+
+def test_flattening_lists_the_rejected_slices(spark, odd_dir, tmp_path):
+    flatten_documents(read_table(spark, odd_dir, "slice_files"), str(tmp_path / "rejected"))
+    rejected = [(name,) for name, records in expected_for(odd_dir).slices.items() if records is None]
+    assert_same_rows(spark.read.json(str(tmp_path / "rejected")), rejected)
+
+
 def test_a_restarted_report_skips_its_finished_stages(spark, tmp_path, monkeypatch):
     source, work = tmp_path / "slices", tmp_path / "work"
     (source / "later").mkdir(parents=True)
@@ -77,8 +147,7 @@ def test_refreshed_pairs_equal_a_full_recomputation(spark, odd_dir, tmp_path):
     old_pairs = [(*pair, score) for pair, score in expected.true_pairs.items()]
     stored.replace(spark.createDataFrame(old_pairs, stored.schema))
     refresh_pairs(stored, read_table(spark, odd_dir, "playlists"), read_table(spark, odd_dir, "playlist_updates"))
-    lists = expected.lists | {pid: [] if u["deleted"] else u["tracks"] or [] for pid, u in expected.latest.items()}
-    recomputed = similar_pairs({pid: as_set(tracks) for pid, tracks in lists.items() if len(tracks) >= 20}, 0.5)
+    recomputed = similar_pairs(expected.eligible_on(date.max), 0.5)
     assert_same_rows(stored.read(), [(*pair, score) for pair, score in recomputed.items()])
 
 
@@ -93,6 +162,50 @@ def test_a_search_reports_unknown_targets_and_candidate_counts(spark, odd_dir, t
     assert_same_rows(candidates, [(pid, len(expected.colliding_with(expected.sets[pid], pid))) for pid in known])
 
 
+def test_an_exhaustive_search_reports_unknown_targets(spark, tmp_path):
+    requests = spark.createDataFrame([(1, 1), (2, 99), (3, None), (4, 8)], "request_id long, pid long")
+    search_exhaustively(requests, corpus_of(spark, HAND_MADE), reports=str(tmp_path))
+    assert_same_rows(spark.read.json(str(tmp_path / "unknown_targets"), requests.schema), [(2, 99)])
+
+
+def test_small_searches_push_their_keys_into_both_scans(spark, capsys):
+    def pushed_filters(frame) -> str:
+        frame.explain("formatted")
+        return " ".join(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+
+    playlists = stored_corpus(corpus_of(spark, HAND_MADE))
+    entries, queries = new_index(playlists).read(), DistinctSets.of(playlists.where("pid IN (1, 6)"), 128)
+    assert pushed_filters(probe_index(queries, entries)).count("EqualTo(bucket_hash,") == 32
+    scored = scored_candidates(queries, entries, playlists)
+    assert "EqualTo(pid,3)" in pushed_filters(scored)
+    assert "EqualTo(pid,3)" in pushed_filters(search_one(playlists, entries, 1)[0])
+    assert_same_rows(scored.where("jaccard = 1"), [(1, 1, 1), (1, 3, 1), (6, 6, 1)])
+
+
+def test_latency_percentiles_leave_out_the_warm_up(spark):
+    # A made-up clock: the warm-up takes a minute, then the nth search n ms with the index and 10 n ms without.
+    durations = [60, 60, *(factor * run / 1000 for run in range(1, 6) for factor in (1, 10))]
+    ticks = accumulate(step for duration in durations for step in (0, duration))
+    playlists, requests = corpus_of(spark, HAND_MADE), spark.createDataFrame([(3,), (99,), (None,)], "pid long")
+    report = measure_latency(requests, playlists, new_index(playlists), runs=5, clock=lambda: next(ticks))
+    assert_same_rows(report.drop("hits"), [("index", 5, 3.0, 4.8), ("exhaustive", 5, 30.0, 48.0)])
+    assert rows_of(report.where("method = 'exhaustive'").select("hits")) == [(5 * 4,)]
+
+
+def test_logged_figures_are_those_of_the_results(spark, odd_dir, caplog):
+    caplog.set_level(logging.INFO, "kindred")
+    _, true, found = map(sum, zip(*rows_of(eval_sampled_recall(spark, odd_dir))))
+    visible, hidden = expected_for(odd_dir).holdout
+    hits = sum(track in hidden[pid] for pid, _, track, _ in rows_of(learn_recommendations(spark, odd_dir)))
+    popular = [track for track, _ in best_first(Counter(track for own in visible.values() for track in own).items())]
+    baseline = sum(len(hidden[pid] & set([t for t in popular if t not in own][:10])) for pid, own in visible.items())
+    assert caplog.messages == [
+        f"estimated recall: {found / true:.3f}",
+        f"hidden tracks found by the model: {hits}",
+        f"hidden tracks found by the baseline: {baseline}",
+    ]
+
+
 def test_deduplication_writes_the_survivors_unchanged_and_is_final(spark, odd_dir, tmp_path):
     playlists, verdicts = read_table(spark, odd_dir, "playlists"), list(expected_for(odd_dir).dedup_corpus())
     deduplicate(playlists, str(tmp_path / "once"))

@@ -1,15 +1,21 @@
 """The operators on hand-made and random sets, against brute force."""
 
+import math
 import random
+from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
+from kindred.learning import continuation
+from kindred.operators import long_tables, nearest, neighbours
 from kindred.operators.clustering import connected_clusters
+from kindred.operators.communities import agglomerate
 from kindred.operators.components import connected_components
 from kindred.operators.diagnostics import most_shared_entries
 from kindred.operators.distinct_sets import DistinctSets, eligible
 from kindred.operators.evaluation import pair_metrics
-from kindred.operators.exact_join import RareItems, exact_pairs, exact_set_pairs
+from kindred.operators.exact_join import PrefixBounds, RareItems, exact_pairs, exact_set_pairs
 from kindred.operators.links import essential_links
 from kindred.operators.nearest import nearest_playlists
 from kindred.queries.index_sql import INDEX_SHARED_BUCKETS
@@ -85,6 +91,82 @@ def test_a_track_in_every_playlist_proposes_no_pairs(spark):
     assert RareItems(corpus, 0.5).entries(corpus.sets).groupBy("token").count().where("count > 1").isEmpty()
 
 
+def rows_passed_to(monkeypatch, owner, name: str, place: int = 0) -> list[int]:
+    """From now on, count the rows of one argument in every call of a function."""
+    counts, function = [], getattr(owner, name)
+
+    def counting(*arguments, **named):
+        counts.append(arguments[place].count())
+        return function(*arguments, **named)
+
+    monkeypatch.setattr(owner, name, counting)
+    return counts
+
+
+def with_many_hits(spark, playlists: int, hits: int, alike: int):
+    """Playlists with 8 of many common tracks, and 24 that each shares only with a few `alike` ones."""
+    common = f"transform(sequence(1, 8), n -> 'hit' || pmod(xxhash64(id, n), {hits}))"
+    rare = f"transform(sequence(1, 24), n -> n || ' of ' || (id div {alike}))"
+    return spark.range(playlists).selectExpr("id AS pid", f"{common} || {rare} AS tracks")
+
+
+def test_more_common_tracks_than_tasks_may_know_still_come_last(spark, tight_limits):
+    corpus = DistinctSets.of(with_many_hits(spark, 2000, hits=40, alike=1))
+    blocking = RareItems(corpus, 0.5)
+    assert blocking.order._copy is None
+    assert blocking.entries(corpus.sets).groupBy("token").count().where("count > 1").isEmpty()
+
+
+def test_a_nearest_search_follows_none_of_many_common_tracks(spark, monkeypatch):
+    corpus = DistinctSets.of(with_many_hits(spark, 6000, hits=600, alike=6))
+    meetings = rows_passed_to(monkeypatch, nearest, "may_overlap")
+    found = nearest.nearest_sets(corpus.restricted_to(spark.range(60).toDF("pid")), corpus, k=6)
+    assert_same_rows(found["set_a", "set_b"], [(a, a // 6 * 6 + n) for a in range(60) for n in range(6)])
+    assert meetings[0] <= 60 * 6 * 24
+
+
+def test_sets_too_large_to_gather_are_prefix_filtered_too(spark, monkeypatch):
+    monkeypatch.setattr(long_tables, "ARRAY_ROWS", 10)
+    meetings = rows_passed_to(monkeypatch, PrefixBounds, "candidates", place=1)
+    rows = with_many_hits(spark, 400, hits=20, alike=2).selectExpr("pid", "explode(tracks) AS item")
+    assert_same_rows(long_tables.exact_pairs_from_rows(rows)["pid_a", "pid_b"], [(a, a + 1) for a in range(0, 400, 2)])
+    assert meetings[0] <= 200 * 24
+
+
+def test_doubling_a_family_about_doubles_the_comparisons_for_its_neighbours(spark, monkeypatch):
+    scored, totals = rows_passed_to(monkeypatch, neighbours, "verify"), []
+    edited = "transform(sequence(1, 30), n -> if(pmod(xxhash64(id, n), 6) = 0, n || ' of ' || id, string(n)))"
+    for size in (600, 1200):
+        family = spark.range(size).selectExpr("id AS pid", f"{edited} AS tracks")
+        assert neighbours.neighbours(family).count() == 10 * size
+        totals.append(sum(scored))
+        scored.clear()
+    assert totals[1] < 2.4 * totals[0]
+    assert totals[1] < math.comb(1200, 2) / 5
+
+
+def test_communities_merge_until_they_are_settled_and_broad_enough(spark, monkeypatch):
+    within = [(a, b, 1 / (1 + (a ^ b))) for start in (0, 8, 16) for a, b in permutations(range(start, start + 8), 2)]
+    small = [(a, b, 1.0) for a, b in permutations(range(30, 34), 2)]
+    bridges = [(0, 8, 0.1), (30, 16, 0.1)]
+    graph = spark.createDataFrame(within + small + bridges, "set_a long, set_b long, jaccard double")
+    assert_same_rows(agglomerate(graph).groupBy("community").count(), [(0, 8), (8, 8), (16, 8), (30, 4)])
+    assert_same_rows(agglomerate(graph, least_share=0.2).groupBy("community").count(), [(0, 8), (8, 8), (16, 12)])
+    monkeypatch.setattr("kindred.operators.communities.MOST_STEPS", 1)
+    with pytest.raises(RuntimeError, match="still move"):
+        agglomerate(graph)
+
+
+def test_any_single_track_can_be_the_evidence_for_a_recommendation(spark, tmp_path):
+    own = run_of("own", 0, 30)
+    last_by_hash = spark.createDataFrame(zip(own), "track string").orderBy(F.xxhash64("track").desc()).first().track
+    lists = {0: own} | {pid: [last_by_hash, "wanted", *run_of(str(pid), 0, 20)] for pid in (1, 2, 3)}
+    lists |= {pid: run_of("popular", 0, 12) + run_of(str(pid), 0, 20) for pid in range(10, 20)}
+    continuation.train(corpus_of(spark, lists), str(tmp_path))
+    best = continuation.recommend(corpus_of(spark, {0: own, 99: ["popular:0"]}), str(tmp_path), k=1)
+    assert_same_rows(best["pid", "track_uri"], [(0, "wanted"), (99, "popular:1")])
+
+
 def test_a_large_family_is_clustered_from_a_few_links_per_member(spark):
     family = {pid: [*run_of("shared", 0, 30), f"own{pid}"] for pid in range(800)}
     corpus = DistinctSets.of(corpus_of(spark, family | {900: run_of("shared", 20, 60)}))

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kindred.operators.catalog import _catalogued
 from kindred.plans import scratch
-from kindred.plans.joins import fetch, pairs_sharing_key, probe_join, with_group_totals
+from kindred.plans.joins import fetch, pairs_sharing_key, probe_join, salted_join, with_group_totals
 from kindred.plans.ranking import rank_within, top_rows
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -20,7 +21,12 @@ def skewed(spark):
 
 
 def busiest_share(df) -> float:
-    counts = [count for _, count in rows_of(df.groupBy(F.spark_partition_id()).count())]
+    """The share of the rows in the fullest task, where Spark does not merge small tasks."""
+    df.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = [count for _, count in rows_of(df.groupBy(F.spark_partition_id()).count())]
+    finally:
+        df.sparkSession.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     return max(counts) / sum(counts)
 
 
@@ -50,6 +56,23 @@ def test_fetching_for_many_rows_salts_the_crowded_key(spark, skewed, tight_limit
     assert_same_rows(fetch(skewed, 300, {"key": table}, "left"), rows_of(skewed.join(table, "key", "left")))
 
 
+def test_a_salted_join_shares_out_a_crowded_key_and_null_keys(spark, tight_limits):
+    table = spark.range(5).selectExpr("id AS key", "-id AS value")
+    for key in ("0L", "bigint(null)"):
+        rows = spark.range(900).selectExpr("id", f"if(id % 10 = 0, id, {key}) AS key")
+        joined = salted_join(rows, table, "key", "id", "left")
+        assert_same_rows(joined, rows_of(rows.join(table, "key", "left")))
+        assert busiest_share(joined) < 0.6
+
+
+def test_a_catalog_with_long_uris_is_not_broadcast_and_its_hit_is_shared_out(spark, monkeypatch):
+    monkeypatch.setattr("kindred.plans.joins.BROADCAST_BYTES", 1000)
+    catalog = spark.sql("SELECT 'hit' AS track_uri, repeat('x', 2000) AS artist_uri")
+    tracks = _catalogued(spark.range(20_000).selectExpr("id AS pid", "array('hit') AS items"), catalog)
+    assert "SortMergeJoin" in tracks._jdf.queryExecution().executedPlan().toString()
+    assert busiest_share(tracks) < 0.6
+
+
 def test_group_totals_equal_window_functions(skewed):
     totals = with_group_totals(skewed, ["key"], "set_id", size=("sum", "1"), first=("min", "set_id"))
     windows = ["count(*) OVER (PARTITION BY key)", "min(set_id) OVER (PARTITION BY key)"]

@@ -1,5 +1,8 @@
 """Stored tables, the stored index and the file formats."""
 
+from contextlib import closing
+from pathlib import Path
+
 import pytest
 
 from kindred.jobs import index as jobs
@@ -88,16 +91,71 @@ def test_merging_reports_its_effects_and_changes_nothing_the_second_time(spark,
 
 def test_a_database_load_empties_the_table_and_repairs_a_doubled_insert(spark, monkeypatch):
     entries = spark.createDataFrame([(0, "ab", 1), (0, "ab", 1), (3, "cd", -(2**63))], INDEX_SCHEMA)
-    database, write, doubled = DatabaseIndex(database_url(spark), connections=2), DatabaseIndex.write, [entries]
+    database, replace = DatabaseIndex(spark, database_url(spark), connections=2), DatabaseIndex.replace
+    doubled = [entries]
 
-    def write_once_too_often(self, rows, fresh):
-        write(self, rows, fresh)
+    def write_once_too_often(self, rows):
+        replace(self, rows)
         if doubled:
-            write(self, doubled.pop())
+            self.append(doubled.pop())
 
-    monkeypatch.setattr(DatabaseIndex, "write", write_once_too_often)
+    monkeypatch.setattr(DatabaseIndex, "replace", write_once_too_often)
     assert_same_rows(jobs.load_database(entries, database), [(0, 2, 1, 1, 1, 1), (3, 1, 1, 1, -(2**63), -(2**63))])
-    assert_same_rows(database.read(spark), rows_of(entries))
+    assert_same_rows(database.read(), rows_of(entries))
+
+
+def test_a_database_table_keeps_its_key_through_reloads(spark):
+    database = DatabaseIndex(spark, database_url(spark), table="keyed")
+    for _ in range(2):
+        database.replace(spark.createDataFrame([(0, "ab", 1)], INDEX_SCHEMA))
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+        keys = connection.getMetaData().getIndexInfo(None, None, "KEYED", False, True)
+        assert [keys.getString("COLUMN_NAME") for _ in iter(keys.next, False)] == ["band_id", "bucket_hash"]
+
+
+def test_a_table_frees_only_superseded_folders_that_it_wrote_itself(table):
+    VersionedTable(table.spark, table.path, table.schema).replace(rows(table, (1, "of an earlier run")))
+    data = Path(table.path, "data")
+    [foreign] = data.iterdir()
+    table.replace(rows(table, (1, "superseded")))
+    table.replace(rows(table, (1, "retired"), (2, "kept")))
+    table.upsert(rows(table, (3, "new")), retires=rows(table, (1, None)))
+    assert [table.free_superseded(), table.free_superseded()] == [1, 0]
+    assert foreign.exists() and len(list(data.iterdir())) == 4
+    assert_same_rows(table.read(), [(2, "kept"), (3, "new")])
+
+
+def test_a_table_that_a_stream_keeps_stops_growing(table, monkeypatch):
+    monkeypatch.setattr("kindred.sources.versioned.MOST_SEGMENTS", 1)
+    for number in range(6):
+        table.upsert(rows(table, (1, str(number))))
+        table.compact_if_fragmented(free_earlier=True)
+    assert len(list(Path(table.path, "data").iterdir())) == 3
+    assert rows_of(table.read()) == [(1, "5")]
+
+
+def test_batch_upserts_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kindred.sources.versioned.MOST_SEGMENTS", 1)
+    corpus, index = corpus_table(spark, str(tmp_path / "corpus")), StoredIndex(spark, str(tmp_path / "index"))
+    for pid in (1, 2):
+        updates = spark.createDataFrame([(0, pid, False, None, ["a"], MIDNIGHT, MIDNIGHT)], SCHEMAS["playlist_updates"])
+        merge_updates(corpus, updates)
+        jobs.upsert_index(updates, index)
+    for stored, count in ((corpus.read(), 2), (index.read(), 32)):
+        assert (len({Path(name).parent for name in stored.inputFiles()}), stored.count()) == (1, count)
+
+
+def test_a_build_reads_the_corpus_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    corpus = corpus_of(spark, HAND_MADE)
+    jobs.build_index(corpus.mapInArrow(counted, corpus.schema), StoredIndex(spark, str(tmp_path)))
+    assert reads.value == len(HAND_MADE)
 
 
 def test_ndjson_keeps_every_list_as_it_is(spark, tmp_path):

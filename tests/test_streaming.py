@@ -3,6 +3,8 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kindred.sources.staging import replay
+from kindred.sources.tables import read_table
 from kindred.streaming import ingest, matching, runner, upkeep
 from tests.support.catalogue import QUERIES, check_query
 
@@ -34,3 +36,11 @@ def test_a_restart_loses_and_repeats_nothing(spark, odd_dir, batches_with_a_rest
     assert [batch.number for batch in batches_with_a_restart] == [0, 1, 1, 2]
     [stream] = {batch.stream for batch in batches_with_a_restart}
     assert stream
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, odd_dir, tmp_path):
+    table, feed = upkeep.version_table(spark, str(tmp_path / "table")), read_table(spark, odd_dir, "playlist_updates")
+    stream = upkeep.keep_versions(replay(feed, batches=1), table, runner.Schedule(str(tmp_path / "progress")))
+    stream.awaitTermination()
+    assert "rocksdbSstFileSize" in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
