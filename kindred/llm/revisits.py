@@ -66,23 +66,24 @@ def _freshened(old: str, new: str) -> Column:
     return F.concat(F.filter(old, lambda line: ~F.array_contains(replaced, _name_of(line))), updates)
 
 
-def _latest_earlier(moments: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per distinct moment (`canonical_url`, `time`), the `original`: the key of that URL's last response before it."""
-    moment = ["canonical_url", "time"]
-    asked = moments.selectExpr(*moment, "true AS asked", "bigint(null) AS key")
-    events = asked.union(responses.selectExpr(*moment, "false", "key")).dropna(subset=moment)
-    timeline = events.groupBy(moment).agg(F.max("asked").alias("asked"), F.max("key").alias("key"))
+def _latest_earlier(captures: DataFrame) -> DataFrame:
+    """Per `moment` of a revisit, which is its URL and time, the `original`: the last response before it, if any."""
+    moment, hour = ["canonical_url", "time"], ["canonical_url", "hour"]
+    dated = captures.dropna(subset=moment)
+    timeline = dated.groupBy(moment).agg(
+        F.expr("any(is_revisit) AS asked"),
+        F.expr("max_by(capture, content_hash) FILTER (WHERE NOT is_revisit) AS capture"),
+    )
     timeline = materialize(timeline.selectExpr("*", "floor(unix_seconds(time) / 3600) AS hour"))
 
     def last_before(order: str, *group: str) -> Column:
         earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("key", ignorenulls=True).over(earlier)
+        return F.last("capture", ignorenulls=True).over(earlier)
 
-    hour = ["canonical_url", "hour"]
-    hours = timeline.groupBy(hour).agg(F.expr("max_by(key, if(key IS NULL, null, time)) AS key"))
+    hours = timeline.groupBy(hour).agg(F.expr("max_by(capture, time) FILTER (WHERE capture IS NOT NULL) AS capture"))
     carried = hours.select(*hour, last_before("hour", "canonical_url").alias("carried"))
     answered = timeline.join(carried, hour).withColumn("original", F.coalesce(last_before("time", *hour), "carried"))
-    return answered.where("asked").select(*moment, "original")
+    return answered.where("asked AND original IS NOT NULL").select(F.struct(moment).alias("moment"), "original")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -106,30 +107,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_full = "warc_type = 'response' AND status = 200 AND truncated IS NULL"
     captures = materialize(
         records.where(f"({is_revisit}) OR ({is_full})").select(
-            "warc_type",
+            F.monotonically_increasing_id().alias("capture"),
+            F.expr("warc_type = 'revisit' AS is_revisit"),
             "record_id",
             "url",
             canonical_url("url").alias("canonical_url"),
             F.try_to_timestamp("warc_date").alias("time"),
             F.coalesce(F.array_compact("headers"), F.array()).alias("headers"),
             F.coalesce("payload", F.lit(b"")).alias("payload"),
-            F.xxhash64("record_id", "warc_date", "headers", "payload").alias("key"),
+            F.xxhash64("record_id", "headers", "payload").alias("content_hash"),
         )
     )
-    revisits, responses = (captures.where(f"warc_type = '{kind}'") for kind in ("revisit", "response"))
-    chosen = materialize(_latest_earlier(revisits, responses).where("original IS NOT NULL"))
-
-    originals = narrowed(responses.withColumnRenamed("key", "original"), chosen, "original").selectExpr(
-        "struct(canonical_url, original) AS source",
-        "record_id AS original_record_id",
-        "time AS original_time",
-        "headers AS original_headers",
-        "payload",
+    chosen = materialize(_latest_earlier(captures))
+    asking = captures.where("is_revisit").withColumn("moment", F.struct("canonical_url", "time"))
+    asking = asking.select("capture", "record_id", "url", "headers", "moment")
+    matched = materialize(salted_join(asking, chosen, "moment", "capture", "left"))
+    originals = captures.where("NOT is_revisit").selectExpr(
+        "capture AS original", *(f"{name} AS original_{name}" for name in ("record_id", "time", "headers")), "payload"
     )
-    asking = revisits.selectExpr("record_id", "url", "headers", "struct(canonical_url, time) AS moment")
-    sources = chosen.selectExpr("struct(canonical_url, time) AS moment", "struct(canonical_url, original) AS source")
-    matched = materialize(salted_join(asking, sources, "moment", "record_id", "left"))
-    joined = salted_join(matched, originals.dropDuplicates(["source"]), "source", "record_id", "left")
+    joined = salted_join(matched, narrowed(originals, chosen, "original"), "original", "capture", "left")
     outcome = """CASE
         WHEN moment.canonical_url IS NULL OR moment.time IS NULL THEN 'invalid'
         WHEN original_time IS NULL THEN 'no_original'
