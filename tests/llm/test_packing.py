@@ -3,7 +3,7 @@ from itertools import accumulate, groupby
 
 import pytest
 
-from kindred.llm.packing import best_fit, pack, training_costs
+from kindred.llm.packing import assemble_sequences, best_fit, pack, training_costs
 
 COSTS = training_costs([32, 64, 128, 256], overhead=4, attention_span=1024)
 
@@ -58,6 +58,15 @@ def test_ties_do_not_depend_on_the_order_of_rows(spark):
     assert sorted(pack(sized(spark, rows), COSTS).collect()) == sorted(pack(sized(spark, rows[::-1]), COSTS).collect())
 
 
+def test_sequences_are_filled_with_their_pieces_and_padded(spark):
+    tokenised = spark.createDataFrame([(1, list(range(10, 20))), (2, [7] * 5)], "doc_id long, ids array<int>")
+    pieces = pack(tokenised.selectExpr("doc_id", "size(ids) AS n_tokens"), {4: 5, 8: 8})
+    assert sorted(assemble_sequences(pieces, tokenised, pad_id=0).collect()) == [
+        (0, list(range(10, 18)), [1], [0]),
+        (1, [7, 7, 7, 7, 7, 18, 19, 0], [2, 1], [0, 5]),
+    ]
+
+
 def test_no_documents_and_no_lengths(spark):
     assert pack(sized(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least one"):
