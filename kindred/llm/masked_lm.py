@@ -22,8 +22,9 @@ from kindred.llm.arrays import mix, ranges, reduce_runs
 from kindred.llm.documents import id_and_text
 from kindred.llm.window_network import Adam, Architecture, WindowNetwork
 from kindred.llm.words import Words, text_chunks
+from kindred.plans.joins import salted_join
 from kindred.plans.partitioning import spread_few_files
-from kindred.plans.scratch import materialize, scratch_folder
+from kindred.plans.scratch import materialize
 
 # Symbol 0 is the edge of a document. The word shapes follow, and then the words by falling frequency.
 _EDGE = 0
@@ -59,7 +60,7 @@ class Lexicon:
     shape_counts: np.ndarray
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol and count. A word that is not listed is known by its shape, and counts as seen once."""
+        """Each word's symbol and count. A word that is not listed is known by its shape, and has the count 1."""
         distinct = pa.array(keys).dictionary_encode()
         wanted, repeats = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
         places = np.searchsorted(self.keys, wanted)
@@ -78,25 +79,30 @@ class Lexicon:
         return counts
 
 
-def count_words(texts: DataFrame, max_words: int) -> Lexicon:
-    """Count all words of all texts, and list at most `max_words` of the most frequent ones."""
+def count_words(texts: DataFrame, max_words: int) -> tuple[Lexicon, DataFrame | None]:
+    """Count all words of all texts.
+
+    Returns a lexicon of at most `max_words` of the most frequent ones, and a table (`key`, `count`)
+    of any others that occur more than once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for together in text_chunks(batches, _COUNT_BYTES):
             keys = np.concatenate([_word_keys(Words(chunk["text"])) for chunk in text_chunks([together])])
             yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
 
-    with scratch_folder(texts.sparkSession):
-        totals = texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-        totals = materialize(totals).selectExpr("*", "int(8 * log2(count)) AS level", "key & 255 AS shape")
-        # A histogram of at most 512 levels by 256 shapes tells where to cut, so the words are never sorted.
-        cells = totals.groupBy("level", "shape").agg(F.count("*"), F.sum("count")).toArrow()
-        levels, shapes, words, uses = (column.to_numpy() for column in cells.columns)
-        words_from_level = np.cumsum(np.bincount(levels, words)[::-1])[::-1]
-        frequent = totals.where(f"count > 1 AND level >= {np.sum(words_from_level > max_words)}")
-        keys, counts = (column.to_numpy() for column in frequent["key", "count"].toArrow().sort_by("key").columns)
+    partial = texts.mapInArrow(count, "key long, count long")
+    totals = materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
+    # A histogram of at most 512 levels by 256 shapes tells where to cut, so the words are never sorted.
+    level = F.expr("int(8 * log2(count))")
+    cells = totals.groupBy(level, F.pmod("key", F.lit(_SHAPES))).agg(F.expr("count_if(count > 1)"), F.sum("count"))
+    levels, shapes, words, uses = (column.to_numpy() for column in cells.toArrow().columns)
+    cut = int(np.sum(np.cumsum(np.bincount(levels, words)[::-1]) > max_words))
+    repeated = totals.where("count > 1")
+    keys, counts = (column.to_numpy() for column in repeated.where(level >= cut).toArrow().sort_by("key").columns)
     symbols = _SHAPES + np.argsort(np.argsort(-counts, kind="stable"))
-    return Lexicon(keys, counts, symbols, np.bincount(shapes, uses, _SHAPES))
+    lexicon = Lexicon(keys, counts, symbols, np.bincount(shapes, uses, _SHAPES))
+    return lexicon, repeated.where(level < cut) if cut else None
 
 
 class _Tokens:
@@ -106,7 +112,7 @@ class _Tokens:
         words, reach = Words(texts), architecture.reach
         keys = _word_keys(words)
         symbols, self.counts = lexicon.look_up(keys)
-        self.bounds = words.bounds
+        self.keys, self.bounds = keys, words.bounds
         self.targets = np.where(symbols < architecture.outputs, symbols, keys & _SHAPES - 1)
         self._narrow_targets = self.targets.astype(np.min_scalar_type(architecture.outputs))
         self._places = ranges(words.bounds[:-1] + reach * np.arange(1, len(texts) + 1), words.counts)
@@ -114,6 +120,11 @@ class _Tokens:
         self._inputs[self._places] = np.where(symbols < architecture.inputs, symbols, keys & _SHAPES - 1)
         self._around = np.delete(np.arange(-reach, reach + 1), reach)
 
+    def unlisted(self) -> pa.Array:
+        """Per text, the keys of its words that are not in the lexicon."""
+        places = np.flatnonzero(self.counts == 1)
+        return pa.ListArray.from_arrays(np.searchsorted(places, self.bounds).astype(np.int32), self.keys[places])
+
     def batches(self, tokens: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The given tokens in batches, each sorted by target, with their windows."""
         for start in range(0, len(tokens), size):
@@ -124,9 +135,10 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Its size is bounded by the architecture and by `max_words`, so it may be broadcast."""
+    """A trained model. Tasks get copies of the bounded `lexicon` and `weights`; `rare_words` grows, and is joined."""
 
     lexicon: Lexicon
+    rare_words: DataFrame | None
     architecture: Architecture
     weights: np.ndarray
 
@@ -158,7 +170,7 @@ def _train_stretch(
 def train_masked_model(
     docs: DataFrame,
     architecture: Architecture = Architecture(),
-    max_words: int = 1 << 19,
+    max_words: int = 1 << 18,
     mask_rate: float = 0.15,
     epochs: int = 1,
     stretches: int = 3,
@@ -172,21 +184,31 @@ def train_masked_model(
     if min(architecture.inputs, architecture.outputs) < _SHAPES:
         raise ValueError(f"the network needs at least {_SHAPES} input and output symbols")
     texts = spread_few_files(docs.selectExpr("string(text) AS text"))
-    lexicon = count_words(texts, max_words)
+    lexicon, rare_words = count_words(texts, max_words)
     shared = docs.sparkSession.sparkContext.broadcast(vars(lexicon))
     network = WindowNetwork.untrained(architecture, lexicon.symbol_counts(architecture.outputs))
     for step in range(epochs * stretches):
         stretch = texts.where(f"pmod(xxhash64(text), {stretches}) = {step % stretches}")
         rate = learning_rate * (1 - step / (epochs * stretches))
         network = _train_stretch(stretch, shared, network, mask_rate, rate, step)
-    return MaskedModel(lexicon, architecture, network.weights)
+    return MaskedModel(lexicon, rare_words, architecture, network.weights)
+
+
+def _with_rare_counts(scored: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """Correct each `log_likelihood` for its `unlisted` words, which were scored as if they had been seen once."""
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    unlisted = scored.selectExpr("row", "explode(unlisted) AS key")
+    uses = salted_join(unlisted, rare_words, "key", "row", counts=rare_words)
+    gains = uses.groupBy("row").agg(F.expr("sum(cast(ln(count) AS decimal(8, 6))) AS gain"))
+    return scored.join(gains, "row", "left").withColumn("log_likelihood", F.expr("log_likelihood + coalesce(gain, 0)"))
 
 
 def pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Score every word of every row: `doc_id`, `n_words`, `log_likelihood` and `pseudo_perplexity`.
 
-    A null, empty or blank text has a log-likelihood of 0 and a null perplexity. Rows with null or
-    repeated ids are scored like any other, and further columns are ignored.
+    A word that the model has never seen counts as seen once. A null, empty or blank text has a
+    log-likelihood of 0 and a null perplexity. Rows with null or repeated ids are scored like any
+    other, and further columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model.lexicon))
     architecture, weights = model.architecture, model.weights
@@ -199,8 +221,12 @@ def pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
             logs = np.log(tokens.counts / symbol_counts[tokens.targets])
             for some, windows in tokens.batches(np.arange(len(logs)), _SCORE_BATCH):
                 logs[some] += network.log_probabilities(windows, tokens.targets[some])
-            counts, sums = np.diff(tokens.bounds), reduce_runs(np.add, logs, tokens.bounds)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": counts, "log_likelihood": sums})
-
-    scored = spread_few_files(id_and_text(docs)).mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
-    return scored.selectExpr("*", "exp(-try_divide(log_likelihood, n_words)) AS pseudo_perplexity")
+            columns = [chunk["doc_id"], np.diff(tokens.bounds), reduce_runs(np.add, logs, tokens.bounds)]
+            yield pa.record_batch([*columns, tokens.unlisted()], ["doc_id", "n_words", "log_likelihood", "unlisted"])
+
+    schema = "doc_id long, n_words long, log_likelihood double, unlisted array<long>"
+    scored = spread_few_files(id_and_text(docs)).mapInArrow(score, schema)
+    if model.rare_words is not None:
+        scored = _with_rare_counts(scored, model.rare_words)
+    perplexity = "exp(-try_divide(log_likelihood, n_words)) AS pseudo_perplexity"
+    return scored.selectExpr("doc_id", "n_words", "log_likelihood", perplexity)

@@ -7,7 +7,7 @@ import pytest
 
 from kindred.llm.masked_lm import count_words, pseudo_likelihood, train_masked_model
 from kindred.llm.window_network import Architecture, WindowNetwork
-from tests.llm.texts import VOCABULARY, documents, odd_rows, prose, words_of
+from tests.llm.texts import documents, odd_rows, prose, words_of
 
 TINY = Architecture(reach=1, inputs=5, embedding=2, hidden=3, groups=2, group_size=3)
 
@@ -57,10 +57,11 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
     assert natural < 1.5 < math.sqrt(12) < 24 < scrambled
 
 
-def test_an_untrained_network_scores_by_the_corpus_counts(spark):
+@pytest.mark.parametrize("max_words", [1000, 30])
+def test_an_untrained_network_scores_by_the_counts_of_all_words(spark, max_words):
     texts = [prose(seed, 3000) + f" rare{seed}" for seed in range(30)]
     small = Architecture(groups=10, group_size=28)
-    untrained = train_masked_model(documents(spark, list(enumerate(texts))), small, epochs=0)
+    untrained = train_masked_model(documents(spark, list(enumerate(texts))), small, max_words, epochs=0)
     counts = Counter(word for text in texts for word in text.split())
     expected = [sum(math.log(counts[word] / counts.total()) for word in text.split()) for text in texts]
     assert scores(spark, untrained, texts) == pytest.approx(expected, rel=1e-3)
@@ -68,11 +69,11 @@ def test_an_untrained_network_scores_by_the_corpus_counts(spark):
 
 def test_a_bounded_lexicon_still_counts_every_word(spark):
     texts = [prose(seed, 500) for seed in range(20)]
-    lexicon = count_words(documents(spark, list(enumerate(texts))).select("text"), max_words=30)
+    lexicon, rare_words = count_words(documents(spark, list(enumerate(texts))).select("text"), max_words=30)
     top = [count for _, count in Counter(" ".join(texts).split()).most_common(len(lexicon.keys))]
     assert 20 <= len(lexicon.keys) <= 30
     assert sorted(lexicon.counts, reverse=True) == top
-    assert lexicon.shape_counts.sum() == 10_000
+    assert lexicon.shape_counts.sum() == lexicon.counts.sum() + rare_words.toPandas()["count"].sum() == 10_000
 
 
 def test_every_odd_row_is_scored_by_its_own_text(spark, model):
