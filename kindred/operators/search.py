@@ -16,7 +16,7 @@ from kindred.operators.distinct_sets import DistinctSets, at_least, expand, scor
 from kindred.operators.exact_join import exact_set_matches
 from kindred.operators.lsh_join import index_entries
 from kindred.plans import pruning
-from kindred.plans.joins import attach, broadcast_if_small, fetch, probe_join
+from kindred.plans.joins import attach, fetch, probe_join
 from kindred.plans.partitioning import sort_costly, spread
 from kindred.plans.pruning import is_any_of, pruned
 from kindred.plans.ranking import rank_within, top_per_group
@@ -137,11 +137,11 @@ def best_hits(requests: DataFrame, queries: DistinctSets, hits: DataFrame) -> Da
         .agg(F.expr("sort_array(collect_list(struct(rank, pid_b, jaccard))) AS leaders"))
         .join(hits.groupBy("set_a").count(), "set_a")
     )
-    own_hits = hits.selectExpr("set_a", "pid_b AS pid", "1 AS own")
+    own_hits = hits.selectExpr("array(set_a, pid_b) AS ends", "1 AS own")
+    asking = requests.join(queries.members.selectExpr("pid AS query", "set_id AS set_a"), "query", "left")
+    asking = attach(asking.selectExpr("*", "array(set_a, pid) AS ends"), summaries, set_count, "set_a", "query", "left")
     return (
-        requests.join(queries.members.selectExpr("pid AS query", "set_id AS set_a"), "query", "left")
-        .join(broadcast_if_small(summaries, set_count), "set_a", "left")
-        .join(broadcast_if_small(own_hits, hit_count), ["set_a", "pid"], "left")
+        attach(asking, own_hits, hit_count, "ends", "query", "left")
         .selectExpr("*", "get(filter(leaders, hit -> hit.pid_b IS DISTINCT FROM pid), 0) AS best")
         .selectExpr(
             *requests.columns,
