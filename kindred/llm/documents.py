@@ -1,11 +1,15 @@
 """What the operators that name documents by their ids have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindred.llm.words import BATCH_BYTES
 from kindred.plans.joins import broadcast_if_small
+from kindred.plans.partitioning import spread_few_files
 from kindred.plans.scratch import materialize_counted
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def one_row_per_id(docs: DataFrame, prefer: str = "text") -> DataFrame:
     """Leave out rows without a `doc_id`; of rows that share one, keep that with the greatest `prefer`.
@@ -25,6 +29,21 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Have the session send Python at most `BATCH_BYTES` at a time, unless it names a limit itself.
+
+    Each task holds several copies of a batch outside the heap, so Spark's default takes hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def for_python_tasks(docs: DataFrame, *keys: str) -> DataFrame:
+    """Texts that are about to go to Python: spread over all cores, and in small batches."""
+    limit_python_batches(docs.sparkSession)
+    return spread_few_files(docs, *keys)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in `rejected`. While those are few, no text is shuffled."""
     ids, count = materialize_counted(rejected.select("doc_id"))

@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.arrays import as_lists
-from kindred.llm.documents import id_and_text, one_row_per_id, without
+from kindred.llm.documents import for_python_tasks, id_and_text, one_row_per_id, without
 from kindred.llm.lsh_forest import Forest, ForestShard
 from kindred.llm.words import text_chunks
 from kindred.operators.components import connected_components
 from kindred.plans.joins import narrowed, pairs_sharing_key, salted_join, with_group_totals
-from kindred.plans.partitioning import spread, spread_few_files
+from kindred.plans.partitioning import spread
 from kindred.plans.scratch import materialize, materialize_alone
 
 # A shard holds about so many sets, or fewer with about so many shingles.
@@ -59,7 +59,7 @@ def _signed(docs: DataFrame, forest: Forest) -> DataFrame:
             columns = [chunk["doc_id"], digests, np.diff(bounds), as_lists(forest.top_nodes(shingles, bounds))]
             yield pa.record_batch(columns, ["doc_id", "digest", "size", "nodes"])
 
-    return spread_few_files(docs, "doc_id").mapInArrow(sign, "doc_id long, digest binary, size long, nodes array<long>")
+    return for_python_tasks(docs, "doc_id").mapInArrow(sign, "doc_id long, digest binary, size long, nodes array<long>")
 
 
 def _in_shared_nodes(sets: DataFrame) -> DataFrame:

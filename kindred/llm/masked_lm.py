@@ -19,20 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.arrays import mix, ranges, reduce_runs
-from kindred.llm.documents import id_and_text
+from kindred.llm.documents import for_python_tasks, id_and_text
 from kindred.llm.window_network import Adam, Architecture, WindowNetwork
-from kindred.llm.words import Words, text_chunks
+from kindred.llm.words import BATCH_BYTES, Words, text_chunks
 from kindred.plans.joins import salted_join
-from kindred.plans.partitioning import spread_few_files
 from kindred.plans.scratch import materialize
 
 # Symbol 0 is the edge of a document. The word shapes follow, and then the words by falling frequency.
 _EDGE = 0
 _SHAPES = 256
 
-# Text whose words a task counts together before the shuffle, and text that it shuffles for training.
-_COUNT_BYTES = 16 << 20
-_TRAIN_BYTES = 4 << 20
+# Text whose words a task mixes for training.
+_TRAIN_BYTES = 3 << 20
 
 _TRAIN_BATCH = 1024
 _SCORE_BATCH = 4096
@@ -87,7 +85,7 @@ def count_words(texts: DataFrame, max_words: int) -> tuple[Lexicon, DataFrame |
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for together in text_chunks(batches, _COUNT_BYTES):
+        for together in text_chunks(batches, BATCH_BYTES):
             keys = np.concatenate([_word_keys(Words(chunk["text"])) for chunk in text_chunks([together])])
             yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
 
@@ -183,7 +181,7 @@ def train_masked_model(
     """
     if min(architecture.inputs, architecture.outputs) < _SHAPES:
         raise ValueError(f"the network needs at least {_SHAPES} input and output symbols")
-    texts = spread_few_files(docs.selectExpr("string(text) AS text"))
+    texts = for_python_tasks(docs.selectExpr("string(text) AS text"))
     lexicon, rare_words = count_words(texts, max_words)
     shared = docs.sparkSession.sparkContext.broadcast(vars(lexicon))
     network = WindowNetwork.untrained(architecture, lexicon.symbol_counts(architecture.outputs))
@@ -225,7 +223,7 @@ def pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
             yield pa.record_batch([*columns, tokens.unlisted()], ["doc_id", "n_words", "log_likelihood", "unlisted"])
 
     schema = "doc_id long, n_words long, log_likelihood double, unlisted array<long>"
-    scored = spread_few_files(id_and_text(docs)).mapInArrow(score, schema)
+    scored = for_python_tasks(id_and_text(docs)).mapInArrow(score, schema)
     if model.rare_words is not None:
         scored = _with_rare_counts(scored, model.rare_words)
     perplexity = "exp(-try_divide(log_likelihood, n_words)) AS pseudo_perplexity"

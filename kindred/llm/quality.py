@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.arrays import as_lists, bounds_of
-from kindred.llm.documents import id_and_text
+from kindred.llm.documents import for_python_tasks, id_and_text
 from kindred.llm.quality_features import features, measures
 from kindred.llm.words import by_chunks
 from kindred.plans.joins import broadcast_if_small
-from kindred.plans.partitioning import spread_few_files
 
 # The corpus's strengths are counted in bins of this width. Features are bounded, so the bins are few.
 _BIN_WIDTH = 1 / 64
@@ -110,7 +109,7 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 40_000,
     wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": np.unique(pairs)}))
     compared = id_and_text(docs).join(broadcast_if_small(wanted, pairs.size), "doc_id", "left_semi")
     measure = F.arrow_udf(lambda texts: by_chunks(lambda chunk: as_lists(measures(chunk)), texts), "array<float>")
-    measured = spread_few_files(compared).select("doc_id", measure("text").alias("measures"))
+    measured = for_python_tasks(compared).select("doc_id", measure("text").alias("measures"))
     found = measured.groupBy("doc_id").agg(F.max("measures").alias("measures")).toArrow().sort_by("doc_id")
 
     ids = found["doc_id"].to_numpy()
@@ -129,7 +128,7 @@ def cut_at_quantile(ranker: Ranker, docs: DataFrame, level: float | DataFrame) -
     """
     if ranker.weights is None:
         return ranker
-    binned = spread_few_files(id_and_text(docs)).withColumn("bin", F.floor(ranker.strength("text") / _BIN_WIDTH))
+    binned = for_python_tasks(id_and_text(docs)).withColumn("bin", F.floor(ranker.strength("text") / _BIN_WIDTH))
     if isinstance(level, DataFrame):
         counted = binned.join(_verdicts(level), "doc_id", "left")
     else:
@@ -156,10 +155,10 @@ def quality_scores(docs: DataFrame, ranker: Ranker) -> DataFrame:
     A score depends on the text alone. Null and empty texts score alike, rows with null or repeated
     ids are scored like any other, and further columns are ignored.
     """
-    scored = spread_few_files(id_and_text(docs)).select("doc_id", ranker.score("text").alias("score"))
+    scored = for_python_tasks(id_and_text(docs)).select("doc_id", ranker.score("text").alias("score"))
     return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
 
 
 def drop_low_quality(docs: DataFrame, ranker: Ranker) -> DataFrame:
     """The rows, with all their columns, whose text scores 0.5 or more."""
-    return spread_few_files(docs).where(ranker.score("text") >= 0.5)
+    return for_python_tasks(docs).where(ranker.score("text") >= 0.5)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm.decontamination import contamination_report
-from kindred.llm.documents import id_and_text
+from kindred.llm.documents import for_python_tasks, id_and_text
 from kindred.llm.jaccard_join import similarity_classes
 from kindred.llm.masked_lm import pseudo_likelihood, train_masked_model
 from kindred.llm.packing import pack
@@ -15,7 +15,6 @@ from kindred.llm.substring_dedup import deduplicated_texts
 from kindred.llm.token_shards import read_shards, write_shards
 from kindred.llm.tokenizer import token_count
 from kindred.llm.url_filter import Rule, filter_urls, mentions_spam
-from kindred.plans.partitioning import spread_few_files
 from kindred.plans.scratch import scratch_path
 
 # The columns read from each table.
@@ -62,7 +61,7 @@ def quality_ranker(spark: SparkSession, data_dir: str) -> Ranker:
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Pack documents by their numbers of tokens, each with its end id."""
     tokens = token_count(docs.sparkSession, "text", _tokenizer_file()) + 1
-    return pack(spread_few_files(id_and_text(docs)).select("doc_id", tokens.alias("n_tokens")))
+    return pack(for_python_tasks(id_and_text(docs)).select("doc_id", tokens.alias("n_tokens")))
 
 
 def masked_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.llm.arrays import SpanHashes, bounds_of, ranges
-from kindred.llm.documents import id_and_text, one_row_per_id
+from kindred.llm.documents import for_python_tasks, id_and_text, one_row_per_id
 from kindred.llm.relative_lz import Reference
 from kindred.llm.words import Words, by_chunks, text_chunks
 from kindred.plans.joins import broadcast_if_small, spread_salted, with_group_totals
-from kindred.plans.partitioning import spread, spread_few_files
+from kindred.plans.partitioning import spread
 from kindred.plans.scratch import materialize, materialize_alone, materialize_measured
 
 WINDOW_WORDS = 50
@@ -76,7 +76,7 @@ def _block_index(docs: DataFrame, window: int) -> DataFrame:
             )
 
     schema = "doc_id long, start int, length int, anchor long, digest long"
-    return spread_few_files(docs, "doc_id").mapInArrow(index, schema)
+    return for_python_tasks(docs, "doc_id").mapInArrow(index, schema)
 
 
 def _triaged(index: DataFrame) -> DataFrame:
@@ -212,7 +212,7 @@ def _rewritten(docs: DataFrame, window: int) -> DataFrame:
         F.expr("sort_array(collect_list(struct(start, end))) AS spans"), F.expr("sum(end - start) AS n_removed")
     )
     rows = one_row_per_id(docs).selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS rest")
-    joined = spread_few_files(rows, "doc_id").join(broadcast_if_small(listed, spans.count()), "doc_id", "left")
+    joined = for_python_tasks(rows, "doc_id").join(broadcast_if_small(listed, spans.count()), "doc_id", "left")
     cut_out = F.arrow_udf(lambda texts, lists: by_chunks(_cut_out, texts, lists), "text string, n_words long")
     # Otherwise a filter on the result would cut every text a second time.
     cut = joined.withColumn("cut", cut_out.asNondeterministic()("text", "spans"))

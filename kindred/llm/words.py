@@ -13,7 +13,8 @@ import xxhash
 
 from kindred.llm.arrays import SpanHashes, bounds_of, mix, ranges
 
-# Text that a task works on at once, which bounds its memory. A longer document is never cut.
+# Text that a task receives, and that it works on, at once. They bound its memory; a longer document is never cut.
+BATCH_BYTES = 6 << 20
 CHUNK_BYTES = 1 << 20
 
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
@@ -25,8 +26,9 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def _chunk_slices(texts: pa.Array, chunk_bytes: int) -> list[slice]:
-    earlier = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)[:-1]
-    cuts = np.flatnonzero(np.diff(earlier // chunk_bytes, prepend=-1, append=-1))
+    bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)
+    chunks = max(1, round(bounds[-1] / chunk_bytes))
+    cuts = np.flatnonzero(np.diff(bounds[:-1] * chunks // bounds[-1], prepend=-1, append=-1))
     return [slice(start, end) for start, end in pairwise(cuts.tolist())]
 
 
