@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindred.llm.arrays import bounds_of
-from kindred.llm.documents import id_and_text, one_row_per_id
+from kindred.llm.documents import id_and_text, limit_python_batches, one_row_per_id
 from kindred.llm.grammar import Grammar
-from kindred.llm.tokenizer import ENCODE_BYTES, Encoder, shared_encoder
-from kindred.llm.words import text_chunks
+from kindred.llm.tokenizer import Encoder, shared_encoder
+from kindred.llm.words import BATCH_BYTES, text_chunks
 from kindred.plans.partitioning import parallelism, spread
 from kindred.plans.scratch import materialize, write_table
 from kindred.sources import files
@@ -75,7 +75,7 @@ def _fill_shards(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: in
         return Shard(np.array(list(documents), np.int64), bounds, Grammar.compress(np.concatenate(runs)))
 
     held, count = {}, 0
-    for chunk in text_chunks(batches, ENCODE_BYTES):
+    for chunk in text_chunks(batches, BATCH_BYTES):
         ids, bounds = encoder.encode(chunk["text"])
         ended = np.split(np.insert(ids, bounds[1:], end_id), bounds[1:-1] + np.arange(1, len(chunk)))
         for doc_id, run in zip(chunk["doc_id"].to_pylist(), ended, strict=True):
@@ -101,6 +101,7 @@ def write_shards(
     spark = docs.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
+    limit_python_batches(spark)
     encoder, uri = shared_encoder(spark, tokenizer_file), files.as_uri(spark, f"{folder}/shards")
 
     # A task that runs again gets the same documents, and so writes the same bytes under the same names.

@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kindred.llm.arrays import bounds_of, ranges
-from kindred.llm.words import by_chunks, is_space, spaced_bytes
-
-# Text to encode at once. Every call looks through the remembered words, so small chunks are slow.
-ENCODE_BYTES = 8 << 20
+from kindred.llm.words import BATCH_BYTES, by_chunks, is_space, spaced_bytes
 
 # A worker remembers the ids of at most so many words, with so many bytes of text.
 REMEMBERED_WORDS = 1_000_000
@@ -53,7 +50,7 @@ _WORDWISE = {
 }
 
 # To a word of Latin-1 letters, that preparation only gives lower case and a printable stand-in for each byte.
-_PLAIN_WORD = re.compile(r"[ \n]([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+_PLAIN_WORD = re.compile(r" ([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _STAND_INS = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
 
@@ -64,7 +61,7 @@ def _word_ending_bytes(definition: dict) -> np.ndarray | None:
     in_added = set("".join(token["content"] for token in added))
     if (
         any(definition[part] != expected for part, expected in _WORDWISE.items())
-        or any(token["single_word"] or token["content"].isalpha() for token in added)
+        or any(token["single_word"] or token["content"][:1].isalpha() for token in added)
         or in_added & set(string.whitespace)
     ):
         return None
@@ -86,22 +83,34 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._ends_word = _word_ending_bytes(json.loads(definition))
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._words = pa.array([], pa.string())
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
         self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of the texts in them. A null text is empty."""
-        if self._ends_word is None:
-            ids = self._encode_each(texts.fill_null(""))
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words, word_bounds = self._cut(texts)
-        numbers = self._look_up(words)
-        offsets = self._word_ids.offsets.to_numpy()
-        lengths = np.diff(offsets)[numbers]
-        ids = self._word_ids.values.to_numpy()[ranges(offsets[numbers], lengths)]
+        """The ids of all texts, and the bounds of the texts in them. A null text is empty.
+
+        Every call looks through the remembered words, so it should bring some megabytes of text.
+        """
+        ids = self._encode_each(texts.fill_null("")) if self._ends_word is None else self._encode_by_words(texts)
+        pa.default_memory_pool().release_unused()
+        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+    def _encode_by_words(self, texts: pa.Array) -> pa.Array:
+        words = by_chunks(self._cut, texts)
+        distinct = words.values.dictionary_encode()
+        numbered, places = pa.ListArray.from_arrays(words.offsets, distinct.indices), self._look_up(distinct.dictionary)
+        known = self._word_ids.take(places)
+        offsets, values = known.offsets.to_numpy(), known.values.to_numpy()
         self._forget_rare_words()
-        return ids, bounds_of(lengths)[word_bounds]
+
+        def spell_out(_: pa.Array, some: pa.Array) -> pa.Array:
+            numbers = some.flatten().to_numpy()
+            lengths = np.diff(offsets).take(numbers)
+            bounds = bounds_of(lengths)[bounds_of(some.value_lengths())].astype(np.int32)
+            return pa.ListArray.from_arrays(bounds, values.take(ranges(offsets.take(numbers), lengths)))
+
+        return by_chunks(spell_out, texts, numbered)
 
     def _ids(self, text: str) -> list[int]:
         if self._ends_word is not None and (plain := _PLAIN_WORD.fullmatch(text)):
@@ -116,28 +125,36 @@ class Encoder:
             parts.append(pa.array([self._ids(text) for text in some], self._word_ids.type))
         return pa.concat_arrays(parts)
 
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words and closing punctuation of the texts, each with the white space before it, and their bounds."""
+    def _cut(self, texts: pa.Array) -> pa.Array:
+        """The words and closing punctuation of each text, each with the white space before it.
+
+        All white space becomes spaces and a first capital before a letter becomes small, as
+        they would in the tokenizer, so that there are fewer distinct words.
+        """
         data, byte_bounds = spaced_bytes(texts)
-        cuts = is_space(data)
-        is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-        after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~cuts[1:]) + 1
+        data, cuts = np.append(data, np.full(3, ord(" "), np.uint8)), np.append(is_space(data), True)
+        spaces = np.flatnonzero(cuts)
+        is_letter = (data | 0x20) - ord("a") < 26
+        data[spaces] = ord(" ")
+        data[spaces[is_letter[spaces + 1] & is_letter[spaces + 2]] + 1] |= 0x20
+        after_letters = np.flatnonzero(is_letter[:-3] & ~is_letter[1:-2] & ~cuts[1:]) + 1
         cuts[after_letters] = self._ends_word[data[after_letters]]
-        offsets = np.append(np.flatnonzero(cuts), len(data))
-        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
-        return words, np.searchsorted(offsets, byte_bounds)
+        offsets = np.flatnonzero(cuts).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        return pa.ListArray.from_arrays(np.searchsorted(offsets, byte_bounds).astype(np.int32), words)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among the remembered ones, to which the new words are added."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(numbered.dictionary[known:])])
-        self._words = numbered.dictionary
-        numbers = numbered.indices.to_numpy()[known:].astype(np.int64)
-        uses = np.bincount(numbers, minlength=len(self._words))
-        uses[:known] += self._uses
-        self._uses = uses
-        return numbers
+        """The place of each of some distinct words among the remembered ones, to which the new ones are added."""
+        wanted = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(words.take(new))])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        return places
 
     def _forget_rare_words(self) -> None:
         sizes = pc.binary_length(self._words).to_numpy()
@@ -170,6 +187,6 @@ def token_count(spark: SparkSession, text: Column | str, tokenizer_file: str) ->
 
     @F.arrow_udf("bigint")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        return by_chunks(lambda chunk: pa.array(np.diff(encoder().encode(chunk)[1])), texts, chunk_bytes=ENCODE_BYTES)
+        return by_chunks(lambda chunk: pa.array(np.diff(encoder().encode(chunk)[1])), texts, chunk_bytes=BATCH_BYTES)
 
     return count_tokens(text)
