@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from kindred.llm.arrays import distinct_in_runs, mix, seeds
 from kindred.llm.words import Words, by_chunks
 
+SAMPLES = 64
+
 # Hex digits kept of each sample. Different samples then agree once in 65,536 times.
 SAMPLE_DIGITS = 4
 
@@ -53,7 +55,12 @@ def _sample_texts(texts: pa.Array, samples: int, term_words: int) -> pa.Array:
     return pa.array([row.tobytes().hex() for row in codes], pa.string())
 
 
-def fingerprint(text: Column | str, samples: int = 64, term_words: int = 1) -> Column:
+def fingerprint_array(texts: pa.Array, samples: int = SAMPLES, term_words: int = 1) -> pa.Array:
+    """Like `fingerprint`, for a non-empty Arrow array within a task."""
+    return by_chunks(lambda chunk: _sample_texts(chunk, samples, term_words), texts, chunk_bytes=_CHUNK_BYTES)
+
+
+def fingerprint(text: Column | str, samples: int = SAMPLES, term_words: int = 1) -> Column:
     """The fingerprint of a whole text: `samples` weighted samples of its terms, four hex digits each.
 
     A term is a run of `term_words` words. Every row gets a fingerprint, which depends on its own
@@ -64,19 +71,21 @@ def fingerprint(text: Column | str, samples: int = 64, term_words: int = 1) -> C
 
     @F.arrow_udf("string")
     def weighted_samples(texts: pa.Array) -> pa.Array:
-        return by_chunks(lambda chunk: _sample_texts(chunk, samples, term_words), texts, chunk_bytes=_CHUNK_BYTES)
+        return fingerprint_array(texts, samples, term_words)
 
     return weighted_samples(text)
 
 
-def likeness(fingerprint_a: Column | str, fingerprint_b: Column | str) -> Column:
-    """The share of samples on which two fingerprints agree; null if either is null.
+def likeness(fingerprint_a: str, fingerprint_b: str) -> Column:
+    """The share of samples on which the fingerprints in two columns agree; null if either is null.
 
     It estimates the generalised Jaccard similarity, with a standard error of at most 0.5 / sqrt(samples).
     """
+    # Bytes can be cut without counting characters from the start.
+    one, other = (F.col(name).cast("binary") for name in (fingerprint_a, fingerprint_b))
 
     def agree(start: Column) -> Column:
-        return F.substring(fingerprint_a, start, SAMPLE_DIGITS) == F.substring(fingerprint_b, start, SAMPLE_DIGITS)
+        return F.substring(one, start, SAMPLE_DIGITS) == F.substring(other, start, SAMPLE_DIGITS)
 
     starts = F.sequence(F.lit(1), F.length(fingerprint_a), F.lit(SAMPLE_DIGITS))
     return F.aggregate(starts, F.lit(0), lambda total, start: total + agree(start).cast("int")) / F.size(starts)
