@@ -32,6 +32,10 @@ _SHAPES = 256
 # Text whose words a task mixes for training.
 _TRAIN_BYTES = 3 << 20
 
+# An epoch over fewer words than this is too short to learn from, so its texts are masked several times over.
+_EPOCH_WORDS = 8_000_000
+_MOST_MASKINGS = 12
+
 _TRAIN_BATCH = 1024
 _SCORE_BATCH = 4096
 
@@ -150,9 +154,11 @@ def _train_stretch(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy, steps = WindowNetwork(architecture, start.copy()), 0
         optimiser, random = Adam(copy.weights, rate), np.random.default_rng([seed, TaskContext.get().partitionId()])
+        words = Lexicon(**lexicon.value)
+        maskings = int(np.clip(_EPOCH_WORDS / (words.shape_counts.sum() + 1), 1, _MOST_MASKINGS))
         for chunk in text_chunks(batches, _TRAIN_BYTES):
-            tokens = _Tokens(chunk["text"], Lexicon(**lexicon.value), architecture)
-            masked = random.permutation(np.flatnonzero(random.random(len(tokens.targets)) < mask_rate))
+            tokens = _Tokens(chunk["text"], words, architecture)
+            masked = random.permutation(np.nonzero(random.random((maskings, len(tokens.targets))) < mask_rate)[1])
             for some, windows in tokens.batches(masked, _TRAIN_BATCH):
                 optimiser.step(copy.gradient(windows, tokens.targets[some]))
                 steps += 1

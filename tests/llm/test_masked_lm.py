@@ -20,7 +20,7 @@ def paired(seed: int, pairs: int = 200) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     corpus = documents(spark, [(seed, paired(seed)) for seed in range(400)])
-    return train_masked_model(corpus, mask_rate=1.0, epochs=2, stretches=1)
+    return train_masked_model(corpus)
 
 
 def scores(spark, model, texts):
