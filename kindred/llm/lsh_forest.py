@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from kindred.llm.arrays import bounds_of, distinct_in_runs, mix, ranges, seeds
+from kindred.llm.arrays import bounds_of, distinct_in_runs, mix, ranges, reduce_runs, seeds
 from kindred.llm.words import Words
 
 # A label is eight bytes: the number of its tree, and one byte of each of so many MinHash values.
@@ -87,7 +87,11 @@ class Forest:
 
 
 class ForestShard:
-    """The sorted tries of some sets, together with their shingles for exact verification."""
+    """The sorted tries of some sets, together with their shingles for exact verification.
+
+    The shingles that most of the sets have are the core. Each set is held as what it adds to the core
+    and what it lacks of it, so verifying a near copy costs as much as its edits, not its length.
+    """
 
     def __init__(self, forest: Forest, sets: list[np.ndarray], labels: list[np.ndarray]):
         self._forest, self._climb = forest, range(LABEL_DIGITS, forest.shortest_prefix - 1, -1)
@@ -95,9 +99,11 @@ class ForestShard:
         order = np.argsort(all_labels)
         self._labels, self._owners = all_labels[order], order // forest.trees
         self._sizes = np.array([len(shingles) for shingles in sets])
-        self._starts = bounds_of(self._sizes)[:-1]
-        self._shingles, self._members = np.unique(np.concatenate(sets), return_inverse=True)
-        self._held = np.zeros(len(self._shingles), bool)
+        self._shingles, members, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self._in_core, self._held = 2 * holders > len(sets), np.zeros(len(holders), np.int8)
+        core = np.flatnonzero(self._in_core)
+        edits = [np.setxor1d(own, core, assume_unique=True) for own in np.split(members, np.cumsum(self._sizes[:-1]))]
+        self._edits, self._edit_bounds = np.concatenate(edits), bounds_of([len(some) for some in edits])
 
     def search(self, shingles: np.ndarray, labels: np.ndarray, among: int) -> np.ndarray:
         """The places of those of the first `among` sets that are linked with the given one."""
@@ -123,9 +129,10 @@ class ForestShard:
 
     def _exact_scores(self, shingles: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         places = np.minimum(np.searchsorted(self._shingles, shingles), len(self._shingles) - 1)
-        places, sizes = places[self._shingles[places] == shingles], self._sizes[candidates]
-        self._held[places] = True
-        in_both = self._held[self._members[ranges(self._starts[candidates], sizes)]]
-        self._held[places] = False
-        shared = np.add.reduceat(in_both, bounds_of(sizes)[:-1], dtype=np.int64)
-        return shared / (sizes + len(shingles) - shared)
+        places = places[self._shingles[places] == shingles]
+        starts, ends = self._edit_bounds[candidates], self._edit_bounds[candidates + 1]
+        self._held[places] = np.where(self._in_core[places], -1, 1)
+        effects = self._held[self._edits[ranges(starts, ends - starts)]]
+        self._held[places] = 0
+        shared = self._in_core[places].sum() + reduce_runs(np.add, effects, bounds_of(ends - starts))
+        return shared / (self._sizes[candidates] + len(shingles) - shared)
