@@ -2,18 +2,24 @@
 
 from pyspark.sql import SparkSession
 
+# What the jobs run best with. None of it changes a result.
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Jobs consist of many small plans with pieces in common, so building and compiling those must be cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def get_session(name: str = "kindred") -> SparkSession:
-    """The command line's session, with adaptive skew handling on; master and sizes come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    """The command line's session; master and sizes come from `spark-submit`."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

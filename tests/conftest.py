@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from kindred.session import SETTINGS
 from tests.support.odd_tables import odd_rows, write_tables
 
 TIGHT_LIMITS = {
@@ -25,13 +26,11 @@ TIGHT_LIMITS = {
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[4]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC on purpose: no result may depend on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        # Many tests share pieces of plans, which need not be compiled again.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

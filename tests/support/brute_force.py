@@ -181,7 +181,8 @@ class Expected:
 
     @cached_property
     def found_pairs(self) -> dict[tuple, float]:
-        return {pair: score for pair, score in self.true_pairs.items() if pair in self.candidates}
+        scores = (((a, b), jaccard(self.sets[a], self.sets[b])) for a, b in self.candidates)
+        return {pair: score for pair, score in scores if score >= 0.5}
 
     def _pair_lines(self):
         for row in self.table("pair_lines"):

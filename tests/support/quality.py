@@ -92,11 +92,16 @@ def neighbour_graph(rows, expected: Expected):
 
 
 def playlist_communities(rows, expected: Expected):
+    community = {pid: name for pid, name, _ in rows}
+    assert all(community[a] == community[b] for a, b in expected.found_pairs)
+    assert_broad_and_cohesive(rows, expected)
+
+
+def assert_broad_and_cohesive(rows, expected: Expected):
     community = {pid: name for pid, name, _ in rows}
     assert sorted(row[0] for row in rows) == sorted(expected.sets)
     sizes = Counter(community.values())
     assert all(size == sizes[name] and community[name] == name <= pid for pid, name, size in rows)
-    assert all(community[a] == community[b] for a, b in expected.found_pairs)
     # Communities are broad, yet two playlists that share a track mostly share their community too.
     assert len(sizes) <= len(rows) / 5 and max(sizes.values(), default=0) <= 0.7 * len(rows)
     holders = defaultdict(Counter)
