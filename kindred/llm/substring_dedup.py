@@ -154,7 +154,8 @@ def _window_factors(wanted: DataFrame, window: int) -> DataFrame:
             starts = ranges(blocks["start"].to_numpy(), counts)
             yield windows.append_column("digest", pa.array(digests)).append_column("start", pa.array(starts))
 
-    windows = materialize(wanted.mapInArrow(cut, "doc_id long, anchor long, digest long, start long"))
+    # The windows are cut twice rather than written, so that one plan can share a shuffle of the texts with the parse.
+    windows = wanted.mapInArrow(cut, "doc_id long, anchor long, digest long, start long")
     sourced = with_group_totals(windows, ["anchor", "digest"], "doc_id", source=("min", "doc_id"))
     return sourced.where("source < doc_id").selectExpr("doc_id", "start", f"start + {window} AS end")
 
