@@ -2,14 +2,18 @@
 
 1. Documents with the same shingle set are folded into one set with a number of copies.
 2. Sets that share no top node of the forest with another set cannot be found by any search, and are done.
-3. The others are dealt into shards of bounded size, such that a family of similar sets stays together.
-4. Every set is searched in its own shard, and visits each other shard that holds one of its top nodes.
+3. Each of the others joins the family of its hub, the most central set that shares a node with it.
+   Families are dealt into shards of bounded size.
+4. A family that needs several shards is first compared with its hub. The sets close enough to the
+   hub form a clique: each is provably linked with all the others, so none of them have to meet.
+5. Every other set is searched in its own shard, and visits each other shard that holds one of its top nodes.
 
 Tasks verify candidates exactly, and report only how many links each set has and a spanning forest
 of them. So a family of m near copies never becomes m * m rows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import batched, groupby
 from typing import NamedTuple
 
@@ -24,9 +28,9 @@ from kindred.llm.documents import for_python_tasks, id_and_text, one_row_per_id,
 from kindred.llm.lsh_forest import Forest, ForestShard
 from kindred.llm.words import text_chunks
 from kindred.operators.components import connected_components
-from kindred.plans.joins import narrowed, pairs_sharing_key, salted_join, with_group_totals
+from kindred.plans.joins import attach, narrowed, pairs_sharing_key, salted_join, with_group_totals
 from kindred.plans.partitioning import spread
-from kindred.plans.scratch import materialize, materialize_alone
+from kindred.plans.scratch import materialize, materialize_alone, materialize_counted
 
 # A shard holds about so many sets, or fewer with about so many shingles.
 SHARD_SETS = 512
@@ -38,6 +42,10 @@ _RESIDENT, _HOST, _VISITOR = range(3)
 
 _ROWS_PER_BATCH = 10_000
 
+# Whether a set is so close to a hub that it need not meet the others that are. It takes the hub's
+# size, the set's size and the number of shingles that they share.
+_Closeness = Callable[[int, int, int], bool]
+
 
 class _Entry(NamedTuple):
     shard: int
@@ -63,33 +71,60 @@ def _signed(docs: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _in_shared_nodes(sets: DataFrame) -> DataFrame:
-    """One row per set and top `node` that it shares; the node's `founder` is its smallest set."""
+    """One row per set and top `node` that it shares. A set's `centrality` is the total size of these nodes."""
     filed = sets.selectExpr("set_id", "explode(nodes) AS node")
-    nodes = filed.groupBy("node").agg(F.expr("min(set_id) AS founder"), F.expr("count(*) AS count"))
-    shared = materialize(nodes.where("count > 1"))
-    return salted_join(filed, shared.drop("count"), "node", "set_id", counts=shared)
+    shared = materialize(filed.groupBy("node").count().where("count > 1"))
+    counted = salted_join(filed, shared, "node", "set_id", counts=shared)
+    return counted.selectExpr("set_id", "node", "sum(count) OVER (PARTITION BY set_id) AS centrality")
+
+
+def _members(filed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per filed set its `hub`, its `copies` and its `load` on a shard."""
+    led = with_group_totals(filed, ["node"], "set_id", leader=("min", "struct(-centrality, set_id)"))
+    sized = sets.selectExpr("set_id", "copies", f"greatest(size, {SHARD_SHINGLES // SHARD_SETS}) AS load")
+    return led.groupBy("set_id").agg(F.expr("min(leader).set_id AS hub")).join(sized, "set_id")
+
+
+def _part(load: str) -> str:
+    """SQL that deals the sets of a group with this total load into its shards."""
+    return f"pmod(xxhash64(set_id), ceil({load} / {SHARD_SHINGLES}))"
+
+
+def _homes(members: DataFrame, close: DataFrame) -> DataFrame:
+    """The `shard` of each filed set, whether it is `loose` rather than close to its `hub`, and its `group_copies`.
+
+    The loose sets of a family are one group and the close ones another. A group has one shard, or
+    several numbered by `part`.
+    """
+    marked = members.join(close.selectExpr("set_id", "false AS loose"), "set_id", "left").fillna({"loose": True})
+    totals = {"group_load": ("sum", "load"), "group_copies": ("sum", "copies")}
+    grouped = with_group_totals(materialize(marked), ["hub", "loose"], "set_id", **totals)
+    parted = grouped.selectExpr("set_id", "copies", "hub", "loose", "group_copies", f"{_part('group_load')} AS part")
+    return parted.selectExpr("*", "xxhash64(hub, loose, part) AS shard")
 
 
-def _homes(filed: DataFrame, sets: DataFrame) -> DataFrame:
-    """The `shard` of each filed set. Sets with the same smallest founder share one, or several numbered by `part`."""
-    families = filed.groupBy("set_id").agg(F.min("founder").alias("family"))
-    members = materialize(families.join(sets["set_id", "size", "copies"], "set_id"))
-    load = f"greatest(size, {SHARD_SHINGLES // SHARD_SETS})"
-    loaded = with_group_totals(members, ["family"], "set_id", load=("sum", load))
-    parted = loaded.selectExpr("*", f"pmod(xxhash64(set_id), ceil(load / {SHARD_SHINGLES})) AS part")
-    return parted.selectExpr("set_id", "copies", "part", "xxhash64(family, part) AS shard")
+def _neighbours(placed: DataFrame) -> DataFrame:
+    """The shards that have to meet: the sets of `shard` that are in `node` go to `visited`.
+
+    All shards of sets close to one hub count as a single holder of a node, so they are never paired
+    with each other. Such holders sort first, which makes them the visited side.
+    """
+    holder = "struct(loose, if(loose, shard, hub) AS id) AS set_id"
+    shards = materialize(placed.selectExpr("node", holder, "shard").distinct())
+    met = pairs_sharing_key(shards.drop("shard").distinct(), ["node"])
+    met = met.join(shards.toDF("node", "set_a", "visited"), ["node", "set_a"])
+    return met.join(shards.toDF("node", "set_b", "shard"), ["node", "set_b"])["node", "shard", "visited"]
 
 
 def _routes(filed: DataFrame, homes: DataFrame) -> DataFrame:
     """Where each set goes: to which `shard` and `lane`, in which `role`. Two sets meet in one lane at most."""
     placed = filed.join(homes, "set_id")
-    holders = materialize(placed.selectExpr("node", "shard AS set_id").distinct())
-    neighbours = pairs_sharing_key(holders, ["node"]).selectExpr("node", "set_b AS shard", "set_a AS visited")
-    visits = placed.join(neighbours, ["node", "shard"])
+    visits = placed.join(_neighbours(placed), ["node", "shard"])
     visits = materialize(visits.selectExpr("set_id", "copies", "visited AS shard", "part AS lane").distinct())
-    hosts = homes.join(visits.where("lane > 0")["shard", "lane"].distinct(), "shard")
+    hosts = homes.join(visits["shard", "lane"].distinct(), "shard").where("lane > 0 OR NOT loose")
     return (
-        homes.selectExpr("set_id", "copies", "shard", "0L AS lane", f"{_RESIDENT} AS role")
+        homes.where("loose")
+        .selectExpr("set_id", "copies", "shard", "0L AS lane", f"{_RESIDENT} AS role")
         .union(hosts.selectExpr("set_id", "copies", "shard", "lane", f"{_HOST}"))
         .union(visits.selectExpr("*", f"{_VISITOR}"))
     )
@@ -131,28 +166,63 @@ def _search_lane(entries: Iterable[_Entry], forest: Forest) -> Iterator[tuple[in
     yield from zip(ids[linked], ids[roots[linked]], links[linked])
 
 
-def _searched(docs: DataFrame, routes: DataFrame, forest: Forest) -> DataFrame:
-    """Rows (`set_a`, `set_b`, `links`) whose pairs connect what is linked, and whose `links` add up per `set_a`."""
+def _by_lanes(
+    docs: DataFrame, routes: DataFrame, forest: Forest, work: Callable[[Iterator[_Entry]], Iterable[tuple]], *names: str
+) -> DataFrame:
+    """Send the texts along their routes, and return the rows of integers that `work` makes of each lane."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lanes = groupby(_entries(batches, forest), lambda entry: (entry.shard, entry.lane))
-        for rows in batched((row for _, lane in lanes for row in _search_lane(lane, forest)), _ROWS_PER_BATCH):
-            yield pa.record_batch(list(np.array(rows, np.int64).T), ["set_a", "set_b", "links"])
+        for rows in batched((row for _, lane in lanes for row in work(lane)), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(np.array(rows, np.int64).T), list(names))
 
     order = ["shard", "lane", "role", "set_id"]
     routed = routes.join(docs.toDF("set_id", "text"), "set_id").select(*order, "copies", "text")
     dealt = spread(routed, "shard", "lane").sortWithinPartitions(order)
-    return dealt.mapInArrow(search, "set_a long, set_b long, links long")
+    return dealt.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+
+
+def _texts_of(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    return narrowed(docs, sets.selectExpr("set_id AS doc_id"), "doc_id")
 
 
-def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
+def _close_to_hubs(docs: DataFrame, members: DataFrame, forest: Forest, is_close: _Closeness) -> DataFrame:
+    """The `set_id` of those sets of large families that are close to their hub, at one comparison each."""
+    families = members.groupBy("hub").agg(F.expr("sum(load) AS family_load"))
+    large, count = materialize_counted(families.where(f"family_load > {SHARD_SHINGLES}"))
+    if not count:
+        return large.selectExpr("hub AS set_id")
+
+    def compare(lane: Iterator[_Entry]) -> Iterator[tuple[int]]:
+        hub = next(lane)
+        for entry in lane:
+            shared = np.intersect1d(hub.shingles, entry.shingles, assume_unique=True)
+            if is_close(len(hub.shingles), len(entry.shingles), len(shared)):
+                yield (entry.set_id,)
+
+    dealt = attach(members, large, count, "hub", "set_id")
+    dealt = dealt.selectExpr("set_id", "copies", "hub AS shard", f"{_part('family_load')} AS lane")
+    hubs = dealt.selectExpr("shard AS set_id", "1L AS copies", "shard", "lane", f"{_HOST} AS role").distinct()
+    routes = hubs.union(dealt.selectExpr("*", f"{_VISITOR}"))
+    return _by_lanes(_texts_of(routes, docs), routes, forest, compare, "set_id")
+
+
+def _links(docs: DataFrame, sets: DataFrame, forest: Forest, is_close: _Closeness) -> DataFrame:
+    """Rows (`set_a`, `set_b`, `links`) whose pairs connect what is linked, and whose `links` add up per `set_a`."""
+    filed = materialize(_in_shared_nodes(sets))
+    members = materialize(_members(filed, sets))
+    homes = materialize(_homes(members, _close_to_hubs(docs, members, forest, is_close)))
+    search = partial(_search_lane, forest=forest)
+    searched = _by_lanes(_texts_of(homes, docs), _routes(filed, homes), forest, search, "set_a", "set_b", "links")
+    return searched.union(homes.where("NOT loose").selectExpr("set_id", "hub", "group_copies - copies"))
+
+
+def _classes(docs: DataFrame, forest: Forest, is_close: _Closeness) -> DataFrame:
+    docs = one_row_per_id(id_and_text(docs))
     signed = materialize(_signed(docs, forest))
     folded = ("min(doc_id) AS set_id", "count(*) AS copies", "first(size) AS size", "first(nodes) AS nodes")
     sets = materialize(signed.groupBy("digest").agg(*map(F.expr, folded)))
-    filed = materialize(_in_shared_nodes(sets))
-    homes = materialize(_homes(filed, sets))
-    needed = narrowed(docs, homes.selectExpr("set_id AS doc_id"), "doc_id")
-    found = materialize(_searched(needed, _routes(filed, homes), forest))
+    found = materialize(_links(docs, sets, forest, is_close))
 
     links = found.groupBy(F.col("set_a").alias("set_id")).agg(F.sum("links").alias("links"))
     classed = sets.join(links, "set_id", "left").join(connected_components(found), "set_id", "left")
@@ -172,9 +242,16 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     same words, so null, empty and blank texts form one class. Rows without an id are left out, rows
     that share one count once, with the greatest text, and other columns are ignored.
     """
-    return materialize_alone(docs.sparkSession, lambda: _classes(one_row_per_id(id_and_text(docs)), forest))
+    return materialize_alone(docs.sparkSession, lambda: _classes(docs, forest, forest.in_clique))
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Keep of each class of `similarity_classes` one row, that of the smallest id, with all its columns."""
-    return without(one_row_per_id(docs), similarity_classes(docs, forest).where("doc_id != class_id"))
+    """Keep of each class of `similarity_classes` one row, that of the smallest id, with all its columns.
+
+    Links need not be counted here, so no two sets meet that are both linked with their hub.
+    """
+
+    def later_copies() -> DataFrame:
+        return _classes(docs, forest, forest.is_link).where("doc_id != class_id").select("doc_id")
+
+    return without(one_row_per_id(docs), materialize_alone(docs.sparkSession, later_copies))

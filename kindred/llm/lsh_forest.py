@@ -39,6 +39,19 @@ class Forest:
         if not 0 < self.trees <= _MOST_TREES or not self.shortest_prefix:
             raise ValueError(f"the recall must be within reach of the trees, of which there are 1 to 256: {self}")
 
+    def is_link(self, size_a: int, size_b: int, shared: int) -> bool:
+        """Whether two sets of these sizes that share so many shingles are linked."""
+        return shared / (size_a + size_b - shared) >= self.threshold
+
+    def in_clique(self, hub_size: int, size: int, shared: int) -> bool:
+        """Whether a set is so close to a hub that it is linked with every other set that is.
+
+        Two sets have in common at least the hub without what either lacks of it, and hold together at
+        most the hub and what either adds. Each may use up less than half the slack that the threshold leaves.
+        """
+        used = hub_size - shared + self.threshold * (size - shared)
+        return 2 * used < (1 - self.threshold) * hub_size
+
     def miss_chance(self, score: float | np.ndarray, digits: int) -> float | np.ndarray:
         """The chance that two sets with this score share no prefix of so many digits in any tree."""
         return (1 - score**digits) ** self.trees

@@ -3,7 +3,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from kindred.llm import jaccard_join
 from kindred.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from kindred.llm.lsh_forest import LABEL_DIGITS, Forest, ForestShard
 from tests.llm.texts import by_id, documents, edited, odd_rows, prose, words_of
@@ -41,7 +44,7 @@ def test_classes_and_links_equal_brute_force(spark, any_limits):
     assert sorted(found.collect()) == [(doc_id, *rest) for doc_id, rest in brute_force(corpus()).items()]
 
 
-def test_one_document_of_each_class_stays_with_its_columns(spark):
+def test_one_document_of_each_class_stays_with_its_columns(spark, any_limits):
     docs = documents(spark, corpus())
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -49,6 +52,44 @@ def test_one_document_of_each_class_stays_with_its_columns(spark):
     assert sorted(kept["doc_id", "class_id"].collect()) == [(name, "own class_id") for name in sorted(names)]
 
 
+@pytest.fixture
+def routed_sets(monkeypatch) -> list[int]:
+    """With shards of eight sets, how many sets each join sends to a shard."""
+    counts, by_lanes = [], jaccard_join._by_lanes
+
+    def counting(docs, routes, *work):
+        counts.append(routes.count())
+        return by_lanes(docs, routes, *work)
+
+    monkeypatch.setattr(jaccard_join, "SHARD_SETS", 8)
+    monkeypatch.setattr(jaccard_join, "_by_lanes", counting)
+    return counts
+
+
+def test_the_links_of_a_tight_family_are_counted_without_pairing_its_sets(spark, routed_sets):
+    base = prose(30, 400)
+    rows = [(doc_id, edited(base, doc_id, 1)) for doc_id in range(200)]
+    # Copies, and sets further and further out that have the smallest ids.
+    rows += [(500, rows[7][1]), (501, rows[7][1]), *((-edits, edited(base, edits, edits)) for edits in (6, 8, 25))]
+    found = similarity_classes(documents(spark, rows)).collect()
+    assert sorted(found) == [(doc_id, *rest) for doc_id, rest in brute_force(rows).items()]
+    assert sum(routed_sets) < 3 * len(rows)
+
+
+def test_a_loose_family_is_deduplicated_without_pairing_its_sets(spark, routed_sets):
+    base = prose(31, 400)
+    rows = [(doc_id, edited(base, doc_id, 0 if doc_id == 100 else 7)) for doc_id in range(200)]
+    assert drop_near_duplicates(documents(spark, rows)).select("doc_id").collect() == [(0,)]
+    assert sum(routed_sets) < 2 * len(rows)
+
+
+@given(st.lists(st.sets(st.integers(0, 60), max_size=12), min_size=2, max_size=6), st.sampled_from([0.5, 0.8, 1.0]))
+def test_all_sets_in_a_clique_are_linked(edits, threshold):
+    forest, hub = Forest(threshold), set(range(40))
+    clique = [one for one in (hub ^ some for some in edits) if forest.in_clique(len(hub), len(one), len(hub & one))]
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations([hub, *clique], 2))
+
+
 def test_no_documents_have_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
