@@ -7,7 +7,8 @@ have equal anchors. So factoring each block against the earlier blocks of its an
 a parse against the whole reference would, and the result is exact.
 
 The index holds only hashes and offsets. Text is fetched for the blocks whose anchor has other blocks,
-and not even for those if the whole block repeats an earlier one and thus is a single factor.
+and not even for those if the whole block repeats an earlier one and thus is a single factor. While such
+blocks are few they are broadcast to the texts; otherwise one shuffle of the texts serves every step.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,9 +25,9 @@ from kindred.llm.arrays import SpanHashes, bounds_of, ranges
 from kindred.llm.documents import for_python_tasks, id_and_text, one_row_per_id
 from kindred.llm.relative_lz import Reference
 from kindred.llm.words import Words, by_chunks, text_chunks
-from kindred.plans.joins import broadcast_if_small, spread_salted, with_group_totals
+from kindred.plans.joins import broadcast_if_small, fits_broadcast, spread_salted, with_group_totals
 from kindred.plans.partitioning import spread
-from kindred.plans.scratch import materialize, materialize_alone, materialize_measured
+from kindred.plans.scratch import materialize, materialize_alone, materialize_counted
 
 WINDOW_WORDS = 50
 
@@ -169,12 +170,18 @@ def _merged(factors: DataFrame) -> DataFrame:
     return numbered.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span")
 
 
-def _spans(docs: DataFrame, window: int) -> DataFrame:
-    counts = {kind: f"count_if(kind = '{kind}')" for kind in ("contested", "crowded")}
-    blocks, counts = materialize_measured(_triaged(materialize(_block_index(docs, window))), **counts)
+def _blocks(docs: DataFrame, window: int) -> tuple[DataFrame, dict[str, int]]:
+    """The `_triaged` blocks as a table, and the number of those that need their text, by kind."""
+    if window < 1:
+        raise ValueError("window must be positive")
+    blocks = materialize_alone(docs.sparkSession, lambda: _triaged(materialize(_block_index(docs, window))))
+    return blocks, dict(blocks.where("kind != 'copy'").groupBy("kind").count().collect())
+
+
+def _spans(docs: DataFrame, blocks: DataFrame, counts: dict[str, int], window: int) -> DataFrame:
     factors = blocks.where("kind = 'copy'").selectExpr("doc_id", "bigint(start)", "bigint(start + length) AS end")
     for kind, factor in (("contested", _parsed_factors), ("crowded", _window_factors)):
-        if counts[kind]:
+        if kind in counts:
             factors = factors.union(factor(_with_texts(blocks.where(f"kind = '{kind}'"), counts[kind], docs), window))
     return _merged(factors)
 
@@ -187,9 +194,8 @@ def duplicate_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts have no spans. Rows without an id are left out, rows that share one count once, with the
     greatest text, and other columns are ignored.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
-    return materialize_alone(docs.sparkSession, lambda: _spans(one_row_per_id(id_and_text(docs)), window))
+    texts = one_row_per_id(id_and_text(docs))
+    return materialize_alone(docs.sparkSession, lambda: _spans(texts, *_blocks(texts, window), window))
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -206,14 +212,27 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pc.if_else(texts.is_valid(), kept, None), words.counts], ["text", "n_words"])
 
 
-def _rewritten(docs: DataFrame, window: int) -> DataFrame:
-    """Per document `doc_id`, its `text` without the spans, `n_words`, `n_removed`, and its other columns as `rest`."""
-    spans = duplicate_spans(docs, window)
-    listed = spans.groupBy("doc_id").agg(
+def _listed(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(
         F.expr("sort_array(collect_list(struct(start, end))) AS spans"), F.expr("sum(end - start) AS n_removed")
     )
-    rows = one_row_per_id(docs).selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS rest")
-    joined = for_python_tasks(rows, "doc_id").join(broadcast_if_small(listed, spans.count()), "doc_id", "left")
+
+
+def _with_spans(rows: DataFrame, window: int) -> DataFrame:
+    """Add to each row its sorted `spans` and their `n_removed` words, both null if it has none."""
+    texts = id_and_text(rows)
+    blocks, counts = _blocks(texts, window)
+    spans = _spans(texts, blocks, counts, window)
+    if all(map(fits_broadcast, counts.values())):
+        spans, count = materialize_counted(spans)
+        return for_python_tasks(rows, "doc_id").join(broadcast_if_small(_listed(spans), count), "doc_id", "left")
+    # Spark reuses a shuffle only within one plan and for the same columns, so the other columns travel apart.
+    return texts.join(rows.drop("text").join(_listed(spans), "doc_id", "left"), "doc_id", "left")
+
+
+def _rewritten(docs: DataFrame, window: int) -> DataFrame:
+    """Per document `doc_id`, its `text` without the spans, `n_words`, `n_removed`, and its other columns as `rest`."""
+    joined = _with_spans(one_row_per_id(docs).selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS rest"), window)
     cut_out = F.arrow_udf(lambda texts, lists: by_chunks(_cut_out, texts, lists), "text string, n_words long")
     # Otherwise a filter on the result would cut every text a second time.
     cut = joined.withColumn("cut", cut_out.asNondeterministic()("text", "spans"))
