@@ -4,24 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm.words import BATCH_BYTES
-from kindred.plans.joins import broadcast_if_small
+from kindred.plans.joins import broadcast_if_small, fits_broadcast
 from kindred.plans.partitioning import spread_few_files
 from kindred.plans.scratch import materialize_counted
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def _preferred_rows(docs: DataFrame, prefer: str) -> DataFrame:
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    preferred = F.max_by("row", F.struct(F.col("row")[prefer], F.col("row").cast("string")))
+    return rows.groupBy("doc_id").agg(preferred.alias("row")).select("row.*")
+
+
 def one_row_per_id(docs: DataFrame, prefer: str = "text") -> DataFrame:
     """Leave out rows without a `doc_id`; of rows that share one, keep that with the greatest `prefer`.
 
-    Only the ids are shuffled unless some id does repeat.
+    While few ids repeat, only their rows are shuffled whole.
     """
     named = docs.where("doc_id IS NOT NULL")
-    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
         return named
-    rows = named.select("doc_id", F.struct("*").alias("row"))
-    preferred = F.max_by("row", F.struct(F.col("row")[prefer], F.col("row").cast("string")))
-    return rows.groupBy("doc_id").agg(preferred.alias("row")).select("row.*")
+    repeated, count = materialize_counted(repeated)
+    if not fits_broadcast(count):
+        return _preferred_rows(named, prefer)
+    same_id = named["doc_id"] == repeated["doc_id"]
+    single, rivals = (named.join(F.broadcast(repeated), same_id, how) for how in ("left_anti", "left_semi"))
+    return single.union(_preferred_rows(rivals, prefer))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
