@@ -16,11 +16,11 @@ from kindred.operators.distinct_sets import DistinctSets, at_least, expand, scor
 from kindred.operators.exact_join import exact_set_matches
 from kindred.operators.lsh_join import index_entries
 from kindred.plans import pruning
-from kindred.plans.joins import attach, fetch, probe_join
+from kindred.plans.joins import attach, fetch, fits_broadcast, probe_join, screened
 from kindred.plans.partitioning import sort_costly, spread
 from kindred.plans.pruning import is_any_of, pruned
 from kindred.plans.ranking import rank_within, top_per_group
-from kindred.plans.scratch import materialize_counted
+from kindred.plans.scratch import materialize, materialize_counted
 from kindred.settings import DEFAULT_BANDING, THRESHOLD, Banding
 
 _BUCKET = ["band_id", "bucket_hash"]
@@ -42,6 +42,9 @@ def probe_index(queries: DistinctSets, index: DataFrame, banding: Banding = DEFA
     probes = index_entries(queries.sets.withColumnRenamed("set_id", "pid"), banding).withColumnRenamed("pid", "set_a")
     count = queries.list_count * banding.bands
     entries = pruned(index, probes.select(_BUCKET), count).withColumnRenamed("pid", "pid_b")
+    if not fits_broadcast(count):
+        probes = materialize(probes)
+        entries = screened(entries, probes.select(_BUCKET), count)
     return probe_join(probes, entries, _BUCKET, count).select("set_a", "pid_b", "band_id")
 
 

@@ -21,6 +21,12 @@ BROADCAST_BYTES = 32 << 20
 # A key with more rows than this is cut into blocks.
 BLOCK_ROWS = 500
 
+# A row of a Bloom filter has so many 64-bit words. With its usual number of keys it lets about one
+# stranger in 30,000 through, and with the most, one in three.
+_BLOOM_WORDS = 8
+_USUAL_BLOOM_KEYS = 16
+_MOST_BLOOM_KEYS = 128
+
 
 def fits_broadcast(rows: int, content_bytes: int | None = None) -> bool:
     """Whether so many rows, with so many bytes in their strings and lists, may be broadcast."""
@@ -44,13 +50,34 @@ def attach_both(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner"
     return pairs
 
 
+def screened(table: DataFrame, wanted: DataFrame, most_wanted: int) -> DataFrame:
+    """Drop, without a shuffle, most rows of `table` that equal none of the at most `most_wanted` keys in `wanted`.
+
+    Use it before joining a huge table with a side that is too large to broadcast. Only a split-block
+    Bloom filter of that side travels (Putze, Sanders and Singler, WEA 2007), and it stays within the
+    broadcast limits. No wanted row is ever dropped; if the keys would overfill the filter, all rows stay.
+    """
+    blocks = min(most_wanted // _USUAL_BLOOM_KEYS + 1, BROADCAST_ROWS, BROADCAST_BYTES // (8 * _BLOOM_WORDS))
+    if most_wanted >= blocks * _MOST_BLOOM_KEYS:
+        return table
+    # Equal numbers of different widths have different hashes, so both sides use the table's types.
+    key = ", ".join(f"try_cast({name} AS {dict(table.dtypes)[name]})" for name in wanted.columns)
+    block, hashed = f"pmod(xxhash64(0, {key}), {blocks})", f"xxhash64({key})"
+    bits = {f"bloom_{at}": f"shiftleft(1L, int(shiftright({hashed}, {6 * at}) & 63))" for at in range(_BLOOM_WORDS)}
+    bloom = wanted.groupBy(F.expr(f"{block} AS bloom_block"))
+    bloom = bloom.agg(*(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()))
+    passes = " AND ".join([f"bloom_block = {block}", *(f"({word} & {bit}) != 0" for word, bit in bits.items())])
+    # A semi-join would be pushed below the expressions that compute the keys, and repeat them for every word.
+    return table.join(F.broadcast(bloom), F.expr(passes)).drop(*bloom.columns)
+
+
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows of `table` whose `key` is not in `wanted`, if that takes no shuffle; else keep all.
+    """Drop the rows of `table` whose `key` is not in `wanted`, as far as that takes no shuffle.
 
     Use it before costly work on a table of which only some rows are fetched afterwards.
     """
-    if wanted.count() > BROADCAST_ROWS:
-        return table
+    if (count := wanted.count()) > BROADCAST_ROWS:
+        return screened(table, wanted.select(key), count)
     return table.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
 
@@ -131,18 +158,18 @@ def fetch(
 ) -> DataFrame:
     """Join wide tables, each unique in the key that it is listed under, to at most `row_count` narrow rows.
 
-    Few rows are broadcast as a filter, so that the rest of a table is not shuffled. Among many rows
-    the crowded keys are salted. `strategy` is the hint for the joins themselves.
+    Few rows are broadcast as a filter, so that the rest of a table is not shuffled. For many rows the
+    tables are `screened`, and the crowded keys are salted. `strategy` is the hint for the joins themselves.
     """
-    wanted = rows.selectExpr(f"explode(array({', '.join(tables)})) AS wanted")
-    if len(tables) * row_count <= BROADCAST_ROWS:
+    wanted, most_wanted = rows.selectExpr(f"explode(array({', '.join(tables)})) AS wanted"), len(tables) * row_count
+    if most_wanted <= BROADCAST_ROWS:
         for key, table in tables.items():
             rows = rows.join(table.join(F.broadcast(wanted.toDF(key)), key, "left_semi").hint(strategy), key, how)
         return rows
 
     crowded, salt = _crowded_keys(wanted, "wanted"), ", ".join(rows.columns)
     for key, table in tables.items():
-        rows = _join_in_pieces(rows, table, key, crowded, salt, how, strategy)
+        rows = _join_in_pieces(rows, screened(table, wanted.toDF(key), most_wanted), key, crowded, salt, how, strategy)
     return rows
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.catalog import _catalogued
 from kindred.plans import scratch
-from kindred.plans.joins import fetch, pairs_sharing_key, probe_join, salted_join, with_group_totals
+from kindred.plans.joins import fetch, pairs_sharing_key, probe_join, salted_join, screened, with_group_totals
 from kindred.plans.ranking import rank_within, top_rows
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -56,6 +56,23 @@ def test_fetching_for_many_rows_salts_the_crowded_key(spark, skewed, tight_limit
     assert_same_rows(fetch(skewed, 300, {"key": table}, "left"), rows_of(skewed.join(table, "key", "left")))
 
 
+def test_a_screen_keeps_every_wanted_row_and_hardly_any_other(spark):
+    table = spark.range(100_000, numPartitions=3).selectExpr("id", "id % 16 AS band", "md5(string(id)) AS bucket")
+    placed = table.selectExpr("*", "spark_partition_id() AS home")
+    wanted = table.where("id % 20 = 0").selectExpr("int(band) AS band", "bucket").union(spark.sql("SELECT null, null"))
+    kept = rows_of(screened(placed, wanted, 5001).selectExpr("id", "home = spark_partition_id()"))
+    assert set(kept) >= {(wanted_id, True) for wanted_id in range(0, 100_000, 20)}
+    assert len(kept) < 5050
+    assert screened(table, wanted.limit(0), 0).isEmpty()
+
+
+def test_a_screen_stays_within_the_broadcast_limit_or_is_left_out(spark, tight_limits):
+    table = spark.range(10_000)
+    kept = {key for (key,) in rows_of(screened(table, spark.range(700), 700))}
+    assert kept >= set(range(700)) and 1500 < len(kept) < 5000
+    assert screened(table, spark.range(800), 800) is table
+
+
 def test_a_salted_join_shares_out_a_crowded_key_and_null_keys(spark, tight_limits):
     table = spark.range(5).selectExpr("id AS key", "-id AS value")
     for key in ("0L", "bigint(null)"):
