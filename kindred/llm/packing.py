@@ -97,11 +97,13 @@ def assemble_sequences(pieces: DataFrame, tokenised: DataFrame, pad_id: int) ->
     """Fill the sequences that `pack` planned with the `ids` of the documents, as `read_shards` gives them.
 
     Each row has a `sequence_id`, its `ids`, padded to its capacity, and the `doc_ids` and `offsets` of its
-    pieces, from which a trainer can mask attention between documents.
+    pieces, from which a trainer can mask attention between documents. As in `pack`, the longest of the
+    rows that share an id stands for them all.
     """
+    longest = one_row_per_id(tokenised.selectExpr("doc_id", "ids", "array_size(ids) AS n_tokens"), prefer="n_tokens")
     planned = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(pieces.columns)).alias("pieces"))
     cut = "transform(pieces, piece -> struct(piece, slice(ids, int(piece.token_start) + 1, int(piece.n_tokens))))"
-    parts = tokenised.select("doc_id", "ids").join(planned, "doc_id").selectExpr(f"inline({cut}) AS (piece, ids)")
+    parts = longest.join(planned, "doc_id").selectExpr(f"inline({cut}) AS (piece, ids)")
     in_order = F.expr("sort_array(collect_list(struct(piece.offset, piece.doc_id, ids))) AS parts")
     sequences = parts.groupBy("piece.sequence_id", "piece.capacity").agg(in_order, F.expr("sum(size(ids)) AS fill"))
     padded = f"flatten(parts.ids) || array_repeat({int(pad_id)}, int(capacity - fill)) AS ids"

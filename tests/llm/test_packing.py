@@ -71,3 +71,10 @@ def test_no_documents_and_no_lengths(spark):
     assert pack(sized(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least one"):
         pack(sized(spark, []), {})
+
+
+def test_repeated_and_null_rows_are_assembled_as_they_were_packed(spark):
+    rows = [(1, [5, 6, 7]), (1, [5, 6, 7]), (2, [9]), (2, [3, 4]), (3, None), (4, []), (None, [8])]
+    tokenised = spark.createDataFrame(rows, "doc_id long, ids array<int>").selectExpr("*", "size(ids) AS n_tokens")
+    sequences = assemble_sequences(pack(tokenised, {8: 1.0}), tokenised, pad_id=0)
+    assert sequences.drop("sequence_id").collect() == [([5, 6, 7, 3, 4, 0, 0, 0], [1, 2], [0, 3])]
