@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 
 from kindred.llm.documents import id_and_text, one_row_per_id, without
 from kindred.plans.joins import fits_broadcast, salted_join
-from kindred.plans.partitioning import spread_few_files
+from kindred.plans.partitioning import spread, spread_few_files
 from kindred.plans.scratch import materialize_measured
 
 # A token is a run of letters, or a number with its separators. Everything else only parts tokens.
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++){0,6}"
 
+# Numbers that are spelled as one word.
+NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
+""".split()
+
 # Words that are units where they follow a number. Each may take a plural s.
 UNITS = """
     mm cm m km meter metre kilometer kilometre centimeter centimetre inch inches foot feet ft yard mile
@@ -38,7 +44,7 @@ OPENERS = """
 # Patterns over tokens that each have a space in front, in order of use. Placeholders sort before all letters.
 _NUMBER, _UNIT, _NAME = "#", "%", "@"
 _PLACEHOLDERS = [
-    (r" \p{N}[^ ]*+", f" {_NUMBER}"),
+    (rf" (?:\p{{N}}[^ ]*+|(?i:{'|'.join(NUMBER_WORDS)})(?![^ ]))", f" {_NUMBER}"),
     (f"{_NUMBER} (?i:(?:{'|'.join(UNITS)})s?)(?![^ ])", f"{_NUMBER} {_UNIT}"),
     (rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?![^ ]))[^ ]++", f" {_NAME}"),
 ]
@@ -91,19 +97,37 @@ def _windows(templated: DataFrame, width: Column, min_literals: int) -> DataFram
     )
 
 
+def _spellings(items: DataFrame) -> DataFrame:
+    """Each item's `text` as it is, in lower and title case, and with its first letter in either case.
+
+    Names are told by their capitals, so each of these copies may have a template of its own. Added
+    capitals make plain words look like names; such a `spelling` has `fixed_names`, which no other may replace.
+    """
+    first, rest = (F.regexp_extract("text", r"(?s)^(\P{L}*+\p{L}?)(.*)", part) for part in (1, 2))
+    by_fixed_names = {
+        False: [F.col("text"), F.lower("text"), F.concat(F.lower(first), rest)],
+        True: [F.initcap("text"), F.concat(F.upper(first), rest)],
+    }
+    spellings = [
+        F.struct(F.struct("item", F.lit(fixed).alias("fixed_names")).alias("spelling"), text.alias("text"))
+        for fixed, texts in by_fixed_names.items()
+        for text in texts
+    ]
+    return items.select(F.inline(F.array(spellings)))
+
+
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of the distinct benchmark texts. An `item` is the smallest id of a text, and the text's hash."""
     items = benchmark.groupBy("text").agg(F.expr("struct(min(bigint(item_id)) AS id, xxhash64(text)) AS item"))
-    # Names are told by their capitals, so a copy in another case has another template.
-    spelled = items.selectExpr("item", "explode(array(text, lower(text), initcap(text))) AS text")
-    templated = templates(spelled, "item").selectExpr("*", "size(template) - 1 AS item_tokens")
+    templated = templates(_spellings(spread(items, "item")), "spelling")
+    templated = templated.selectExpr("*", "size(template) - 1 AS item_tokens")
     windows = _windows(templated, F.least("item_tokens", F.lit(matching.window)), matching.min_literals)
     slots = "transform(sequence(place, place + width - 1), at -> struct(at, template[at] AS kind, values[at] AS old))"
     return (
         windows.where(f"width >= {matching.min_literals}")
         .withColumn("item_slots", F.expr(f"filter({slots}, slot -> slot.old != '')"))
-        .selectExpr("key", "item", "item_tokens", "width", "place AS item_place", "item_slots")
-        .distinct()
+        .groupBy("key", "spelling.item", "item_tokens", "width", F.col("place").alias("item_place"), "item_slots")
+        .agg(F.every("spelling.fixed_names").alias("fixed_names"))
     )
 
 
@@ -130,7 +154,7 @@ def _consistent_places(matches: DataFrame, min_consistency: float) -> DataFrame:
         "*",
         "sequence(item_place, item_place + width - 1) AS places",
         "zip_with(item_slots, slots, (slot, new) -> struct(slot.at, slot.kind, slot.old, new)) AS bindings",
-    )
+    ).where(f"NOT fixed_names OR forall(bindings, slot -> slot.kind != '{_NAME}' OR slot.old = slot.new)")
     alignments = bound.groupBy("doc_id", "item", "item_tokens", F.expr("place - item_place")).agg(
         F.expr("flatten(collect_set(places)) AS all_places"),
         F.expr("flatten(collect_set(if(item_slots.old = slots, places, null))) AS verbatim_places"),

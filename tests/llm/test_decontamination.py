@@ -66,3 +66,17 @@ def test_clean_documents_stay_with_their_columns(spark):
     assert sorted(drop_contaminated(docs, benchmark(spark, ITEMS)).collect()) == docs.collect()[1:]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 3
     assert contamination_report(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
+
+
+def test_numbers_may_be_spelled_out(spark):
+    spelled = QUESTION.format("Maria", "Li", "Maria", "Twelve", "seven", "miles", "Li")
+    for item, passage in ((ORIGINAL, spelled), (spelled, ORIGINAL)):
+        leaks = find_leaks(documents(spark, [embedded(1, passage)]), benchmark(spark, [(1, item)]))
+        assert leaks.collect() == [(1, 1, 30, 1.0, 8)]
+
+
+def test_a_short_item_is_found_whether_or_not_it_opens_a_sentence(spark):
+    items = [(1, "name the largest known prime"), (2, '"List the rivers that cross Peru"')]
+    passages = ["Name the largest known prime", "now list the rivers that cross Peru", "Forget the largest known prime"]
+    docs = documents(spark, [embedded(doc_id, passage) for doc_id, passage in enumerate(passages, 1)])
+    assert sorted(find_leaks(docs, benchmark(spark, items)).collect()) == [(1, 1, 5, 1.0, 0), (2, 2, 6, 1.0, 0)]
