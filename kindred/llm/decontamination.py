@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.documents import id_and_text, one_row_per_id, without
-from kindred.plans.joins import fits_broadcast, salted_join
+from kindred.plans.joins import fits_broadcast, salted_join, screened
 from kindred.plans.partitioning import spread, spread_few_files
-from kindred.plans.scratch import materialize_measured
+from kindred.plans.scratch import materialize, materialize_measured
 
 # A token is a run of letters, or a number with its separators. Everything else only parts tokens.
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++){0,6}"
@@ -132,7 +132,10 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _window_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Join all windows of the documents with those of the benchmark, which is broadcast if it is small enough."""
+    """Join all windows of the documents with those of the benchmark, in one pass over the texts.
+
+    A small benchmark is broadcast. A larger one screens the windows, so that only likely matches are shuffled.
+    """
     index, size = materialize_measured(
         _item_windows(benchmark, matching), rows="count(*)", content_bytes="sum(octet_length(string(item_slots)))"
     )
@@ -141,7 +144,8 @@ def _window_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -
     windows = _windows(templated, F.explode(F.lit(widths)), matching.min_literals)["doc_id", "place", "slots", "key"]
     if fits_broadcast(**size):
         return windows.join(F.broadcast(index), "key")
-    return salted_join(windows, index, "key", "doc_id, place")
+    likely = materialize(screened(windows, index.select("key"), size["rows"]))
+    return salted_join(likely, index, "key", "doc_id, place")
 
 
 def _consistent_places(matches: DataFrame, min_consistency: float) -> DataFrame:
