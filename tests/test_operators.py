@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kindred.learning import continuation
 from kindred.operators import long_tables, nearest, neighbours
 from kindred.operators.clustering import connected_clusters
-from kindred.operators.communities import agglomerate
+from kindred.operators.communities import agglomerate, families_and_communities
 from kindred.operators.components import connected_components
 from kindred.operators.diagnostics import most_shared_entries
 from kindred.operators.distinct_sets import DistinctSets, eligible
@@ -157,6 +157,21 @@ def test_communities_merge_until_they_are_settled_and_broad_enough(spark, monkey
         agglomerate(graph)
 
 
+def test_communities_are_built_on_the_exact_nearest_neighbours(spark, monkeypatch):
+    rng, graphs = random.Random(5), []
+    sets = {pid: set(rng.sample(run_of("track", 0, 150), rng.randint(15, 25))) for pid in range(200)}
+
+    def recorded(graph, least_share):
+        graphs.append(graph)
+        return agglomerate(graph, least_share)
+
+    monkeypatch.setattr("kindred.operators.communities.agglomerate", recorded)
+    members = families_and_communities(corpus_of(spark, {pid: sorted(items) for pid, items in sets.items()}), k=10)
+    assert_same_rows(members["pid", "family"], [(pid, pid) for pid in sets])
+    closest = {a: best_first((b, jaccard(sets[a], sets[b])) for b in sets if b != a)[:10] for a in sets}
+    assert_same_rows(graphs[0]["set_a", "set_b", "jaccard"], [(a, *hit) for a in sets for hit in closest[a]])
+
+
 def test_any_single_track_can_be_the_evidence_for_a_recommendation(spark, tmp_path):
     own = run_of("own", 0, 30)
     last_by_hash = spark.createDataFrame(zip(own), "track string").orderBy(F.xxhash64("track").desc()).first().track
