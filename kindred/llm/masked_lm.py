@@ -5,7 +5,7 @@ is the sum of these conditional log-probabilities. Text that is unlike the corpu
 
 The network predicts frequent words directly. For any other word it predicts the word's shape, which
 is made of its capitalisation and ending, and the corpus counts say how likely the word is among
-those of its shape. Counts and training cover every document. The tasks train copies of the network
+those of its shape. Counts and training cover every word. The tasks train copies of the network
 on their own documents, and the copies are averaged after every stretch.
 """
 
@@ -32,10 +32,6 @@ _SHAPES = 256
 # Text whose words a task mixes for training.
 _TRAIN_BYTES = 3 << 20
 
-# An epoch over fewer words than this is too short to learn from, so its texts are masked several times over.
-_EPOCH_WORDS = 8_000_000
-_MOST_MASKINGS = 12
-
 _TRAIN_BATCH = 1024
 _SCORE_BATCH = 4096
 
@@ -146,7 +142,7 @@ class MaskedModel:
 
 
 def _train_stretch(
-    texts: DataFrame, lexicon: Broadcast, network: WindowNetwork, mask_rate: float, rate: float, seed: int
+    texts: DataFrame, lexicon: Broadcast, network: WindowNetwork, rate: float, seed: int
 ) -> WindowNetwork:
     """Train a copy of the network in every task, and average the copies by their numbers of steps."""
     architecture, start = network.architecture, network.weights
@@ -155,11 +151,9 @@ def _train_stretch(
         copy, steps = WindowNetwork(architecture, start.copy()), 0
         optimiser, random = Adam(copy.weights, rate), np.random.default_rng([seed, TaskContext.get().partitionId()])
         words = Lexicon(**lexicon.value)
-        maskings = int(np.clip(_EPOCH_WORDS / (words.shape_counts.sum() + 1), 1, _MOST_MASKINGS))
         for chunk in text_chunks(batches, _TRAIN_BYTES):
             tokens = _Tokens(chunk["text"], words, architecture)
-            masked = random.permutation(np.nonzero(random.random((maskings, len(tokens.targets))) < mask_rate)[1])
-            for some, windows in tokens.batches(masked, _TRAIN_BATCH):
+            for some, windows in tokens.batches(random.permutation(len(tokens.targets)), _TRAIN_BATCH):
                 optimiser.step(copy.gradient(windows, tokens.targets[some]))
                 steps += 1
         if steps:
@@ -175,12 +169,11 @@ def train_masked_model(
     docs: DataFrame,
     architecture: Architecture = Architecture(),
     max_words: int = 1 << 18,
-    mask_rate: float = 0.15,
     epochs: int = 1,
     stretches: int = 3,
     learning_rate: float = 0.02,
 ) -> MaskedModel:
-    """Train on every whole `text`, hiding a random share `mask_rate` of its words in each epoch.
+    """Train on every whole `text`, hiding each of its words once in each epoch, whatever the size of the corpus.
 
     An epoch is dealt into `stretches`, after each of which the tasks' networks are averaged, so the
     weights depend on how the input is partitioned. A corpus without words gives a uniform model.
@@ -194,7 +187,7 @@ def train_masked_model(
     for step in range(epochs * stretches):
         stretch = texts.where(f"pmod(xxhash64(text), {stretches}) = {step % stretches}")
         rate = learning_rate * (1 - step / (epochs * stretches))
-        network = _train_stretch(stretch, shared, network, mask_rate, rate, step)
+        network = _train_stretch(stretch, shared, network, rate, step)
     return MaskedModel(lexicon, rare_words, architecture, network.weights)
 
 

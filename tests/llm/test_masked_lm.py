@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from kindred.llm.masked_lm import count_words, pseudo_likelihood, train_masked_model
 from kindred.llm.window_network import Architecture, WindowNetwork
@@ -57,6 +58,23 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
     assert natural < 1.5 < math.sqrt(12) < 24 < scrambled
 
 
+@pytest.mark.parametrize("texts", [6, 2100])
+def test_an_epoch_hides_every_word_once_at_any_size(spark, monkeypatch, texts):
+    small = Architecture(reach=1, inputs=280, embedding=2, hidden=3, groups=10, group_size=28)
+    hidden = spark.sparkContext.accumulator(np.zeros(small.outputs), AddingAccumulatorParam(0))
+
+    class CountingNetwork(WindowNetwork):
+        def gradient(self, windows, targets):
+            hidden.add(np.bincount(targets, minlength=small.outputs))
+            return super().gradient(windows, targets)
+
+    monkeypatch.setattr("kindred.llm.masked_lm.WindowNetwork", CountingNetwork)
+    corpus = spark.range(texts).selectExpr(f"repeat('{paired(0, 100)} ', 10) || repeat(' ', id % 50) AS text")
+    trained = train_masked_model(corpus, small)
+    assert hidden.value.sum() == 2000 * texts
+    assert hidden.value.tolist() == trained.lexicon.symbol_counts(small.outputs).tolist()
+
+
 @pytest.mark.parametrize("max_words", [1000, 30])
 def test_an_untrained_network_scores_by_the_counts_of_all_words(spark, max_words):
     texts = [prose(seed, 3000) + f" rare{seed}" for seed in range(30)]
