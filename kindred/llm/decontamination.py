@@ -10,7 +10,7 @@ Everything is a built-in expression. No text is shuffled, only hashes and slot v
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.documents import id_and_text, one_row_per_id, without
@@ -55,7 +55,8 @@ class Matching:
     """When a document holds an item.
 
     Windows have `window` tokens, or all tokens of a shorter item. One with fewer than `min_literals`
-    plain words says too little as a template and must match with its values; an item with fewer tokens
+    plain words says too little as a template, so it must match with its values, or lie in a longer
+    stretch of matching template that has so many plain words. An item with fewer tokens
     than that would match by chance and is never found. Consistent windows must cover `min_tokens` of
     the item's tokens, or the share `min_coverage`. In a consistent alignment at least the share
     `min_consistency` of the slots raises no conflict.
@@ -85,15 +86,44 @@ def templates(texts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _windows(templated: DataFrame, width: Column, min_literals: int) -> DataFrame:
-    """Add one row per window: its `width`, the `place` of its first token, its `slots`' values and its hash `key`."""
-    places = "explode(if(size(template) > width, sequence(1, size(template) - width), null)) AS place"
-    fixed_values = f"if(width - size(slots) < {min_literals}, slots, null)"
+def _window_runs(templated: DataFrame, widths: str, matching: Matching) -> DataFrame:
+    """Add one row per run of windows: their `width`, and their `lowest` and `highest` place.
+
+    For each of the `widths`, an SQL array, one run spans the text. Where plain words are sparse, any
+    `min_literals` successive ones, from `first_plain` to `last_plain`, get a run over the slots around them.
+    """
+    window, literals = matching.window, matching.min_literals
+    plain = "array_append(filter(sequence(0, size(values) - 1), at -> values[at] = ''), size(values)) AS plain"
+    whole = f"""transform({widths}, width -> struct(
+        width, 1 AS lowest, size(template) - width AS highest, int(null) AS first_plain, int(null) AS last_plain))"""
+    sparse = f"filter(sequence(0, size(plain) - 1), n -> get(plain, n + {literals + 1}) - plain[n] > {window + 1})"
+    around = f"""transform({sparse}, n -> struct(
+        {window} AS width, plain[n] + 1 AS lowest, plain[n + {literals + 1}] - {window} AS highest,
+        plain[n + 1] AS first_plain, plain[n + {literals}] AS last_plain))"""
+    # For an inner generator Catalyst would add a filter on the runs, and compute the templates again in it.
+    return (
+        templated.selectExpr("*", plain)
+        .selectExpr(*templated.columns, f"concat({whole}, {around}) AS runs")
+        .selectExpr(*templated.columns, "inline_outer(runs)")
+    )
+
+
+def _windows(templated: DataFrame, widths: str, matching: Matching) -> DataFrame:
+    """Add one row per window and hash `key`: its `width`, the `place` of its first token and its `slots`' values.
+
+    A key stands for a `span` of tokens. A window with too few plain words has one key for itself with
+    its values, and one for each shortest stretch of the template around it that has enough of them.
+    """
+    places = "explode(if(lowest <= highest, sequence(lowest, highest), null)) AS place"
+    fixed_values = f"if(span = width AND width - size(slots) < {matching.min_literals}, slots, null)"
     return (
-        templated.withColumn("width", width)
+        _window_runs(templated, widths, matching)
         .selectExpr("*", places)
+        .selectExpr("*", "least(place, first_plain) AS start")
+        .selectExpr("*", "greatest(place + width, last_plain + 1) - start AS span")
+        .where("first_plain IS NULL OR span > width")
         .selectExpr("*", "array_remove(slice(values, place + 1, width), '') AS slots")
-        .selectExpr("*", f"xxhash64(slice(template, place + 1, width), {fixed_values}) AS key")
+        .selectExpr("*", f"xxhash64(slice(template, start + 1, span), place - start, {fixed_values}) AS key")
     )
 
 
@@ -121,13 +151,13 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.expr("struct(min(bigint(item_id)) AS id, xxhash64(text)) AS item"))
     templated = templates(_spellings(spread(items, "item")), "spelling")
     templated = templated.selectExpr("*", "size(template) - 1 AS item_tokens")
-    windows = _windows(templated, F.least("item_tokens", F.lit(matching.window)), matching.min_literals)
+    windows = _windows(templated, f"array(least(item_tokens, {matching.window}))", matching)
     slots = "transform(sequence(place, place + width - 1), at -> struct(at, template[at] AS kind, values[at] AS old))"
     return (
         windows.where(f"width >= {matching.min_literals}")
         .withColumn("item_slots", F.expr(f"filter({slots}, slot -> slot.old != '')"))
         .groupBy("key", "spelling.item", "item_tokens", "width", F.col("place").alias("item_place"), "item_slots")
-        .agg(F.every("spelling.fixed_names").alias("fixed_names"))
+        .agg(F.every("spelling.fixed_names").alias("fixed_names"), F.max("span").alias("span"))
     )
 
 
@@ -139,9 +169,11 @@ def _window_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -
     index, size = materialize_measured(
         _item_windows(benchmark, matching), rows="count(*)", content_bytes="sum(octet_length(string(item_slots)))"
     )
-    widths = [row.width for row in index.select("width").distinct().collect()] or [matching.window]
+    longest = dict(index.groupBy("width").max("span").collect()) or {matching.window: matching.window}
     templated = templates(spread_few_files(docs, "doc_id"), "doc_id")
-    windows = _windows(templated, F.explode(F.lit(widths)), matching.min_literals)["doc_id", "place", "slots", "key"]
+    windows = _windows(templated, f"array({', '.join(map(str, longest))})", matching)
+    # A span longer than any of the benchmark's cannot match, so it is not hashed.
+    windows = windows.where(f"span <= {max(longest.values())}")["doc_id", "place", "slots", "key"]
     if fits_broadcast(**size):
         return windows.join(F.broadcast(index), "key")
     likely = materialize(screened(windows, index.select("key"), size["rows"]))

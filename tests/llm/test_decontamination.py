@@ -80,3 +80,24 @@ def test_a_short_item_is_found_whether_or_not_it_opens_a_sentence(spark):
     passages = ["Name the largest known prime", "now list the rivers that cross Peru", "Forget the largest known prime"]
     docs = documents(spark, [embedded(doc_id, passage) for doc_id, passage in enumerate(passages, 1)])
     assert sorted(find_leaks(docs, benchmark(spark, items)).collect()) == [(1, 1, 5, 1.0, 0), (2, 2, 6, 1.0, 0)]
+
+
+def test_items_dense_in_slots_are_found_by_their_whole_template(spark, any_limits):
+    # Benchmark questions and their variants, made up for this test.
+    items = [
+        (1, "Tom walks 3 km, Ann walks 5 km and Bob walks 7 km. How far do they walk?"),
+        (2, "add 1 2 3 4 5 6 7 8 9 to 10 11 12 13 14 15 16 17 18 and 19 20 21 22 23 24 25 26 27 times 28 29"),
+        (3, "add 1 2 3 4 to 5 6 7 8 and 9 10 11 12"),
+    ]
+    cases = {
+        "Eve walks 4 miles, Li walks 6 miles and Omar walks 9 miles. How far do they walk?": (1, 18, 1.0, 9),
+        "Eve walks 4 miles, Eve walks 6 feet and Eve walks 9 yards. How far do they walk?": None,
+        "Eve swims 4 miles, Li rides 6 miles and Omar walks 9 miles. How far do they walk?": None,
+        " ".join(f"{word}00" if word.isdigit() else word for word in items[1][1].split()): (2, 33, 1.0, 29),
+        "add 21 22 23 24 to 25 26 27 28 and 29 30 31 32": None,
+        items[2][1]: (3, 15, 1.0, 0),
+        " ".join(map(str, range(100, 50_000))): None,
+    }
+    docs = documents(spark, [embedded(doc_id, passage) for doc_id, passage in enumerate(cases)])
+    leaks = find_leaks(docs, benchmark(spark, items))
+    assert sorted(leaks.collect()) == [(doc_id, *leak) for doc_id, leak in enumerate(cases.values()) if leak]
