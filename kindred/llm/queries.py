@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kindred.llm.decontamination import contamination_report
 from kindred.llm.documents import for_python_tasks, id_and_text
+from kindred.llm.fill_in_middle import fill_in_middle, restored_text
+from kindred.llm.html_extraction import extract_main_text, self_labelled, train_extractor
 from kindred.llm.jaccard_join import similarity_classes
 from kindred.llm.masked_lm import pseudo_likelihood, train_masked_model
 from kindred.llm.packing import pack
@@ -110,6 +112,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_texts(read_table(spark, data_dir, "documents"))
 
 
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of its output and of the text rebuilt from that."""
+    infilled = fill_in_middle(read_table(spark, data_dir, "documents"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored_text("output", "form"), 256)}
+    return infilled.withColumns(digests).drop("output")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length, by a model that is trained on layouts of the pages' own words."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_extractor(self_labelled(pages)))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 # What `repeated_passages` returns, stated window by window in DuckDB's SQL.
 REPEATED_PASSAGES_SQL = r"""
 WITH worded AS (
@@ -128,3 +144,25 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+# What `infilled_documents` returns, in DuckDB's SQL.
+INFILLED_DOCUMENTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        list_transform([1, 9, 17, 25], lambda start: ('0x' || substr(sha256('1:' || doc_id), start, 8))::BIGINT) AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        '<P>' || left(whole, a) AS prefix, '<S>' || substr(whole, b + 1) AS suffix,
+        '<M>' || substr(whole, a + 1, b - a) AS middle,
+        CASE WHEN doc_id IS NULL OR n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, CASE WHEN form != 'plain' THEN a END AS prefix_chars,
+    CASE WHEN form != 'plain' THEN b - a END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle WHEN 'spm' THEN suffix || prefix || middle
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
