@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kindred.learning import continuation
-from kindred.operators import long_tables, nearest, neighbours
+from kindred.operators import holders, long_tables, nearest, neighbours
 from kindred.operators.clustering import connected_clusters
 from kindred.operators.communities import agglomerate, families_and_communities
 from kindred.operators.components import connected_components
@@ -119,7 +119,7 @@ def test_more_common_tracks_than_tasks_may_know_still_come_last(spark, tight_lim
 
 def test_a_nearest_search_follows_none_of_many_common_tracks(spark, monkeypatch):
     corpus = DistinctSets.of(with_many_hits(spark, 6000, hits=600, alike=6))
-    meetings = rows_passed_to(monkeypatch, nearest, "may_overlap")
+    meetings = rows_passed_to(monkeypatch, holders, "may_overlap")
     found = nearest.nearest_sets(corpus.restricted_to(spark.range(60).toDF("pid")), corpus, k=6)
     assert_same_rows(found["set_a", "set_b"], [(a, a // 6 * 6 + n) for a in range(60) for n in range(6)])
     assert meetings[0] <= 60 * 6 * 24
