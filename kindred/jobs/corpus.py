@@ -10,19 +10,23 @@ from kindred.plans.partitioning import spread_few_files
 from kindred.plans.scratch import materialize, write_table
 from kindred.settings import THRESHOLD
 from kindred.sources.corpus import check_lines, last_versions, write_corpus
+from kindred.sources.shards import Layout
 from kindred.sources.slices import flatten_slices, only_slices, parse_slices
 from kindred.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# A playlist takes a few kilobytes, so a shard has some tens of megabytes.
+CORPUS_LAYOUT = Layout(("pid",), shard_rows=25_000, group_rows=32)
+
 
 def corpus_table(spark: SparkSession, path: str) -> VersionedTable:
     """A stored corpus that takes updates; `update_id` names the one that a playlist's content came from.
 
-    It is sorted by pid, so a search reads only the pages of its candidates.
+    It is bucketed by pid, so a search fetches any number of candidates without moving another playlist.
     """
     schema = "pid bigint, name string, tracks array<string>, update_id bigint"
-    return VersionedTable(spark, path, schema, key=["pid"], order=["pid"])
+    return VersionedTable(spark, path, schema, key=["pid"], layout=CORPUS_LAYOUT)
 
 
 def flatten_documents(documents: DataFrame, rejected_path: str) -> DataFrame:

@@ -1,29 +1,68 @@
-"""Turning a few wanted keys into a filter that a scan can use to skip files and pages.
+"""Reading no more of a table than some wanted keys need.
 
-Parquet checks a long `IN` list only against its smallest and largest value, so the keys are spelled
-out one by one.
+A table that is stored by key looks them up itself. For any other, a few keys become a filter that the
+scan can use to skip files and pages. Parquet checks a long `IN` list only against its smallest and
+largest value, so the keys are spelled out one by one.
 """
 
 from collections.abc import Iterable, Sequence
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-# The most keys that become a filter. More would touch most pages, and are joined instead.
+from kindred.plans.joins import fits_broadcast, screened
+
+# The most keys that become a filter. Every row that is read is compared with each of them.
 FILTER_KEYS = 256
 
+Key = Sequence[int | str]
+
+
+class Keyed(Protocol):
+    """A table that is stored for lookups by its key."""
+
+    spark: SparkSession
+
+    def read(self) -> DataFrame:
+        """All rows."""
+
+    def lookup(self, wanted: DataFrame, most_wanted: int) -> DataFrame:
+        """The rows whose key is among the at most `most_wanted` rows of `wanted`."""
+
+
+Table = DataFrame | Keyed
+
 
 def _literal(value: int | str) -> str:
     return f"{value}L" if isinstance(value, int) else f"string(X'{value.encode().hex()}')"
 
 
-def is_any_of(columns: Sequence[str], keys: Iterable[Sequence[int | str]]) -> str:
+def is_any_of(columns: Sequence[str], keys: Iterable[Key]) -> str:
     """SQL for whether the columns hold one of the keys."""
     terms = (" AND ".join(f"{name} = {_literal(value)}" for name, value in zip(columns, key)) for key in keys)
     return " OR ".join(terms) or "false"
 
 
-def pruned(table: DataFrame, wanted: DataFrame, most_wanted: int) -> DataFrame:
-    """Filter `table` by the at most `most_wanted` keys in `wanted`, if they are few; else keep all rows."""
-    if most_wanted > FILTER_KEYS:
-        return table
-    return table.where(is_any_of(wanted.columns, sorted(set(wanted.dropna().collect()))))
+def all_rows(table: Table) -> DataFrame:
+    """The whole table."""
+    return table if isinstance(table, DataFrame) else table.read()
+
+
+def pruned(table: Table, wanted: DataFrame, most_wanted: int) -> DataFrame:
+    """The rows of `table` with one of the at most `most_wanted` keys in `wanted`, and perhaps others; none is shuffled.
+
+    A plain frame keeps all its rows if the keys are too many for a filter, yet few enough for a broadcast join.
+    """
+    if not isinstance(table, DataFrame):
+        return table.lookup(wanted, most_wanted)
+    if most_wanted <= FILTER_KEYS:
+        return table.where(is_any_of(wanted.columns, sorted(set(wanted.dropna().collect()))))
+    return table if fits_broadcast(most_wanted) else screened(table, wanted, most_wanted)
+
+
+def rows_with(table: Table, columns: Sequence[str], keys: Sequence[Key]) -> DataFrame:
+    """Exactly the rows of `table` whose columns hold one of a few keys."""
+    if isinstance(table, DataFrame):
+        return table.where(is_any_of(columns, keys))
+    rows = [", ".join(map(_literal, key)) for key in keys] or [", ".join(["null"] * len(columns))]
+    return table.lookup(table.spark.sql(f"VALUES ({'), ('.join(rows)}) AS wanted({', '.join(columns)})"), len(keys))

@@ -1,14 +1,23 @@
-"""The bucket index as a table in a SQL database, over JDBC."""
+"""The bucket index as a table in a SQL database, over JDBC.
 
-from contextlib import closing, suppress
+Tasks never write to the index itself, since one that is lost just after its commit runs again. They
+fill a staging table with rows that all differ, and one transaction inside the database moves the
+distinct ones over. A change thus arrives exactly once, and whole or not at all.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from kindred.plans import pruning
+from kindred.plans.scratch import materialize
 from kindred.session import runs_in_one_process
 from kindred.settings import DEFAULT_BANDING, Banding
-from kindred.sources.stored_index import INDEX_ORDER
+from kindred.sources.stored_index import BUCKET, INDEX_ORDER
 
 # The Spark setting that holds the JDBC address of the serving database.
 URL_SETTING = "spark.kindred.database.url"
@@ -30,7 +39,8 @@ class DatabaseIndex:
     """An index table behind a JDBC `url`, used by at most `connections` tasks at a time.
 
     The table does not record its `banding`. `options` go to Spark's JDBC source. A new table gets a
-    secondary index on band and hash, unless the option `createTableOptions` keys it in the database's own way.
+    secondary index on band and hash, unless the option `createTableOptions` keys it in the database's own
+    way. Changes and large lookups need the right to create and drop a staging table beside it.
     """
 
     spark: SparkSession
@@ -40,22 +50,47 @@ class DatabaseIndex:
     connections: int = 8
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def _options(self) -> dict[str, str]:
-        return {"url": self.url, "dbtable": self.table, "numPartitions": str(self.connections), **self.options}
+    def _options(self, table: str) -> dict[str, str]:
+        return {"url": self.url, "dbtable": table, "numPartitions": str(self.connections), **self.options}
+
+    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
+        layout = {"batchsize": "10000", "createTableColumnTypes": "bucket_hash VARCHAR(255)"}
+        rows.write.format("jdbc").options(**layout | self._options(table)).save(mode=mode)
+
+    def _load(self, table: str) -> DataFrame:
+        by_band = {"partitionColumn": "band_id", "lowerBound": "0", "upperBound": str(self.banding.bands)}
+        reader = self.spark.read.format("jdbc").option("fetchsize", 10_000)
+        return reader.options(**by_band | self._options(table)).load()
 
-    def _save(self, entries: DataFrame, mode: str) -> None:
-        layout = {"truncate": "true", "batchsize": "10000", "createTableColumnTypes": "bucket_hash VARCHAR(255)"}
-        entries.select(*INDEX_ORDER).write.format("jdbc").options(**layout | self._options()).save(mode=mode)
+    def _quoted(self, columns: Sequence[str]) -> list[str]:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return [dialect.quoteIdentifier(name) for name in columns]
 
-    def _add_key(self) -> None:
+    def _transaction(self, *statements: str) -> None:
         java = self.spark._jvm.java
         login = java.util.Properties()
         for name, value in self.options.items():
             login.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
-            mark = connection.getMetaData().getIdentifierQuoteString()
-            name, columns = self.table.rpartition(".")[2], f"{mark}band_id{mark}, {mark}bucket_hash{mark}"
-            connection.createStatement().execute(f"CREATE INDEX {name}_by_bucket ON {self.table} ({columns})")
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A table of a new name that holds each of the rows at least once, and is dropped when the block ends."""
+        name = f"{self.table}_{uuid.uuid4().hex[:12]}"
+        self._save(rows.limit(0), name, "errorifexists")
+        try:
+            self._save(rows.repartition(self.connections, *rows.columns), name, "append")
+            yield name
+        finally:
+            self._transaction(f"DROP TABLE {name}")
 
     def _exists(self) -> bool:
         # JDBC has no portable test for a table. Any other fault comes up again when it is created.
@@ -63,25 +98,40 @@ class DatabaseIndex:
             return bool(self.read().columns)
         return False
 
-    def _insert(self, entries: DataFrame, mode: str) -> None:
+    def _create(self, entries: DataFrame) -> None:
+        self._save(entries.select(*INDEX_ORDER).limit(0), self.table, "errorifexists")
+        if "createTableOptions" not in self.options:
+            name, columns = self.table.rpartition(".")[2], ", ".join(self._quoted(BUCKET))
+            self._transaction(f"CREATE INDEX {name}_by_bucket ON {self.table} ({columns})")
+
+    def _insert(self, entries: DataFrame, *beforehand: str) -> None:
         if not self._exists():
-            self._save(entries.limit(0), "errorifexists")
-            if "createTableOptions" not in self.options:
-                self._add_key()
-        self._save(entries.repartition(self.connections), mode)
+            self._create(entries)
+        numbered = entries.groupBy(*INDEX_ORDER).count().selectExpr(*INDEX_ORDER, "explode(sequence(1, count)) AS nth")
+        columns, with_number = (", ".join(self._quoted(names)) for names in (INDEX_ORDER, numbered.columns))
+        with self._staged(numbered) as staging:
+            arrived = f"SELECT {columns} FROM (SELECT DISTINCT {with_number} FROM {staging}) staged"
+            self._transaction(*beforehand, f"INSERT INTO {self.table} ({columns}) {arrived}")
 
     def replace(self, entries: DataFrame) -> None:
-        """Empty the table and insert entries, creating the table if it is absent."""
-        self._insert(entries, "overwrite")
+        """Make `entries` the table's whole content, creating the table if it is absent."""
+        self._insert(entries, f"DELETE FROM {self.table} WHERE 1 = 1")
 
     def append(self, entries: DataFrame) -> None:
-        """Insert entries, creating the table if it is absent.
-
-        A task that is lost just after it commits inserts its rows twice, which changes no search.
-        """
-        self._insert(entries, "append")
+        """Insert entries, repeats included, creating the table if it is absent."""
+        self._insert(entries)
 
     def read(self) -> DataFrame:
         """All entries, read in parallel by band. Filters on the result run in the database."""
-        by_band = {"partitionColumn": "band_id", "lowerBound": "0", "upperBound": str(self.banding.bands)}
-        return self.spark.read.format("jdbc").option("fetchsize", 10_000).options(**by_band | self._options()).load()
+        return self._load(self.table)
+
+    def lookup(self, wanted: DataFrame, most_wanted: int) -> DataFrame:
+        """The entries in at most `most_wanted` buckets. The database finds them by its key, and sends no others."""
+        if most_wanted <= pruning.FILTER_KEYS:
+            return pruning.pruned(self.read(), wanted.select(*BUCKET), most_wanted)
+        key = self._quoted(BUCKET)
+        same_bucket = " AND ".join(f"entries.{name} = wanted.{name}" for name in key)
+        with self._staged(wanted.select(*BUCKET).distinct()) as staging:
+            buckets = f"(SELECT DISTINCT {', '.join(key)} FROM {staging}) wanted"
+            found = f"(SELECT entries.* FROM {buckets} JOIN {self.table} entries ON {same_bucket}) looked_up"
+            return materialize(self._load(found))

@@ -5,20 +5,23 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kindred.plans.pruning import Keyed
 from kindred.settings import DEFAULT_BANDING, Banding
+from kindred.sources.shards import Layout
 from kindred.sources.versioned import Batch, VersionedTable
 
 INDEX_SCHEMA = "band_id int, bucket_hash string, pid bigint"
-INDEX_ORDER = ("band_id", "bucket_hash", "pid")
+BUCKET = ("band_id", "bucket_hash")
+INDEX_ORDER = (*BUCKET, "pid")
 
 
-class Index(Protocol):
-    """What building, searching and evaluating need of an index, be it in files or in a database."""
+class Index(Keyed, Protocol):
+    """What building, searching and evaluating need of an index, be it in files or in a database.
 
-    banding: Banding
+    Its key is the bucket, and it keeps repeated entries.
+    """
 
-    def read(self) -> DataFrame:
-        """All entries, repeats included."""
+    banding: Banding
 
     def replace(self, entries: DataFrame) -> None:
         """Make `entries` the whole index."""
@@ -28,15 +31,18 @@ class Index(Protocol):
 
 
 class StoredIndex:
-    """Index entries in files sorted by band and hash, so that a lookup reads only a few pages.
+    """Index entries partitioned and sorted by band and hash prefix, so that a lookup reads only its own buckets.
 
     The banding is recorded with the entries. Opening an index without naming one uses the recorded
     banding, and adding entries under another is refused, since they would never match.
     """
 
     def __init__(self, spark: SparkSession, path: str, banding: Banding | None = None):
-        self.table = VersionedTable(spark, path, INDEX_SCHEMA, key=["pid"], order=INDEX_ORDER)
+        self.spark, self.table = spark, VersionedTable(spark, path, INDEX_SCHEMA, key=["pid"])
         self.banding = banding or self._recorded_banding() or DEFAULT_BANDING
+        prefix = f"double(conv(rpad(bucket_hash, 8, '0'), 16, 10)) / {1 << 32}D"
+        position = f"coalesce((pmod(band_id, {self.banding.bands}) + {prefix}) / {self.banding.bands}, 0)"
+        self.table.layout = Layout(BUCKET, position=position, then_by=("pid",))
 
     def _recorded_banding(self) -> Banding | None:
         recorded = self.table.properties.get("banding")
@@ -51,6 +57,11 @@ class StoredIndex:
         self._require_same_banding()
         return self.table.read()
 
+    def lookup(self, wanted: DataFrame, most_wanted: int) -> DataFrame:
+        """The entries in at most `most_wanted` buckets (`band_id`, `bucket_hash`)."""
+        self._require_same_banding()
+        return self.table.lookup(wanted, most_wanted)
+
     def replace(self, entries: DataFrame) -> None:
         """Make `entries` the whole index."""
         self.table.replace(entries.select(*INDEX_ORDER), banding=asdict(self.banding))

@@ -1,27 +1,36 @@
 """A Parquet table that changes in all-or-nothing steps.
 
-Every change writes new folders below `data/` and then publishes a small numbered file below
-`versions/` that lists the folders now making up the table. A job that stops midway thus leaves the
-previous version in force, and readers never see half a change. No file is ever rewritten, and
-only `free_superseded` removes any. A table has one writer at a time.
+Every change writes a segment, in new folders below `data/`, and then publishes a small numbered file
+below `versions/` that lists the segments now making up the table. A job that stops midway thus leaves
+the previous version in force, and readers never see half a change. No file is ever altered, and only
+`free_superseded` removes any. A table has one writer at a time.
+
+Segments that pile up are merged only with neighbours of similar size. Each merge at least doubles the
+segment of a row, so a row is rewritten a logarithmic number of times, and small changes leave a large
+base alone.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from kindred.plans.pruning import pruned
+from kindred.plans.scratch import materialize_counted, observed
 from kindred.sources import files
+from kindred.sources.shards import Layout, ShardedFolder, look_up, write_shards
 
-# After this many appends and upserts, `compact_if_fragmented` rewrites the table.
-MOST_SEGMENTS = 32
+# The most neighbouring segments of similar size that `compact_if_fragmented` leaves unmerged.
+MOST_SEGMENTS = 7
 
-# The rows in a page of a sorted table. A lookup reads one such page per key.
-PAGE_ROWS = 1_000
+# The folders of a segment: the rows that it adds, and the keys that it removes from earlier segments.
+_PARTS = ("rows", "retires")
 
 
 class Batch(NamedTuple):
@@ -31,17 +40,41 @@ class Batch(NamedTuple):
     number: int
 
 
+def mergeable_run(sizes: Sequence[int]) -> slice | None:
+    """The longest run of more than `MOST_SEGMENTS` sizes of which none exceeds all its others together."""
+    for length in range(len(sizes), MOST_SEGMENTS, -1):
+        for start in range(len(sizes) - length + 1):
+            if 2 * max(run := sizes[start : start + length]) <= sum(run):
+                return slice(start, start + length)
+    return None
+
+
 class VersionedTable:
     """The table at `path` with the DDL `schema`; `upsert` replaces rows by the `key` columns.
 
-    Each change is sorted by `order` across its files. Sorting reads the rows twice, so costly ones
-    should be materialized first.
+    With a `layout` it is stored for `lookup`. Each change is then counted before it is written, so
+    costly rows should be materialized first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), order: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.key, self.order = spark, path, schema, list(key), list(order)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), layout: Layout | None = None
+    ):
+        self.spark, self.path, self.schema, self.key, self.layout = spark, path, schema, list(key), layout
         self._own_folders: set[str] = set()
 
+    @cached_property
+    def rows_read(self) -> Accumulator:
+        """The rows that tasks have decoded for this object's larger lookups, wanted or not."""
+        return self.spark.sparkContext.accumulator(0)
+
+    @cached_property
+    def _schemas(self) -> dict[str, StructType]:
+        whole = StructType.fromDDL(self.schema)
+        return {"rows": whole, "retires": StructType([whole[name] for name in self.key])}
+
+    def _layout_of(self, part: str) -> Layout:
+        return self.layout if part == "rows" else Layout(tuple(self.key))
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
@@ -61,36 +94,92 @@ class VersionedTable:
             return json.loads(files.read_text(self.spark, self._version_file(number)))
         return {"version": 0, "segments": [], "batches": {}, "properties": {}}
 
+    def _publish(self, state: dict) -> None:
+        state["version"] += 1
+        files.publish_text(self.spark, self._version_file(state["version"]), json.dumps(state))
+
     @property
     def properties(self) -> dict:
         """What writers recorded with the table."""
         return self._current()["properties"]
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table does not exist. Later changes do not affect the frame."""
+    @property
+    def segment_sizes(self) -> list[int]:
+        """From the oldest segment on, the rows that each adds, or the keys that it removes if those are more."""
         segments = self._current()["segments"]
+        return [one["size"] if "size" in one else self._scan("rows", one["rows"]).count() for one in segments]
+
+    def _scan(self, part: str, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schemas[part]).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _without_retired(self, rows: DataFrame, retires: DataFrame) -> DataFrame:
+        """Drop the rows whose key a later segment retires. Both frames number their segments in `source`."""
+        outdated = " AND ".join([*(f"old.{name} = later.{name}" for name in self.key), "old.source < later.source"])
+        return rows.alias("old").join(retires.alias("later"), F.expr(outdated), "left_anti").drop("source")
+
+    def _content(self, segments: list[dict]) -> DataFrame:
         if not segments:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if not any("retires" in segment for segment in segments):
-            return self._scan(*(segment["rows"] for segment in segments))
+            return self._scan("rows", *(segment["rows"] for segment in segments))
 
         def numbered(part: str) -> DataFrame:
             folders = {age: segment[part] for age, segment in enumerate(segments) if part in segment}
-            scans = (self._scan(folder).withColumn(f"{part}_at", F.lit(age)) for age, folder in folders.items())
-            return reduce(DataFrame.union, scans).alias(part)
+            scans = (self._scan(part, folder).withColumn("source", F.lit(age)) for age, folder in folders.items())
+            return reduce(DataFrame.union, scans)
+
+        return self._without_retired(*map(numbered, _PARTS))
 
-        outdated = " AND ".join([*(f"rows.{name} = retires.{name}" for name in self.key), "rows_at < retires_at"])
-        return numbered("rows").join(numbered("retires"), F.expr(outdated), "left_anti").drop("rows_at")
+    def read(self) -> DataFrame:
+        """The current rows; none if the table does not exist. Later changes do not affect the frame."""
+        return self._content(self._current()["segments"])
 
-    def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def lookup(self, wanted: DataFrame, most_wanted: int) -> DataFrame:
+        """The current rows whose key under the layout is among the at most `most_wanted` rows of `wanted`.
 
-    def _write(self, rows: DataFrame, order: Sequence[str] = ()) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        writer = rows.orderBy(*order).write.option("parquet.page.row.count.limit", PAGE_ROWS) if order else rows.write
-        writer.parquet(f"{self.path}/{folder}")
+        The work follows the keys and the number of segments, not the size of the table. Only a table
+        with segments that were written without the layout is scanned.
+        """
+        segments, key = self._current()["segments"], list(self.layout.key)
+        if not all("shards" in segment for segment in segments):
+            return pruned(self._content(segments), wanted.select(key), most_wanted).join(wanted, key, "left_semi")
+
+        def found_in(part: str, keys: DataFrame, count: int) -> DataFrame:
+            folders = {
+                age: ShardedFolder(f"{self.path}/{segment[part]}", *segment["shards"][part])
+                for age, segment in enumerate(segments)
+                if part in segment
+            }
+            return look_up(folders, self._layout_of(part), self._schemas[part], keys, count, self.rows_read)
+
+        found = found_in("rows", wanted, most_wanted)
+        if not any("retires" in segment for segment in segments):
+            return found.drop("source")
+        found, count = materialize_counted(found)
+        return self._without_retired(found, found_in("retires", found, count))
+
+    def _write_part(self, segment: dict, part: str, rows: DataFrame) -> None:
+        folder = segment[part] = f"data/{uuid.uuid4().hex}"
+        if self.layout:
+            count, typed = rows.count(), rows.to(self._schemas[part])
+            written = write_shards(typed, count, self._layout_of(part), f"{self.path}/{folder}")
+            segment.setdefault("shards", {})[part] = [written.shards, written.pieces]
+        else:
+            counted, observation = observed(rows, rows="count(*)")
+            counted.write.parquet(f"{self.path}/{folder}")
+            count = observation.get["rows"]
+        segment["size"] = max(segment["size"], count)
         self._own_folders.add(folder)
-        return folder
+
+    def _write_segment(self, rows: DataFrame, retires: DataFrame | None) -> dict:
+        segment = {"size": 0}
+        self._write_part(segment, "rows", rows)
+        if retires is rows and not self.layout:
+            segment["retires"] = segment["rows"]
+        elif retires is not None:
+            self._write_part(segment, "retires", retires.select(self.key))
+        return segment
 
     def _change(
         self, rows: DataFrame, keep: bool, properties: dict, retires: DataFrame | None, batch: Batch | None
@@ -98,14 +187,11 @@ class VersionedTable:
         state = self._current()
         if batch and state["batches"].get(batch.stream, -1) >= batch.number:
             return
-        segment = {"rows": self._write(rows, self.order)}
-        if retires is not None and state["segments"]:
-            segment["retires"] = segment["rows"] if retires is rows else self._write(retires.select(self.key))
-        state["version"] += 1
-        state["segments"] = [*state["segments"], segment] if keep else [segment]
+        earlier = state["segments"] if keep else []
+        state["segments"] = [*earlier, self._write_segment(rows, retires if earlier else None)]
         state["batches"].update([batch] if batch else [])
         state["properties"].update(properties)
-        files.publish_text(self.spark, self._version_file(state["version"]), json.dumps(state))
+        self._publish(state)
 
     def replace(self, rows: DataFrame, **properties) -> None:
         """Make `rows` the table's whole content."""
@@ -124,23 +210,32 @@ class VersionedTable:
         """
         self._change(rows, True, properties, rows if retires is None else retires, batch)
 
+    def _merge(self, run: slice) -> None:
+        """Replace some neighbouring segments by one. It goes on retiring their keys from the segments before it."""
+        state = self._current()
+        merged = state["segments"][run]
+        retired = [segment["retires"] for segment in merged if "retires" in segment]
+        retires = self._scan("retires", *retired).distinct() if retired and run.start else None
+        state["segments"][run] = [self._write_segment(self._content(merged), retires)]
+        self._publish(state)
+
     def compact_if_fragmented(self, free_earlier: bool = False) -> None:
-        """Fold the changes into one folder, if so many have piled up that reading would gain from it.
+        """Merge neighbouring segments of similar size wherever more than `MOST_SEGMENTS` have piled up.
 
         With `free_earlier`, the folders that the previous compaction superseded are freed first. A
         stream's table then never holds more than two copies, and readers have a whole cycle to finish.
         """
-        if len(self._current()["segments"]) > MOST_SEGMENTS:
-            if free_earlier:
-                self.free_superseded()
-            self.replace(self.read())
+        if free_earlier and mergeable_run(self.segment_sizes):
+            self.free_superseded()
+        while run := mergeable_run(self.segment_sizes):
+            self._merge(run)
 
     def free_superseded(self) -> int:
         """Remove the folders that this very object wrote and the table no longer uses; return their number.
 
         Frames read from earlier versions stop working. Folders of other writers and runs always stay.
         """
-        in_use = {folder for segment in self._current()["segments"] for folder in segment.values()}
+        in_use = {segment.get(part) for segment in self._current()["segments"] for part in _PARTS}
         superseded = self._own_folders - in_use
         for folder in superseded:
             files.remove_own_folder(self.spark, f"{self.path}/{folder}")

@@ -17,7 +17,10 @@ TIGHT_LIMITS = {
     "kindred.operators.distinct_sets.COPIES_PER_BLOCK": 3,
     "kindred.operators.distinct_sets.HASH_JOIN_ITEMS": 1,
     "kindred.operators.exact_join.RANKED_FROM": 2,
+    "kindred.operators.holders.GROUP_HOLDERS": 3,
     "kindred.operators.long_tables.ARRAY_ROWS": 24,
+    "kindred.operators.nearest.FIRST_BUDGET": 4,
+    "kindred.sources.shards.TASK_KEYS": 50,
     "kindred.sources.versioned.MOST_SEGMENTS": 1,
 }
 
