@@ -13,11 +13,15 @@ from kindred.jobs.corpus import corpus_table, deduplicate, load_corpus, merge_up
 from kindred.jobs.end_to_end import SlicesToReport
 from kindred.jobs.extract import extract_archives
 from kindred.jobs.ground_truth import evaluate_index, save_ground_truth
+from kindred.jobs.scaling import measure_scaling
+from kindred.jobs.search import search_by_lists, search_index
 from kindred.operators import diagnostics
 from kindred.operators.distinct_sets import DistinctSets, eligible
+from kindred.operators.nearest import nearest_playlists
 from kindred.operators.search import UnknownPlaylist, search_one, search_one_exhaustively
+from kindred.plans.pruning import Table, all_rows
 from kindred.session import get_session
-from kindred.settings import DEFAULT_BANDING, MIN_ENTRIES, SLICES_PER_ARCHIVE, THRESHOLD, Banding
+from kindred.settings import DEFAULT_BANDING, MIN_ENTRIES, SLICES_PER_ARCHIVE, THRESHOLD, TOP_K, Banding
 from kindred.sources.corpus import read_corpus, read_lines
 from kindred.sources.database import DatabaseIndex
 from kindred.sources.pair_files import ground_truth_folder, read_pair_ids
@@ -46,9 +50,10 @@ ARGUMENTS = {
     "output": {"help": "the folder to write"},
     "corpus": {"help": "the corpus: an NDJSON file or folder, or a table written by `store`"},
     "table": {"help": "the folder of the stored corpus"},
-    "index": {"help": "the folder of the stored index; build, search, evaluate and inspect also take a JDBC address"},
+    "index": {"help": "the folder of the stored index; build, searches, evaluate and inspect also take a JDBC address"},
     "truth": {"help": "the folder that holds one ground_truth_<threshold> folder per threshold"},
     "updates": {"help": "a Parquet change feed"},
+    "requests": {"help": "a Parquet table of searches: request_id, and pid or else tracks"},
     "url": {"help": "the JDBC address of the database"},
     "pid": {"type": int, "help": "the playlist to search for"},
     "report": {"choices": INDEX_REPORTS},
@@ -59,6 +64,7 @@ ARGUMENTS = {
     "--table-options": {"help": "SQL that keys a new database table (default: an index on band and hash)"},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "the least score (default %(default)s)"},
     "--min-entries": {"type": int, "default": MIN_ENTRIES, "help": "the size filter (default %(default)s)"},
+    "-k": {"type": int, "default": TOP_K, "help": "neighbours per playlist (default %(default)s)"},
     "--inclusive": {"action": "store_true", "help": "also keep scores equal to the threshold"},
 }
 
@@ -92,9 +98,13 @@ def _any_index(spark: SparkSession, args: Namespace, may_be_new: bool = False) -
     return StoredIndex(spark, args.index, args.banding) if may_be_new else _existing_index(spark, args)
 
 
-def _corpus(spark: SparkSession, args: Namespace) -> DataFrame:
+def _searchable_corpus(spark: SparkSession, args: Namespace) -> Table:
     table = corpus_table(spark, args.corpus)
-    return table.read() if table.version else read_corpus(spark, args.corpus)
+    return table if table.version else read_corpus(spark, args.corpus)
+
+
+def _corpus(spark: SparkSession, args: Namespace) -> DataFrame:
+    return all_rows(_searchable_corpus(spark, args))
 
 
 @_command("extract", "source", "output", "--n-files", "--all")
@@ -111,7 +121,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 @_command("store", "corpus", "table")
 def _store(spark: SparkSession, args: Namespace) -> None:
-    """Store a corpus as a sorted table, of which a search reads only the pages that it needs."""
+    """Store a corpus bucketed by pid, so that a search reads only the playlists that it needs."""
     corpus_table(spark, args.table).replace(_corpus(spark, args))
 
 
@@ -159,7 +169,7 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the playlists similar to one through the index."""
     index = _any_index(spark, args)
-    hits, candidates = search_one(_corpus(spark, args), index.read(), args.pid, args.threshold, index.banding)
+    hits, candidates = search_one(_searchable_corpus(spark, args), index, args.pid, args.threshold, index.banding)
     print(f"candidates: {candidates}")
     return hits
 
@@ -170,6 +180,26 @@ def _search_exact(spark: SparkSession, args: Namespace) -> DataFrame:
     return search_one_exhaustively(_corpus(spark, args), args.pid, args.threshold, args.inclusive)
 
 
+@_command("search-batch", "corpus", "index", "requests", "--threshold", "--banding")
+def _search_batch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer a table of search requests through the index."""
+    searched = spark.read.parquet(args.requests), _searchable_corpus(spark, args), _any_index(spark, args)
+    return search_index(*searched, args.threshold).union(search_by_lists(*searched, args.threshold))
+
+
+@_command("nearest", "corpus", "requests", "-k")
+def _nearest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the exact nearest playlists of each requested one, however low their scores."""
+    corpus = DistinctSets.of(_corpus(spark, args))
+    return nearest_playlists(corpus.restricted_to(spark.read.parquet(args.requests)), corpus, args.k)
+
+
+@_command("scaling", "corpus", "requests", "output", "--threshold")
+def _scaling(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Time the index build and both kinds of search on growing parts of the corpus, and save the times as CSV."""
+    return measure_scaling(spark.read.parquet(args.requests), _corpus(spark, args), args.output, args.threshold)
+
+
 @_command("ground-truth", "corpus", "truth", "--threshold", "--min-entries")
 def _ground_truth(spark: SparkSession, args: Namespace) -> None:
     """Save all truly similar pairs as CSV."""

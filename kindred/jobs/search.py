@@ -16,8 +16,8 @@ from kindred.operators.search import (
     search_one,
     search_one_exhaustively,
 )
-from kindred.plans import pruning
 from kindred.plans.joins import attach
+from kindred.plans.pruning import Table, all_rows, pruned
 from kindred.plans.scratch import compute, materialize_counted
 from kindred.settings import THRESHOLD
 from kindred.sources.stored_index import Index
@@ -32,16 +32,18 @@ def _list_unknown(requests: DataFrame, targets: DistinctSets, reports: str) -> N
     unknown.select("request_id", "pid").write.json(f"{reports}/unknown_targets")
 
 
-def requested_sets(requests: DataFrame, playlists: DataFrame, num_hashes: int) -> DistinctSets:
+def requested_sets(requests: DataFrame, playlists: Table, num_hashes: int) -> DistinctSets:
     """The signed sets of the playlists that requests name."""
     pids = requests.select("pid")
-    named = pruning.pruned(playlists, pids, len(pids.take(pruning.FILTER_KEYS + 1)))
-    return DistinctSets.of(named.join(pids.distinct(), "pid", "left_semi"), num_hashes)
+    named = pruned(playlists, pids, pids.count())
+    if isinstance(playlists, DataFrame):
+        named = named.join(pids.distinct(), "pid", "left_semi")
+    return DistinctSets.of(named, num_hashes)
 
 
 def search_index(
     requests: DataFrame,
-    playlists: DataFrame,
+    playlists: Table,
     index: Index,
     threshold: float = THRESHOLD,
     reports: str | None = None,
@@ -53,7 +55,7 @@ def search_index(
     """
     requests = _by_pid(requests)
     targets = requested_sets(requests, playlists, index.banding.num_hashes)
-    scored, count = materialize_counted(scored_candidates(targets, index.read(), playlists, index.banding))
+    scored, count = materialize_counted(scored_candidates(targets, index, playlists, index.banding))
     if reports:
         _list_unknown(requests, targets, reports)
         candidate_counts(targets, scored).write.json(f"{reports}/candidates")
@@ -76,17 +78,17 @@ def search_exhaustively(
     return ranked_hits(requests, targets, *materialize_counted(exhaustive_hits(targets, corpus, threshold, inclusive)))
 
 
-def search_by_lists(requests: DataFrame, playlists: DataFrame, index: Index, threshold: float = THRESHOLD) -> DataFrame:
+def search_by_lists(requests: DataFrame, playlists: Table, index: Index, threshold: float = THRESHOLD) -> DataFrame:
     """The ranked hits of the requests that name no playlist and bring their own `tracks`."""
     requests = requests.where("pid IS NULL").selectExpr("*", "request_id AS query")
     lists = DistinctSets.of(requests.selectExpr("query AS pid", "tracks"), index.banding.num_hashes)
-    hits = at_least(scored_candidates(lists, index.read(), playlists, index.banding), threshold)
+    hits = at_least(scored_candidates(lists, index, playlists, index.banding), threshold)
     return ranked_hits(requests, lists, *materialize_counted(hits))
 
 
 def measure_latency(
     requests: DataFrame,
-    playlists: DataFrame,
+    playlists: Table,
     index: Index,
     runs: int = 20,
     clock: Callable[[], float] = time.perf_counter,
@@ -97,10 +99,10 @@ def measure_latency(
     search warms each of them up and is not counted. If no request names a known playlist, there are no rows.
     """
     methods: dict[str, Callable[[int], DataFrame]] = {
-        "index": lambda pid: search_one(playlists, index.read(), pid, banding=index.banding)[0],
+        "index": lambda pid: search_one(playlists, index, pid, banding=index.banding)[0],
         "exhaustive": lambda pid: search_one_exhaustively(playlists, pid, inclusive=True),
     }
-    known = playlists.select("pid").intersect(requests.select("pid"))
+    known = all_rows(playlists).select("pid").intersect(requests.select("pid"))
     targets, timings = [row.pid for row in known.orderBy(F.xxhash64("pid")).take(runs + 1)], []
     for run, pid in enumerate(islice(cycle(targets), runs + 1)):
         for method, search in methods.items():

@@ -1,6 +1,7 @@
 """Finding the playlists similar to given ones, through a stored index or exhaustively.
 
-Each distinct set is searched once, however many requests or copies ask for it.
+Each distinct set is searched once, however many requests or copies ask for it. The index and the corpus
+may be plain frames, or tables that are stored by key; of those, only what a search needs is read.
 """
 
 import json
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 
 from kindred.functions.minhash import hash_bands, sign_runs
 from kindred.functions.sets import item_set
-from kindred.operators.distinct_sets import DistinctSets, at_least, expand, score
+from kindred.operators.distinct_sets import DistinctSets, at_least, eligible, expand, score
 from kindred.operators.exact_join import exact_set_matches
 from kindred.operators.lsh_join import index_entries
 from kindred.plans import pruning
-from kindred.plans.joins import attach, fetch, fits_broadcast, probe_join, screened
+from kindred.plans.joins import attach, fetch, fits_broadcast, probe_join
 from kindred.plans.partitioning import sort_costly, spread
-from kindred.plans.pruning import is_any_of, pruned
+from kindred.plans.pruning import Table, all_rows, pruned, rows_with
 from kindred.plans.ranking import rank_within, top_per_group
 from kindred.plans.scratch import materialize, materialize_counted
 from kindred.settings import DEFAULT_BANDING, THRESHOLD, Banding
@@ -30,25 +31,27 @@ class UnknownPlaylist(KeyError):
     """The corpus has no playlist with the pid that a single search asks for."""
 
 
-def lookup(requests: DataFrame, playlists: DataFrame) -> DataFrame:
+def lookup(requests: DataFrame, playlists: Table) -> DataFrame:
     """Add to each request the columns of the playlist with its `pid`, and whether there is one (`found`)."""
     count = requests.count()
     marked = pruned(playlists, requests.select("pid"), count).withColumn("found", F.lit(True))
     return fetch(requests, count, {"pid": marked}, "left").fillna(False, ["found"])
 
 
-def probe_index(queries: DistinctSets, index: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
+def probe_index(queries: DistinctSets, index: Table, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """One row (`set_a`, `pid_b`, `band_id`) per index entry that lies in a bucket of a query set."""
     probes = index_entries(queries.sets.withColumnRenamed("set_id", "pid"), banding).withColumnRenamed("pid", "set_a")
     count = queries.list_count * banding.bands
-    entries = pruned(index, probes.select(_BUCKET), count).withColumnRenamed("pid", "pid_b")
-    if not fits_broadcast(count):
+    if fits_broadcast(count):
+        entries = pruned(index, probes.select(_BUCKET), count)
+    else:
+        # A join in tiles reads both its sides twice.
         probes = materialize(probes)
-        entries = screened(entries, probes.select(_BUCKET), count)
-    return probe_join(probes, entries, _BUCKET, count).select("set_a", "pid_b", "band_id")
+        entries = materialize(pruned(index, probes.select(_BUCKET), count))
+    return probe_join(probes, entries, _BUCKET, count).selectExpr("set_a", "pid AS pid_b", "band_id")
 
 
-def index_candidates(queries: DistinctSets, index: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
+def index_candidates(queries: DistinctSets, index: Table, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """For each query playlist (`pid_a`), the other indexed ids (`pid_b`) and their `shared_bands`."""
     bands = F.expr("int(count(DISTINCT band_id)) AS shared_bands")
     candidates = probe_index(queries, index, banding).groupBy("set_a", "pid_b").agg(bands)
@@ -56,15 +59,16 @@ def index_candidates(queries: DistinctSets, index: DataFrame, banding: Banding =
 
 
 def scored_candidates(
-    queries: DistinctSets, index: DataFrame, playlists: DataFrame, banding: Banding = DEFAULT_BANDING
+    queries: DistinctSets, index: Table, playlists: Table, banding: Banding = DEFAULT_BANDING, min_entries: int = 0
 ) -> DataFrame:
     """The exact `jaccard` of each query set (`set_a`) with every playlist (`pid_b`) that the index proposes.
 
-    Indexed ids that `playlists` lacks are dropped, and the others are scored on their current tracks.
+    Indexed ids that `playlists` lacks, or has with fewer than `min_entries` entries, are dropped. The
+    others are scored on their current tracks.
     """
     candidates, rows = materialize_counted(probe_index(queries, index, banding).select("set_a", "pid_b").distinct())
-    proposed = pruned(playlists.selectExpr("pid AS pid_b", "tracks"), candidates.select("pid_b"), rows)
-    tables = {"set_a": queries.contents("a"), "pid_b": proposed}
+    proposed = eligible(pruned(playlists, candidates.selectExpr("pid_b AS pid"), rows), min_entries)
+    tables = {"set_a": queries.contents("a"), "pid_b": proposed.selectExpr("pid AS pid_b", "tracks")}
     scored = score(fetch(candidates, rows, tables).withColumn("items_b", item_set("tracks")))
     return scored.select("set_a", "pid_b", "jaccard")
 
@@ -79,8 +83,8 @@ def candidate_counts(targets: DistinctSets, candidates: DataFrame) -> DataFrame:
 
 def pairs_via_index(
     queries: DistinctSets,
-    index: DataFrame,
-    playlists: DataFrame,
+    index: Table,
+    playlists: Table,
     threshold: float = THRESHOLD,
     banding: Banding = DEFAULT_BANDING,
 ) -> DataFrame:
@@ -95,7 +99,10 @@ def pairs_via_index(
     proposed, count = materialize_counted(proposed.selectExpr("set_a", "pid AS pid_b", ends))
 
     needed = pruned(playlists, proposed.selectExpr("explode(ends) AS pid"), 2 * count)
-    sets = needed.select("pid", item_set("tracks"))
+    sets = needed.select("pid", item_set("tracks").alias("items"))
+    if not isinstance(playlists, DataFrame):
+        # Both ends of the pairs share one lookup.
+        sets = materialize(sets)
     tables = {f"end_{side}": sets.toDF(f"end_{side}", f"items_{side}") for side in "ab"}
     pairs = proposed.selectExpr("ends[0] AS end_a", "ends[1] AS end_b").distinct()
     hits = at_least(score(fetch(pairs, count, tables)), threshold).selectExpr("array(end_a, end_b) AS ends", "jaccard")
@@ -166,9 +173,9 @@ def closest_matches(newcomers: DistinctSets, corpus: DistinctSets, threshold: fl
     return newcomers.per_playlist(per_set).fillna(0, ["matches"]).select("pid", "matches", "best_pid", "best_jaccard")
 
 
-def target_set(playlists: DataFrame, pid: int) -> list[str]:
+def target_set(playlists: Table, pid: int) -> list[str]:
     """The set of one playlist. Raises `UnknownPlaylist` if the corpus has no such `pid`."""
-    found = playlists.where(f"pid = {int(pid)}L").select(item_set("tracks")).collect()
+    found = rows_with(playlists, ["pid"], [(int(pid),)]).select(item_set("tracks")).collect()
     if not found:
         raise UnknownPlaylist(f"unknown playlist {pid}")
     return found[0][0]
@@ -182,30 +189,32 @@ def _hits_of_one(playlists: DataFrame, pid: int, items: list[str], threshold: fl
 
 
 def search_one_exhaustively(
-    playlists: DataFrame, pid: int, threshold: float = THRESHOLD, inclusive: bool = False
+    playlists: Table, pid: int, threshold: float = THRESHOLD, inclusive: bool = False
 ) -> DataFrame:
     """Score one playlist against the whole corpus in a single scan: `pid` and `jaccard`, best first."""
-    hits = _hits_of_one(playlists, pid, target_set(playlists, pid), threshold, inclusive)
+    hits = _hits_of_one(all_rows(playlists), pid, target_set(playlists, pid), threshold, inclusive)
     return sort_costly(hits, F.desc("jaccard"), "pid")
 
 
 def search_one(
-    playlists: DataFrame, index: DataFrame, pid: int, threshold: float = THRESHOLD, banding: Banding = DEFAULT_BANDING
+    playlists: Table, index: Table, pid: int, threshold: float = THRESHOLD, banding: Banding = DEFAULT_BANDING
 ) -> tuple[DataFrame, int]:
     """Search the index for one playlist: its hits (`pid`, `jaccard`), best first, and its number of candidates.
 
     The target's buckets become a filter on the index scan, and its candidates one on the corpus scan.
-    Sorted files skip all other pages.
+    Stored tables open only the files of those keys, and skip all other row groups in them.
     """
     items = target_set(playlists, pid)
     signed = sign_runs(pa.array(items, pa.string()), np.array([len(items)]), banding.num_hashes)
     buckets = hash_bands(signed, banding)[0].as_py() or []
-    in_buckets = index.where(is_any_of(_BUCKET, enumerate(buckets)))
+    in_buckets = rows_with(index, _BUCKET, list(enumerate(buckets)))
     candidates = in_buckets.where(f"pid != {int(pid)}L").select("pid").distinct()
     ids = candidates.take(pruning.FILTER_KEYS + 1)
     if len(ids) > pruning.FILTER_KEYS:
-        hits = _hits_of_one(playlists.join(candidates, "pid", "left_semi"), pid, items, threshold, inclusive=True)
-        return sort_costly(hits, F.desc("jaccard"), "pid"), candidates.count()
-    hits = _hits_of_one(playlists.where(is_any_of(["pid"], ids)), pid, items, threshold, inclusive=True)
+        candidates, count = materialize_counted(candidates)
+        proposed = pruned(playlists, candidates, count).join(candidates, "pid", "left_semi")
+        hits = _hits_of_one(proposed, pid, items, threshold, inclusive=True)
+        return sort_costly(hits, F.desc("jaccard"), "pid"), count
+    hits = _hits_of_one(rows_with(playlists, ["pid"], ids), pid, items, threshold, inclusive=True)
     # The limit cuts nothing. It tells Spark that the hits are few enough to sort without a shuffle.
     return hits.orderBy(F.desc("jaccard"), "pid").limit(len(ids)), len(ids)

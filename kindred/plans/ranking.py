@@ -1,6 +1,8 @@
 """Ranking rows without sorting a large group in one task. Ranks count from 1."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,3 +54,19 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Order, largest_group
     so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("range_id"))
     offsets = ranges.groupBy(*piece).count().select(*piece, (so_far - F.col("count")).alias("earlier"))
     return _numbered(ranges, piece, order).join(offsets, piece).selectExpr(*df.columns, "int(earlier + rank) AS rank")
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int]) -> list:
+    """The values that have the given ranks, none beyond the last row, when a column is sorted.
+
+    The column is cut into ranges, and only those that hold a wanted rank are sorted.
+    """
+    ranges = df.select(column).repartitionByRange(parallelism(df.sparkSession), column)
+    ranges = materialize(ranges.withColumn("range_id", F.spark_partition_id()))
+    counted = sorted(ranges.groupBy("range_id").count().collect())
+    earlier = [0, *accumulate(count for _, count in counted)]
+    places = [(counted[(at := bisect_left(earlier, rank) - 1)].range_id, rank - earlier[at]) for rank in ranks]
+    numbered = _numbered(ranges.where(F.col("range_id").isin([home for home, _ in places])), ["range_id"], [column])
+    found = numbered.where(F.col("rank").isin([rank for _, rank in places])).collect()
+    values = {(home, rank): value for value, home, rank in found}
+    return [values[place] for place in places]

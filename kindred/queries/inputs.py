@@ -8,6 +8,7 @@ from kindred.operators.distinct_sets import DistinctSets, eligible
 from kindred.plans.scratch import scratch_path
 from kindred.sources.stored_index import StoredIndex
 from kindred.sources.tables import read_table
+from kindred.sources.versioned import VersionedTable
 
 
 def eligible_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +21,11 @@ def eligible_sets(spark: SparkSession, data_dir: str, num_hashes: int = 0) -> Di
     return DistinctSets.of(eligible_playlists(spark, data_dir), num_hashes)
 
 
-def stored_corpus(playlists: DataFrame) -> DataFrame:
-    """The playlists as a new table that is sorted for lookups."""
+def stored_corpus(playlists: DataFrame) -> VersionedTable:
+    """The playlists as a new table that is bucketed for lookups."""
     table = corpus_table(playlists.sparkSession, scratch_path(playlists.sparkSession, "corpus"))
     table.replace(playlists)
-    return table.read()
+    return table
 
 
 def new_index(playlists: DataFrame) -> StoredIndex:

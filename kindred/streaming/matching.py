@@ -1,6 +1,7 @@
 """Matching arriving playlists and requests against an indexed corpus.
 
-A small batch reads only its own pages of a stored index and of a `corpus_table`.
+A batch reads only its own buckets of a stored index and its own candidates of a `corpus_table`, so its
+cost follows its size and not theirs. It sees both as they are when it runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kindred.operators.distinct_sets import DistinctSets, at_least, eligible, expand
 from kindred.operators.lsh_join import index_entries
 from kindred.operators.search import best_hits, lookup, pairs_via_index, scored_candidates
+from kindred.plans.pruning import Table
 from kindred.plans.scratch import materialize
-from kindred.settings import THRESHOLD
+from kindred.settings import MIN_ENTRIES, THRESHOLD
 from kindred.sources.stored_index import Index, StoredIndex
 from kindred.sources.versioned import Batch, VersionedTable
 from kindred.streaming.runner import Schedule, for_each_batch
@@ -27,13 +29,13 @@ def answer_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema)
 
 
-def _hits(lists: DistinctSets, playlists: DataFrame, index: Index, threshold: float) -> DataFrame:
-    return at_least(scored_candidates(lists, index.read(), playlists, index.banding), threshold)
+def _hits(lists: DistinctSets, playlists: Table, index: Index, threshold: float, min_entries: int = 0) -> DataFrame:
+    return at_least(scored_candidates(lists, index, playlists, index.banding, min_entries), threshold)
 
 
 def raise_alerts(
     updates: DataFrame,
-    playlists: DataFrame,
+    playlists: Table,
     index: Index,
     alerts: VersionedTable,
     schedule: Schedule,
@@ -46,7 +48,7 @@ def raise_alerts(
 
     def match(versions: DataFrame, batch: Batch) -> None:
         lists = DistinctSets.of(versions.selectExpr("update_id AS pid", "tracks"), index.banding.num_hashes)
-        matches = expand(_hits(lists, eligible(playlists), index, threshold), a=lists)
+        matches = expand(_hits(lists, playlists, index, threshold, MIN_ENTRIES), a=lists)
         matches = matches.selectExpr("pid_a AS update_id", "pid_b AS match_pid", "jaccard")
         alerts.append(versions.select("update_id", "pid").join(matches, "update_id").where("pid != match_pid"), batch)
         alerts.compact_if_fragmented(free_earlier=True)
@@ -63,7 +65,7 @@ def discover_pairs(
     schedule: Schedule,
     threshold: float = THRESHOLD,
 ) -> StreamingQuery:
-    """Add arriving playlists to the corpus `seen` and to the index, and append the pairs that they complete.
+    """Add arriving playlists to the `corpus_table` `seen` and to the index, and append the pairs that they complete.
 
     A batch is stored before it is looked up, so it also finds the pairs within itself.
     """
@@ -72,7 +74,7 @@ def discover_pairs(
         new = DistinctSets.of(playlists, index.banding.num_hashes)
         seen.append(new.playlists, batch)
         index.append(index_entries(new.lists, index.banding), batch)
-        pairs.append(pairs_via_index(new, index.read(), seen.read(), threshold, index.banding), batch)
+        pairs.append(pairs_via_index(new, index, seen, threshold, index.banding), batch)
         for table in (seen, index.table, pairs):
             table.compact_if_fragmented(free_earlier=True)
 
@@ -81,7 +83,7 @@ def discover_pairs(
 
 def answer_requests(
     requests: DataFrame,
-    playlists: DataFrame,
+    playlists: Table,
     index: Index,
     answers: VersionedTable,
     schedule: Schedule,
@@ -90,10 +92,10 @@ def answer_requests(
     """Append one answer per request, which searches for the playlist `pid` or else for its own `tracks`."""
 
     def answer(asked: DataFrame, batch: Batch) -> None:
-        by_pid = lookup(asked.where("pid IS NOT NULL").drop("tracks"), playlists.select("pid", "tracks"))
+        by_pid = lookup(asked.where("pid IS NOT NULL").drop("tracks"), playlists)
         by_list = asked.where("pid IS NULL").selectExpr("*", "true AS found")
         columns = ["request_id", "request_id AS query", "pid", "if(found, 'ok', 'unknown') AS status", "tracks"]
-        resolved = materialize(by_pid.unionByName(by_list).selectExpr(*columns))
+        resolved = materialize(by_pid.selectExpr(*columns).union(by_list.selectExpr(*columns)))
         lists = DistinctSets.of(resolved.selectExpr("query AS pid", "tracks"), index.banding.num_hashes)
         summed_up = best_hits(resolved, lists, _hits(lists, playlists, index, threshold))
         answers.append(summed_up.drop("query", "pid", "tracks"), batch)

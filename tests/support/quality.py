@@ -80,6 +80,19 @@ def search_latency_report(rows, expected: Expected):
     assert all(0 < median <= p95 for *_, median, p95 in rows)
 
 
+def search_scaling_report(rows, expected: Expected):
+    pids = sorted(expected.sets)
+    targets = {request["pid"] for request in expected.table("search_requests")} & expected.sets.keys()
+    colliding = {(pid, other) for pid in targets for other in expected.colliding_with(expected.sets[pid], pid)}
+    for row, stage in zip(sorted(rows), (1, 2, 5, 10, 20), strict=True):
+        held = pids[: math.ceil(len(pids) * stage / 20)]
+        scores = {(a, b): jaccard(expected.sets[a], expected.sets[b]) for a in targets for b in held if a != b}
+        proposed = [scores[pair] for pair in colliding & scores.keys()]
+        hits = sum(score >= 0.5 for score in proposed), sum(score > 0.5 for score in scores.values())
+        assert row[:5] == (stage, len(held), len(proposed), *hits)
+        assert min(row[5:]) > 0
+
+
 def neighbour_graph(rows, expected: Expected):
     true, found = neighbours_of(expected.loose_pairs), defaultdict(list)
     for pid, neighbour, score, rank in sorted(rows, key=lambda row: row[3]):

@@ -13,6 +13,7 @@ from kindred.jobs.corpus import deduplicate, flatten_documents
 from kindred.jobs.end_to_end import SlicesToReport
 from kindred.jobs.extract import extract_archives, extract_slice_files
 from kindred.jobs.ground_truth import pair_table, refresh_pairs
+from kindred.jobs.scaling import measure_scaling
 from kindred.jobs.search import measure_latency, search_exhaustively, search_index
 from kindred.operators.distinct_sets import DistinctSets
 from kindred.operators.search import probe_index, scored_candidates, search_one
@@ -168,13 +169,16 @@ def test_an_exhaustive_search_reports_unknown_targets(spark, tmp_path):
     assert_same_rows(spark.read.json(str(tmp_path / "unknown_targets"), requests.schema), [(2, 99)])
 
 
-def test_small_searches_push_their_keys_into_both_scans(spark, capsys):
+@pytest.mark.parametrize("as_frames", [False, True])
+def test_small_searches_push_their_keys_into_both_scans(spark, capsys, as_frames):
     def pushed_filters(frame) -> str:
         frame.explain("formatted")
         return " ".join(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
 
     playlists = stored_corpus(corpus_of(spark, HAND_MADE))
-    entries, queries = new_index(playlists).read(), DistinctSets.of(playlists.where("pid IN (1, 6)"), 128)
+    entries, queries = new_index(playlists.read()), DistinctSets.of(playlists.read().where("pid IN (1, 6)"), 128)
+    if as_frames:
+        playlists, entries = playlists.read(), entries.read()
     assert pushed_filters(probe_index(queries, entries)).count("EqualTo(bucket_hash,") == 32
     scored = scored_candidates(queries, entries, playlists)
     assert "EqualTo(pid,3)" in pushed_filters(scored)
@@ -192,6 +196,15 @@ def test_latency_percentiles_leave_out_the_warm_up(spark):
     assert rows_of(report.where("method = 'exhaustive'").select("hits")) == [(5 * 4,)]
 
 
+def test_the_scaling_report_times_each_step_and_saves_the_times(spark, tmp_path):
+    # A made-up clock: the build takes 3 s, the exhaustive search 2 s and the index search 1 s.
+    ticks, requests = accumulate([0, 3, 0, 2, 0, 1]), spark.createDataFrame([(1,), (None,)], "pid long")
+    report = measure_scaling(requests, corpus_of(spark, {}), f"{tmp_path}/times", stages=[1], clock=lambda: next(ticks))
+    assert rows_of(report) == [(1, 0, 0, 0, 0, 3000.0, 2000.0, 1000.0)]
+    [saved] = (tmp_path / "times").glob("*.csv")
+    assert saved.read_text() == "playlists,build_ms,naive_ms,lsh_ms\n0,3000.0,2000.0,1000.0\n"
+
+
 def test_logged_figures_are_those_of_the_results(spark, odd_dir, caplog):
     caplog.set_level(logging.INFO, "kindred")
     _, true, found = map(sum, zip(*rows_of(eval_sampled_recall(spark, odd_dir))))

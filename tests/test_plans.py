@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kindred.operators.catalog import _catalogued
 from kindred.plans import scratch
 from kindred.plans.joins import fetch, pairs_sharing_key, probe_join, salted_join, screened, with_group_totals
-from kindred.plans.ranking import rank_within, top_rows
+from kindred.plans.ranking import rank_within, top_rows, values_at_ranks
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -102,6 +102,11 @@ def test_large_groups_are_ranked_in_ranges(skewed, tight_limits):
     assert_same_rows(rank_within(skewed, ["key"], order, 300), rows_of(plain))
 
 
+def test_values_at_ranks_are_those_of_the_sorted_column(skewed):
+    in_order, ranks = sorted(key for _, key in rows_of(skewed)), [300, 1, 1, *range(2, 300, 7)]
+    assert values_at_ranks(skewed, "key", ranks) == [in_order[rank - 1] for rank in ranks]
+
+
 def test_top_rows_are_ranked_by_all_their_keys(skewed):
     assert rows_of(top_rows(skewed, ["key", "-set_id"], 2)) == [(1, 297, 0), (2, 294, 0)]
 
