@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from kindred.operators.diagnostics import band_summary
+from kindred.operators.distinct_sets import DistinctSets
 from kindred.operators.lsh_join import index_entries, sign_all, signatures
 from kindred.operators.updates import latest_updates
 from kindred.plans.scratch import materialize, materialize_counted
@@ -32,6 +33,11 @@ def build_index(playlists: DataFrame, index: Index, fresh: bool = False) -> int:
     return read
 
 
+def index_signed(corpus: DistinctSets, index: Index, fresh: bool = False) -> None:
+    """Like `build_index`, for a corpus that has been read and signed already."""
+    (index.replace if fresh else index.append)(index_entries(corpus.lists, index.banding))
+
+
 def resume_build(playlists: DataFrame, index: StoredIndex) -> DataFrame:
     """Append only the entries whose pid and band are not yet stored, and return those."""
     stored = index.read().select("pid", "band_id").distinct()
@@ -81,8 +87,7 @@ def reband(stored_signatures: VersionedTable, index: StoredIndex) -> None:
 def load_database(entries: DataFrame, database: DatabaseIndex, attempts: int = 3) -> DataFrame:
     """Load an index into an emptied database table, and return the `band_summary` of what arrived.
 
-    A task that is lost just after its transaction commits is run again and inserts its rows twice.
-    The load is therefore reconciled with its source, and repeated if they differ.
+    The load is reconciled with its source, and repeated if they differ, as when another writer got in between.
     """
     expected = sorted(band_summary(entries).collect())
     for attempt in range(1, attempts + 1):

@@ -96,6 +96,10 @@ class DistinctSets:
         """The distinct sets of just those playlists whose `pid` is in `pids`."""
         return self._store(self.lists.join(pids.select("pid").distinct(), "pid", "left_semi"))
 
+    def long_enough(self, min_entries: int = MIN_ENTRIES) -> "DistinctSets":
+        """The distinct sets of the `eligible` playlists, without reading or signing them again."""
+        return self._store(self.lists.where(f"length >= {min_entries}"))
+
     @property
     def playlists(self) -> DataFrame:
         """The corpus again, as `pid` and `tracks`, from the stored sets."""

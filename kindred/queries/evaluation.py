@@ -9,36 +9,44 @@ from pyspark.sql import functions as F
 from kindred.functions.sets import ratio
 from kindred.jobs.end_to_end import SlicesToReport
 from kindred.jobs.ground_truth import evaluate_index, found_pairs, save_ground_truth
-from kindred.jobs.index import build_index
+from kindred.jobs.index import build_index, index_signed
 from kindred.operators import evaluation
-from kindred.operators.distinct_sets import DistinctSets, eligible
+from kindred.operators.distinct_sets import DistinctSets
 from kindred.operators.drift import recall_by_day
 from kindred.plans.scratch import materialize_counted, scratch_path
-from kindred.queries.inputs import eligible_playlists, eligible_sets, new_index
+from kindred.queries.inputs import eligible_playlists, eligible_sets
 from kindred.settings import DEFAULT_BANDING, NUM_HASHES, THRESHOLD, Banding
 from kindred.sources import files
 from kindred.sources.database import DatabaseIndex, database_url
 from kindred.sources.pair_files import ground_truth_folder, read_pair_ids
 from kindred.sources.staging import stage_corpus, stage_files, stage_pair_lines
+from kindred.sources.stored_index import StoredIndex
 from kindred.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
+def _eligible_and_indexed(playlists: DataFrame) -> tuple[DistinctSets, StoredIndex]:
+    """The sets that pass the size filter, and a new index of the whole corpus, which is read and signed once."""
+    corpus = DistinctSets.of(playlists, NUM_HASHES)
+    index = StoredIndex(playlists.sparkSession, scratch_path(playlists.sparkSession, "index"))
+    index_signed(corpus, index)
+    return corpus.long_enough(), index
+
+
 def _found_and_saved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The pairs found through a new index of the whole corpus, and those saved in the default threshold's folder."""
     folder = f"{stage_pair_lines(read_table(spark, data_dir, 'pair_lines'))}/pairs_{THRESHOLD}"
     files.make_folder(spark, folder)
-    index = new_index(read_table(spark, data_dir, "playlists"))
-    return found_pairs(eligible_sets(spark, data_dir, NUM_HASHES), index), read_pair_ids(spark, folder)
+    return found_pairs(*_eligible_and_indexed(read_table(spark, data_dir, "playlists"))), read_pair_ids(spark, folder)
 
 
 def evaluate_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the corpus's stored index against a freshly saved ground truth."""
     playlists, root = stage_corpus(read_table(spark, data_dir, "playlists")), scratch_path(spark, "truth")
-    corpus = DistinctSets.of(eligible(playlists), NUM_HASHES)
+    corpus, index = _eligible_and_indexed(playlists)
     save_ground_truth(corpus, root)
-    return evaluate_index(corpus, new_index(playlists), read_pair_ids(spark, ground_truth_folder(root, THRESHOLD)))
+    return evaluate_index(corpus, index, read_pair_ids(spark, ground_truth_folder(root, THRESHOLD)))
 
 
 def database_build_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
