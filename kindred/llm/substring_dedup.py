@@ -1,19 +1,12 @@
 """Removing passages that an earlier document already holds, by relative Lempel-Ziv parsing.
 
-The reference of a document is all documents with smaller ids. It is far too large for one task, so
-it is indexed in blocks. The anchor of a window is the smallest hash of the short word runs in it
-(its minimizer), and a block is the text of consecutive windows with the same anchor. Equal windows
-have equal anchors. So factoring each block against the earlier blocks of its anchor finds all that
-a parse against the whole reference would, and the result is exact.
-
-The index holds only hashes and offsets. Text is fetched for the blocks whose anchor has other blocks,
-and not even for those if the whole block repeats an earlier one and thus is a single factor. While such
-blocks are few they are broadcast to the texts; otherwise one shuffle of the texts serves every step.
-"""
+The reference of a document is all documents with smaller ids. It is far too large for one task, so it
+is indexed in blocks, and each block is factored against the earlier ones that can share a window with it.
+The long factors of a document are its duplicate spans, exactly as a parse against the whole would give.
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
-from operator import itemgetter
+While the blocks that need their text are few, they are broadcast to the texts. Otherwise one shuffle of
+the texts serves both the parse and the rewriting, and only those with a crowded anchor take a second.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -21,145 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.llm.arrays import SpanHashes, bounds_of, ranges
+from kindred.llm.arrays import bounds_of, ranges
+from kindred.llm.block_index import as_factors, block_index, contested_factors, triaged, with_block_texts
+from kindred.llm.crowded_anchors import crowded_factors
 from kindred.llm.documents import for_python_tasks, id_and_text, one_row_per_id
-from kindred.llm.relative_lz import Reference
-from kindred.llm.words import Words, by_chunks, text_chunks
-from kindred.plans.joins import broadcast_if_small, fits_broadcast, spread_salted, with_group_totals
-from kindred.plans.partitioning import spread
+from kindred.llm.words import Words, by_chunks
+from kindred.plans.joins import broadcast_if_small, fits_broadcast, screened
 from kindred.plans.scratch import materialize, materialize_alone, materialize_counted
 
 WINDOW_WORDS = 50
 
-# The most blocks in one reference. An anchor with more is split into one reference per distinct window.
-REFERENCE_BLOCKS = 500
-
-_ROWS_PER_BATCH = 10_000
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every `width` consecutive values."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _block_index(docs: DataFrame, window: int) -> DataFrame:
-    """One row per block: `doc_id`, its `start` and `length` in words, its `anchor`, and the `digest` of its words."""
-    # Longer anchors are shared by chance less often, but make more and shorter blocks.
-    anchor_words = max(1, window // 3)
-    reach = window - anchor_words + 1
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = Words(chunk["text"])
-            hashes, counts = SpanHashes(words.hashes()), np.maximum(words.counts - window + 1, 0)
-            places = ranges(words.bounds[:-1], counts)
-            if not len(places):
-                continue
-            runs = hashes.of(np.arange(len(words.starts) - anchor_words + 1), anchor_words)
-            anchors = _sliding_minima(runs, reach)[places]
-            changes = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (ranges(0, counts)[1:] == 0)))
-            # Periodic text keeps one anchor for ever, so blocks also end after `reach` windows.
-            firsts = np.flatnonzero(ranges(0, np.diff(changes, append=len(places))) % reach == 0)
-            starts, lengths = places[firsts], np.diff(firsts, append=len(places)) + window - 1
-            owners = np.searchsorted(words.bounds, starts, "right") - 1
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(owners),
-                    "start": (starts - words.bounds[owners]).astype(np.int32),
-                    "length": lengths.astype(np.int32),
-                    "anchor": anchors[firsts].view(np.int64),
-                    "digest": hashes.of(starts, lengths).view(np.int64),
-                }
-            )
-
-    schema = "doc_id long, start int, length int, anchor long, digest long"
-    return for_python_tasks(docs, "doc_id").mapInArrow(index, schema)
-
-
-def _triaged(index: DataFrame) -> DataFrame:
-    """The blocks that may hold or supply a factor, each with its `kind`.
-
-    A `copy` equals a block of an earlier document. Of the others, one is `crowded` if its anchor has
-    too many blocks for one reference, and `contested` if the anchor has different blocks in several documents.
-    """
-    anchor = "OVER (PARTITION BY anchor, piece)"
-    kind = f"""CASE
-        WHEN doc_id > min(doc_id) OVER (PARTITION BY anchor, piece, digest) THEN 'copy'
-        WHEN piece IS NOT NULL OR count(*) {anchor} > {REFERENCE_BLOCKS} THEN 'crowded'
-        WHEN min(digest) {anchor} < max(digest) {anchor}
-            AND min(doc_id) {anchor} < max(doc_id) {anchor} THEN 'contested'
-    END AS kind"""
-    triaged = spread_salted(index, "anchor", "doc_id").selectExpr("doc_id", "start", "length", "anchor", kind)
-    return triaged.where("kind IS NOT NULL")
-
-
-def _with_texts(blocks: DataFrame, count: int, docs: DataFrame) -> DataFrame:
-    """One row per document that has some of the `count` blocks: `doc_id`, `text` and its `blocks`."""
-    wanted = blocks.groupBy("doc_id").agg(F.expr("collect_list(struct(start, length, anchor)) AS blocks"))
-    return docs.join(broadcast_if_small(wanted, count), "doc_id")
-
-
-def _located(chunk: pa.RecordBatch) -> tuple[Words, np.ndarray, pa.RecordBatch]:
-    """The words of some rows of `_with_texts`, the place of each block among them, and the blocks as rows."""
-    words, blocks = Words(chunk["text"]), pa.RecordBatch.from_struct_array(chunk["blocks"].flatten())
-    owners = np.repeat(np.arange(len(chunk)), chunk["blocks"].value_lengths())
-    places = words.bounds[owners] + blocks["start"].to_numpy()
-    return words, places, blocks.append_column("doc_id", chunk["doc_id"].take(owners))
-
-
-def _factor_anchor(blocks: Iterable[tuple], window: int) -> Iterator[tuple[int, int, int]]:
-    """Parse one anchor's blocks, which come in order of documents, each against those of earlier documents."""
-    reference, previous = Reference(window), []
-    for doc_id, rows in groupby(blocks, itemgetter(1)):
-        for _, block in previous:
-            reference.add(block)
-        previous = [(start, tuple(text.split())) for _, _, start, text in rows]
-        for start, block in previous:
-            yield from ((doc_id, start + first, start + end) for first, end in reference.factors(block))
-
-
-def _parsed_factors(wanted: DataFrame, window: int) -> DataFrame:
-    """The long factors of the contested blocks."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words, places, blocks = _located(chunk)
-            starts, ends = words.starts[places], words.ends[places + blocks["length"].to_numpy() - 1]
-            data = words.data.tobytes()
-            texts = pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
-            yield blocks.select(["anchor", "doc_id", "start"]).append_column("text", texts)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        factors = (found for _, blocks in groupby(rows, itemgetter(0)) for found in _factor_anchor(blocks, window))
-        for some in batched(factors, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(np.array(some, np.int64).T), ["doc_id", "start", "end"])
-
-    blocks = spread(wanted.mapInArrow(cut, "anchor long, doc_id long, start int, text binary"), "anchor")
-    return blocks.sortWithinPartitions("anchor", "doc_id").mapInArrow(parse, "doc_id long, start long, end long")
-
-
-def _window_factors(wanted: DataFrame, window: int) -> DataFrame:
-    """The long factors of the crowded blocks. Cut to single windows, a block is one factor or has none."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words, places, blocks = _located(chunk)
-            counts = blocks["length"].to_numpy() - window + 1
-            digests = SpanHashes(words.hashes()).of(ranges(places, counts), window).view(np.int64)
-            windows = blocks.select(["doc_id", "anchor"]).take(np.repeat(np.arange(len(blocks)), counts))
-            starts = ranges(blocks["start"].to_numpy(), counts)
-            yield windows.append_column("digest", pa.array(digests)).append_column("start", pa.array(starts))
-
-    # The windows are cut twice rather than written, so that one plan can share a shuffle of the texts with the parse.
-    windows = wanted.mapInArrow(cut, "doc_id long, anchor long, digest long, start long")
-    sourced = with_group_totals(windows, ["anchor", "digest"], "doc_id", source=("min", "doc_id"))
-    return sourced.where("source < doc_id").selectExpr("doc_id", "start", f"start + {window} AS end")
-
 
 def _merged(factors: DataFrame) -> DataFrame:
     """Unite each document's overlapping and adjacent factors."""
@@ -171,18 +35,22 @@ def _merged(factors: DataFrame) -> DataFrame:
 
 
 def _blocks(docs: DataFrame, window: int) -> tuple[DataFrame, dict[str, int]]:
-    """The `_triaged` blocks as a table, and the number of those that need their text, by kind."""
+    """The `triaged` blocks as a table, and the number of those that need their text, by kind."""
     if window < 1:
         raise ValueError("window must be positive")
-    blocks = materialize_alone(docs.sparkSession, lambda: _triaged(materialize(_block_index(docs, window))))
+    blocks = materialize_alone(docs.sparkSession, lambda: triaged(materialize(block_index(docs, window))))
     return blocks, dict(blocks.where("kind != 'copy'").groupBy("kind").count().collect())
 
 
 def _spans(docs: DataFrame, blocks: DataFrame, counts: dict[str, int], window: int) -> DataFrame:
-    factors = blocks.where("kind = 'copy'").selectExpr("doc_id", "bigint(start)", "bigint(start + length) AS end")
-    for kind, factor in (("contested", _parsed_factors), ("crowded", _window_factors)):
-        if kind in counts:
-            factors = factors.union(factor(_with_texts(blocks.where(f"kind = '{kind}'"), counts[kind], docs), window))
+    factors = as_factors(blocks.where("kind = 'copy'"))
+    if count := counts.get("contested"):
+        contested = with_block_texts(blocks.where("kind = 'contested'"), count, docs)
+        factors = factors.union(contested_factors(contested, window))
+    if count := counts.get("crowded"):
+        crowded = blocks.where("kind = 'crowded'")
+        holders = docs if fits_broadcast(count) else screened(docs, crowded.select("doc_id"), count)
+        factors = factors.union(crowded_factors(with_block_texts(crowded, count, holders), window))
     return _merged(factors)
 
 
@@ -192,7 +60,7 @@ def duplicate_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     A word is in a span if it lies in a run of `window` words that a document with a smaller id has
     too. Words are compared unchanged; repeats within one document do not count. Null, empty and short
     texts have no spans. Rows without an id are left out, rows that share one count once, with the
-    greatest text, and other columns are ignored.
+    greatest text, and other columns are ignored. An empty table gives no rows.
     """
     texts = one_row_per_id(id_and_text(docs))
     return materialize_alone(docs.sparkSession, lambda: _spans(texts, *_blocks(texts, window), window))

@@ -7,7 +7,8 @@ SMALL_LIMITS = {
     "kindred.plans.joins.BROADCAST_ROWS": 6,
     "kindred.plans.joins.BLOCK_ROWS": 3,
     "kindred.llm.jaccard_join.SHARD_SETS": 8,
-    "kindred.llm.substring_dedup.REFERENCE_BLOCKS": 4,
+    "kindred.llm.block_index.REFERENCE_BLOCKS": 4,
+    "kindred.llm.crowded_anchors.EARLIEST_BLOCKS": 2,
     "kindred.llm.packing.SHARD_PIECES": 400,
 }
 
