@@ -1,53 +1,32 @@
 """Finding benchmark items in documents, even with other numbers, names and units, by their templates.
 
-A text's template is its tokens in one case, with typed placeholders for numbers, names and units:
-"Tom walks 3 km" and "Maria walks 12.5 miles" have the same. Every window of every document's template
-is hash-joined with the windows of the benchmark. Matches at the same offset form an alignment, which
-counts only if it fills the slots consistently, as a re-parameterised question does.
+Every window of every document's template is hash-joined with the windows of the benchmark. Matches at
+the same offset form an alignment, which counts only if it fills the slots consistently, as a
+re-parameterised question does. The template of a short item says little and is easily broken by the
+words around it, so short items are also searched word for word, in the same way.
 
 Everything is a built-in expression. No text is shuffled, only hashes and slot values.
 """
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.documents import id_and_text, one_row_per_id, without
+from kindred.llm.text_templates import NAME, literal_templates, templates, tokens
 from kindred.plans.joins import fits_broadcast, salted_join, screened
 from kindred.plans.partitioning import spread, spread_few_files
 from kindred.plans.scratch import materialize, materialize_measured
 
-# A token is a run of letters, or a number with its separators. Everything else only parts tokens.
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++){0,6}"
-
-# Numbers that are spelled as one word.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
-""".split()
-
-# Words that are units where they follow a number. Each may take a plural s.
-UNITS = """
-    mm cm m km meter metre kilometer kilometre centimeter centimetre inch inches foot feet ft yard mile
-    mg g kg gram kilogram ton tonne ounce oz pound lb ml l liter litre gallon cup
-    ms s sec second min minute h hr hour day week month year mph kph
-    cent dollar euro yen rupee percent degree kb mb gb tb watt volt
-""".split()
-
-# Words that open sentences, and are not names although they are capitalised.
-OPENERS = """
-    The An This That These Those There It He She They We You His Her Their Each Every If In On At For Of To
-    After Before Then And But What Which Who When Where Why How Is Are Does Do Did Find
-""".split()
-
-# Patterns over tokens that each have a space in front, in order of use. Placeholders sort before all letters.
-_NUMBER, _UNIT, _NAME = "#", "%", "@"
-_PLACEHOLDERS = [
-    (rf" (?:\p{{N}}[^ ]*+|(?i:{'|'.join(NUMBER_WORDS)})(?![^ ]))", f" {_NUMBER}"),
-    (f"{_NUMBER} (?i:(?:{'|'.join(UNITS)})s?)(?![^ ])", f"{_NUMBER} {_UNIT}"),
-    (rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?![^ ]))[^ ]++", f" {_NAME}"),
-]
+log = logging.getLogger(__name__)
+
+_UNSEARCHABLE = "NOT (by_template OR word_for_word)"
+
+# A way to turn texts into templates, such as `templates`.
+_Templating = Callable[[DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -56,10 +35,10 @@ class Matching:
 
     Windows have `window` tokens, or all tokens of a shorter item. One with fewer than `min_literals`
     plain words says too little as a template, so it must match with its values, or lie in a longer
-    stretch of matching template that has so many plain words. An item with fewer tokens
-    than that would match by chance and is never found. Consistent windows must cover `min_tokens` of
-    the item's tokens, or the share `min_coverage`. In a consistent alignment at least the share
-    `min_consistency` of the slots raises no conflict.
+    stretch of matching template that has so many plain words. Consistent windows must cover `min_tokens`
+    of the item's tokens, or the share `min_coverage`. In a consistent alignment at least the share
+    `min_consistency` of the slots raises no conflict. An item of fewer than `min_tokens` tokens is short.
+    It is searched word for word too, if its tokens have `min_chars` characters.
     """
 
     window: int = 8
@@ -67,23 +46,7 @@ class Matching:
     min_tokens: int = 13
     min_coverage: float = 0.7
     min_consistency: float = 0.8
-
-
-def templates(texts: DataFrame, key: str) -> DataFrame:
-    """Per row its `key`, the `template` of its `text`, and per token the `values` of the slots ('' for plain words).
-
-    Both arrays start with an empty token, so tokens count from 1. A null text has no tokens.
-    """
-    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
-    typed = F.array_join("tokens", " ")
-    for pattern, placeholder in _PLACEHOLDERS:
-        typed = F.regexp_replace(typed, pattern, placeholder)
-    values = f"zip_with(tokens, template, (token, kind) -> if(kind <= '{_NAME}', upper(token), '')) AS values"
-    return (
-        texts.select(key, F.array_prepend(tokens, "").alias("tokens"))
-        .select(key, "tokens", F.split(F.upper(typed), " ").alias("template"))
-        .selectExpr(key, "template", values)
-    )
+    min_chars: int = 12
 
 
 def _window_runs(templated: DataFrame, widths: str, matching: Matching) -> DataFrame:
@@ -128,14 +91,15 @@ def _windows(templated: DataFrame, widths: str, matching: Matching) -> DataFrame
 
 
 def _spellings(items: DataFrame) -> DataFrame:
-    """Each item's `text` as it is, in lower and title case, and with its first letter in either case.
+    """Each item's `text` as it is, in lower and title case, with either first letter, and without TeX's `$`.
 
     Names are told by their capitals, so each of these copies may have a template of its own. Added
     capitals make plain words look like names; such a `spelling` has `fixed_names`, which no other may replace.
     """
     first, rest = (F.regexp_extract("text", r"(?s)^(\P{L}*+\p{L}?)(.*)", part) for part in (1, 2))
+    plain_formulas = F.regexp_replace("text", r"\$([^$]*+)(?<=\S)\$(?!\d)", " $1 ")
     by_fixed_names = {
-        False: [F.col("text"), F.lower("text"), F.concat(F.lower(first), rest)],
+        False: [F.col("text"), F.lower("text"), F.concat(F.lower(first), rest), plain_formulas],
         True: [F.initcap("text"), F.concat(F.upper(first), rest)],
     }
     spellings = [
@@ -146,10 +110,32 @@ def _spellings(items: DataFrame) -> DataFrame:
     return items.select(F.inline(F.array(spellings)))
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of the distinct benchmark texts. An `item` is the smallest id of a text, and the text's hash."""
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct benchmark texts, and whether each is searched `by_template` and `word_for_word`.
+
+    An `item` is the smallest id of a text, and the text's hash.
+    """
     items = benchmark.groupBy("text").agg(F.expr("struct(min(bigint(item_id)) AS id, xxhash64(text)) AS item"))
-    templated = templates(_spellings(spread(items, "item")), "spelling")
+    has_substance = f"length(array_join(tokens, '')) >= {matching.min_chars}"
+    return items.withColumn("tokens", tokens("text")).selectExpr(
+        "item",
+        "text",
+        f"size(tokens) >= {matching.min_literals} AS by_template",
+        f"size(tokens) < {matching.min_tokens} AND {has_substance} AS word_for_word",
+    )
+
+
+def unsearchable_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The `item_id` and `text` of the items that are never found, because like "Yes." they occur anywhere by chance.
+
+    They have both fewer than `min_literals` tokens and fewer than `min_chars` characters; null and empty ones too.
+    """
+    return _items(benchmark, matching).where(_UNSEARCHABLE).selectExpr("item.id AS item_id", "text")
+
+
+def _item_windows(items: DataFrame, templating: _Templating, matching: Matching) -> DataFrame:
+    """The windows of all spellings of the items."""
+    templated = templating(_spellings(spread(items, "item")), "spelling")
     templated = templated.selectExpr("*", "size(template) - 1 AS item_tokens")
     windows = _windows(templated, f"array(least(item_tokens, {matching.window}))", matching)
     slots = "transform(sequence(place, place + width - 1), at -> struct(at, template[at] AS kind, values[at] AS old))"
@@ -161,16 +147,15 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _window_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _window_matches(docs: DataFrame, items: DataFrame, templating: _Templating, matching: Matching) -> DataFrame:
     """Join all windows of the documents with those of the benchmark, in one pass over the texts.
 
     A small benchmark is broadcast. A larger one screens the windows, so that only likely matches are shuffled.
     """
-    index, size = materialize_measured(
-        _item_windows(benchmark, matching), rows="count(*)", content_bytes="sum(octet_length(string(item_slots)))"
-    )
+    measures = {"rows": "count(*)", "content_bytes": "sum(octet_length(string(item_slots)))"}
+    index, size = materialize_measured(_item_windows(items, templating, matching), **measures)
     longest = dict(index.groupBy("width").max("span").collect()) or {matching.window: matching.window}
-    templated = templates(spread_few_files(docs, "doc_id"), "doc_id")
+    templated = templating(spread_few_files(docs, "doc_id"), "doc_id")
     windows = _windows(templated, f"array({', '.join(map(str, longest))})", matching)
     # A span longer than any of the benchmark's cannot match, so it is not hashed.
     windows = windows.where(f"span <= {max(longest.values())}")["doc_id", "place", "slots", "key"]
@@ -190,7 +175,7 @@ def _consistent_places(matches: DataFrame, min_consistency: float) -> DataFrame:
         "*",
         "sequence(item_place, item_place + width - 1) AS places",
         "zip_with(item_slots, slots, (slot, new) -> struct(slot.at, slot.kind, slot.old, new)) AS bindings",
-    ).where(f"NOT fixed_names OR forall(bindings, slot -> slot.kind != '{_NAME}' OR slot.old = slot.new)")
+    ).where(f"NOT fixed_names OR forall(bindings, slot -> slot.kind != '{NAME}' OR slot.old = slot.new)")
     alignments = bound.groupBy("doc_id", "item", "item_tokens", F.expr("place - item_place")).agg(
         F.expr("flatten(collect_set(places)) AS all_places"),
         F.expr("flatten(collect_set(if(item_slots.old = slots, places, null))) AS verbatim_places"),
@@ -198,7 +183,7 @@ def _consistent_places(matches: DataFrame, min_consistency: float) -> DataFrame:
     )
     replaced = alignments.selectExpr(
         "*", "array_distinct(transform(bindings, slot -> struct(slot.kind, slot.old, slot.new))) AS swaps"
-    ).selectExpr("*", f"filter(swaps, swap -> swap.kind = '{_NAME}') AS names")
+    ).selectExpr("*", f"filter(swaps, swap -> swap.kind = '{NAME}') AS names")
     conflicts = "size(swaps) - size(array_distinct(swaps.old)) + size(names) - size(array_distinct(names.new))"
     judged = replaced.selectExpr("*", f"size(bindings) - ({conflicts}) >= {min_consistency} * size(bindings) AS fits")
     return judged.selectExpr(
@@ -210,15 +195,29 @@ def _consistent_places(matches: DataFrame, min_consistency: float) -> DataFrame:
     )
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    alignments = _consistent_places(_window_matches(docs, benchmark, matching), matching.min_consistency)
+def _covered(docs: DataFrame, items: DataFrame, templating: _Templating, matching: Matching) -> DataFrame:
+    """How much of each item a document holds. Spellings that cut an item into more or fewer tokens count apart."""
+    alignments = _consistent_places(_window_matches(docs, items, templating, matching), matching.min_consistency)
     covered = alignments.groupBy("doc_id", "item", "item_tokens").agg(
         F.expr("size(array_distinct(flatten(collect_set(places)))) AS matched_tokens"),
         F.max("changed_slots").alias("changed_slots"),
     )
-    return covered.selectExpr(
-        "doc_id", "item.id AS item_id", "matched_tokens", "matched_tokens / item_tokens AS coverage", "changed_slots"
-    ).where(f"matched_tokens >= {matching.min_tokens} OR coverage >= {matching.min_coverage}")
+    return covered.selectExpr("*", "matched_tokens / item_tokens AS coverage")
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    measures = {"short": "count_if(word_for_word)", "unsearchable": f"count_if({_UNSEARCHABLE})"}
+    items, counts = materialize_measured(_items(benchmark, matching), **measures)
+    if counts["unsearchable"]:
+        log.warning("%d benchmark items are too short to search; unsearchable_items lists them", counts["unsearchable"])
+    covered = _covered(docs, items.where("by_template"), templates, matching)
+    if counts["short"]:
+        any_length = replace(matching, min_literals=1)
+        covered = covered.union(_covered(docs, items.where("word_for_word"), literal_templates, any_length))
+    leaks = covered.where(f"matched_tokens >= {matching.min_tokens} OR coverage >= {matching.min_coverage}")
+    fullest = "max_by(struct(matched_tokens, coverage, changed_slots), struct(coverage, -changed_slots, -item_tokens))"
+    leaks = leaks.groupBy("doc_id", "item").agg(F.expr(f"{fullest} AS leak"))
+    return leaks.selectExpr("doc_id", "item.id AS item_id", "leak.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -227,7 +226,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     The columns are `doc_id`, `item_id`, the item's `matched_tokens`, their share `coverage`, and
     `changed_slots`, which is 0 for a literal copy. Null and empty texts match nothing. Items with the
     same text count once, under their smallest id. Documents without an id are left out, those that
-    share one count once, with the greatest text, and other columns are ignored.
+    share one count once, with the greatest text, and other columns are ignored. If either table is
+    empty there are no rows. The number of `unsearchable_items` is logged as a warning.
     """
     return _leaks(one_row_per_id(id_and_text(docs)), benchmark, matching)
 

@@ -1,5 +1,8 @@
-from kindred.llm.decontamination import contamination_report, drop_contaminated, find_leaks, templates
-from tests.llm.texts import by_id, documents, odd_rows, prose
+import random
+
+from kindred.llm.decontamination import contamination_report, drop_contaminated, find_leaks, unsearchable_items
+from kindred.llm.text_templates import templates
+from tests.llm.texts import VOCABULARY, by_id, documents, odd_rows, prose
 
 # A benchmark question made up for these tests.
 QUESTION = (
@@ -101,3 +104,81 @@ def test_items_dense_in_slots_are_found_by_their_whole_template(spark, any_limit
     docs = documents(spark, [embedded(doc_id, passage) for doc_id, passage in enumerate(cases)])
     leaks = find_leaks(docs, benchmark(spark, items))
     assert sorted(leaks.collect()) == [(doc_id, *leak) for doc_id, leak in enumerate(cases.values()) if leak]
+
+
+def test_short_items_and_those_without_spaces_are_found_and_the_rest_is_reported(spark, caplog):
+    # Benchmark questions and their variants, made up for this test.
+    chinese = "小明有五个苹果，他给了小红两个，请问小明还剩几个苹果？"
+    items = [(1, chinese), (2, "Define photosynthesis briefly."), (3, "Yes."), (4, None)]
+    cases = {
+        f"练习题{chinese}答案见下": 1,
+        chinese.replace("五", "二十五").replace("两", "12"): 1,
+        "小明有五个苹果": None,
+        "Define photosynthesis briefly.": 2,
+        "Exercise Define\nPHOTOSYNTHESIS, briefly": 2,
+        "Explain photosynthesis briefly. Yes.": None,
+    }
+    docs = documents(spark, [embedded(doc_id, passage) for doc_id, passage in enumerate(cases)])
+    leaks = find_leaks(docs, benchmark(spark, items)).select("doc_id", "item_id", "coverage")
+    assert sorted(leaks.collect()) == [(doc_id, item, 1.0) for doc_id, item in enumerate(cases.values()) if item]
+    assert sorted(unsearchable_items(benchmark(spark, items)).collect()) == items[2:]
+    assert "2 benchmark items are too short" in caplog.text
+
+
+def test_names_and_numbers_of_several_words_prices_and_unlisted_units_fill_one_slot(spark):
+    # A benchmark question made up for this test.
+    question = "If {} buys {} bars for {} each and {} eats {} of them, who gains over 90 {} from it?"
+    original = ["Tom", "5", "$3", "Ann", "2", "joules"]
+    swaps = [
+        {"Tom": "Mary Jane", "Ann": "Li Wei"},
+        {"5": "twenty-five", "2": "twenty-one"},
+        {"$3": "4 dollars"},
+        {"joules": "calories"},
+        {"Tom": "Jean-Luc Picard", "5": "one hundred and five", "$3": "2,50 €", "joules": "zorkmids"},
+    ]
+    docs = [embedded(n, question.format(*(swap.get(old, old) for old in original))) for n, swap in enumerate(swaps)]
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, [(1, question.format(*original))]))
+    assert sorted(leaks.collect()) == [(n, 1, 22, 1.0, changed) for n, changed in enumerate([2, 2, 2, 1, 5])]
+
+
+def test_of_equally_long_leaks_that_of_the_smallest_item_is_reported(spark):
+    items = [(7, prose(600, 20)), (3, prose(601, 20)), (1, prose(602, 15))]
+    docs = documents(spark, [(1, " and then ".join(text for _, text in items))])
+    assert contamination_report(docs, benchmark(spark, items)).collect() == [(1, True, 3, 3, 20, 1.0, 0)]
+
+
+def test_random_variants_with_edits_equal_trying_every_alignment(spark):
+    draw, words = random.Random(8), sorted(set(VOCABULARY) - {"ten", "min"})
+    numbers = ["7", "12.5", "1,200", "forty", "sixty-four", "two hundred and six", "3 million"]
+    names = ["Omar", "Eve", "Mary Jane", "Li Wei", "Anne-Marie Roux"]
+    prices = ["$4", "€9.99", "8 dollars", "twelve crowns", "15 %"]
+
+    def made_up(length: int) -> list[str]:
+        slots = [kind + number for kind in "#@$" for number in "012"]
+        return [draw.choice(slots if at % 4 == 2 and draw.random() < 0.8 else words) for at in range(length)]
+
+    def spoiled(parts: list[str]) -> list[str]:
+        parts = parts[draw.choice([0, 0, 5]) :]
+        for _ in range(draw.randrange(4)):
+            parts.insert(draw.randrange(len(parts)), draw.choice(words))
+        return [*draw.choices(words, k=5), *parts, *draw.choices(words, k=5)]
+
+    def written(parts: list[str]) -> str:
+        values = {kind: draw.sample(choices, 3) for kind, choices in zip("#@$", (numbers, names, prices))}
+        return " ".join(values[part[0]][int(part[1])] if part[0] in values else part for part in parts)
+
+    def template(parts: list[str]) -> list[str]:
+        return [token for part in parts for token in {"#": "#", "@": "@", "$": "#%"}.get(part[0], [part])]
+
+    items = [made_up(draw.randint(14, 40)) for _ in range(20)]
+    docs, expected = [spoiled(draw.choice(items)) for _ in range(200)], []
+    for doc_id, text in enumerate(map(template, docs)):
+        for item_id, item in enumerate(map(template, items)):
+            shared = [at for at in range(len(item) - 7) for to in range(len(text)) if item[at:][:8] == text[to:][:8]]
+            matched = len({at + step for at in shared for step in range(8)})
+            if matched >= 13 or matched / len(item) >= 0.7:
+                expected.append((doc_id, item_id, matched, matched / len(item)))
+    as_rows = (list(enumerate(map(written, texts))) for texts in (docs, items))
+    leaks = find_leaks(documents(spark, next(as_rows)), benchmark(spark, next(as_rows)))
+    assert 100 < len(expected) < 190
+    assert sorted(leaks.drop("changed_slots").collect()) == expected
