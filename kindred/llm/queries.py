@@ -16,7 +16,7 @@ from kindred.llm.quality import Ranker, quality_scores, train_on_labels
 from kindred.llm.substring_dedup import deduplicated_texts
 from kindred.llm.token_shards import read_shards, write_shards
 from kindred.llm.tokenizer import token_count
-from kindred.llm.url_filter import Rule, filter_urls, mentions_spam
+from kindred.llm.url_filter import Rule, filter_urls, is_junk
 from kindred.plans.scratch import scratch_path
 
 # The columns read from each table.
@@ -78,8 +78,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to crawl each page's URL: by `URL_RULES`, or else by how much spam its template has served."""
-    return filter_urls(read_table(spark, data_dir, "pages").withColumn("is_bad", mentions_spam("html")), URL_RULES)
+    """Whether to crawl each page's URL: by `URL_RULES`, or else by how much junk its template has served."""
+    return filter_urls(read_table(spark, data_dir, "pages").withColumn("is_bad", is_junk("html")), URL_RULES)
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Judging URLs by hand-written rules, and where no rule fits, by a learned tree of path templates.
 
 Each host's paths form a tree of segments. Numbers and identifiers are generalised at once. Then,
-level by level, sibling branches are merged into a wildcard if they are one of many variable values
+fork by fork, sibling branches are merged into a wildcard if they are one of many variable values
 or are labelled alike, and their subtrees merge with them. A template is rejected if the smoothed
 share of bad pages among its labelled ones is high, which also decides its unlabelled URLs.
 
@@ -28,8 +28,11 @@ _VARIABLE_PARTS = [
     ("[0-9]+", "{n}"),
 ]
 
-# Phrases of gambling, pill and advertising spam. A space stands for any one separator.
-SPAM_PHRASES = ["casino", "jackpot", "free bets", "cheap pills", "viagra", "payday loan", "ads track", "spam", "xxx"]
+# What is not a page's own text: comments, the elements around its content, tags, and character references.
+_NOT_CONTENT = (
+    r"(?is)<(?:!--.*?(?:-->|\z)|(title|script|style|nav|header|footer|aside)\b.*?(?:</\1\s*+>|\z)|[a-z/!][^>]*+>?)"
+    r"|&#?\w++;"
+)
 
 _COUNTS = ("urls", "labelled", "bad")
 
@@ -46,14 +49,12 @@ class Rule(NamedTuple):
 class TreeSettings:
     """How templates are grown and judged.
 
-    The tree has at most `levels` levels; the last one takes the rest of a longer path as one segment.
     A branch is variable if it has less than one `fan_out`-th of its parent's URLs. From `min_labels`
     labels on, it is compared with its siblings, and differs if its bad pages are more than `z_limit`
     standard deviations off. Smoothing adds `smoothing` labels at the host's share of bad pages to a
     template, and as many at `prior` to a host. A template is rejected from a share of `reject_from` on.
     """
 
-    levels: int = 6
     fan_out: int = 8
     min_labels: int = 3
     z_limit: float = 2.0
@@ -79,10 +80,20 @@ def split_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return split.withColumns({"rule": F.coalesce(*names, none), "rule_verdict": F.coalesce(*verdicts, none)})
 
 
-def mentions_spam(html: Column | str) -> Column:
-    """A weak label for fetched pages: whether one of `SPAM_PHRASES` occurs. It is null for a null page."""
-    phrases = "|".join(phrase.replace(" ", r"[\W_]") for phrase in SPAM_PHRASES)
-    return F.regexp_like(html, F.lit(f"(?i)(?<![a-z])(?:{phrases})s?(?![a-z])"))
+def is_junk(html: Column | str, min_letters: int = 100, min_letter_share: float = 0.75) -> Column:
+    """A weak label for fetched pages, from their content alone: whether it is thin or full of symbols.
+
+    It is thin with fewer than `min_letters` letters and digits, and full of symbols if those are less than
+    the share `min_letter_share` of its visible characters. The label is null for a null page.
+    """
+    visible = F.regexp_replace(html, rf"{_NOT_CONTENT}|\s++", "")
+
+    def falls_short(text: Column) -> Column:
+        letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]++", ""))
+        return letters < F.greatest(F.lit(min_letters), min_letter_share * F.length(text))
+
+    # As the only element of an array, the visible text is computed once.
+    return F.exists(F.array(visible), falls_short)
 
 
 def _shape(path: Column | str) -> Column:
@@ -117,26 +128,45 @@ def _merged_branches(branches: DataFrame, settings: TreeSettings) -> DataFrame:
     return _with_pool(sorted_out, ["template", "wildcard"], settings).where("branches > 1 AND NOT differs")
 
 
+def _moved_down(leaves: DataFrame, labels: str, steps: str) -> DataFrame:
+    """Extend each `template` by some labels, and take so many of its `segments` off. Both are SQL."""
+    template, segments = f"concat_ws('/', template, {labels})", f"slice(segments, {steps} + 1, size(segments))"
+    return leaves.selectExpr("host", "leaf", f"{segments} AS segments", f"{template} AS template", *_COUNTS)
+
+
+def _at_next_fork(leaves: DataFrame) -> DataFrame:
+    """Move the leaves of each template down to where they first differ, or else to their ends."""
+    placed = leaves.selectExpr("template", "posexplode(segments) AS (level, segment)").groupBy("template", "level")
+    forked = placed.agg(F.expr("min(xxhash64(segment)) < max(xxhash64(segment)) AS forked")).where("forked")
+    forks = forked.groupBy("template").agg(F.min("level").alias("fork"))
+    steps = "coalesce(fork, size(segments))"
+    return _moved_down(salted_join(leaves, forks, "template", "leaf", "left"), f"slice(segments, 1, {steps})", steps)
+
+
+def _past_fork(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move every leaf one segment down, into its own branch or the wildcard that this merges into."""
+    at_fork = leaves.selectExpr("*", "get(segments, 0) AS segment", "template || '/' || segment AS branch")
+    branches = at_fork.where("segment IS NOT NULL").groupBy("template", "segment", "branch")
+    merged = _merged_branches(branches.agg(*(F.sum(name).alias(name) for name in _COUNTS)), settings)
+    renamed = salted_join(at_fork, merged["branch", "wildcard"], "branch", "leaf", "left")
+    return _moved_down(renamed, "coalesce(wildcard, segment)", "1")
+
+
 def path_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Grow the trees over rows (`host`, `path`, `is_bad`), where `is_bad` is null for an unlabelled URL.
 
     There is one row per `leaf`, which is a host with a path shape: its `template`, and the template's
-    smoothed `bad_share`.
+    smoothed `bad_share`. Paths may have any depth; the steps are as many as the most forks on one.
     """
     counts = ("count(*) AS urls", "count(is_bad) AS labelled", "count_if(is_bad) AS bad")
     shapes = urls.groupBy("host", _shape("path").alias("shape")).agg(*map(F.expr, counts))
-    segments = f"array_remove(split(shape, '/', {settings.levels}), '') AS segments"
-    leaves, tree = materialize_measured(
-        shapes.selectExpr("host", "host || '/' || shape AS leaf", segments, "host AS template", *_COUNTS),
-        depth="coalesce(max(size(segments)), 0)",
-    )
-    for level in range(tree["depth"]):
-        at_level = leaves.selectExpr("*", f"get(segments, {level}) AS segment", "template || '/' || segment AS branch")
-        branches = at_level.where("segment IS NOT NULL").groupBy("template", "segment", "branch")
-        merged = _merged_branches(branches.agg(*(F.sum(name).alias(name) for name in _COUNTS)), settings)
-        renamed = salted_join(at_level, merged["branch", "wildcard"], "branch", "leaf", "left")
-        renamed = renamed.withColumn("template", F.concat_ws("/", "template", F.coalesce("wildcard", "segment")))
-        leaves = materialize(renamed.select(leaves.columns))
+    segments = "array_remove(split(shape, '/'), '') AS segments"
+    leaves = shapes.selectExpr("host", "host || '/' || shape AS leaf", segments, "host AS template", *_COUNTS)
+    while True:
+        leaves, tree = materialize_measured(_at_next_fork(materialize(leaves)), forks="bool_or(size(segments) > 0)")
+        if not tree["forks"]:
+            break
+        leaves = _past_fork(leaves, settings)
 
     judged = leaves.select("host", "leaf", "template", "labelled", "bad", F.lit(settings.prior).alias("bad_share"))
     smoothed = F.expr(f"(all_bad + {settings.smoothing}D * bad_share) / (all_labelled + {settings.smoothing}D)")
@@ -152,7 +182,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSett
     `is_bad` is a page's label, or null. The result has `page_id`, `host`, `path` and `rule` as in
     `split_urls`, the `verdict` (allow or block), the `template` and its `bad_share`. Without any label
     nearby a URL is allowed. Null and malformed URLs share the empty host. Repeated rows all count
-    and all come back, whatever their ids, and other columns are ignored.
+    and all come back, whatever their ids, and other columns are ignored. An empty table gives no rows.
     """
     urls = materialize(split_urls(pages.select("page_id", "url", "is_bad"), rules).drop("url"))
     placed = urls.withColumn("leaf", F.concat_ws("/", "host", _shape("path")))

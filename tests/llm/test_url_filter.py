@@ -1,6 +1,12 @@
-from kindred.llm.queries import URL_RULES
-from kindred.llm.url_filter import TreeSettings, filter_urls, mentions_spam, split_urls
-from tests.llm.texts import VOCABULARY
+import math
+import random
+from collections import defaultdict
+
+import pytest
+
+from kindred.llm.queries import SCHEMAS, URL_RULES, url_verdicts
+from kindred.llm.url_filter import Rule, filter_urls, is_junk, split_urls
+from tests.llm.texts import VOCABULARY, prose
 
 SLUGS = VOCABULARY[:40]
 
@@ -55,12 +61,13 @@ def test_templates_generalise_merge_and_decide_unlabelled_urls(spark):
 
 def test_odd_and_repeated_urls_all_come_back(spark, any_limits):
     rows = [(None, None), ("", False), ("://", None), ("http://a.org" + "/deep" * 5000, None)]
+    rows += [("http://a.org" + "/deep" * 4000 + "/end", None)]
     rows += [("http://hot.org/1", True)] * 30
     frame = pages(spark, rows).selectExpr("if(page_id > 20, null, page_id % 7) AS page_id", "url", "is_bad")
-    judged = filter_urls(frame, settings=TreeSettings(levels=1))
+    judged = filter_urls(frame)
     assert sorted(judged.groupBy("host", "verdict").count().collect()) == [
         ("", "allow", 3),
-        ("a.org", "allow", 1),
+        ("a.org", "allow", 2),
         ("hot.org", "block", 30),
     ]
 
@@ -69,6 +76,86 @@ def test_no_pages_get_no_verdicts(spark):
     assert filter_urls(pages(spark, []), URL_RULES).collect() == []
 
 
-def test_spam_phrases_count_only_as_whole_words(spark):
-    html = spark.createDataFrame([("<b>Cheap-Pills</b>",), ("casinos!",), ("occasinos",), (None,)], "html string")
-    assert [found for (found,) in html.select(mentions_spam("html")).collect()] == [True, True, False, None]
+def test_of_equally_long_rules_the_first_wins(spark):
+    rules = [Rule("allow", "a.org", "/"), Rule("block", "org", "/x/")]
+    for order in (rules, rules[::-1]):
+        assert split_urls(pages(spark, [("http://a.org/x/", None)]), order).first().rule_verdict == order[0].verdict
+
+
+def test_pages_are_labelled_by_their_own_text_alone(spark):
+    # The junk is made up by spoiling clean text.
+    expected = {
+        f"<p>{prose(1, 60)}</p><footer>$$$ casino.example.org $$$</footer>": False,
+        f"<p>{prose(1, 60).replace(' ', '$$$ ')}": True,
+        f"<NAV>{prose(1, 60)}</nav><!-- {prose(2, 60)} --><p>Soon&hellip;<script>{prose(3, 60)}": True,
+        "": True,
+        None: None,
+    }
+    html = spark.createDataFrame(zip(expected), "html string")
+    assert dict(html.select("html", is_junk("html")).collect()) == expected
+
+
+def test_the_query_blocks_a_deep_branch_of_junk_that_no_rule_covers(spark, tmp_path):
+    # The junk is made up by spoiling clean text. The last page of each branch has not been fetched.
+    bodies = {"guides": prose(1, 80), "offers": prose(1, 80).replace(" ", "$$$ ")}
+    rows = [
+        (number, f"https://a.example.org/a/b/c/d/e/f/g/{branch}/{slug}", f"<p>{body}" if number < 19 else None)
+        for branch, body in bodies.items()
+        for number, slug in enumerate(SLUGS[:20])
+    ]
+    spark.createDataFrame(rows, SCHEMAS["pages"]).write.parquet(str(tmp_path / "pages.parquet"))
+    judged = url_verdicts(spark, str(tmp_path)).groupBy("template", "rule", "verdict").count()
+    assert sorted(judged.collect()) == [
+        ("a.example.org/a/b/c/d/e/f/g/guides/*", None, "allow", 20),
+        ("a.example.org/a/b/c/d/e/f/g/offers/*", None, "block", 20),
+    ]
+
+
+def labels_of(urls) -> list[bool]:
+    return [is_bad for _, _, is_bad in urls if is_bad is not None]
+
+
+def differs(branch, pool) -> bool:
+    own, everyone = labels_of(branch), labels_of(sum(pool, []))
+    if len(own) < 3:
+        return False
+    rate = sum(everyone) / len(everyone)
+    variance = len(own) * rate * (1 - rate) * (len(everyone) - len(own)) / (len(everyone) - 1)
+    return abs(sum(own) - len(own) * rate) > 2 * math.sqrt(variance) + 1e-9
+
+
+def grown(template: str, urls: list[tuple[int, list[str], bool | None]]) -> dict[str, list]:
+    """The URLs (id, segments, label) of every template below one, found node by node."""
+    found, branches, pools, children = {template: []}, defaultdict(list), defaultdict(dict), defaultdict(list)
+    for page_id, segments, is_bad in urls:
+        (branches[segments[0]] if segments else found[template]).append((page_id, segments[1:], is_bad))
+    for segment, branch in branches.items():
+        if len(own := labels_of(branch)) >= 3 or 8 * len(branch) < sum(map(len, branches.values())):
+            quarter = min(4 * sum(own) // len(own), 3) if differs(branch, branches.values()) else ""
+            pools[f"*{quarter}"][segment] = branch
+    for segment, branch in branches.items():
+        fitting = (name for name, pool in pools.items() if segment in pool and len(pool) > 1)
+        children[next((name for name in fitting if not differs(branch, pools[name].values())), segment)] += branch
+    for name, branch in children.items():
+        found |= grown(f"{template}/{name}", branch)
+    return found
+
+
+def test_random_sites_equal_a_tree_that_is_grown_node_by_node(spark):
+    draw, rows, expected = random.Random(2), [], {}
+    for host in ("a.org", "b.org", "c.org"):
+        urls = []
+        for _ in range(300):
+            choices = [SLUGS[:4], ["same"], SLUGS[:25], SLUGS[:2]][: draw.randint(0, 6)]
+            segments = [draw.choice(names) for names in choices]
+            chance = 0.9 if {SLUGS[0], SLUGS[9]} & set(segments) else 0.1
+            urls.append((len(rows), segments, draw.choice([None, *[draw.random() < chance] * 3])))
+            rows.append((f"http://{host}/{'/'.join(segments)}", urls[-1][2]))
+        of_host = (sum(labels_of(urls)) + 2 * 0.1) / (len(labels_of(urls)) + 2)
+        for template, members in grown(host, urls).items():
+            share = (sum(labels_of(members)) + 2 * of_host) / (len(labels_of(members)) + 2)
+            verdict = (template, pytest.approx(share), "block" if share >= 0.7 else "allow")
+            expected |= {page_id: verdict for page_id, _, _ in members}
+    judged = filter_urls(pages(spark, rows)).collect()
+    assert {row.page_id: (row.template, row.bad_share, row.verdict) for row in judged} == expected
+    assert {row.verdict for row in judged} == {"allow", "block"}
