@@ -1,13 +1,15 @@
 """Reading web archives (WARC 1.0 and 1.1, ISO 28500), plain or gzipped, into one row per record.
 
-A task streams an archive record by record, so archives may be of any size.
+A task streams an archive record by record, so archives may be of any size. After damage it goes on
+at the next gzip member or record.
 """
 
-import gzip
 import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -33,62 +35,147 @@ _SCHEMA = pa.schema(
     | {"status": pa.int32(), "headers": pa.list_(pa.string()), "payload": pa.binary(), "fault": pa.string()}
 )
 
-# What damaged content raises. Storage errors are not among them: those fail the task, which is retried.
-_DAMAGE = (gzip.BadGzipFile, zlib.error, EOFError, ValueError)
+# Readers yield the description of any damage in place of what they could not read.
+_Fault = str
 
+_GZIP_START = b"\x1f\x8b\x08"
+_VERSION_LINE = re.compile(rb"WARC/[0-9]+\.[0-9]+\r?\n")
+_CHUNKED = re.compile(r"transfer-encoding:\s*chunked\s*", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\n[ \t]+")
 
 _READ_BYTES = 1 << 20
+_ZIPPED_BYTES = 1 << 14
 _BATCH_BYTES = 8 << 20
 _RECORD_BYTES = 1 << 10
 
 
+def _is_fault(found: object) -> bool:
+    return isinstance(found, _Fault)
+
+
+def _next_member(stream: BinaryIO, start: int) -> int:
+    """The first offset from `start` on at which a gzip member seems to begin, or else that of the end."""
+    while True:
+        stream.seek(start)
+        piece = stream.read(_ZIPPED_BYTES)
+        if (place := piece.find(_GZIP_START)) >= 0 or len(piece) < _ZIPPED_BYTES:
+            return start + (place if place >= 0 else len(piece))
+        start += len(piece) - len(_GZIP_START) + 1
+
+
+def _inflated(stream: BinaryIO) -> Iterator[bytes | _Fault]:
+    """The content of a gzip file in pieces. The end of a member is held back until its checksum has proved right."""
+    start = 0
+    while piece := stream.read(_ZIPPED_BYTES):
+        member, held = zlib.decompressobj(wbits=31), b""
+        try:
+            while piece:
+                if inflated := member.decompress(piece):
+                    yield held
+                    held = inflated
+                piece = b"" if member.eof else stream.read(_ZIPPED_BYTES)
+            yield held if member.eof else "the gzip member is cut off"
+        except zlib.error as damage:
+            yield str(damage)
+        start = stream.tell() - len(member.unused_data) if member.eof else _next_member(stream, start + 1)
+        stream.seek(start)
+
+
+class _Content:
+    """Bytes that arrive in pieces, and can be looked at before they are taken."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._held = filter(None, pieces), bytearray()
+
+    def _load(self) -> bool:
+        self._held += (piece := next(self._pieces, b""))
+        return bool(piece)
+
+    def peek(self, start: int, end: int) -> bytes | None:
+        """The bytes between two offsets, as far as there are any; None if they do not even reach the first."""
+        while len(self._held) < end and self._load():
+            pass
+        return bytes(self._held[start:end]) if len(self._held) >= start else None
+
+    def take(self, size: int) -> bytes:
+        """Remove and return the next bytes."""
+        taken = self.peek(0, size)
+        del self._held[:size]
+        return taken
+
+    def line(self) -> bytes:
+        """Remove and return the next line with its end, or a part of a very long one."""
+        while (end := self._held.find(b"\n")) < 0 and len(self._held) < _READ_BYTES and self._load():
+            pass
+        return self.take(end + 1 if end >= 0 else _READ_BYTES // 2)
+
+
 def _header_lines(head: bytes, encoding: str) -> list[str]:
-    """The lines after the first, with folded ones joined."""
-    return _FOLD.sub(" ", head.decode(encoding, "replace").replace("\r", "")).strip().split("\n")[1:]
+    """The lines of a header, with folded ones joined."""
+    return _FOLD.sub(" ", head.decode(encoding, "replace").replace("\r", "")).strip().split("\n")
+
+
+def _unchunked(body: bytes) -> bytes | None:
+    """A body without its chunk framing, even if it is cut off; None if it is not framed so."""
+    chunks, done = [], 0
+    while framing := _CHUNK_SIZE.match(body, done):
+        done = framing.end() + int(framing[1], 16)
+        chunks.append(body[framing.end() : done])
+        if done == framing.end():
+            return b"".join(chunks)
+    return b"".join(chunks) if chunks and b"\n" not in body[done + 2 :] else None
 
 
 def _http_message(block: bytes) -> tuple[int | None, list[str], bytes]:
     """The status, header lines and payload of an HTTP response. Any other block is all payload."""
     if not (status := _STATUS_LINE.match(block)):
         return None, [], block
-    head, *payload = _BLANK_LINE.split(block, maxsplit=1)
-    return int(status[1]), _header_lines(head, "latin-1"), b"".join(payload)
-
-
-def _read_record(stream: BinaryIO, first_line: bytes) -> tuple:
-    if not first_line.startswith(b"WARC/"):
-        raise ValueError("no WARC record starts here")
-    lines = [first_line]
-    while (line := stream.readline(_READ_BYTES)).strip():
+    head, *body = _BLANK_LINE.split(block, maxsplit=1)
+    headers, payload = _header_lines(head, "latin-1")[1:], b"".join(body)
+    unframed = [line for line in headers if not _CHUNKED.fullmatch(line)]
+    if unframed != headers and (decoded := _unchunked(payload)) is not None:
+        headers, payload = unframed, decoded
+    return int(status[1]), headers, payload
+
+
+def _read_record(content: _Content) -> tuple | _Fault:
+    """The record after a version line. A block that does not end as promised is left, as it may hold other records."""
+    lines = []
+    while (line := content.line()).strip():
         lines.append(line)
     named = (line.partition(":") for line in _header_lines(b"".join(lines), "utf-8"))
     fields = {name.lower(): value.strip() for name, _, value in named}
-    if not fields.get("content-length", "").isdecimal():
-        raise ValueError("the record has no valid Content-Length")
-    # The length may be damaged too, so no more is reserved than has arrived.
-    parts, missing = [], int(fields["content-length"])
-    while missing:
-        parts.append(stream.read(min(missing, _READ_BYTES)))
-        if not parts[-1]:
-            raise EOFError("the record is cut off")
-        missing -= len(parts[-1])
-    return *map(fields.get, _FIELDS.values()), *_http_message(b"".join(parts))
-
-
-def _records(file_name: str, stream: BinaryIO) -> Iterator[tuple]:
-    zipped = stream.read(2) == b"\x1f\x8b"
+    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+        return "the record has no valid Content-Length"
+    length = int(fields["content-length"])
+    if (after := content.peek(length, length + 9)) is None:
+        return "the record is cut off"
+    if not after.startswith(b"\r\n\r\n") and after.lstrip(b"\r\n")[:5] not in (b"", b"WARC/"):
+        return "the record does not end after its Content-Length"
+    return *map(fields.get, _FIELDS.values()), *_http_message(content.take(length))
+
+
+def _parsed(content: _Content) -> Iterator[tuple | _Fault]:
+    while line := content.line():
+        if line.strip() and not _VERSION_LINE.match(line):
+            yield "no WARC record starts here"
+        if _VERSION_LINE.search(line):
+            yield _read_record(content)
+
+
+def _records(file_name: str | None, stream: BinaryIO) -> Iterator[tuple]:
+    """The rows of one archive. Storage errors are no damage: they fail the task, which is retried."""
+    start = stream.read(5)
     stream.seek(0)
-    stream, position = gzip.GzipFile(fileobj=stream) if zipped else stream, 0
-    try:
-        while line := stream.readline(_READ_BYTES):
-            if line.strip():
-                yield file_name, position, *_read_record(stream, line), None
-                position += 1
-    except _DAMAGE as damage:
-        yield file_name, position, *[None] * (len(_SCHEMA) - 3), str(damage)
+    zipped = start.startswith(_GZIP_START) or start != b"WARC/" and (file_name or "").endswith(".gz")
+    stretches = groupby(_inflated(stream) if zipped else iter(partial(stream.read, _READ_BYTES), b""), _is_fault)
+    found = (one for damaged, pieces in stretches for one in (pieces if damaged else _parsed(_Content(pieces))))
+    rows = (one for damaged, run in groupby(found, _is_fault) for one in islice(run, 1 if damaged else None))
+    for position, row in enumerate(rows):
+        yield file_name, position, *((*[None] * (len(_SCHEMA) - 3), row) if _is_fault(row) else (*row, None))
 
 
 def _in_batches(records: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +195,9 @@ def parse_archives(archives: DataFrame) -> DataFrame:
 
     A record has its `file_name` and `position` (from 0), the WARC fields `record_id`, `warc_type`,
     `url`, `warc_date`, `profile` and `truncated`, and the HTTP `status`, `headers` (as lines) and
-    `payload`. Null and empty archives have no records. A damaged one has those before the damage,
-    and then one row with the `fault`. Repeated archives are read again, and other columns are ignored.
+    `payload`. A chunked payload loses its framing, and the header that announces it. Each damaged stretch
+    gives one row with the `fault`, between the records around it. Null and empty archives have no records,
+    and an empty table gives no rows. Repeated archives are read again, and other columns are ignored.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

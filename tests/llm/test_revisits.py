@@ -52,6 +52,41 @@ def test_plain_zipped_and_damaged_files_are_read(spark, tmp_path):
     assert all((row.status, row.headers, row.payload) == (200, ["X: 1 folded"], payload) for row in whole)
 
 
+def test_the_records_after_damage_are_read(spark):
+    # The damage is made up by spoiling the second of four records.
+    noise = random.Random(1).randbytes(100_000)
+    plain = [record("response", name, "u", 0, 200, payload=noise) for name in "abcd"]
+    zipped = [gzip.compress(one) for one in plain]
+    spoiled = {
+        "bad checksum": (zipped, zipped[1][:-6] + b"??" + zipped[1][-4:]),
+        "bad member header": (zipped, b"??" + zipped[1][2:]),
+        "cut member": (zipped, zipped[1][:50_000]),
+        "bad record in a member": (zipped, gzip.compress(plain[1].replace(b"content-length", b"length"))),
+        "no version": (plain, plain[1][3:]),
+        "cut block": (plain, plain[1][:50_000]),
+        "short length": (plain, plain[1].replace(b"length: 1", b"length: ")),
+        "endless length": (plain, plain[1].replace(b"length: ", b"length: 999")),
+    }
+    archives = [(name, b"".join([good[0], bad, *good[2:]])) for name, (good, bad) in spoiled.items()]
+    rows = sorted(parse_archives(spark.createDataFrame(archives, "file_name string, content binary")).collect())
+    found = {name: [row.record_id or bool(row.fault) for row in rows if row.file_name == name] for name in spoiled}
+    assert found == dict.fromkeys(spoiled, ["a", True, "c", "d"])
+    assert {row.payload for row in rows} == {noise, None}
+
+
+def test_chunked_payloads_lose_their_framing(spark):
+    chunked = "Transfer-Encoding: Chunked"
+    expected = {
+        b"3\r\nabc\r\nA;name=value\r\n\r\n0\r\n56789\r\n0\r\nTrailer: x\r\n\r\n": ([], b"abc\r\n0\r\n56789"),
+        b"3\r\nabc\r\nff\r\ncut off": ([], b"abccut off"),
+        b"0\r\n\r\n": ([], b""),
+        b"<p>decoded by the crawler": ([chunked], b"<p>decoded by the crawler"),
+        b"1\nline\nby\nline": ([chunked], b"1\nline\nby\nline"),
+    }
+    archive = b"".join(record("response", "a", "u", 0, 200, [chunked], body) for body in expected)
+    assert [(row.headers, row.payload) for row in sorted(parsed(spark, archive).collect())] == list(expected.values())
+
+
 def test_spellings_of_a_url(spark):
     expected = {
         "HTTP://Example.ORG:80": "http://example.org/",
