@@ -134,7 +134,10 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 @_command("build", "corpus", "index", "--fresh", "--banding", "--table-options")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Add a corpus to the index."""
-    index_jobs.build_index(_corpus(spark, args), _any_index(spark, args, may_be_new=True), args.fresh)
+    index = _any_index(spark, args, may_be_new=True)
+    index_jobs.build_index(_corpus(spark, args), index, args.fresh)
+    if isinstance(index, StoredIndex):
+        index.table.compact_if_fragmented()
 
 
 @_command("update", "updates", "index")

@@ -5,10 +5,12 @@ early in that order, so only the early items of each set are joined, and the mos
 out (Bayardo, Ma and Srikant, WWW 2007; Xiao, Wang, Lin and Yu, WWW 2008). Inside the join, sizes,
 positions and a small bitmap of each set rule out nearly all chance meetings before they are
 shuffled (Sandes, Teodoro and Melo, 2020). All of this works on hashed items and can only propose
-too much: the survivors are scored on their whole, real sets.
+too much: the survivors are scored on their whole sets. Counting the items also shows whether any two
+of them have the same hash. If not, the hashes are exact codes, and the sets travel as those.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from kindred.operators.blocking import Blocking
 from kindred.operators.distinct_sets import DistinctSets, expand, verify
 from kindred.plans import joins
 from kindred.plans.joins import fits_broadcast, probe_join, salted_join, suffixed
-from kindred.plans.scratch import materialize_counted
+from kindred.plans.scratch import materialize_measured
 from kindred.settings import THRESHOLD
 
 # Items in fewer sets than this cause too few meetings to be worth ranking.
@@ -32,27 +34,45 @@ BITMAP_WORDS = 8
 # Every bound is loosened by this factor, so that floating-point error cannot lose a pair.
 SLACK = 1 - 1e-12
 
+_TOKEN = "xxhash64(item)"
+
+
+def _token_counts(corpus: DistinctSets, queries: DistinctSets | None) -> DataFrame:
+    """Per `token` its `count` in the corpus, and whether a second hash shows it to be `ambiguous`."""
+    items = corpus.lists.selectExpr("explode(items) AS item", "1 AS held")
+    if queries is not None and queries is not corpus:
+        items = items.union(queries.lists.selectExpr("explode(items)", "0"))
+    hashed = items.selectExpr(f"{_TOKEN} AS token", "xxhash64(1, item) AS witness", "held")
+    return hashed.groupBy("token").agg(F.expr("sum(held) AS count"), F.expr("min(witness) < max(witness) AS ambiguous"))
+
 
 class ItemOrder:
     """The items of a corpus, as `token` hashes, from the rarest to the most frequent.
 
     The frequencies are a table. While it is small, every task gets a copy and sorts its sets in place.
-    Otherwise the sets' items are joined with it, which gives the same order.
+    Otherwise the sets' items are joined with it, which gives the same order. The items of any `queries`
+    add nothing to the frequencies, but can be `coded` too.
     """
 
-    def __init__(self, corpus: DistinctSets):
-        spark = corpus.lists.sparkSession
-        tokens = corpus.lists.selectExpr("explode(items) AS item").selectExpr("xxhash64(item) AS token")
-        self.counts, self._copy = tokens.groupBy("token").count().where(f"count >= {RANKED_FROM}"), None
+    def __init__(self, corpus: DistinctSets, queries: DistinctSets | None = None):
+        spark, self._copy = corpus.lists.sparkSession, None
+        counts = _token_counts(corpus, queries).where(f"count >= {RANKED_FROM} OR ambiguous")
         self.words = min(BITMAP_WORDS, corpus.item_count // max(corpus.list_count, 1) // 8 + 1)
         if not fits_broadcast(ranked := corpus.item_count // RANKED_FROM):
-            self.counts, ranked = materialize_counted(self.counts)
-        self.crowded = self.counts
+            counts, totals = materialize_measured(counts, ranked="count(*)", ambiguous="bool_or(ambiguous)")
+            ranked, self._ambiguous = totals["ranked"], totals["ambiguous"]
+        self.crowded = self.counts = counts.drop("ambiguous")
         if fits_broadcast(ranked):
-            copy = self.counts.toArrow().sort_by("token")
+            copy = counts.toArrow().sort_by("token")
+            copy, self._ambiguous = copy.drop_columns("ambiguous"), pc.any(copy["ambiguous"]).as_py()
             self._copy = spark.sparkContext.broadcast((copy["token"].to_numpy(), copy["count"].to_numpy()))
             self.crowded = spark.createDataFrame(copy.filter(pc.field("count") > joins.BLOCK_ROWS))
 
+    def coded(self, sets: DistinctSets) -> DistinctSets:
+        """The corpus or the queries with integers for items, if those tell all items apart; else unchanged."""
+        codes = F.expr(f"transform(items, item -> {_TOKEN})")
+        return sets if self._ambiguous else replace(sets, lists=sets.lists.withColumn("items", codes))
+
     def _sorted_by_join(self, hashed: DataFrame) -> DataFrame:
         held = hashed.selectExpr("set_id", "size", "explode(tokens) AS token")
         counted = salted_join(held, self.counts, "token", "set_id", "left", self.counts)
@@ -85,7 +105,7 @@ class ItemOrder:
 
         schema = f"set_id {sets.schema['set_id'].dataType.simpleString()}, size int, rest int, token bigint"
         schema += "".join(f", bits{word} bigint" for word in range(words))
-        hashed = sets.selectExpr("set_id", "size", "transform(items, item -> xxhash64(item)) AS tokens")
+        hashed = sets.selectExpr("set_id", "size", f"transform(items, item -> {_TOKEN}) AS tokens")
         return (hashed if copy else self._sorted_by_join(hashed)).mapInArrow(early_items, schema)
 
 
@@ -135,9 +155,9 @@ class RareItems(Blocking):
 
     keys = ("token",)
 
-    def __init__(self, corpus: DistinctSets, threshold: float):
+    def __init__(self, corpus: DistinctSets, threshold: float, queries: DistinctSets | None = None):
         self.bounds = PrefixBounds(threshold)
-        self.order, self.active = ItemOrder(corpus), self.bounds.active
+        self.order, self.active = ItemOrder(corpus, queries), self.bounds.active
 
     def most_entries(self, sets: DistinctSets) -> int:
         return sets.item_count
@@ -170,15 +190,20 @@ def _bitmaps(tokens: np.ndarray, owners: np.ndarray, sets: int, words: int) -> n
     return np.packbits(bits, axis=1).view(np.int64)
 
 
-def exact_set_pairs(corpus: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
-    """All set pairs of a corpus whose score reaches the threshold, scored and with both sets attached."""
-    candidates = RareItems(corpus, threshold).pairs(corpus)
-    return verify(candidates.union(corpus.self_pairs), corpus, corpus, threshold)
+def exact_set_pairs(corpus: DistinctSets, threshold: float = THRESHOLD, real_items: bool = False) -> DataFrame:
+    """All set pairs of a corpus whose score reaches the threshold, scored and with both sets attached.
+
+    Unless `real_items` are asked for, the sets may hold codes in their place.
+    """
+    blocking = RareItems(corpus, threshold)
+    sets = corpus if real_items else blocking.order.coded(corpus)
+    return verify(blocking.pairs(corpus).union(corpus.self_pairs), sets, sets, threshold)
 
 
 def exact_set_matches(queries: DistinctSets, corpus: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
     """All pairs of a query set (`set_a`) and a corpus set (`set_b`) whose score reaches the threshold."""
-    return verify(RareItems(corpus, threshold).matches(queries, corpus), queries, corpus, threshold)
+    blocking = RareItems(corpus, threshold, queries)
+    return verify(blocking.matches(queries, corpus), *map(blocking.order.coded, (queries, corpus)), threshold)
 
 
 def exact_pairs(corpus: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
@@ -199,6 +224,6 @@ def contained_pairs(corpus: DistinctSets, least_share: float = 0.9) -> DataFrame
     meetings = probe_join(inner, suffixed(order.entries(corpus.sets), "b", ["token"]), ["token"], corpus.item_count)
     in_larger = meetings.where("size_a < size_b")
     candidates = may_overlap(in_larger, f"{needed!r}D * size_a", f"{unseen!r}D * size_a", order.words)
-    scored = verify(candidates, corpus, corpus, threshold=0)
+    scored = verify(candidates, order.coded(corpus), order.coded(corpus), threshold=0)
     scored = scored.selectExpr("set_a", "set_b", "shared", "shared / size_a AS containment", "jaccard")
     return expand(scored.where(F.col("containment") >= least_share), a=corpus, b=corpus).drop("set_a", "set_b")

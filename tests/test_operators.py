@@ -15,7 +15,7 @@ from kindred.operators.components import connected_components
 from kindred.operators.diagnostics import most_shared_entries
 from kindred.operators.distinct_sets import DistinctSets, eligible
 from kindred.operators.evaluation import pair_metrics
-from kindred.operators.exact_join import PrefixBounds, RareItems, exact_pairs, exact_set_pairs
+from kindred.operators.exact_join import PrefixBounds, RareItems, exact_pairs, exact_set_matches, exact_set_pairs
 from kindred.operators.links import essential_links
 from kindred.operators.nearest import nearest_playlists
 from kindred.queries.index_sql import INDEX_SHARED_BUCKETS
@@ -57,6 +57,18 @@ def test_exact_pairs_equal_comparing_all_pairs(random_corpus, random_sets, thres
     assert_same_rows(exact_pairs(random_corpus, threshold), expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [500_000, 6])
+def test_sets_travel_as_integers_only_if_those_tell_all_items_apart(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("kindred.plans.joins.BROADCAST_ROWS", broadcast_rows)
+    # A hash that is made weak on purpose: it ignores case.
+    monkeypatch.setattr("kindred.operators.exact_join._TOKEN", "xxhash64(lower(item))")
+    shared = run_of("shared", 0, 59)
+    corpus = DistinctSets.of(corpus_of(spark, {1: [*shared, "a"]}))
+    for own, kind in (("b", "array<bigint>"), ("A", "array<string>")):
+        matches = exact_set_matches(DistinctSets.of(corpus_of(spark, {2: [*shared, own]})), corpus)
+        assert (dict(matches.dtypes)["items_a"], rows_of(matches.select("jaccard"))) == (kind, [(59 / 61,)])
+
+
 @pytest.mark.parametrize("threshold", [0, -1, 1.1])
 def test_thresholds_that_select_everything_or_nothing_are_refused(random_corpus, threshold):
     with pytest.raises(ValueError, match="threshold"):
