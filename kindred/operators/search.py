@@ -19,7 +19,7 @@ from kindred.operators.lsh_join import index_entries
 from kindred.plans import pruning
 from kindred.plans.joins import attach, fetch, fits_broadcast, probe_join
 from kindred.plans.partitioning import sort_costly, spread
-from kindred.plans.pruning import Table, all_rows, pruned, rows_with
+from kindred.plans.pruning import Table, all_rows, pruned, rows_with, values_with
 from kindred.plans.ranking import rank_within, top_per_group
 from kindred.plans.scratch import materialize, materialize_counted
 from kindred.settings import DEFAULT_BANDING, THRESHOLD, Banding
@@ -175,10 +175,10 @@ def closest_matches(newcomers: DistinctSets, corpus: DistinctSets, threshold: fl
 
 def target_set(playlists: Table, pid: int) -> list[str]:
     """The set of one playlist. Raises `UnknownPlaylist` if the corpus has no such `pid`."""
-    found = rows_with(playlists, ["pid"], [(int(pid),)]).select(item_set("tracks")).collect()
+    found = values_with(playlists, ["pid"], [(int(pid),)], "tracks", limit=1)
     if not found:
         raise UnknownPlaylist(f"unknown playlist {pid}")
-    return found[0][0]
+    return [track for track in dict.fromkeys(found[0] or []) if track is not None]
 
 
 def _hits_of_one(playlists: DataFrame, pid: int, items: list[str], threshold: float, inclusive: bool) -> DataFrame:
@@ -206,12 +206,12 @@ def search_one(
     """
     items = target_set(playlists, pid)
     signed = sign_runs(pa.array(items, pa.string()), np.array([len(items)]), banding.num_hashes)
-    buckets = hash_bands(signed, banding)[0].as_py() or []
-    in_buckets = rows_with(index, _BUCKET, list(enumerate(buckets)))
-    candidates = in_buckets.where(f"pid != {int(pid)}L").select("pid").distinct()
-    ids = candidates.take(pruning.FILTER_KEYS + 1)
-    if len(ids) > pruning.FILTER_KEYS:
-        candidates, count = materialize_counted(candidates)
+    buckets, limit = list(enumerate(hash_bands(signed, banding)[0].as_py() or [])), banding.bands * pruning.FILTER_KEYS
+    entries = values_with(index, _BUCKET, buckets, "pid", limit)
+    ids = list(zip(sorted(set(entries) - {pid})))
+    if len(entries) == limit or len(ids) > pruning.FILTER_KEYS:
+        others = rows_with(index, _BUCKET, buckets).where(f"pid != {int(pid)}L")
+        candidates, count = materialize_counted(others.select("pid").distinct())
         proposed = pruned(playlists, candidates, count).join(candidates, "pid", "left_semi")
         hits = _hits_of_one(proposed, pid, items, threshold, inclusive=True)
         return sort_costly(hits, F.desc("jaccard"), "pid"), count

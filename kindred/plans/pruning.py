@@ -29,6 +29,9 @@ class Keyed(Protocol):
     def lookup(self, wanted: DataFrame, most_wanted: int) -> DataFrame:
         """The rows whose key is among the at most `most_wanted` rows of `wanted`."""
 
+    def take(self, wanted: DataFrame, limit: int) -> list[dict]:
+        """At most `limit` of the rows that `lookup` finds for a few keys."""
+
 
 Table = DataFrame | Keyed
 
@@ -60,9 +63,21 @@ def pruned(table: Table, wanted: DataFrame, most_wanted: int) -> DataFrame:
     return table if fits_broadcast(most_wanted) else screened(table, wanted, most_wanted)
 
 
+def _as_frame(spark: SparkSession, columns: Sequence[str], keys: Sequence[Key]) -> DataFrame:
+    """A few keys as a frame that can be collected without a job."""
+    rows = [", ".join(map(_literal, key)) for key in keys] or [", ".join(["null"] * len(columns))]
+    return spark.sql(f"VALUES ({'), ('.join(rows)}) AS wanted({', '.join(columns)}) LIMIT {len(keys)}")
+
+
 def rows_with(table: Table, columns: Sequence[str], keys: Sequence[Key]) -> DataFrame:
     """Exactly the rows of `table` whose columns hold one of a few keys."""
     if isinstance(table, DataFrame):
         return table.where(is_any_of(columns, keys))
-    rows = [", ".join(map(_literal, key)) for key in keys] or [", ".join(["null"] * len(columns))]
-    return table.lookup(table.spark.sql(f"VALUES ({'), ('.join(rows)}) AS wanted({', '.join(columns)})"), len(keys))
+    return table.lookup(_as_frame(table.spark, columns, keys), len(keys))
+
+
+def values_with(table: Table, columns: Sequence[str], keys: Sequence[Key], value: str, limit: int) -> list:
+    """The column `value` of at most `limit` of the `rows_with` a few keys."""
+    if isinstance(table, DataFrame):
+        return [row[0] for row in rows_with(table, columns, keys).select(value).take(limit)]
+    return [row[value] for row in table.take(_as_frame(table.spark, columns, keys), limit)]

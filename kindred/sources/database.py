@@ -135,3 +135,7 @@ class DatabaseIndex:
             buckets = f"(SELECT DISTINCT {', '.join(key)} FROM {staging}) wanted"
             found = f"(SELECT entries.* FROM {buckets} JOIN {self.table} entries ON {same_bucket}) looked_up"
             return materialize(self._load(found))
+
+    def take(self, wanted: DataFrame, limit: int) -> list[dict]:
+        """At most `limit` of the entries in a few buckets."""
+        return [row.asDict() for row in self.lookup(wanted, wanted.count()).take(limit)]

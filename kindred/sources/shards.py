@@ -10,6 +10,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -116,8 +117,8 @@ def _groups_with(file: pq.ParquetFile, key: Sequence[str], wanted: list[tuple])
     return groups
 
 
-def _rows_with(uri: str, keys: pa.RecordBatch, rows_read: Accumulator) -> Iterator[pa.RecordBatch]:
-    """The rows in the files of one subfolder, which need not exist, that have one of the keys."""
+def _rows_with(uri: str, keys: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """The rows with one of the keys in a subfolder, which need not exist, and how many were decoded for them."""
 
     def spelled(rows: pa.RecordBatch) -> pa.Array:
         return pc.binary_join_element_wise(*(rows[name].cast(pa.string()) for name in keys.schema.names), "\0")
@@ -129,8 +130,7 @@ def _rows_with(uri: str, keys: pa.RecordBatch, rows_read: Accumulator) -> Iterat
             continue
         with pq.ParquetFile(found.path, filesystem=system) as file:
             for rows in file.iter_batches(4096, _groups_with(file, keys.schema.names, in_order), use_threads=False):
-                rows_read.add(len(rows))
-                yield rows.filter(pc.is_in(spelled(rows), wanted))
+                yield rows.filter(pc.is_in(spelled(rows), wanted)), len(rows)
 
 
 def _fetch_in_tasks(
@@ -148,7 +148,8 @@ def _fetch_in_tasks(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for source, uri, keys in zip(*batch.columns):
-                for rows in _rows_with(uri.as_py(), pa.RecordBatch.from_struct_array(keys.values), rows_read):
+                for rows, decoded in _rows_with(uri.as_py(), pa.RecordBatch.from_struct_array(keys.values)):
+                    rows_read.add(decoded)
                     yield rows.cast(arrow_schema).append_column("source", pa.repeat(source, len(rows)))
 
     requests = reduce(DataFrame.union, (routed(*numbered) for numbered in folders.items()))
@@ -167,6 +168,22 @@ def _scan_with_filter(folders: Folders, schema: StructType, wanted: DataFrame) -
     return scans
 
 
+def _positioned_keys(layout: Layout, schema: StructType, wanted: DataFrame) -> DataFrame:
+    """Equal numbers of different widths have different hashes, so keys first take the types of the table."""
+    typed = (f"try_cast({name} AS {schema[name].dataType.simpleString()}) AS {name}" for name in layout.key)
+    return layout.positioned(wanted.selectExpr(*typed))
+
+
+def first_rows(folders: Folders, layout: Layout, schema: StructType, wanted: DataFrame, limit: int) -> list[dict]:
+    """At most `limit` rows with one of a few keys. Reading their row groups right here is quicker than any job."""
+    placed = _positioned_keys(layout, schema, wanted).collect()
+    keys = pa.record_batch({name: [row[name] for row in placed] for name in layout.key})
+    located = (folder._replace(path=files.as_uri(wanted.sparkSession, folder.path)) for folder in folders.values())
+    parts = (part for folder in located for part in folder.parts_at([row.position for row in placed]))
+    found = (rows for part in parts for rows, _ in _rows_with(part, keys))
+    return list(islice((row for rows in found for row in rows.to_pylist()), limit))
+
+
 def look_up(
     folders: Folders, layout: Layout, schema: StructType, wanted: DataFrame, most_wanted: int, rows_read: Accumulator
 ) -> DataFrame:
@@ -174,8 +191,7 @@ def look_up(
 
     Null keys find nothing, and repeated ones count once. Tasks add the rows that they decode to `rows_read`.
     """
-    typed = (f"try_cast({name} AS {schema[name].dataType.simpleString()}) AS {name}" for name in layout.key)
-    wanted = layout.positioned(wanted.selectExpr(*typed).dropna())
+    wanted = _positioned_keys(layout, schema, wanted).dropna()
     if folders and most_wanted > pruning.FILTER_KEYS:
         return _fetch_in_tasks(folders, schema, wanted, most_wanted, rows_read)
     if folders and (scans := _scan_with_filter(folders, schema, wanted)):

@@ -62,6 +62,11 @@ class StoredIndex:
         self._require_same_banding()
         return self.table.lookup(wanted, most_wanted)
 
+    def take(self, wanted: DataFrame, limit: int) -> list[dict]:
+        """At most `limit` of the entries in a few buckets."""
+        self._require_same_banding()
+        return self.table.take(wanted, limit)
+
     def replace(self, entries: DataFrame) -> None:
         """Make `entries` the whole index."""
         self.table.replace(entries.select(*INDEX_ORDER), banding=asdict(self.banding))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from kindred.plans.pruning import pruned
 from kindred.plans.scratch import materialize_counted, observed
 from kindred.sources import files
-from kindred.sources.shards import Layout, ShardedFolder, look_up, write_shards
+from kindred.sources.shards import Layout, ShardedFolder, first_rows, look_up, write_shards
 
 # The most neighbouring segments of similar size that `compact_if_fragmented` leaves unmerged.
 MOST_SEGMENTS = 7
@@ -135,6 +135,10 @@ class VersionedTable:
         """The current rows; none if the table does not exist. Later changes do not affect the frame."""
         return self._content(self._current()["segments"])
 
+    def _sharded(self, segments: list[dict], part: str) -> dict[int, ShardedFolder]:
+        having = ((age, segment) for age, segment in enumerate(segments) if part in segment)
+        return {age: ShardedFolder(f"{self.path}/{one[part]}", *one["shards"][part]) for age, one in having}
+
     def lookup(self, wanted: DataFrame, most_wanted: int) -> DataFrame:
         """The current rows whose key under the layout is among the at most `most_wanted` rows of `wanted`.
 
@@ -146,11 +150,7 @@ class VersionedTable:
             return pruned(self._content(segments), wanted.select(key), most_wanted).join(wanted, key, "left_semi")
 
         def found_in(part: str, keys: DataFrame, count: int) -> DataFrame:
-            folders = {
-                age: ShardedFolder(f"{self.path}/{segment[part]}", *segment["shards"][part])
-                for age, segment in enumerate(segments)
-                if part in segment
-            }
+            folders = self._sharded(segments, part)
             return look_up(folders, self._layout_of(part), self._schemas[part], keys, count, self.rows_read)
 
         found = found_in("rows", wanted, most_wanted)
@@ -159,6 +159,13 @@ class VersionedTable:
         found, count = materialize_counted(found)
         return self._without_retired(found, found_in("retires", found, count))
 
+    def take(self, wanted: DataFrame, limit: int) -> list[dict]:
+        """At most `limit` of the rows that `lookup` finds for a few keys."""
+        segments = self._current()["segments"]
+        if any("retires" in segment or "shards" not in segment for segment in segments):
+            return [row.asDict() for row in self.lookup(wanted, wanted.count()).take(limit)]
+        return first_rows(self._sharded(segments, "rows"), self.layout, self._schemas["rows"], wanted, limit)
+
     def _write_part(self, segment: dict, part: str, rows: DataFrame) -> None:
         folder = segment[part] = f"data/{uuid.uuid4().hex}"
         if self.layout:

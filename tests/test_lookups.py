@@ -12,8 +12,8 @@ from kindred.jobs.index import build_index
 from kindred.jobs.search import search_index
 from kindred.operators.distinct_sets import DistinctSets
 from kindred.operators.lsh_join import index_entries
-from kindred.operators.search import probe_index, scored_candidates
-from kindred.plans.pruning import rows_with
+from kindred.operators.search import probe_index, scored_candidates, search_one
+from kindred.plans.pruning import rows_with, values_with
 from kindred.queries.inputs import new_index, stored_corpus
 from kindred.sources.database import DatabaseIndex, database_url
 from kindred.sources.shards import Layout
@@ -86,6 +86,17 @@ def test_buckets_with_any_band_and_name_are_found(spark, tmp_path, either_lookup
     assert_same_rows(rows_with(index, BUCKET, [entry[:2] for entry in entries[1:]]), entries[1:])
 
 
+def test_a_single_search_takes_only_a_few_rows_and_sees_every_change(spark):
+    corpus = stored_corpus(spark.range(600).selectExpr("id AS pid", "array(if(id < 3, 'rare', 'common')) AS tracks"))
+    index = new_index(corpus.read())
+    assert len(values_with(corpus, ["pid"], [(1,), (2,), (3,)], "tracks", limit=2)) == 2
+    hits, candidates = search_one(corpus, index, 599)
+    assert hits.count() == candidates == 596
+    corpus.upsert(corpus_of(spark, {0: ["rare", "rare", None], 1: ["other"]}))
+    hits, candidates = search_one(corpus, index, 0)
+    assert (rows_of(hits), candidates) == ([(2, 1.0)], 2)
+
+
 def test_two_hundred_targets_read_a_small_share_of_a_large_index(spark, tmp_path):
     targets = DistinctSets.of(twins(spark, 400).where("pid % 2 = 0"), 128)
     index, size = StoredIndex(spark, str(tmp_path)), 5_000_000
