@@ -9,6 +9,7 @@ those of its shape. Counts and training cover every word. The tasks train copies
 on their own documents, and the copies are averaged after every stretch.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,9 @@ _SHAPES = 256
 # Text whose words a task mixes for training.
 _TRAIN_BYTES = 3 << 20
 
+# Averaging many briefly trained copies loses most of what they learn, so a copy gets about so many words at least.
+COPY_WORDS = 750_000
+
 _TRAIN_BATCH = 1024
 _SCORE_BATCH = 4096
 
@@ -175,8 +179,9 @@ def train_masked_model(
 ) -> MaskedModel:
     """Train on every whole `text`, hiding each of its words once in each epoch, whatever the size of the corpus.
 
-    An epoch is dealt into `stretches`, after each of which the tasks' networks are averaged, so the
-    weights depend on how the input is partitioned. A corpus without words gives a uniform model.
+    An epoch is dealt into `stretches`, after each of which the tasks' networks are averaged. Small
+    partitions share a task, so the weights depend on the partitioning but their quality hardly does. A
+    corpus without words gives a uniform model.
     """
     if min(architecture.inputs, architecture.outputs) < _SHAPES:
         raise ValueError(f"the network needs at least {_SHAPES} input and output symbols")
@@ -184,8 +189,9 @@ def train_masked_model(
     lexicon, rare_words = count_words(texts, max_words)
     shared = docs.sparkSession.sparkContext.broadcast(vars(lexicon))
     network = WindowNetwork.untrained(architecture, lexicon.symbol_counts(architecture.outputs))
+    most_copies = max(1, math.ceil(lexicon.shape_counts.sum() / (stretches * COPY_WORDS)))
     for step in range(epochs * stretches):
-        stretch = texts.where(f"pmod(xxhash64(text), {stretches}) = {step % stretches}")
+        stretch = texts.where(f"pmod(xxhash64(text), {stretches}) = {step % stretches}").coalesce(most_copies)
         rate = learning_rate * (1 - step / (epochs * stretches))
         network = _train_stretch(stretch, shared, network, rate, step)
     return MaskedModel(lexicon, rare_words, architecture, network.weights)

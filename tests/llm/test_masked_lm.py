@@ -3,11 +3,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import functions as F
 
-from kindred.llm.masked_lm import count_words, pseudo_likelihood, train_masked_model
+from kindred.llm.masked_lm import _word_keys, count_words, pseudo_likelihood, train_masked_model
 from kindred.llm.window_network import Architecture, WindowNetwork
+from kindred.llm.words import Words
+from kindred.plans.scratch import materialize
 from tests.llm.texts import documents, odd_rows, prose, words_of
 
 TINY = Architecture(reach=1, inputs=5, embedding=2, hidden=3, groups=2, group_size=3)
@@ -58,6 +62,26 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
     assert natural < 1.5 < math.sqrt(12) < 24 < scrambled
 
 
+def test_scores_equal_hiding_one_word_at_a_time(spark, model):
+    texts, network = [paired(seed, seed) for seed in (1, 2, 30)], WindowNetwork(model.architecture, model.weights)
+    expected = []
+    for text in texts:
+        symbols = [0, 0, *model.lexicon.look_up(_word_keys(Words(pa.array([text]))))[0], 0, 0]
+        hidden = [(symbols[at - 2 : at] + symbols[at + 1 : at + 3], symbols[at]) for at in range(2, len(symbols) - 2)]
+        expected.append(sum(network.log_probabilities(np.array([near]), np.array([word]))[0] for near, word in hidden))
+    assert scores(spark, model, texts) == pytest.approx(expected, rel=1e-4, abs=1e-4)
+
+
+def test_many_small_partitions_train_as_well_as_few(spark, model):
+    scattered = materialize(documents(spark, [(seed, paired(seed)) for seed in range(400)]).repartition(64))
+    file_by_file = spark.newSession()
+    file_by_file.conf.set("spark.sql.files.minPartitionNum", 64)
+    corpus = file_by_file.read.parquet(*scattered.inputFiles())
+    assert corpus.select(F.spark_partition_id()).distinct().count() > 30
+    few, many = (scores(spark, one, [paired(1000)])[0] / 400 for one in (model, train_masked_model(corpus)))
+    assert abs(few - many) < 0.1
+
+
 @pytest.mark.parametrize("texts", [6, 2100])
 def test_an_epoch_hides_every_word_once_at_any_size(spark, monkeypatch, texts):
     small = Architecture(reach=1, inputs=280, embedding=2, hidden=3, groups=10, group_size=28)
