@@ -104,7 +104,8 @@ def triaged(index: DataFrame) -> DataFrame:
         WHEN min(digest) {anchor} < max(digest) {anchor}
             AND min(doc_id) {anchor} < max(doc_id) {anchor} THEN 'contested'
     END AS kind"""
-    return spread_salted(index, "anchor", "doc_id").selectExpr("* EXCEPT (piece, digest)", kind).where("kind IS NOT NULL")
+    by_anchor = spread_salted(index, "anchor", "doc_id")
+    return by_anchor.selectExpr("* EXCEPT (piece, digest)", kind).where("kind IS NOT NULL")
 
 
 def as_factors(blocks: DataFrame) -> DataFrame:

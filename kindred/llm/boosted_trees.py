@@ -51,9 +51,9 @@ def _grown(bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, setting
     """The tree, with bins for thresholds, whose Newton step lowers the loss most. `bins` has a row per feature."""
     leaf, splits = np.zeros(bins.shape[1], np.intp), []
     for level in range(settings.depth):
-        cells = bins + leaf * _BINS
+        cells, shape = bins + leaf * _BINS, (len(bins), -1, _BINS)
         slope, curvature = (
-            np.array([np.bincount(row, values, _BINS << level) for row in cells]).reshape(len(bins), -1, _BINS).cumsum(2)
+            np.array([np.bincount(row, values, _BINS << level) for row in cells]).reshape(shape).cumsum(2)
             for values in (slopes, curvatures)
         )
         gain = slope**2 / (curvature + settings.l2)

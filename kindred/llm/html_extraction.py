@@ -126,9 +126,11 @@ def train_extractor(labelled: DataFrame, training: Training = Training()) -> Ext
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for forest, draws, is_main in _labelled_forests(batches):
             rows = pa.array([row.tobytes() for row in node_features(forest, leanings)], pa.binary())
-            yield pa.record_batch({"draw": draws, "place": forest.places - forest.root, "row": rows, "is_main": is_main})
+            places = forest.places - forest.root
+            yield pa.record_batch({"draw": draws, "place": places, "row": rows, "is_main": is_main})
 
-    nodes, count = materialize_counted(sample.mapInArrow(describe, "draw long, place long, row binary, is_main boolean"))
+    described = sample.mapInArrow(describe, "draw long, place long, row binary, is_main boolean")
+    nodes, count = materialize_counted(described)
     if not count:
         return Extractor(leanings, [])
     drawn = nodes.where(f"pmod(xxhash64(draw, place), {count}) < {training.sample_nodes}").toArrow()

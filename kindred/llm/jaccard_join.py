@@ -240,7 +240,7 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     threshold. A class is what links connect, and is named by its smallest id. Words are compared
     unchanged, over whole texts. A text that is shorter than a shingle is linked only with texts of the
     same words, so null, empty and blank texts form one class. Rows without an id are left out, rows
-    that share one count once, with the greatest text, and other columns are ignored.
+    that share one count once, with the greatest text, and other columns are ignored. An empty table gives no rows.
     """
     return materialize_alone(docs.sparkSession, lambda: _classes(docs, forest, forest.in_clique))
 

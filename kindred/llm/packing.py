@@ -68,7 +68,7 @@ def pack(sized: DataFrame, costs: Mapping[int, float] = DEFAULT_COSTS) -> DataFr
     document, its `sequence_id`, its `offset` there, and the sequence's `capacity`. Of equally long
     pieces, that with the smaller id is placed first. A document whose count is null or not positive has
     no piece. Rows without an id are left out, rows that share one count once, with the greatest
-    count, and other columns are ignored.
+    count, and other columns are ignored. An empty table gives no rows.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("costs must give a positive cost for at least one positive length")

@@ -101,7 +101,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - `invalid`: the URL or the date is null or malformed.
 
     Repeated revisits all come back, and repeated responses count once. Null headers are none, a null
-    payload is empty, and other columns are ignored.
+    payload is empty, other columns are ignored, and an empty table gives no rows. The records are read
+    once, during this call.
     """
     is_revisit = f"warc_type = 'revisit' AND coalesce(endswith(profile, '{_NOT_MODIFIED_PROFILE}'), status = 304)"
     is_full = "warc_type = 'response' AND status = 200 AND truncated IS NULL"

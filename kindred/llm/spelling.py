@@ -73,7 +73,8 @@ def _with_roots(words: DataFrame, longest_chain: float) -> DataFrame:
     variants, steps = words.where("form IS NOT NULL").withColumn("root", F.col("form")), 1
     while steps < longest_chain:
         further = salted_join(variants, variants.selectExpr("word AS root", "root AS beyond"), "root", "word", "left")
-        variants, steps = materialize(further.withColumn("root", F.coalesce("beyond", "root")).drop("beyond")), 2 * steps
+        variants = materialize(further.withColumn("root", F.coalesce("beyond", "root")).drop("beyond"))
+        steps *= 2
     return words.where("form IS NULL").withColumn("root", F.col("word")).unionByName(variants)
 
 
