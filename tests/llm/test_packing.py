@@ -2,6 +2,8 @@ import random
 from itertools import accumulate, groupby
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from kindred.llm.packing import assemble_sequences, best_fit, pack, training_costs
 
@@ -29,6 +31,23 @@ def test_the_cheapest_length_is_opened_and_then_downsized():
     assert best_fit([11, 10, 4, 4], {11: 11, 20: 15}) == ([0, 1, 0, 0], [0, 0, 11, 15], [20, 11])
 
 
+@given(st.lists(st.integers(1, 256), max_size=40))
+def test_best_fit_equals_looking_at_every_sequence_and_length(sizes):
+    sizes, capacities, fills, places = sorted(sizes, reverse=True), [], [], []
+    for done, size in enumerate(sizes, 1):
+        rooms = [(capacity - fill, at) for at, (capacity, fill) in enumerate(zip(capacities, fills))]
+        _, sequence = min((room for room in rooms if room[0] >= size), default=(0, len(fills)))
+        if sequence == len(fills):
+            filled = {n: min(n, size + sum(later for later in sizes[done:] if size + later <= n)) for n in COSTS}
+            capacities.append(min((n for n in COSTS if n >= size), key=lambda n: COSTS[n] / filled[n]))
+            fills.append(0)
+        places.append((sequence, fills[sequence]))
+        fills[sequence] += size
+    sequences, offsets, downsized = best_fit(sizes, COSTS)
+    assert list(zip(sequences, offsets)) == places
+    assert downsized == [min(n for n in COSTS if n >= fill) for fill in fills]
+
+
 def test_several_lengths_cost_less_than_the_longest_alone():
     sizes = sorted((min(size, 256) for size in lengths(2000)), reverse=True)
     mixed, single = (sum(map(COSTS.get, best_fit(sizes, costs)[2])) for costs in (COSTS, {256: COSTS[256]}))

@@ -1,8 +1,11 @@
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kindred.llm.quality import cut_at_quantile, drop_low_quality, fit_ranker, quality_scores, train_on_labels
+from kindred.llm.quality_features import features, measures
 from tests.llm.texts import documents, odd_rows, prose
 
 # Ways to spoil a text on purpose, made up for these tests.
@@ -39,6 +42,18 @@ def test_held_out_documents_are_classified_rightly(spark, ranker):
     assert sum(row.predicted == is_good(row.doc_id) for row in scored) >= 297
 
 
+def test_the_weights_minimise_the_loss_that_is_summed_pair_by_pair(spark):
+    rows = corpus(range(30))
+    pairs = [(a, b) for a in range(30) for b in range(30) if is_good(a) > is_good(b)] + [(0, 1), (5, 2)]
+    fitted = fit_ranker(documents(spark, rows), spark.createDataFrame(pairs, "winner long, loser long"))
+    described = [features(measures(pa.array([text])))[0].astype(float) for _, text in rows]
+    gaps = [described[winner] - described[loser] for winner, loser in pairs]
+    slope = fitted.weights - sum(gap / (1 + np.exp(gap @ fitted.weights)) for gap in gaps)
+    assert np.abs(slope).max() < 0.01 < np.abs(fitted.weights).max()
+    scores = [row.score for row in sorted(quality_scores(documents(spark, rows), fitted).collect())]
+    assert scores == pytest.approx([1 / (1 + np.exp(fitted.cut - row @ fitted.weights)) for row in described])
+
+
 def test_odd_rows_are_scored_by_their_texts_alone(spark, ranker):
     rows = odd_rows(0)
     scored = quality_scores(documents(spark, rows), ranker).collect()
