@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is what the stage before it kept and `sf_dir`
 is the folder with the tables `documents`, `labels` and `benchmark`. All stages but the last return
-the columns of their input.
+the columns of their input, whatever their names, and every stage gives no rows for an empty table.
 """
 
 from functools import partial
