@@ -2,12 +2,12 @@
 
 Tasks never write to the index itself, since one that is lost just after its commit runs again. They
 fill a staging table with rows that all differ, and one transaction inside the database moves the
-distinct ones over. A change thus arrives exactly once, and whole or not at all.
+distinct ones over. A change thus arrives exactly once and, if the database has transactions, in one step.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager, suppress
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -71,15 +71,14 @@ class DatabaseIndex:
         login = java.util.Properties()
         for name, value in self.options.items():
             login.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
+        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection, ExitStack() as at_the_end:
+            if is_atomic := connection.getMetaData().supportsTransactions():
+                connection.setAutoCommit(False)
+                at_the_end.callback(connection.rollback)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            if is_atomic:
                 connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:

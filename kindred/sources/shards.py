@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kindred.plans import pruning
-from kindred.plans.partitioning import parallelism, spread
+from kindred.plans.partitioning import parallelism
 from kindred.sources import files
 
 # The keys that a task looks up in one pass over a shard.
@@ -33,6 +33,9 @@ TASK_KEYS = 100_000
 # A shard with more than so many times the usual rows is crowded, and is written in several pieces.
 _CROWDED = 4
 
+# To keep all tasks busy, a small table has shards of down to this share of the usual rows.
+_SMALLEST_SHARE = 1 / 32
+
 _PART = "%s/shard=%d/piece=%d"
 
 
@@ -89,15 +92,16 @@ def _crowded_shards(dealt: DataFrame, layout: Layout) -> list[tuple[int, int]]:
 
 def write_shards(rows: DataFrame, count: int, layout: Layout, path: str) -> ShardedFolder:
     """Write `count` rows to a new folder. Enough rows for several tasks are shared out even if one shard would do."""
-    usual = math.ceil(count / layout.shard_rows)
-    shards = max(1, usual, min(parallelism(rows.sparkSession), 32 * count // layout.shard_rows))
+    usual, tasks = math.ceil(count / layout.shard_rows), parallelism(rows.sparkSession)
+    shards = max(1, usual, min(tasks, int(count / (_SMALLEST_SHARE * layout.shard_rows))))
     positioned, folder = layout.positioned(rows), ShardedFolder(path, shards, [])
     if usual > _CROWDED:
         folder = folder._replace(pieces=_crowded_shards(folder.dealt(positioned), layout))
     order = [*layout.key, *layout.then_by]
     dealt = folder.dealt(positioned).selectExpr("* EXCEPT (pieces)", f"pmod(hash({', '.join(order)}), pieces) AS piece")
     # The pieces of a crowded shard go to the tasks of the shards after it.
-    in_order = dealt.repartitionById(shards, F.expr("shard + piece")).sortWithinPartitions("shard", "piece", *order)
+    by_shard = dealt.repartitionById(min(shards, tasks), F.expr("shard + piece"))
+    in_order = by_shard.sortWithinPartitions("shard", "piece", *order)
     writer = in_order.write.option("parquet.block.row.count.limit", layout.group_rows)
     writer.partitionBy("shard", "piece").parquet(path)
     return folder
@@ -143,7 +147,8 @@ def _fetch_in_tasks(
         pieces = folder.dealt(wanted).selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
         uri = F.format_string(_PART, F.lit(files.as_uri(wanted.sparkSession, folder.path)), "shard", "piece")
         lane = F.pmod(F.hash(*key), math.ceil(most_wanted / (folder.shards * TASK_KEYS)))
-        return pieces.select(*key, F.lit(source).alias("source"), uri.alias("uri"), lane.alias("lane"))
+        task = F.expr("shard + piece") + lane * folder.shards + source
+        return pieces.select(*key, F.lit(source).alias("source"), uri.alias("uri"), task.alias("task"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +158,9 @@ def _fetch_in_tasks(
                     yield rows.cast(arrow_schema).append_column("source", pa.repeat(source, len(rows)))
 
     requests = reduce(DataFrame.union, (routed(*numbered) for numbered in folders.items()))
-    requests = requests.groupBy("source", "uri", "lane").agg(F.collect_set(F.struct(*key)).alias("keys"))
-    return spread(requests.drop("lane")).mapInArrow(read, StructType(schema.fields[:]).add("source", "integer"))
+    requests = requests.groupBy("source", "uri", "task").agg(F.collect_set(F.struct(*key)).alias("keys"))
+    in_turn = requests.repartitionById(parallelism(wanted.sparkSession), "task").drop("task")
+    return in_turn.mapInArrow(read, StructType(schema.fields[:]).add("source", "integer"))
 
 
 def _scan_with_filter(folders: Folders, schema: StructType, wanted: DataFrame) -> list[DataFrame]:
