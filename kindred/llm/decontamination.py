@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kindred.llm.documents import id_and_text, one_row_per_id, without
 from kindred.llm.text_templates import NAME, literal_templates, templates, tokens
 from kindred.plans.joins import fits_broadcast, salted_join, screened
-from kindred.plans.partitioning import spread, spread_few_files
+from kindred.plans.partitioning import spread, spread_few_files, with_computed_once
 from kindred.plans.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -78,15 +78,20 @@ def _windows(templated: DataFrame, widths: str, matching: Matching) -> DataFrame
     its values, and one for each shortest stretch of the template around it that has enough of them.
     """
     places = "explode(if(lowest <= highest, sequence(lowest, highest), null)) AS place"
-    fixed_values = f"if(span = width AND width - size(slots) < {matching.min_literals}, slots, null)"
+    hashed = templated.selectExpr(
+        "*", "transform(template, token -> xxhash64(token)) AS hashes", "transform(values, old -> old = '') AS is_plain"
+    )
+    literals = "size(array_remove(slice(is_plain, place + 1, width), false))"
+    slots = "array_remove(slice(values, place + 1, width), '')"
+    fixed_values = f"if(span = width AND {literals} < {matching.min_literals}, {slots}, null)"
+    key = f"xxhash64(slice(hashes, start + 1, span), place - start, {fixed_values})"
     return (
-        _window_runs(templated, widths, matching)
+        _window_runs(hashed, widths, matching)
         .selectExpr("*", places)
         .selectExpr("*", "least(place, first_plain) AS start")
         .selectExpr("*", "greatest(place + width, last_plain + 1) - start AS span")
         .where("first_plain IS NULL OR span > width")
-        .selectExpr("*", "array_remove(slice(values, place + 1, width), '') AS slots")
-        .selectExpr("*", f"xxhash64(slice(template, start + 1, span), place - start, {fixed_values}) AS key")
+        .selectExpr("*", f"{key} AS key", f"{slots} AS slots")
     )
 
 
@@ -171,11 +176,11 @@ def _consistent_places(matches: DataFrame, min_consistency: float) -> DataFrame:
     A conflict is a value of the item that is replaced in a second way, or a name that replaces a
     second one. Of an alignment with too many, only the windows with unchanged values count.
     """
-    bound = matches.selectExpr(
-        "*",
-        "sequence(item_place, item_place + width - 1) AS places",
-        "zip_with(item_slots, slots, (slot, new) -> struct(slot.at, slot.kind, slot.old, new)) AS bindings",
-    ).where(f"NOT fixed_names OR forall(bindings, slot -> slot.kind != '{NAME}' OR slot.old = slot.new)")
+    bindings = F.expr("zip_with(item_slots, slots, (slot, new) -> struct(slot.at, slot.kind, slot.old, new))")
+    # Pushed into the join, the filter would keep it out of generated code, where only matching windows cut their slots.
+    bound = with_computed_once(matches, "bindings", bindings)
+    bound = bound.where(f"NOT fixed_names OR forall(bindings, slot -> slot.kind != '{NAME}' OR slot.old = slot.new)")
+    bound = bound.selectExpr("*", "sequence(item_place, item_place + width - 1) AS places")
     alignments = bound.groupBy("doc_id", "item", "item_tokens", F.expr("place - item_place")).agg(
         F.expr("flatten(collect_set(places)) AS all_places"),
         F.expr("flatten(collect_set(if(item_slots.old = slots, places, null))) AS verbatim_places"),

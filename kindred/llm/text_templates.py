@@ -70,12 +70,15 @@ _LONG_NAME = (
 _MOVED = "\N{INVISIBLE SEPARATOR}"
 _PRICE = rf"(\p{{Sc}})({_DIGITS}{_SCALED})(?![a-zA-Z\p{{Sc}}])"
 _SIGN = r"[\p{Sc}%]"
-_TOKEN = rf"(?! )(?:{_NUMBER}|{_LONG_NAME}|{_PLAIN_TOKEN}|{_SIGN}(?<=[\p{{N}}{_MOVED}] ?.))"
+
+# Most tokens are lower-case words that start like no number, so those are tried first.
+_COMMON_WORD = rf"(?!{_MAY_BE_NUMBER})[a-z]++(?=[ ,.])"
+_TOKEN = rf"(?! )(?:{_COMMON_WORD}|{_NUMBER}|{_LONG_NAME}|{_PLAIN_TOKEN}|{_SIGN}(?<=[\p{{N}}{_MOVED}] ?.))"
 
 # Patterns over tokens that each have a tab in front, in order of use.
 _PLURAL = rf"(?!\p{{Lu}}\p{{Ll}})(?i:(?!{_any_word(NOT_PLURALS)})\p{{L}}{{2,}}s)"
 _PLACEHOLDERS = [
-    (rf"\t(?:{_NUMBER})(?![^\t])", f"\t{NUMBER}"),
+    (rf"\t(?=[^a-z]|(?i:{_MAY_BE_NUMBER}))(?:{_NUMBER})(?![^\t])", f"\t{NUMBER}"),
     (rf"\t{NUMBER}\t(?:(?i:(?:{'|'.join(UNITS)})s?)|{_PLURAL}|{_SIGN})(?![^\t])", f"\t{NUMBER}\t{UNIT}"),
     (rf"\t{_NAME_START}[^\t]++", f"\t{NAME}"),
 ]
