@@ -5,27 +5,43 @@ stand side by side, and each meets only the next few in the line. Every item of
 yet a family of near copies costs no more per member than any other sets. The pairs that meet most
 often are scored. After that, the neighbours of each set's neighbours are tried (Dong, Charikar and
 Li, WWW 2011).
+
+Where a recall is required, the graph is audited against an exact search for a random sample of its
+sets. One that falls short is widened, and in the end replaced by the exact search for all sets.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.operators.distinct_sets import DistinctSets, at_least, both_directions, smaller_first, verify
-from kindred.operators.nearest import closest_holders, closest_sets
+from kindred.operators.nearest import closest_holders, closest_sets, nearest_sets
 from kindred.plans.joins import attach, spread_salted
 from kindred.plans.ranking import top_per_group
-from kindred.plans.scratch import materialize, materialize_counted
+from kindred.plans.scratch import materialize, materialize_counted, materialize_measured
 from kindred.settings import LOOSE_THRESHOLD, TOP_K
 
+log = logging.getLogger(__name__)
+
 # The signature values from which every item picks a run of eight to line its holders up by.
 LINE_HASHES = 32
 
 # How many of the following sets in a line each set meets.
 LINE_REACH = 2
 
+# The attempts at an audited graph: how far a set reaches in a line, and the partners that it scores per neighbour.
+WIDTHS = ((4, 4), (16, 8), (64, 16))
 
-def _likely_pairs(corpus: DistinctSets, per_set: int) -> DataFrame:
-    """The distinct pairs that are, for one of their sets, among the `per_set` that meet most often for their sizes."""
+# An attempt has converged once a refinement replaces at most this share of its links.
+CONVERGED_SHARE = 0.05
+
+# The sets whose exact neighbours an audit looks up.
+AUDITED_SETS = 400
+
+
+def _meetings(corpus: DistinctSets, reach: int) -> DataFrame:
+    """Every set (`set_a`, `size`) with the next `reach` holders (`set_b`, `size_b`) of each of its items."""
     digits = (f"shiftleft(signature[int(pmod(token + {n}, {LINE_HASHES}))] & 255L, {56 - 8 * n})" for n in range(8))
     entries = (
         corpus.sets.selectExpr("set_id", "size", "signature", "explode(items) AS item")
@@ -33,37 +49,103 @@ def _likely_pairs(corpus: DistinctSets, per_set: int) -> DataFrame:
         .selectExpr("set_id", "size", "token", f"{' | '.join(digits)} AS place")
     )
     line = Window.partitionBy("token", "piece").orderBy("place", F.xxhash64("set_id", "token"))
-    following = F.array(*(F.lead(F.struct("set_id", "size"), step + 1).over(line) for step in range(LINE_REACH)))
-    met = (
+    following = F.array(*(F.lead(F.struct("set_id", "size"), step + 1).over(line) for step in range(reach)))
+    return (
         spread_salted(entries, "token", "set_id, token")
         .select(F.col("set_id").alias("set_a"), "size", following.alias("following"))
         .selectExpr("set_a", "size", "inline(following) AS (set_b, size_b)")
         .where("set_b IS NOT NULL")
     )
+
+
+def _likely_pairs(met: DataFrame, per_set: int) -> DataFrame:
+    """The distinct pairs that are, for one of their sets, among the `per_set` that meet most often for their sizes."""
     counted = smaller_first(met).groupBy("set_a", "set_b", F.expr("size + size_b AS sizes")).count()
     likeliest = closest_sets(both_directions(counted, ["set"], "count / sizes AS jaccard"), per_set)
     return smaller_first(likeliest).select("set_a", "set_b").distinct()
 
 
+def _scored(pairs: DataFrame, corpus: DistinctSets) -> DataFrame:
+    return materialize(verify(pairs, corpus.hashed, corpus.hashed, 0).select("set_a", "set_b", "jaccard"))
+
+
+def _links(scored: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Both directions of the pairs that overlap and reach the threshold."""
+    return both_directions(at_least(scored.where("jaccard > 0"), threshold), ["set"], "jaccard")
+
+
+def _two_steps_away(graph: DataFrame, link_count: int, tried: DataFrame) -> DataFrame:
+    """The pairs of a set and a neighbour's neighbour that have not been tried."""
+    edges = graph.select("set_a", "set_b")
+    two_steps = attach(edges.toDF("set_a", "via"), edges.toDF("via", "set_b"), link_count, "via", "set_a")
+    reached = smaller_first(two_steps.where("set_a != set_b")).select("set_a", "set_b")
+    return reached.subtract(tried.select("set_a", "set_b"))
+
+
 def neighbour_sets(corpus: DistinctSets, k: int, threshold: float = 0.0, refinements: int = 2) -> DataFrame:
     """For each set (`set_a`), about the `k` closest others (`set_b`) that reach the threshold: `jaccard` and `rank`.
 
     The corpus must be signed with at least `LINE_HASHES` values.
     """
+    tried = _scored(_likely_pairs(_meetings(corpus, LINE_REACH), 2 * k), corpus)
+    for _ in range(refinements):
+        graph, count = materialize_counted(closest_sets(_links(tried, threshold), k))
+        tried = tried.union(_scored(_two_steps_away(graph, count, tried), corpus))
+    return closest_sets(_links(tried, threshold), k)
 
-    def scored(pairs: DataFrame) -> DataFrame:
-        return materialize(verify(pairs, corpus.hashed, corpus.hashed, 0).select("set_a", "set_b", "jaccard"))
 
-    def closest(pairs: DataFrame) -> DataFrame:
-        return closest_sets(both_directions(at_least(pairs.where("jaccard > 0"), threshold), ["set"], "jaccard"), k)
+def _converged_graph(corpus: DistinctSets, k: int, reach: int, partners: int) -> DataFrame:
+    """Like `neighbour_sets`, refined until hardly a link changes. Links only ever improve, so that comes to pass."""
+    tried = _scored(_likely_pairs(_meetings(corpus, reach), partners * k), corpus)
+    graph, count = materialize_counted(closest_sets(_links(tried), k))
+    replaced = count
+    while replaced > CONVERGED_SHARE * count:
+        fresh = _scored(_two_steps_away(graph, count, tried), corpus)
+        known = graph.selectExpr("set_a", "set_b", "jaccard", "false AS is_new")
+        offered = known.union(_links(fresh).selectExpr("*", "true"))
+        best = top_per_group(offered, ["set_a"], [F.desc("jaccard"), "set_b"], k)
+        graph, totals = materialize_measured(best, links="count(*)", replaced="count_if(is_new)")
+        tried, count, replaced = tried.union(fresh), totals["links"], totals["replaced"]
+    return graph.select("set_a", "set_b", "jaccard")
 
-    tried = scored(_likely_pairs(corpus, 2 * k))
-    for _ in range(refinements):
-        edges, count = materialize_counted(closest(tried).select("set_a", "set_b"))
-        two_steps = attach(edges.toDF("set_a", "via"), edges.toDF("via", "set_b"), count, "via", "set_a")
-        reached = smaller_first(two_steps.where("set_a != set_b")).select("set_a", "set_b")
-        tried = tried.union(scored(reached.subtract(tried.select("set_a", "set_b"))))
-    return closest(tried)
+
+def _exact_graph(queries: DistinctSets, corpus: DistinctSets, k: int) -> DataFrame:
+    # Every set is its own nearest, so one more is asked for.
+    return nearest_sets(queries, corpus, k + 1).where("set_a != set_b").drop("rank")
+
+
+def assured_recall(graph: DataFrame, truth: DataFrame) -> float:
+    """The mean recall of a graph over the few sets whose exact links are in `truth`, less two standard errors.
+
+    A link that ties with a set's last true neighbour counts as found. Without any true link the recall is 1.
+    """
+    floors = truth.groupBy("set_a").agg(F.expr("min(jaccard) AS floor"), F.expr("count(*) AS wanted"))
+    found = graph.join(F.broadcast(floors), "set_a").where("jaccard >= floor").groupBy("set_a").count()
+    recalls = floors.join(found, "set_a", "left").selectExpr("coalesce(count, 0) / wanted AS recall")
+    margin = "coalesce(2 * stddev(recall) / sqrt(count(*)), 0)"
+    return recalls.selectExpr(f"if(count(*) = 0, 1D, avg(recall) - {margin})").first()[0]
+
+
+def audited_neighbour_sets(corpus: DistinctSets, k: int, recall: float) -> DataFrame:
+    """Link each set (`set_a`) with `k` close others (`set_b`, `jaccard`), of which the share `recall` are its closest.
+
+    That share is measured on `AUDITED_SETS` random sets, and logged. The search is exact if the recall is
+    1, if the audit would cover all sets anyway, or if no attempt in `WIDTHS` passes it. A set that overlaps
+    with fewer than `k` others has fewer links. The corpus must be signed with at least `LINE_HASHES` values.
+    """
+    if not 0 < recall <= 1:
+        raise ValueError(f"the recall must be in (0, 1], not {recall}")
+    everyone = corpus.hashed
+    if recall < 1 and corpus.list_count > AUDITED_SETS:
+        drawn = corpus.sets.selectExpr("set_id AS pid").orderBy(F.xxhash64("pid"), "pid").limit(AUDITED_SETS)
+        truth = materialize(_exact_graph(everyone.restricted_to(drawn), everyone, k))
+        for reach, partners in WIDTHS:
+            graph = _converged_graph(corpus, k, reach, partners)
+            assured = assured_recall(graph, truth)
+            log.info("the neighbour graph of reach %d has a recall of at least %.3f", reach, assured)
+            if assured >= recall:
+                return graph
+    return _exact_graph(everyone, everyone, k)
 
 
 def neighbours(playlists: DataFrame, threshold: float = LOOSE_THRESHOLD, k: int = TOP_K) -> DataFrame:
