@@ -206,12 +206,14 @@ def at_least(scored: DataFrame, threshold: float, inclusive: bool = True) -> Dat
     return scored.where(f"jaccard {'>=' if inclusive else '>'} {float(threshold)!r}D")
 
 
-def with_contents(pairs: DataFrame, sets_a: DistinctSets, sets_b: DistinctSets) -> DataFrame:
-    """Add the `contents` of both sets to each set pair."""
+def with_contents(pairs: DataFrame, sets_a: DistinctSets, sets_b: DistinctSets, count: int | None = None) -> DataFrame:
+    """Add the `contents` of both sets to each set pair. Pairs that are already stored come with their `count`."""
+    if count is None:
+        pairs, count = materialize_counted(pairs)
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fits = max(sets_a.item_count, sets_b.item_count) <= partitions * HASH_JOIN_ITEMS
     tables = {"set_a": sets_a.contents("a"), "set_b": sets_b.contents("b")}
-    return fetch(*materialize_counted(pairs), tables, strategy="shuffle_hash" if fits else "merge")
+    return fetch(pairs, count, tables, strategy="shuffle_hash" if fits else "merge")
 
 
 def verify(candidates: DataFrame, sets_a: DistinctSets, sets_b: DistinctSets, threshold: float) -> DataFrame:

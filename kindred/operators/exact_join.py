@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.blocking import Blocking
-from kindred.operators.distinct_sets import DistinctSets, expand, verify
+from kindred.operators.distinct_sets import DistinctSets, at_least, expand, score, verify, with_contents
 from kindred.plans import joins
 from kindred.plans.joins import fits_broadcast, probe_join, salted_join, suffixed
-from kindred.plans.scratch import materialize_measured
+from kindred.plans.scratch import materialize_counted, materialize_measured
 from kindred.settings import THRESHOLD
 
 # Items in fewer sets than this cause too few meetings to be worth ranking.
@@ -46,6 +46,22 @@ def _token_counts(corpus: DistinctSets, queries: DistinctSets | None) -> DataFra
     return hashed.groupBy("token").agg(F.expr("sum(held) AS count"), F.expr("min(witness) < max(witness) AS ambiguous"))
 
 
+def _with_codes(sets: DistinctSets) -> DistinctSets:
+    return replace(sets, lists=sets.lists.withColumn("items", F.expr(f"transform(items, item -> {_TOKEN})")))
+
+
+def verify_within(candidates: DataFrame, corpus: DistinctSets, threshold: float) -> DataFrame:
+    """Like `verify` for any candidate pairs of one corpus, without handing back their items.
+
+    Every pair carries a set through a shuffle. Where the pairs outnumber the playlists, it therefore pays
+    to prove first that the hashes tell all items apart, and to move those. The scores are the same either way.
+    """
+    candidates, count = materialize_counted(candidates)
+    if count > corpus.list_count and _token_counts(corpus, None).where("ambiguous").isEmpty():
+        corpus = _with_codes(corpus)
+    return at_least(score(with_contents(candidates, corpus, corpus, count)), threshold).drop("items_a", "items_b")
+
+
 class ItemOrder:
     """The items of a corpus, as `token` hashes, from the rarest to the most frequent.
 
@@ -70,8 +86,7 @@ class ItemOrder:
 
     def coded(self, sets: DistinctSets) -> DistinctSets:
         """The corpus or the queries with integers for items, if those tell all items apart; else unchanged."""
-        codes = F.expr(f"transform(items, item -> {_TOKEN})")
-        return sets if self._ambiguous else replace(sets, lists=sets.lists.withColumn("items", codes))
+        return sets if self._ambiguous else _with_codes(sets)
 
     def _sorted_by_join(self, hashed: DataFrame) -> DataFrame:
         held = hashed.selectExpr("set_id", "size", "explode(tokens) AS token")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kindred.functions.minhash import agreeing, bucket_hashes, signature
 from kindred.functions.sets import item_set
 from kindred.operators.blocking import Blocking
-from kindred.operators.distinct_sets import DistinctSets, verify, with_contents
+from kindred.operators.distinct_sets import DistinctSets, with_contents
+from kindred.operators.exact_join import verify_within
 from kindred.plans.partitioning import spread_few_files, with_computed_once
 from kindred.settings import DEFAULT_BANDING, NUM_HASHES, THRESHOLD, Banding
 
@@ -67,7 +68,7 @@ def colliding_set_pairs(corpus: DistinctSets, bandings: Sequence[Banding] = (DEF
 
 def lsh_set_pairs(corpus: DistinctSets, threshold: float = THRESHOLD, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """The colliding set pairs whose exact score reaches the threshold."""
-    return verify(colliding_set_pairs(corpus, [banding]).select("set_a", "set_b"), corpus, corpus, threshold)
+    return verify_within(colliding_set_pairs(corpus, [banding]).select("set_a", "set_b"), corpus, threshold)
 
 
 def candidate_pairs(playlists: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
