@@ -11,6 +11,7 @@ of them have the same hash. If not, the hashes are exact codes, and the sets tra
 
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +38,21 @@ SLACK = 1 - 1e-12
 _TOKEN = "xxhash64(item)"
 
 
-def _token_counts(corpus: DistinctSets, queries: DistinctSets | None) -> DataFrame:
-    """Per `token` its `count` in the corpus, and whether a second hash shows it to be `ambiguous`."""
-    items = corpus.lists.selectExpr("explode(items) AS item", "1 AS held")
-    if queries is not None and queries is not corpus:
-        items = items.union(queries.lists.selectExpr("explode(items)", "0"))
+def _token_counts(sets: DataFrame, *others: DataFrame) -> DataFrame:
+    """Per `token` of any table's `items`: its `count` in the first, and whether a second hash shows it `ambiguous`."""
+    items = sets.selectExpr("explode(items) AS item", "1 AS held")
+    items = reduce(DataFrame.union, (table.selectExpr("explode(items)", "0") for table in others), items)
     hashed = items.selectExpr(f"{_TOKEN} AS token", "xxhash64(1, item) AS witness", "held")
     return hashed.groupBy("token").agg(F.expr("sum(held) AS count"), F.expr("min(witness) < max(witness) AS ambiguous"))
 
 
-def _with_codes(sets: DistinctSets) -> DistinctSets:
-    return replace(sets, lists=sets.lists.withColumn("items", F.expr(f"transform(items, item -> {_TOKEN})")))
+def _with_codes(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("items", F.expr(f"transform(items, item -> {_TOKEN})"))
+
+
+def coded_if_exact(*tables: DataFrame) -> tuple[DataFrame, ...]:
+    """Stored tables with integers for their `items`, if those tell the items of all tables apart; else unchanged."""
+    return tuple(map(_with_codes, tables)) if _token_counts(*tables).where("ambiguous").isEmpty() else tables
 
 
 def verify_within(candidates: DataFrame, corpus: DistinctSets, threshold: float) -> DataFrame:
@@ -57,8 +62,8 @@ def verify_within(candidates: DataFrame, corpus: DistinctSets, threshold: float)
     to prove first that the hashes tell all items apart, and to move those. The scores are the same either way.
     """
     candidates, count = materialize_counted(candidates)
-    if count > corpus.list_count and _token_counts(corpus, None).where("ambiguous").isEmpty():
-        corpus = _with_codes(corpus)
+    if count > corpus.list_count:
+        corpus = replace(corpus, lists=coded_if_exact(corpus.lists)[0])
     return at_least(score(with_contents(candidates, corpus, corpus, count)), threshold).drop("items_a", "items_b")
 
 
@@ -72,7 +77,8 @@ class ItemOrder:
 
     def __init__(self, corpus: DistinctSets, queries: DistinctSets | None = None):
         spark, self._copy = corpus.lists.sparkSession, None
-        counts = _token_counts(corpus, queries).where(f"count >= {RANKED_FROM} OR ambiguous")
+        others = [] if queries is None or queries is corpus else [queries.lists]
+        counts = _token_counts(corpus.lists, *others).where(f"count >= {RANKED_FROM} OR ambiguous")
         self.words = min(BITMAP_WORDS, corpus.item_count // max(corpus.list_count, 1) // 8 + 1)
         if not fits_broadcast(ranked := corpus.item_count // RANKED_FROM):
             counts, totals = materialize_measured(counts, ranked="count(*)", ambiguous="bool_or(ambiguous)")
@@ -86,7 +92,7 @@ class ItemOrder:
 
     def coded(self, sets: DistinctSets) -> DistinctSets:
         """The corpus or the queries with integers for items, if those tell all items apart; else unchanged."""
-        return sets if self._ambiguous else _with_codes(sets)
+        return sets if self._ambiguous else replace(sets, lists=_with_codes(sets.lists))
 
     def _sorted_by_join(self, hashed: DataFrame) -> DataFrame:
         held = hashed.selectExpr("set_id", "size", "explode(tokens) AS token")

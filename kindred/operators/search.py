@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from kindred.functions.minhash import hash_bands, sign_runs
 from kindred.functions.sets import item_set
 from kindred.operators.distinct_sets import DistinctSets, at_least, eligible, expand, score
-from kindred.operators.exact_join import exact_set_matches
+from kindred.operators.exact_join import coded_if_exact, exact_set_matches
 from kindred.operators.lsh_join import index_entries
 from kindred.plans import pruning
-from kindred.plans.joins import attach, fetch, fits_broadcast, probe_join
+from kindred.plans.joins import attach, fetch, fits_broadcast, narrowed, probe_join
 from kindred.plans.partitioning import sort_costly, spread
 from kindred.plans.pruning import Table, all_rows, pruned, rows_with, values_with
 from kindred.plans.ranking import rank_within, top_per_group
-from kindred.plans.scratch import materialize, materialize_counted
+from kindred.plans.scratch import materialize, materialize_counted, materialize_measured
 from kindred.settings import DEFAULT_BANDING, THRESHOLD, Banding
 
+# Every candidate pair carries a set through a shuffle. With more pairs per set than this, it pays to code the sets.
+CODED_PAIRS_PER_SET = 2
+
 _BUCKET = ["band_id", "bucket_hash"]
 
 
@@ -58,19 +61,30 @@ def index_candidates(queries: DistinctSets, index: Table, banding: Banding = DEF
     return expand(candidates, a=queries).where("pid_a != pid_b").select("pid_a", "pid_b", "shared_bands")
 
 
+def _stored_pairs(pairs: DataFrame) -> tuple[DataFrame, int, bool]:
+    """Write candidate pairs (`set_a`, `pid_b`); also return their number, and whether coding their sets pays."""
+    ends = "approx_count_distinct(set_a) + approx_count_distinct(pid_b)"
+    pairs, totals = materialize_measured(pairs, pairs="count(*)", ends=ends)
+    return pairs, totals["pairs"], totals["pairs"] > CODED_PAIRS_PER_SET * totals["ends"]
+
+
 def scored_candidates(
     queries: DistinctSets, index: Table, playlists: Table, banding: Banding = DEFAULT_BANDING, min_entries: int = 0
 ) -> DataFrame:
     """The exact `jaccard` of each query set (`set_a`) with every playlist (`pid_b`) that the index proposes.
 
     Indexed ids that `playlists` lacks, or has with fewer than `min_entries` entries, are dropped. The
-    others are scored on their current tracks.
+    others are scored on their current tracks. Where many queries share their candidates, as in a family
+    of near copies, the sets travel as integer codes, which gives the same scores.
     """
-    candidates, rows = materialize_counted(probe_index(queries, index, banding).select("set_a", "pid_b").distinct())
-    proposed = eligible(pruned(playlists, candidates.selectExpr("pid_b AS pid"), rows), min_entries)
-    tables = {"set_a": queries.contents("a"), "pid_b": proposed.selectExpr("pid AS pid_b", "tracks")}
-    scored = score(fetch(candidates, rows, tables).withColumn("items_b", item_set("tracks")))
-    return scored.select("set_a", "pid_b", "jaccard")
+    candidates, rows, dense = _stored_pairs(probe_index(queries, index, banding).select("set_a", "pid_b").distinct())
+    wanted = candidates.selectExpr("pid_b AS pid")
+    proposed = eligible(pruned(playlists, wanted, rows), min_entries)
+    asking, found = queries.lists.select("pid", "items"), proposed.select("pid", item_set("tracks").alias("items"))
+    if dense:
+        asking, found = coded_if_exact(asking, materialize(narrowed(found, wanted, "pid")))
+    tables = {"set_a": asking.toDF("set_a", "items_a"), "pid_b": found.toDF("pid_b", "items_b")}
+    return score(fetch(candidates, rows, tables)).select("set_a", "pid_b", "jaccard")
 
 
 def candidate_counts(targets: DistinctSets, candidates: DataFrame) -> DataFrame:
@@ -96,11 +110,13 @@ def pairs_via_index(
     proposed = probe_index(queries, index, banding).selectExpr("set_a", "pid_b AS pid").distinct()
     proposed = attach(proposed, queries.copied, queries.copied_count, "pid", "set_a", "left")
     ends = "sort_array(array(set_a, coalesce(set_id, pid))) AS ends"
-    proposed, count = materialize_counted(proposed.selectExpr("set_a", "pid AS pid_b", ends))
+    proposed, count, dense = _stored_pairs(proposed.selectExpr("set_a", "pid AS pid_b", ends))
 
-    needed = pruned(playlists, proposed.selectExpr("explode(ends) AS pid"), 2 * count)
-    sets = needed.select("pid", item_set("tracks").alias("items"))
-    if not isinstance(playlists, DataFrame):
+    wanted = proposed.selectExpr("explode(ends) AS pid")
+    sets = pruned(playlists, wanted, 2 * count).select("pid", item_set("tracks").alias("items"))
+    if dense:
+        [sets] = coded_if_exact(materialize(narrowed(sets, wanted, "pid")))
+    elif not isinstance(playlists, DataFrame):
         # Both ends of the pairs share one lookup.
         sets = materialize(sets)
     tables = {f"end_{side}": sets.toDF(f"end_{side}", f"items_{side}") for side in "ab"}
