@@ -1,8 +1,11 @@
 """Every stream is stopped after its second batch has been stored but not yet acknowledged, and started again."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kindred.sources import files
 from kindred.sources.staging import replay
 from kindred.sources.tables import read_table
 from kindred.streaming import ingest, matching, runner, upkeep
@@ -44,3 +47,29 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, odd_dir,
     stream.awaitTermination()
     assert "rocksdbSstFileSize" in stream.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_inbox_is_swept_only_when_that_is_due(spark, tmp_path, monkeypatch):
+    inbox, ledger = tmp_path / "inbox", ingest.slice_ledger(spark, str(tmp_path / "ledger"))
+    inbox.mkdir()
+    for number in range(4):
+        (inbox / f"mpd.slice.{number}.json").write_text('{"playlists": []}')
+    swept_after = []
+
+    def sweep(*source):
+        swept_after.append(ledger.version)
+        return files.list_files(*source)
+
+    def deliver_an_empty_file(*source):
+        (inbox / "mpd.slice.empty.json").touch()
+        return files.stream_files(*source)
+
+    # The clock ticks once per stored batch.
+    monkeypatch.setattr(ingest, "monotonic", lambda: ledger.version)
+    monkeypatch.setattr(ingest, "files", SimpleNamespace(list_files=sweep, stream_files=deliver_an_empty_file))
+    corpus, schedule = str(tmp_path / "corpus"), runner.Schedule(str(tmp_path / "progress"))
+    ingest.ingest_slices(str(inbox), corpus, ledger, schedule, files_per_batch=1, sweep_seconds=2).awaitTermination()
+
+    # The empty file takes a fifth batch, which has no rows. Two sweeps see it, and only the first stores it.
+    assert swept_after == [0, 2, 4]
+    assert sorted(row.status for row in ledger.read().collect()) == ["loaded"] * 4 + ["rejected"]
