@@ -1,25 +1,32 @@
 """Keeping stored tables current from feeds of changes.
 
 Spark's state store holds the running result per key, and each batch publishes only the keys that it
-touched. The cost of a batch thus follows its own size, not that of the table.
+touched. The cost of a batch thus follows its own size, not that of the table. Signatures are the
+exception: they are far larger than the additions behind them, so they are kept only once, in their
+table, which every batch scans for the playlists that it touches.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kindred.functions.minhash import sign_runs
+from kindred.functions.minhash import sign_runs, signature
 from kindred.jobs.index import apply_versions
 from kindred.operators.updates import latest_updates
+from kindred.plans.joins import screened
+from kindred.plans.partitioning import spread, with_computed_once
 from kindred.settings import MIN_ENTRIES, NUM_HASHES
 from kindred.sources.stored_index import StoredIndex
 from kindred.sources.versioned import Batch, VersionedTable
 from kindred.streaming.runner import Schedule, for_each_batch
 
+# A track takes about as many bytes as this many values of a signature.
+_VALUES_PER_TRACK = 8
+
 # What the monitor counts among the distinct updates of a day.
 QUALITY_CHECKS = {
     "updates": "true",
@@ -76,30 +83,79 @@ def keep_index(updates: DataFrame, index: StoredIndex, schedule: Schedule) -> St
     return for_each_batch(_latest_versions(updates), schedule, apply, mode="update")
 
 
-def _partial_signatures(adds: DataFrame, num_hashes: int) -> DataFrame:
-    """Sign the additions of each pid within each Arrow batch, so that no playlist is gathered in one task."""
+def _condensed(adds: DataFrame, num_hashes: int) -> DataFrame:
+    """Each pid's additions within an Arrow batch, as `tracks` or, where that is smaller, as a `partial` signature.
+
+    No playlist is thus gathered in one task, and a single track does not travel as a whole signature.
+    """
+    most_tracks = num_hashes // _VALUES_PER_TRACK
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grouped = pa.table(batch).group_by("pid", use_threads=False)
             runs = grouped.aggregate([("track_uri", "list"), ("added_at", "max")]).combine_chunks().to_batches()[0]
             tracks = runs["track_uri_list"]
-            partial = sign_runs(tracks.flatten(), np.asarray(tracks.value_lengths()), num_hashes)
-            yield pa.record_batch({"pid": runs["pid"], "partial": partial, "added_at": runs["added_at_max"]})
-
-    return adds.mapInArrow(sign, "pid bigint, partial array<int>, added_at timestamp")
+            lengths = np.asarray(tracks.value_lengths())
+            is_long = lengths > most_tracks
+            yield pa.record_batch(
+                {
+                    "pid": runs["pid"],
+                    "tracks": tracks.take(pa.array(np.arange(len(runs)), mask=is_long)),
+                    "partial": sign_runs(tracks.filter(is_long).flatten(), lengths * is_long, num_hashes),
+                    "added_at": runs["added_at_max"],
+                }
+            )
+
+    return adds.mapInArrow(condense, "pid bigint, tracks array<string>, partial array<int>, added_at timestamp")
+
+
+def _lowest(signatures: Column, num_hashes: int) -> Column:
+    """The signature of a union of sets, from a non-empty list of their signatures."""
+
+    @F.arrow_udf("array<int>")
+    def lowest(lists: pa.Array) -> pa.Array:
+        values, counts = lists.flatten().flatten().to_numpy(), lists.value_lengths().to_numpy()
+        minima = np.minimum.reduceat(values.reshape(counts.sum(), num_hashes), np.cumsum(counts) - counts)
+        return pa.FixedSizeListArray.from_arrays(minima.ravel(), num_hashes).cast(pa.list_(pa.int32()))
+
+    return lowest(signatures)
+
+
+def _changed_signatures(adds: DataFrame, stored: DataFrame, num_hashes: int) -> DataFrame:
+    """The rows of a `signature_table` that some additions create or change."""
+    touched = screened(stored, adds.select("pid"), adds.count())
+    rows = _condensed(adds, num_hashes).unionByName(touched, allowMissingColumns=True)
+    gathered = (
+        spread(rows, "pid")
+        .groupBy("pid")
+        .agg(
+            F.expr("flatten(collect_list(tracks)) AS tracks"),
+            F.expr("collect_list(partial) AS partials"),
+            F.expr("max(added_at) AS added_at"),
+            F.expr("get(collect_list(signature), 0) AS old_signature"),
+            F.expr("max(last_added_at) AS old_time"),
+        )
+    )
+    parts = F.array_compact(F.concat("partials", F.array("old_signature", signature("tracks", num_hashes))))
+    merged = gathered.withColumn("last_added_at", F.greatest("added_at", "old_time"))
+    return (
+        with_computed_once(merged, "signature", _lowest(parts, num_hashes))
+        .where("signature IS DISTINCT FROM old_signature OR last_added_at IS DISTINCT FROM old_time")
+        .select("pid", "signature", "last_added_at")
+    )
 
 
 def keep_signatures(
     track_adds: DataFrame, table: VersionedTable, schedule: Schedule, num_hashes: int = NUM_HASHES
 ) -> StreamingQuery:
-    """Keep a `signature_table` current from single additions. The state is the running minima, not the tracks."""
-    partial = _partial_signatures(track_adds.where("track_uri IS NOT NULL"), num_hashes)
-    minima = ", ".join(f"min(partial[{seed}])" for seed in range(num_hashes))
-    running = partial.groupBy("pid").agg(
-        F.expr(f"array({minima}) AS signature"), F.expr("max(added_at) AS last_added_at")
-    )
-    return _publish_changes(running, table, schedule)
+    """Keep a `signature_table` current from single additions. The table's minima are the only state."""
+
+    def publish(adds: DataFrame, batch: Batch) -> None:
+        table.upsert(_changed_signatures(adds, table.read(), num_hashes), batch=batch)
+        table.compact_if_fragmented(free_earlier=True)
+
+    counted = track_adds.where("track_uri IS NOT NULL").select("pid", "track_uri", "added_at")
+    return for_each_batch(counted, schedule, publish)
 
 
 def monitor_quality(updates: DataFrame, table: VersionedTable, schedule: Schedule) -> StreamingQuery:
