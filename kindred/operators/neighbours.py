@@ -15,7 +15,8 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.operators.distinct_sets import DistinctSets, at_least, both_directions, smaller_first, verify
+from kindred.operators.distinct_sets import DistinctSets, at_least, both_directions, smaller_first
+from kindred.operators.districts import Districts
 from kindred.operators.nearest import closest_holders, closest_sets, nearest_sets
 from kindred.plans.joins import attach, spread_salted
 from kindred.plans.ranking import top_per_group
@@ -30,6 +31,9 @@ LINE_HASHES = 32
 # How many of the following sets in a line each set meets.
 LINE_REACH = 2
 
+# The likeliest partners of a set that decide in which district it is scored.
+GUIDES = 12
+
 # The attempts at an audited graph: how far a set reaches in a line, and the partners that it scores per neighbour.
 WIDTHS = ((4, 4), (16, 8), (64, 16))
 
@@ -58,15 +62,18 @@ def _meetings(corpus: DistinctSets, reach: int) -> DataFrame:
     )
 
 
-def _likely_pairs(met: DataFrame, per_set: int) -> DataFrame:
-    """The distinct pairs that are, for one of their sets, among the `per_set` that meet most often for their sizes."""
-    counted = smaller_first(met).groupBy("set_a", "set_b", F.expr("size + size_b AS sizes")).count()
-    likeliest = closest_sets(both_directions(counted, ["set"], "count / sizes AS jaccard"), per_set)
-    return smaller_first(likeliest).select("set_a", "set_b").distinct()
+def _scored(pairs: DataFrame, districts: Districts) -> DataFrame:
+    return materialize(districts.scored(pairs))
 
 
-def _scored(pairs: DataFrame, corpus: DistinctSets) -> DataFrame:
-    return materialize(verify(pairs, corpus.hashed, corpus.hashed, 0).select("set_a", "set_b", "jaccard"))
+def _first_scores(corpus: DistinctSets, reach: int, per_set: int) -> tuple[DataFrame, Districts]:
+    """Score each set with the `per_set` others that it meets most often for their sizes, which also place it."""
+    met = smaller_first(_meetings(corpus, reach))
+    counted = met.groupBy("set_a", "set_b", F.expr("size + size_b AS sizes")).count()
+    likeliest = closest_sets(both_directions(counted, ["set"], "count / sizes AS jaccard"), per_set)
+    likeliest = materialize(likeliest.drop("jaccard"))
+    districts = Districts(corpus, likeliest.where(f"rank <= {GUIDES}"))
+    return _scored(smaller_first(likeliest).select("set_a", "set_b").distinct(), districts), districts
 
 
 def _links(scored: DataFrame, threshold: float = 0.0) -> DataFrame:
@@ -87,20 +94,20 @@ def neighbour_sets(corpus: DistinctSets, k: int, threshold: float = 0.0, refinem
 
     The corpus must be signed with at least `LINE_HASHES` values.
     """
-    tried = _scored(_likely_pairs(_meetings(corpus, LINE_REACH), 2 * k), corpus)
+    tried, districts = _first_scores(corpus, LINE_REACH, 2 * k)
     for _ in range(refinements):
         graph, count = materialize_counted(closest_sets(_links(tried, threshold), k))
-        tried = tried.union(_scored(_two_steps_away(graph, count, tried), corpus))
+        tried = tried.union(_scored(_two_steps_away(graph, count, tried), districts))
     return closest_sets(_links(tried, threshold), k)
 
 
 def _converged_graph(corpus: DistinctSets, k: int, reach: int, partners: int) -> DataFrame:
     """Like `neighbour_sets`, refined until hardly a link changes. Links only ever improve, so that comes to pass."""
-    tried = _scored(_likely_pairs(_meetings(corpus, reach), partners * k), corpus)
+    tried, districts = _first_scores(corpus, reach, partners * k)
     graph, count = materialize_counted(closest_sets(_links(tried), k))
     replaced = count
     while replaced > CONVERGED_SHARE * count:
-        fresh = _scored(_two_steps_away(graph, count, tried), corpus)
+        fresh = _scored(_two_steps_away(graph, count, tried), districts)
         known = graph.selectExpr("set_a", "set_b", "jaccard", "false AS is_new")
         offered = known.union(_links(fresh).selectExpr("*", "true"))
         best = top_per_group(offered, ["set_a"], [F.desc("jaccard"), "set_b"], k)
