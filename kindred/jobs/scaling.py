@@ -54,12 +54,10 @@ class _Trial:
         weighed = corpus.with_copies(self.targets.with_copies(matches, "a"), "b")
         return weighed.selectExpr("coalesce(sum(copies_a * copies_b), 0)").first()[0]
 
-    def run(self, playlists: DataFrame, own_finds: int) -> tuple:
+    def run(self, corpus: VersionedTable, own_finds: int) -> tuple:
         """The counts and times for one corpus, in which `own_finds` targets find themselves. Nothing is kept."""
-        spark = playlists.sparkSession
-        with scratch_folder(spark) as folder:
-            corpus, index = corpus_table(spark, f"{folder}/corpus"), StoredIndex(spark, f"{folder}/index")
-            corpus.replace(playlists.select("pid", "tracks"))
+        with scratch_folder(corpus.spark) as folder:
+            index = StoredIndex(corpus.spark, f"{folder}/index")
             _, build_ms = self._timed(build_index, corpus.read(), index)
             naive_hits, naive_ms = self._timed(self._search_exhaustively, corpus.read())
             (candidates, lsh_hits), lsh_ms = self._timed(self._search_index, corpus, index)
@@ -84,13 +82,17 @@ def measure_scaling(
     trial, total = _Trial(requested_sets(requests, playlists, NUM_HASHES), threshold, clock), playlists.count()
     sizes = [-(-total * stage // max(stages)) for stage in stages]
     last_pids = values_at_ranks(playlists, "pid", sizes) if total else [None] * len(stages)
-    rows = []
-    for stage, size, last_pid in zip(stages, sizes, last_pids):
-        in_stage = F.col("pid") <= last_pid
-        own_finds = trial.targets.lists.where(in_stage & (F.col("size") > 0)).count()
-        rows.append((stage, size, *trial.run(playlists.where(in_stage), own_finds)))
-        log.info("%d playlists: build %.0f ms, exhaustive search %.0f ms, index search %.0f ms", size, *rows[-1][-3:])
-    report = playlists.sparkSession.createDataFrame(rows, _REPORT_SCHEMA)
+    rows, stored = {}, F.lit(False)
+    with scratch_folder(playlists.sparkSession) as folder:
+        corpus = corpus_table(playlists.sparkSession, f"{folder}/corpus")
+        # Storing the corpus is not timed, so a stage adds only its new playlists. Its index is built afresh.
+        for at in sorted(range(len(stages)), key=sizes.__getitem__):
+            in_stage = F.col("pid") <= last_pids[at]
+            corpus.append(playlists.where(in_stage & ~stored).select("pid", "tracks"))
+            stored, own_finds = in_stage, trial.targets.lists.where(in_stage & (F.col("size") > 0)).count()
+            row = rows[at] = (stages[at], sizes[at], *trial.run(corpus, own_finds))
+            log.info("%d playlists: build %.0f ms, exhaustive search %.0f ms, index search %.0f ms", row[1], *row[-3:])
+    report = playlists.sparkSession.createDataFrame([rows[at] for at in sorted(rows)], _REPORT_SCHEMA)
     times = report.select("playlists", "build_ms", "naive_ms", "lsh_ms")
     times.repartition(1).sortWithinPartitions("playlists").write.csv(output, header=True)
     return report

@@ -16,7 +16,7 @@ from kindred.operators.search import (
     search_one,
     search_one_exhaustively,
 )
-from kindred.plans.joins import attach
+from kindred.plans.joins import attach, semi_join
 from kindred.plans.pruning import Table, all_rows, pruned
 from kindred.plans.scratch import compute, materialize_counted
 from kindred.settings import THRESHOLD
@@ -37,7 +37,7 @@ def requested_sets(requests: DataFrame, playlists: Table, num_hashes: int) -> Di
     pids = requests.select("pid")
     named = pruned(playlists, pids, pids.count())
     if isinstance(playlists, DataFrame):
-        named = named.join(pids.distinct(), "pid", "left_semi")
+        named = semi_join(named, pids, "pid")
     return DistinctSets.of(named, num_hashes)
 
 
