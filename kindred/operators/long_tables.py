@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.sets import item_set
-from kindred.operators.distinct_sets import DistinctSets, at_least, smaller_first
+from kindred.operators.distinct_sets import DistinctSets, at_least, eligible, smaller_first
 from kindred.operators.exact_join import PrefixBounds, exact_set_pairs
 from kindred.plans.joins import attach, pairs_sharing_key, probe_join, suffixed, with_group_totals
-from kindred.plans.partitioning import spread_few_files
 from kindred.plans.ranking import rank_within
 from kindred.plans.scratch import materialize, materialize_counted, materialize_measured
 from kindred.settings import LOOSE_THRESHOLD, MIN_ENTRIES, THRESHOLD
@@ -32,19 +31,26 @@ def exact_pairs_from_rows(rows: DataFrame, threshold: float = THRESHOLD, min_row
 
     The columns are `pid_a < pid_b`, `shared` and `jaccard`.
     """
-    counts = rows.groupBy("pid").count().where(f"count >= {min_rows}")
+    rows = rows.where("pid IS NOT NULL")
+    # Only large sets need counting beforehand, and hashes of the ids, which are cheaper to move, show which may be.
+    hashed = rows.withColumn("id_hash", F.hash("pid"))
+    crowded = hashed.groupBy("id_hash").count().where(f"count > {ARRAY_ROWS}").drop("count")
+    counts = attach(hashed, *materialize_counted(crowded), "id_hash", "item").groupBy("pid").count()
     counts, found = materialize_measured(
-        counts, sets="count(*)", largest="coalesce(max(count), 0)", id_bytes="sum(octet_length(string(pid)))"
+        counts.where(f"count > {ARRAY_ROWS}"),
+        sets="count(*)",
+        largest="coalesce(max(count), 0)",
+        id_bytes="sum(octet_length(string(pid)))",
     )
-    kept = attach(rows, counts, found["sets"], "pid", "item", content_bytes=found["id_bytes"])
+    marked = attach(rows, counts, found["sets"], "pid", "item", "left", found["id_bytes"])
 
-    gathered = kept.where(f"count <= {ARRAY_ROWS}").groupBy("pid").agg(F.expr("collect_list(item) AS tracks"))
-    corpus = DistinctSets.of(gathered)
+    gathered = marked.where("count IS NULL").groupBy("pid").agg(F.expr("collect_list(item) AS tracks"))
+    corpus = DistinctSets.of(eligible(gathered, min_rows))
     pairs = corpus.playlist_pairs(exact_set_pairs(corpus, threshold), "shared", "jaccard")
     pairs = pairs.withColumn("shared", F.expr("bigint(shared)"))
-    if found["largest"] <= ARRAY_ROWS:
+    if not found["sets"] or found["largest"] < min_rows:
         return pairs
-    return pairs.union(_pairs_with_large_sets(kept.where(f"count > {ARRAY_ROWS}"), corpus, threshold))
+    return pairs.union(_pairs_with_large_sets(marked.where(f"count >= {min_rows}"), corpus, threshold))
 
 
 def _early_rows(members: DataFrame, bounds: PrefixBounds, largest: int) -> DataFrame:
@@ -89,6 +95,6 @@ def tracks_with_similar_audiences(
     playlists: DataFrame, threshold: float = LOOSE_THRESHOLD, min_audience: int = MIN_ENTRIES
 ) -> DataFrame:
     """The pairs of tracks that lie in much the same playlists: the corpus turned around."""
-    audiences = spread_few_files(playlists, "pid").select(F.explode(item_set("tracks")), "pid").toDF("pid", "item")
-    pairs = exact_pairs_from_rows(materialize(audiences), threshold, min_audience)
+    audiences = playlists.select(F.explode(item_set("tracks")), "pid").toDF("pid", "item")
+    pairs = exact_pairs_from_rows(audiences, threshold, min_audience)
     return pairs.toDF("track_a", "track_b", "shared_playlists", "jaccard")
