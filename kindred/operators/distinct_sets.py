@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kindred.functions.minhash import signature
 from kindred.functions.sets import item_set, list_length, overlap
 from kindred.plans import joins
-from kindred.plans.joins import attach, broadcast_if_small, fetch, suffixed, with_group_totals
+from kindred.plans.joins import attach, broadcast_if_small, fetch, semi_join, suffixed, with_group_totals
 from kindred.plans.partitioning import spread, spread_few_files, with_computed_once
 from kindred.plans.scratch import materialize_counted, materialize_measured
 from kindred.settings import MIN_ENTRIES
@@ -94,7 +94,7 @@ class DistinctSets:
 
     def restricted_to(self, pids: DataFrame) -> "DistinctSets":
         """The distinct sets of just those playlists whose `pid` is in `pids`."""
-        return self._store(self.lists.join(pids.select("pid").distinct(), "pid", "left_semi"))
+        return self._store(semi_join(self.lists, pids, "pid"))
 
     def long_enough(self, min_entries: int = MIN_ENTRIES) -> "DistinctSets":
         """The distinct sets of the `eligible` playlists, without reading or signing them again."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.distinct_sets import DistinctSets, eligible, expand
 from kindred.operators.exact_join import exact_set_matches
-from kindred.plans.joins import attach_both
+from kindred.plans.joins import attach_both, split_by_keys
 from kindred.settings import MIN_ENTRIES, THRESHOLD
 
 
@@ -32,7 +32,8 @@ def pair_changes(
 
     One row per pair that is `added`, `removed` or `rescored`, with its `old_jaccard` and `new_jaccard`.
     """
-    untouched = playlists.join(latest.select("pid"), "pid", "left_anti").select("pid", "tracks")
+    doubtful, others = split_by_keys(playlists.select("pid", "tracks"), latest.select("pid"))
+    untouched = others.union(doubtful.join(latest.select("pid"), "pid", "left_anti"))
     updated = untouched.union(latest.where("NOT deleted").select("pid", "tracks"))
     corpus = DistinctSets.of(eligible(updated, min_entries))
     changed = corpus.restricted_to(latest)
