@@ -109,6 +109,8 @@ def pairs_via_index(
     """
     proposed = probe_index(queries, index, banding).selectExpr("set_a", "pid_b AS pid").distinct()
     proposed = attach(proposed, queries.copied, queries.copied_count, "pid", "set_a", "left")
+    # Every indexed playlist finds itself, which leads to a pair only if it has copies.
+    proposed = proposed.where("pid != set_a OR copies > 1")
     ends = "sort_array(array(set_a, coalesce(set_id, pid))) AS ends"
     proposed, count, dense = _stored_pairs(proposed.selectExpr("set_a", "pid AS pid_b", ends))
 
