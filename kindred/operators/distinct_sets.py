@@ -88,17 +88,22 @@ class DistinctSets:
     @classmethod
     def _store(cls, lists: DataFrame) -> "DistinctSets":
         lists, totals = materialize_measured(lists, list_count="count(*)", item_count="coalesce(sum(size), 0)")
-        copied = _find_copies(lists.where("size > 0").select("pid", "digest"), totals["list_count"])
+        return cls._folded(lists, **totals)
+
+    @classmethod
+    def _folded(cls, lists: DataFrame, list_count: int, item_count: int) -> "DistinctSets":
+        copied = _find_copies(lists.where("size > 0").select("pid", "digest"), list_count)
         copied, groups = materialize_measured(copied, copied_count="count(*)", most_copies="coalesce(max(copies), 1)")
-        return cls(lists, copied, **totals, **groups)
+        return cls(lists, copied, list_count, item_count, **groups)
 
     def restricted_to(self, pids: DataFrame) -> "DistinctSets":
         """The distinct sets of just those playlists whose `pid` is in `pids`."""
         return self._store(semi_join(self.lists, pids, "pid"))
 
     def long_enough(self, min_entries: int = MIN_ENTRIES) -> "DistinctSets":
-        """The distinct sets of the `eligible` playlists, without reading or signing them again."""
-        return self._store(self.lists.where(f"length >= {min_entries}"))
+        """The distinct sets of the `eligible` playlists, without signing or storing them again."""
+        lists = self.lists.where(f"length >= {min_entries}")
+        return self._folded(lists, *lists.selectExpr("count(*)", "coalesce(sum(size), 0)").first())
 
     @property
     def playlists(self) -> DataFrame:
