@@ -12,7 +12,7 @@ from kindred.functions.sets import ratio
 from kindred.operators.distinct_sets import DistinctSets, both_directions, eligible, with_contents
 from kindred.operators.exact_join import exact_set_pairs
 from kindred.operators.lsh_join import signatures
-from kindred.plans.joins import probe_join, suffixed
+from kindred.plans.joins import probe_join, split_by_keys, suffixed
 from kindred.plans.scratch import materialize, materialize_counted
 from kindred.settings import DEFAULT_BANDING, THRESHOLD, Banding
 
@@ -31,8 +31,13 @@ def daily_versions(playlists: DataFrame, updates: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy("pid").orderBy("since")
     winners = daily.withColumn("newest", F.max("stamp").over(by_day)).where("stamp = newest")
-    versions = winners.select("pid", "tracks", "since").union(playlists.selectExpr("pid", "tracks", f"{-_EVER}"))
-    return versions.withColumn("until", F.lead("since", default=_EVER).over(by_day))
+    # A pid that occurs just once has one version for ever, so its tracks need no shuffle.
+    recurring = playlists.select("pid").union(updates.select("pid")).groupBy("pid").count().where("count > 1")
+    originals = playlists.selectExpr("pid", "tracks", f"{-_EVER} AS since")
+    changing, lasting = split_by_keys(originals, recurring.select("pid"))
+    versions = winners.select("pid", "tracks", "since").union(changing)
+    versions = versions.withColumn("until", F.lead("since", default=_EVER).over(by_day))
+    return versions.union(lasting.withColumn("until", F.lit(_EVER)))
 
 
 def _hit_spans(corpus: DistinctSets, versions: DataFrame, threshold: float, banding: Banding) -> DataFrame:
