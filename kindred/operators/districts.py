@@ -48,7 +48,7 @@ class Districts:
     """The sets of a corpus, each placed near its guides: a few sets (`set_b`) that it (`set_a`) likely resembles."""
 
     def __init__(self, corpus: DistinctSets, guides: DataFrame):
-        self._corpus, guides = corpus, guides.selectExpr("set_a", "set_b AS set_id")
+        self.corpus, guides = corpus, guides.selectExpr("set_a", "set_b AS set_id")
         voter = F.col("set_a").alias("set_id")
         homes = guides.groupBy(voter).agg(F.expr("min(least(hash(set_a), hash(set_id))) AS district"))
         for _ in range(VOTES):
@@ -56,10 +56,10 @@ class Districts:
         homes = corpus.sets.select("set_id", "size").join(homes, "set_id", "left")
         self._homes = materialize(homes.withColumn("district", F.coalesce("district", F.hash("set_id"))))
 
-    def _tiled(self, pairs: DataFrame, cells: int) -> DataFrame:
+    def tiled(self, pairs: DataFrame, cells: int) -> DataFrame:
         """Add to each pair the `tile` in which it is scored."""
         for side, other in ("ab", "ba"):
-            pairs = attach(pairs, suffixed(self._homes, side), self._corpus.list_count, f"set_{side}", f"set_{other}")
+            pairs = attach(pairs, suffixed(self._homes, side), self.corpus.list_count, f"set_{side}", f"set_{other}")
         cell = f"pmod(hash(if(size_a >= size_b, district_a, district_b)), {cells}) AS cell"
         placed = materialize(pairs.selectExpr("set_a", "set_b", cell, "size_a + size_b AS sizes"))
         grids = placed.groupBy("cell").agg(F.expr(f"ceil(sqrt(sum(sizes) / {2 * CELL_ITEMS})) AS side"))
@@ -67,18 +67,19 @@ class Districts:
         within = "coalesce(pmod(xxhash64(set_a), side) * side + pmod(xxhash64(set_b), side), 0)"
         return gridded.selectExpr("set_a", "set_b", f"cell + {cells} * {within} AS tile")
 
-    def _deliveries(self, tiled: DataFrame) -> DataFrame:
+    def deliveries(self, tiled: DataFrame) -> DataFrame:
         """The hashed `items` of each set (`set_id`), once for every `tile` that has a pair of it."""
         needs = tiled.selectExpr("tile", "explode(array(set_a, set_b)) AS set_id")
         routes = needs.groupBy("set_id").agg(F.expr("collect_set(tile) AS tiles"))
-        sets = self._corpus.hashed.lists.selectExpr("pid AS set_id", "items")
+        sets = self.corpus.hashed.lists.selectExpr("pid AS set_id", "items")
         return sets.join(routes.hint("merge"), "set_id").selectExpr("explode(tiles) AS tile", "set_id", "items")
 
-    def scored(self, pairs: DataFrame) -> DataFrame:
-        """The `jaccard` of the whole sets, by their hashed items, of every pair of non-empty sets."""
-        pairs, count = materialize_counted(pairs)
-        cells = 2 * count * self._corpus.item_count // max(self._corpus.list_count, 1) // CELL_ITEMS + 1
-        tiled, tasks = self._tiled(pairs, cells), max(parallelism(pairs.sparkSession), cells // _TASK_CELLS)
-        asked, held = (side.repartition(tasks, "tile").groupBy("tile") for side in (tiled, self._deliveries(tiled)))
-        schema = pairs.selectExpr("set_a", "set_b", "double(null) AS jaccard").schema
-        return asked.cogroup(held).applyInArrow(_scores, schema)
+
+def verify(pairs: DataFrame, districts: Districts) -> DataFrame:
+    """The `jaccard` of the whole sets, by their hashed items, of every pair of non-empty sets."""
+    pairs, count = materialize_counted(pairs)
+    cells = 2 * count * districts.corpus.item_count // max(districts.corpus.list_count, 1) // CELL_ITEMS + 1
+    tiled, tasks = districts.tiled(pairs, cells), max(parallelism(pairs.sparkSession), cells // _TASK_CELLS)
+    asked, held = (side.repartition(tasks, "tile").groupBy("tile") for side in (tiled, districts.deliveries(tiled)))
+    schema = pairs.selectExpr("set_a", "set_b", "double(null) AS jaccard").schema
+    return asked.cogroup(held).applyInArrow(_scores, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.operators.distinct_sets import DistinctSets, at_least, both_directions, smaller_first
-from kindred.operators.districts import Districts
+from kindred.operators.districts import Districts, verify
 from kindred.operators.nearest import closest_holders, closest_sets, nearest_sets
 from kindred.plans.joins import attach, spread_salted
 from kindred.plans.ranking import top_per_group
@@ -63,7 +63,7 @@ def _meetings(corpus: DistinctSets, reach: int) -> DataFrame:
 
 
 def _scored(pairs: DataFrame, districts: Districts) -> DataFrame:
-    return materialize(districts.scored(pairs))
+    return materialize(verify(pairs, districts))
 
 
 def _first_scores(corpus: DistinctSets, reach: int, per_set: int) -> tuple[DataFrame, Districts]:

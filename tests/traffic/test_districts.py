@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from kindred.operators.distinct_sets import DistinctSets
-from kindred.operators.districts import CELL_ITEMS, Districts
+from kindred.operators.districts import CELL_ITEMS, Districts, verify
 from tests.support.brute_force import jaccard
 from tests.support.compare import assert_same_rows
 from tests.traffic.tables import stored_playlists
@@ -17,6 +17,6 @@ def test_a_set_does_not_travel_with_each_of_its_pairs(spark, shuffled, monkeypat
     playlists = stored_playlists(spark, 60, 1_000, "pmod(xxhash64(id, n), 100000)")
     sets = {pid: set(tracks) for pid, tracks in playlists.collect()}
     pairs = spark.createDataFrame(list(combinations(sets, 2)), "set_a long, set_b long")
-    scored = Districts(DistinctSets.of(playlists), pairs).scored(pairs)
+    scored = verify(pairs, Districts(DistinctSets.of(playlists), pairs))
     assert_same_rows(scored, [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sets, 2)])
     assert shuffled() < most_trips * 60 * 1_000 * 8
