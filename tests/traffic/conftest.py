@@ -18,3 +18,9 @@ def shuffled(spark) -> Iterator[Callable[[], int]]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield new_bytes
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def many_tasks(monkeypatch) -> None:
+    """Spread rows as on a cluster, where those of one set part ways and no longer compress each other."""
+    monkeypatch.setattr("kindred.plans.partitioning.parallelism", lambda spark: 48)
