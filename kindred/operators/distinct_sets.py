@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kindred.functions.minhash import signature
 from kindred.functions.sets import item_set, list_length, overlap
 from kindred.plans import joins
-from kindred.plans.joins import attach, broadcast_if_small, fetch, semi_join, suffixed, with_group_totals
+from kindred.plans.joins import annotate, attach, broadcast_if_small, fetch, semi_join, suffixed, with_group_totals
 from kindred.plans.partitioning import spread, spread_few_files, with_computed_once
 from kindred.plans.scratch import materialize_counted, materialize_measured
 from kindred.settings import MIN_ENTRIES
@@ -119,7 +119,7 @@ class DistinctSets:
     @property
     def members(self) -> DataFrame:
         """`lists` with the `set_id` and `copies` of each playlist. An empty playlist is nobody's copy."""
-        return self.lists.join(broadcast_if_small(self.copied, self.copied_count), "pid", "left").selectExpr(
+        return annotate(self.lists, self.copied, self.copied_count, "pid").selectExpr(
             *self.lists.columns, "coalesce(set_id, pid) AS set_id", "coalesce(copies, 1) AS copies"
         )
 
