@@ -37,6 +37,10 @@ def _digest(column: str) -> str:
     return f"struct(xxhash64(0, {column}), xxhash64(1, {column})) AS digest"
 
 
+def _with_hashes(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("items", F.transform("items", lambda item: F.xxhash64(item)))
+
+
 def _find_copies(digests: DataFrame, rows: int) -> DataFrame:
     """`pid`, `set_id` and `copies` of the playlists that share their digest with another."""
     if rows > joins.BROADCAST_ROWS:
@@ -59,6 +63,7 @@ class DistinctSets:
         item_count: the sum of their sizes.
         copied_count: the rows of `copied`.
         most_copies: the size of the largest group of copies.
+        is_hashed: whether `items` holds the 64-bit hashes of the items.
     """
 
     lists: DataFrame
@@ -67,10 +72,14 @@ class DistinctSets:
     item_count: int
     copied_count: int
     most_copies: int
+    is_hashed: bool = False
 
     @classmethod
-    def of(cls, playlists: DataFrame, num_hashes: int = 0) -> "DistinctSets":
-        """Read a corpus once, and sign its sets with `num_hashes` values if that is not 0."""
+    def of(cls, playlists: DataFrame, num_hashes: int = 0, hashed: bool = False) -> "DistinctSets":
+        """Read a corpus once, and sign its sets with `num_hashes` values if that is not 0.
+
+        If they are `hashed`, only the hashes of the items are stored. Signatures and copies stay the same.
+        """
         lists = (
             spread_few_files(playlists.select("pid", "tracks"), "pid")
             .select("pid", list_length("tracks").alias("length"), F.sort_array(item_set("tracks")).alias("items"))
@@ -78,7 +87,7 @@ class DistinctSets:
         )
         if num_hashes:
             lists = lists.withColumn("signature", signature(F.expr("cast(items AS array<string>)"), num_hashes))
-        return cls._store(lists)
+        return replace(cls._store(_with_hashes(lists) if hashed else lists), is_hashed=hashed)
 
     @classmethod
     def of_signatures(cls, signed: DataFrame) -> "DistinctSets":
@@ -98,12 +107,13 @@ class DistinctSets:
 
     def restricted_to(self, pids: DataFrame) -> "DistinctSets":
         """The distinct sets of just those playlists whose `pid` is in `pids`."""
-        return self._store(semi_join(self.lists, pids, "pid"))
+        return replace(self._store(semi_join(self.lists, pids, "pid")), is_hashed=self.is_hashed)
 
     def long_enough(self, min_entries: int = MIN_ENTRIES) -> "DistinctSets":
         """The distinct sets of the `eligible` playlists, without signing or storing them again."""
         lists = self.lists.where(f"length >= {min_entries}")
-        return self._folded(lists, *lists.selectExpr("count(*)", "coalesce(sum(size), 0)").first())
+        totals = lists.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+        return replace(self._folded(lists, *totals), is_hashed=self.is_hashed)
 
     @property
     def playlists(self) -> DataFrame:
@@ -113,8 +123,8 @@ class DistinctSets:
     @property
     def hashed(self) -> "DistinctSets":
         """The same sets with 64-bit hashes for items and no signatures, which are far cheaper to move and compare."""
-        hashes = F.transform("items", lambda item: F.xxhash64(item))
-        return replace(self, lists=self.lists.drop("signature").withColumn("items", hashes))
+        lists = self.lists.drop("signature")
+        return replace(self, lists=lists if self.is_hashed else _with_hashes(lists), is_hashed=True)
 
     @property
     def members(self) -> DataFrame:

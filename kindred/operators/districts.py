@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.distinct_sets import DistinctSets
-from kindred.plans.joins import attach, suffixed
+from kindred.plans.joins import attach, screened, suffixed
 from kindred.plans.partitioning import parallelism
 from kindred.plans.scratch import materialize, materialize_counted
 
@@ -70,8 +70,10 @@ class Districts:
     def deliveries(self, tiled: DataFrame) -> DataFrame:
         """The hashed `items` of each set (`set_id`), once for every `tile` that has a pair of it."""
         needs = tiled.selectExpr("tile", "explode(array(set_a, set_b)) AS set_id")
-        routes = needs.groupBy("set_id").agg(F.expr("collect_set(tile) AS tiles"))
+        routes, needed = materialize_counted(needs.groupBy("set_id").agg(F.expr("collect_set(tile) AS tiles")))
         sets = self.corpus.hashed.lists.selectExpr("pid AS set_id", "items")
+        if needed < self.corpus.list_count - self.corpus.copied_count:
+            sets = screened(sets, routes.select("set_id"), needed)
         return sets.join(routes.hint("merge"), "set_id").selectExpr("explode(tiles) AS tile", "set_id", "items")
 
 

@@ -19,6 +19,7 @@ from kindred.operators.distinct_sets import DistinctSets, at_least, both_directi
 from kindred.operators.districts import Districts, verify
 from kindred.operators.nearest import closest_holders, closest_sets, nearest_sets
 from kindred.plans.joins import attach, spread_salted
+from kindred.plans.partitioning import spread
 from kindred.plans.ranking import top_per_group
 from kindred.plans.scratch import materialize, materialize_counted, materialize_measured
 from kindred.settings import LOOSE_THRESHOLD, TOP_K
@@ -49,7 +50,7 @@ def _meetings(corpus: DistinctSets, reach: int) -> DataFrame:
     digits = (f"shiftleft(signature[int(pmod(token + {n}, {LINE_HASHES}))] & 255L, {56 - 8 * n})" for n in range(8))
     entries = (
         corpus.sets.selectExpr("set_id", "size", "signature", "explode(items) AS item")
-        .selectExpr("*", "shiftright(xxhash64(item), 1) AS token")
+        .selectExpr("*", f"shiftright({'item' if corpus.is_hashed else 'xxhash64(item)'}, 1) AS token")
         .selectExpr("set_id", "size", "token", f"{' | '.join(digits)} AS place")
     )
     line = Window.partitionBy("token", "piece").orderBy("place", F.xxhash64("set_id", "token"))
@@ -68,8 +69,9 @@ def _scored(pairs: DataFrame, districts: Districts) -> DataFrame:
 
 def _first_scores(corpus: DistinctSets, reach: int, per_set: int) -> tuple[DataFrame, Districts]:
     """Score each set with the `per_set` others that it meets most often for their sizes, which also place it."""
-    met = smaller_first(_meetings(corpus, reach))
-    counted = met.groupBy("set_a", "set_b", F.expr("size + size_b AS sizes")).count()
+    met = smaller_first(_meetings(corpus, reach)).selectExpr("set_a", "set_b", "size + size_b AS sizes")
+    # The task that counts all pairs of a `set_a` can drop its unlikely partners before they are shuffled again.
+    counted = spread(met, "set_a").groupBy(*met.columns).count()
     likeliest = closest_sets(both_directions(counted, ["set"], "count / sizes AS jaccard"), per_set)
     likeliest = materialize(likeliest.drop("jaccard"))
     districts = Districts(corpus, likeliest.where(f"rank <= {GUIDES}"))
@@ -160,6 +162,6 @@ def neighbours(playlists: DataFrame, threshold: float = LOOSE_THRESHOLD, k: int
 
     A few true neighbours may be missing, but never a copy, and every score is that of the whole sets.
     """
-    corpus = DistinctSets.of(playlists, LINE_HASHES)
+    corpus = DistinctSets.of(playlists, LINE_HASHES, hashed=True)
     links = neighbour_sets(corpus, k, threshold).drop("rank").union(corpus.self_pairs.selectExpr("*", "1D"))
     return top_per_group(closest_holders(links, corpus, corpus, k), ["pid"], [F.desc("jaccard"), "neighbour_pid"], k)

@@ -20,3 +20,20 @@ def test_a_set_does_not_travel_with_each_of_its_pairs(spark, shuffled, monkeypat
     scored = verify(pairs, Districts(DistinctSets.of(playlists), pairs))
     assert_same_rows(scored, [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sets, 2)])
     assert shuffled() < most_trips * 60 * 1_000 * 8
+
+
+def test_sets_without_a_pair_do_not_travel(spark, shuffled):
+    corpus = DistinctSets.of(stored_playlists(spark, 300, 500, "id div 2 || ' ' || (n + id % 2)"))
+    pairs = spark.createDataFrame([(0, 1), (1, 2)], "set_a long, set_b long")
+    districts = Districts(corpus, pairs)
+    shuffled()
+    assert_same_rows(verify(pairs, districts), [(0, 1, 499 / 501), (1, 2, 0.0)])
+    assert shuffled() < corpus.item_count
+
+
+def test_a_corpus_stored_as_hashes_has_the_same_signatures_and_hashed_sets(spark):
+    playlists = stored_playlists(spark, 6, 20, "id % 4 + n")
+    plain, hashed = (DistinctSets.of(playlists, 8, hashed=hashed) for hashed in (False, True))
+    assert dict(hashed.lists.dtypes)["items"] == "array<bigint>"
+    assert sorted(hashed.members.drop("items").collect()) == sorted(plain.members.drop("items").collect())
+    assert sorted(hashed.long_enough().hashed.lists.collect()) == sorted(plain.hashed.lists.collect())
