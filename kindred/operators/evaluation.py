@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from kindred.functions.minhash import agreeing, collide, collision_chance
 from kindred.functions.sets import ratio
+from kindred.operators.collisions import collision_counts
 from kindred.operators.distinct_sets import DistinctSets, smaller_first, verify
 from kindred.operators.exact_join import exact_set_matches, exact_set_pairs
-from kindred.operators.lsh_join import Bands, colliding_set_pairs, lsh_set_pairs
+from kindred.operators.lsh_join import Bands, lsh_set_pairs
 from kindred.operators.search import probe_index
 from kindred.plans.joins import attach, attach_both
 from kindred.settings import DEFAULT_BANDING, MIN_ENTRIES, NUM_HASHES, THRESHOLD, Banding
@@ -137,9 +138,9 @@ def compare_bandings(playlists: DataFrame, bandings: Sequence[Banding], threshol
     corpus = DistinctSets.of(playlists, max(banding.num_hashes for banding in bandings))
     collides = F.array(*(collide("signature_a", "signature_b", banding) for banding in bandings))
     truth = exact_set_pairs(corpus, threshold).select("set_a", "set_b", F.posexplode(collides).alias("id", "found"))
-    proposed = colliding_set_pairs(corpus, bandings).selectExpr("set_a", "set_b", "banding_id", "boolean(null)")
+    proposed = collision_counts(corpus, bandings).selectExpr("banding_id", "boolean(null)", "pairs")
     kinds = {"candidates": "found IS NULL", "tp": "found", "fn": "NOT found"}
-    totals = corpus.weigh(truth.union(proposed)).agg(
+    totals = corpus.weigh(truth).select("id", "found", "pairs").union(proposed).agg(
         *(_pairs_where(f"id = {n} AND {kinds[kind]}", f"{kind}_{n}") for n in range(len(bandings)) for kind in kinds)
     )
     rows = [
